@@ -1,0 +1,36 @@
+"""The layers derived straight from a data folder, for jobs that keep no warehouse."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rxlake.claims.cleaning import clean_claims
+from rxlake.claims.profiles import brand_spend, build_profiles, sum_per_drug
+from rxlake.sources.dataset import read_table
+from rxlake.sources.scratch import materialize
+
+Years = Sequence[int] | None
+
+
+def raw_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    return read_table(spark, data_dir, "raw_claims", years)
+
+
+def claims_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    return clean_claims(raw_of(spark, data_dir, years))
+
+
+def profiles_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    return build_profiles(claims_of(spark, data_dir, years))
+
+
+def stored_profiles_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    return materialize(profiles_of(spark, data_dir, years))
+
+
+def stored_spend_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    return materialize(brand_spend(claims_of(spark, data_dir, years)))
+
+
+def stored_drug_totals_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    return materialize(sum_per_drug(claims_of(spark, data_dir, years)))
