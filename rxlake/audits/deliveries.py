@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake import schemas
-from rxlake.claims.cleaning import PARSERS, count_copies, is_valid, type_claims
+from rxlake.claims.cleaning import PARSERS, count_copies, is_valid, merge_copies, type_claims
 from rxlake.claims.profiles import ATTRIBUTES
 from rxlake.functions.money import from_micros, sum_dollars, to_micros
 from rxlake.functions.numbers import sum_where
@@ -19,7 +19,7 @@ def profile_raw_columns(raw: DataFrame) -> DataFrame:
     Values are counted first, so each distinct value is tested only once.
     """
     value = F.col("value")
-    parsers = {name: PARSERS[kind] for name, _, kind in schemas.CLAIM_FIELDS if kind in PARSERS}
+    parsers = {f.raw: PARSERS[f.kind] for f in schemas.CLAIM_FIELDS if f.kind in PARSERS}
     unparsed = F.coalesce(
         *[
             F.when(F.col("column_name") == name, parse(value).isNull() & ~is_blank(value))
@@ -80,12 +80,8 @@ def diff_deliveries(old: DataFrame, new: DataFrame) -> DataFrame:
     One grouping of both deliveries removes copies and pairs equal rows, so no join is needed.
     """
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    versions = (
-        type_claims(both, keep=["is_new"])
-        .where(is_valid())
-        .groupBy(schemas.SILVER.names)
-        .agg(F.bool_or(~F.col("is_new")).alias("old"), F.bool_or("is_new").alias("new"))
-    )
+    valid = type_claims(both, keep=["is_new"]).where(is_valid())
+    versions = merge_copies(valid, old=F.bool_or(~F.col("is_new")), new=F.bool_or("is_new"))
     sides = ("old", "new")
     sums = {
         **{f"{side}_rows": F.count_if(side) for side in sides},
@@ -108,7 +104,7 @@ def measure_state_filter(raw: DataFrame) -> DataFrame:
     """Per year and state, the valid rows that a filter on the uncleaned state code would miss."""
     missed = F.col(schemas.RAW_STATE) != F.col("state")
     per_prescriber = (
-        type_claims(raw, keep=[schemas.RAW_STATE])
+        type_claims(raw, keep=[schemas.RAW_STATE], details=["state"])
         .where(is_valid() & F.col("state").isNotNull())
         .groupBy("year", "state", "npi")
         .agg(

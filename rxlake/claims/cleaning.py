@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from rxlake import schemas
 from rxlake.functions.numbers import parse_double, parse_long
-from rxlake.functions.text import clean_text
+from rxlake.functions.text import clean_texts
 
 PARSERS = {schemas.LONG: parse_long, schemas.DOUBLE: parse_double}
 
 _UPPER_CASED = ["state", "brand_name", "generic_name"]
-_VALIDATED = ["npi", "brand_name", "generic_name", "total_claims", "total_drug_cost"]
+_VALIDATED = ("npi", "brand_name", "generic_name", "total_claims", "total_drug_cost")
+DETAILS = tuple(field.name for field in schemas.CLAIM_FIELDS if field.name not in _VALIDATED)
 
 
 class MissingColumnsError(ValueError):
@@ -42,26 +43,37 @@ def keep_states(raw: DataFrame, states: Sequence[str] | None) -> DataFrame:
 
 
 @cache
-def _typed_columns() -> dict[str, Column]:
-    columns = {}
-    for raw, name, kind in schemas.CLAIM_FIELDS:
-        convert = F.trim if name == "npi" else PARSERS.get(kind, clean_text)
-        value = convert(F.col(raw))
-        columns[name] = (F.upper(value) if name in _UPPER_CASED else value).alias(name)
-    return {**columns, "year": F.col("file_year").alias("year")}
-
-
-def type_claims(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every raw row in the silver columns, followed by ``keep``. Unreadable numbers become null."""
-    columns = _typed_columns()
+def _typed_columns(names: tuple[str, ...]) -> dict[str, Column]:
+    fields = [field for field in schemas.CLAIM_FIELDS if field.name in names]
+    texts = clean_texts([f.raw for f in fields if f.kind == schemas.TEXT and f.name != "npi"])
+
+    def typed(field: schemas.ClaimField) -> Column:
+        if field.kind in PARSERS:
+            return PARSERS[field.kind](F.col(field.raw))
+        if field.name == "npi":
+            return F.trim(field.raw)
+        return F.upper(texts[field.raw]) if field.name in _UPPER_CASED else texts[field.raw]
+
+    return {field.name: typed(field).alias(field.name) for field in fields}
+
+
+def type_claims(
+    raw: DataFrame, keep: Sequence[str] = (), details: Sequence[str] = DETAILS
+) -> DataFrame:
+    """Every raw row in the silver columns, followed by ``keep``. Unreadable numbers become null.
+
+    Of the columns that validity does not depend on, only ``details`` are read and returned.
+    """
+    validated, others = _typed_columns(_VALIDATED), _typed_columns(tuple(details))
+    columns = {**dict(zip(validated, validated)), **others, "year": F.col("file_year").alias("year")}
     # Catalyst would push each later filter below a plain projection and parse its column again for
     # every condition. Filters stop at a generator's output, which halves the cost of cleaning;
     # filters on the year or on raw columns still reach the scan.
-    parsed_once = F.inline(F.array(F.struct(*[columns[name] for name in _VALIDATED])))
     return (
         require_columns(raw)
-        .select("*", parsed_once)
-        .select(*[name if name in _VALIDATED else value for name, value in columns.items()], *keep)
+        .select(F.struct(*validated.values()).alias("_parsed"), "*")
+        .select(F.inline(F.array("_parsed")), "*")
+        .select(*[columns[name] for name in schemas.SILVER.names if name in columns], *keep)
     )
 
 
@@ -96,20 +108,30 @@ def is_valid() -> Column:
     return _meets(*_rules().values())
 
 
-def clean_claims(raw: DataFrame) -> DataFrame:
-    """The silver rows: valid and distinct. Rows that share only their key all stay.
+def merge_copies(typed: DataFrame, **summaries: Column) -> DataFrame:
+    """One row for each distinct claim, with ``summaries`` aggregated over its copies.
 
     Copies collapse before the shuffle, and it is keyed on whole rows, so neither a dominant
-    prescriber nor a mass of copies loads one task.
+    prescriber nor a mass of copies loads one task. With a struct in the key, Spark skips its
+    first-level hash map, which only pays when there are few groups.
     """
-    return type_claims(raw).where(is_valid()).distinct()
+    key = [*_VALIDATED, "year", F.struct(*DETAILS).alias("details")]
+    if summaries:
+        merged = typed.groupBy(key).agg(*[value.alias(name) for name, value in summaries.items()])
+    else:
+        merged = typed.select(key).distinct()
+    columns = [f"details.{name}" if name in DETAILS else name for name in schemas.SILVER.names]
+    return merged.select(*columns, *summaries)
+
+
+def clean_claims(raw: DataFrame) -> DataFrame:
+    """The silver rows: valid and distinct. Rows that share only their key all stay."""
+    return merge_copies(type_claims(raw).where(is_valid()))
 
 
 def count_copies(raw: DataFrame) -> DataFrame:
     """Each distinct typed row with its number of ``copies`` and whether it is ``valid``."""
-    typed = type_claims(raw)
-    counted = typed.groupBy(typed.columns).agg(F.count("*").alias("copies"))
-    return counted.withColumn("valid", is_valid())
+    return merge_copies(type_claims(raw), copies=F.count("*")).withColumn("valid", is_valid())
 
 
 def reject_claims(raw: DataFrame) -> DataFrame:
@@ -117,7 +139,7 @@ def reject_claims(raw: DataFrame) -> DataFrame:
     delivered = schemas.RAW_CLAIMS.names
     reasons = [F.when(~_meets(rule), reason) for reason, rule in _rules().items()]
     return (
-        type_claims(raw, keep=delivered)
+        type_claims(raw, keep=delivered, details=())
         .where(~is_valid())
         .select(*delivered, F.concat_ws(",", *reasons).alias("reasons"))
     )

@@ -1,36 +1,44 @@
-"""The layers derived straight from a data folder, for jobs that keep no warehouse."""
+"""The layers derived straight from a data folder, for jobs that keep no warehouse.
+
+Each is lazy. A job that reads one several times passes it through ``materialize`` first.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.claims.cleaning import clean_claims
-from rxlake.claims.profiles import brand_spend, build_profiles, sum_per_drug
+from rxlake.claims.profiles import brand_spend, build_profiles, sum_per_drug, summarise_prescribers
 from rxlake.sources.dataset import read_table
-from rxlake.sources.scratch import materialize
 
 Years = Sequence[int] | None
 
 
 def raw_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    """The claims as delivered."""
     return read_table(spark, data_dir, "raw_claims", years)
 
 
 def claims_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    """The silver rows."""
     return clean_claims(raw_of(spark, data_dir, years))
 
 
-def profiles_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
-    return build_profiles(claims_of(spark, data_dir, years))
+def drug_totals_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    """Claims and cost per prescriber, drug and year."""
+    return sum_per_drug(claims_of(spark, data_dir, years))
 
 
-def stored_profiles_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
-    return materialize(profiles_of(spark, data_dir, years))
+def profiles_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    """The gold rows."""
+    return build_profiles(claims_of(spark, data_dir, years))
 
 
-def stored_spend_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
-    return materialize(brand_spend(claims_of(spark, data_dir, years)))
+def summaries_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    """The gold rows without the count of distinct drugs."""
+    return summarise_prescribers(claims_of(spark, data_dir, years))
 
 
-def stored_drug_totals_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
-    return materialize(sum_per_drug(claims_of(spark, data_dir, years)))
+def spend_of(spark: SparkSession, data_dir: str, years: Years = None) -> DataFrame:
+    """Brand cost per prescriber and year."""
+    return brand_spend(claims_of(spark, data_dir, years))

@@ -20,48 +20,73 @@ def brand_shares() -> dict[str, Column]:
     }
 
 
-def _most_frequent(attribute: str) -> Column:
-    """Over per-value row counts: the value with the most rows, the lowest among equals."""
-    candidate = F.struct((-F.col("rows")).alias("rarity"), attribute)
-    return F.min(F.when(F.col(attribute).isNotNull(), candidate))[attribute]
+def build_profiles(claims: DataFrame) -> DataFrame:
+    """The gold rows.
+
+    One pass tallies each prescriber's rows both by listing and by ingredient. That spreads a
+    dominant prescriber over many tasks and needs only fixed-size buffers, where ``mode`` would keep
+    and ship a hash map for every group.
+    """
+    listing, ingredient = [*PROFILE_KEY, *ATTRIBUTES], [*PROFILE_KEY, "generic_name"]
+    amounts = _amounts()
+    # Every claim has an ingredient, so only the tallies by listing lack one.
+    by_listing = F.col("generic_name").isNull()
+    tallies = (
+        claims.withColumns(amounts)
+        .groupingSets([listing, ingredient], *listing, "generic_name")
+        .agg(*[F.when(by_listing, F.sum(name)).alias(name) for name in amounts])
+        .select(*listing, *amounts, (~by_listing).cast("long").alias("distinct_drugs"))
+    )
+    return _roll_up(tallies).select(GOLD.names)
 
 
-def build_profiles(claims: DataFrame, **subtotals: Column) -> DataFrame:
-    """The gold rows. Each of ``subtotals`` adds a column: the cost of the rows that meet it.
+def summarise_prescribers(claims: DataFrame, **subtotals: Column) -> DataFrame:
+    """The gold rows without ``distinct_drugs``, which is by far their costliest column.
 
-    Rows are first counted per specialty, per state and per ingredient of a prescriber. That spreads
-    a dominant prescriber over many tasks and needs only fixed-size buffers, where ``mode`` would
-    keep and ship a hash map for every group.
+    Each of ``subtotals`` adds a column ``<name>_cost``, the cost of the rows that meet it.
     """
-    brand, micros = F.col("brand"), to_micros("total_drug_cost")
-    counts = {
-        "total_claims": F.col("total_claims"),
-        "brand_claims": F.when(brand, F.col("total_claims")),
-    }
-    costs = {
+    amounts = _amounts(**subtotals)
+    listings = claims.groupBy(*PROFILE_KEY, *ATTRIBUTES)
+    return _roll_up(listings.agg(*[F.sum(value).alias(name) for name, value in amounts.items()]))
+
+
+def _amounts(**subtotals: Column) -> dict[str, Column]:
+    """What a claim row adds to its profile; costs are in millionths of a dollar."""
+    brand, claims, micros = is_brand(), F.col("total_claims"), to_micros("total_drug_cost")
+    return {
+        "rows": F.lit(1),
+        "total_claims": claims,
+        "brand_claims": F.when(brand, claims),
         "total_cost": micros,
-        "brand_cost": F.when(brand, micros),
-        **{name: F.when(condition, micros) for name, condition in subtotals.items()},
+        **{f"{name}_cost": F.when(met, micros) for name, met in {"brand": brand, **subtotals}.items()},
     }
-    facets = [*ATTRIBUTES, "generic_name"]
-    tallies = (
-        claims.withColumn("brand", is_brand())
-        .withColumns(counts | costs)
-        .groupingSets([[*PROFILE_KEY, facet] for facet in facets], *PROFILE_KEY, *facets)
-        .agg(F.count("*").alias("rows"), *[F.sum(name).alias(name) for name in counts | costs])
+
+
+def _roll_up(tallies: DataFrame) -> DataFrame:
+    """From sums per prescriber, specialty and state to one row per prescriber and year."""
+    sums = [name for name in tallies.columns if name not in (*PROFILE_KEY, *ATTRIBUTES)]
+    votes = (
+        tallies.unpivot([*PROFILE_KEY, *sums], ATTRIBUTES, "attribute", "value")
+        .groupBy(*PROFILE_KEY, "attribute", "value")
+        .agg(*[F.sum(name).alias(name) for name in sums])
     )
-    # Every claim has an ingredient, so the tallies by ingredient hold each amount exactly once.
-    by_ingredient = F.col("generic_name").isNotNull()
+
+    def most_frequent(attribute: str) -> Column:
+        eligible = (F.col("attribute") == attribute) & F.col("value").isNotNull()
+        return F.min(F.when(eligible, F.struct(-F.col("rows"), "value")))["value"]
+
+    def total(name: str) -> Column:
+        # The votes on any one attribute hold every amount exactly once.
+        summed = sum_where(F.col("attribute") == ATTRIBUTES[0], name)
+        return from_micros(summed) if name.endswith("_cost") else summed
+
     return (
-        tallies.groupBy(PROFILE_KEY)
+        votes.groupBy(PROFILE_KEY)
         .agg(
-            *[_most_frequent(name).alias(name) for name in ATTRIBUTES],
-            *[sum_where(by_ingredient, name).alias(name) for name in counts],
-            *[from_micros(sum_where(by_ingredient, name)).alias(name) for name in costs],
-            F.count("generic_name").alias("distinct_drugs"),
+            *[most_frequent(name).alias(name) for name in ATTRIBUTES],
+            *[total(name).alias(name) for name in sums if name != "rows"],
         )
         .withColumns({"cost_per_claim": ratio("total_cost", "total_claims"), **brand_shares()})
-        .select(*GOLD.names, *subtotals)
     )
 
 

@@ -2,15 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.claims.cleaning import count_copies, type_claims
+from rxlake.claims.cleaning import DETAILS, count_copies, type_claims
 from rxlake.functions.numbers import ratio, sum_where
 from rxlake.schemas import CLAIM_KEY
 from rxlake.sources.literals import literal_rows
-from rxlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,54 +26,62 @@ NULL_RATE_LIMITS = {
     "specialty": 0.01,
 }
 
+_CHECKED_DETAILS = [name for name in NULL_RATE_LIMITS if name in DETAILS]
+
 
 def audit_delivery(raw: DataFrame) -> DataFrame:
     """Check raw rows, and what cleaning would leave of them, in one scan."""
-    weights = {BEFORE: F.col("copies"), AFTER: F.col("valid").cast("int")}
-    return _logged(_verdicts(count_copies(raw).withColumns(weights)))
+    weights = {BEFORE: F.col("copies"), AFTER: F.col("valid").cast("long")}
+    stages = [F.struct(F.lit(stage).alias("stage"), *_counts(n)) for stage, n in weights.items()]
+    by_key = count_copies(raw).groupBy(CLAIM_KEY).agg(F.array(*stages).alias("stages"))
+    return _logged(_verdicts(by_key.select(*CLAIM_KEY, F.inline("stages"))))
 
 
 def audit_load(raw: DataFrame, stored: DataFrame, years: Sequence[int]) -> DataFrame:
     """Check raw rows and the silver rows stored from them. Empty years are reported too."""
-    before = type_claims(raw).withColumn(BEFORE, F.lit(1))
-    after = stored.withColumn(AFTER, F.lit(1))
-    every_year = literal_rows(raw.sparkSession, [[year] for year in years], "year int")
-    rows = before.unionByName(after, allowMissingColumns=True)
-    return _logged(_verdicts(rows.unionByName(every_year, allowMissingColumns=True)))
+    before = type_claims(raw, details=_CHECKED_DETAILS).withColumn("stage", F.lit(BEFORE))
+    after = stored.withColumn("stage", F.lit(AFTER)).select(before.columns)
+    by_key = before.unionByName(after).groupBy("stage", *CLAIM_KEY).agg(*_counts(F.lit(1)))
+    stages = literal_rows(raw.sparkSession, product(years, (BEFORE, AFTER)), "year int, stage string")
+    return _logged(_verdicts(by_key.unionByName(stages, allowMissingColumns=True)))
 
 
-def _verdicts(rows: DataFrame) -> DataFrame:
-    """Sixteen verdicts per year. A column per stage says how often each row counts at that stage.
+def _counts(weight: Column) -> list[Column]:
+    """Aggregates per claim key, over rows that each count ``weight`` times.
 
     The duplicate check needs the rows grouped by key; all other counts ride along on that shuffle.
     """
-    by_key, by_year = [], []
-    for stage in (BEFORE, AFTER):
-        by_key.append(F.sum(stage).alias(stage))
-        n_rows = F.zeroifnull(F.sum(stage))
-        for name, limit in NULL_RATE_LIMITS.items():
-            nulls = sum_where(F.col(name).isNull(), stage)
-            if name not in CLAIM_KEY:
-                by_key.append(nulls.alias(f"{stage}_{name}"))
-                nulls = F.sum(f"{stage}_{name}")
-            by_year.append(_check(stage, n_rows, f"null_rate:{name}", ratio(nulls, n_rows), limit))
-        by_key.append(sum_where(F.col("total_drug_cost") < 0, stage).alias(f"{stage}_negative"))
-        by_year.append(_check(stage, n_rows, "negative_cost_rows", F.sum(f"{stage}_negative")))
-        by_year.append(_check(stage, n_rows, "duplicate_keys", F.count_if(F.col(stage) > 1)))
+    nulls = {name: F.col(name).isNull() for name in NULL_RATE_LIMITS if name not in CLAIM_KEY}
+    conditions = {**nulls, "negative": F.col("total_drug_cost") < 0}
+    return [
+        F.sum(weight).alias("rows"),
+        *[F.sum(F.when(met, weight)).alias(f"{name}_rows") for name, met in conditions.items()],
+    ]
+
+
+def _verdicts(by_key: DataFrame) -> DataFrame:
+    """Eight verdicts for each year and stage."""
+
+    def null_rate(name: str) -> Column:
+        in_key = name in CLAIM_KEY
+        nulls = sum_where(F.col(name).isNull(), "rows") if in_key else F.sum(f"{name}_rows")
+        return ratio(nulls, F.sum("rows"))
+
+    checks = [
+        *[_check(f"null_rate:{name}", null_rate(name), n) for name, n in NULL_RATE_LIMITS.items()],
+        _check("negative_cost_rows", F.sum("negative_rows")),
+        _check("duplicate_keys", F.count_if(F.col("rows") > 1)),
+    ]
     return (
-        rows.groupBy(CLAIM_KEY)
-        .agg(*by_key)
-        .groupBy("year")
-        .agg(F.array(*by_year).alias("checks"))
-        .select("year", F.inline("checks"))
+        by_key.groupBy("year", "stage")
+        .agg(F.zeroifnull(F.sum("rows")).alias("n_rows"), F.array(*checks).alias("checks"))
+        .select("year", "stage", "n_rows", F.inline("checks"))
         .withColumn("passed", F.col("check_value") <= F.col("threshold"))
     )
 
 
-def _check(stage: str, n_rows: Column, name: str, value: Column, limit: float = 0.0) -> Column:
+def _check(name: str, value: Column, limit: float = 0.0) -> Column:
     return F.struct(
-        F.lit(stage).alias("stage"),
-        n_rows.alias("n_rows"),
         F.lit(name).alias("check_name"),
         F.zeroifnull(value).cast("double").alias("check_value"),
         F.lit(limit).alias("threshold"),
@@ -81,8 +89,9 @@ def _check(stage: str, n_rows: Column, name: str, value: Column, limit: float =
 
 
 def _logged(verdicts: DataFrame) -> DataFrame:
-    verdicts = materialize(verdicts)
-    for verdict in sorted(verdicts.collect()):
+    """Run the checks once and log them. However large the data, a year has sixteen verdicts."""
+    results = sorted(verdicts.collect())
+    for verdict in results:
         log.log(
             logging.INFO if verdict.passed else logging.WARNING,
             "%s %s: %s %s with %g against a limit of %g",
@@ -93,4 +102,4 @@ def _logged(verdicts: DataFrame) -> DataFrame:
             verdict.check_value,
             verdict.threshold,
         )
-    return verdicts
+    return literal_rows(verdicts.sparkSession, results, verdicts.schema)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rxlake.claims import labels
 from rxlake.claims.cleaning import type_claims
-from rxlake.claims.layers import claims_of, raw_of, stored_profiles_of, stored_spend_of
-from rxlake.claims.profiles import brand_spend
+from rxlake.claims.layers import profiles_of, raw_of, spend_of
 from rxlake.claims.quality import audit_delivery
 from rxlake.schemas import GOLD
 from rxlake.settings import NATIONAL
+from rxlake.sources.scratch import materialize
 
 
 def typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,18 +24,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_cost_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact brand cost above which each year's top tenth begins."""
-    return labels.exact_cutoffs(brand_spend(claims_of(spark, data_dir)))
+    return labels.exact_cutoffs(spend_of(spark, data_dir))
 
 
 def next_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature year's profiles, labelled 1 for the top tenth of the year after."""
-    profiles = stored_profiles_of(spark, data_dir, NATIONAL.years)
+    profiles = materialize(profiles_of(spark, data_dir, NATIONAL.years))
     return labels.label_feature_year(profiles, NATIONAL).select(*GOLD.names, "label")
 
 
 def approx_next_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels for all consecutive years, from sketched cutoffs that need no sort."""
-    spend = stored_spend_of(spark, data_dir)
+    spend = materialize(spend_of(spark, data_dir))
     return labels.label_all_years(spend, labels.approximate_cutoffs(spend)).select(
         "npi", F.col("year").alias("feature_year"), "next_brand_cost", "cutoff", "label"
     )

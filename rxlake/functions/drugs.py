@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rxlake.functions.text import contains_any
+
 # A generic name marks a vaccine if it has one of these words, or one of these fragments anywhere.
 VACCINE_WORDS = ["VAC", "VACC", "VACINE", "VACCINE", "TOX", "TOXOID", "TOXOIDS"]
 VACCINE_FRAGMENTS = ["ANTIGEN", "AS01"]
@@ -12,13 +14,6 @@ _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 _WHOLE_WORD = f"(?<!{_WORD_CHARACTER})(?:{'|'.join(VACCINE_WORDS)})(?!{_WORD_CHARACTER})"
 
 
-def _contains_any(name: Column, fragments: list[str]) -> Column:
-    found = name.contains(fragments[0])
-    for fragment in fragments[1:]:
-        found |= name.contains(fragment)
-    return found
-
-
 def is_generic() -> Column:
     """A generic is sold under the name of its ingredient."""
     return F.col("brand_name") == F.col("generic_name")
@@ -27,8 +22,8 @@ def is_generic() -> Column:
 def is_vaccine() -> Column:
     """Judged by the generic name. Substring tests spare nearly all rows the word pattern."""
     name = F.col("generic_name")
-    has_word = _contains_any(name, _WORD_STEMS) & name.rlike(_WHOLE_WORD)
-    return _contains_any(name, VACCINE_FRAGMENTS) | has_word
+    has_word = contains_any(name, _WORD_STEMS) & name.rlike(_WHOLE_WORD)
+    return contains_any(name, VACCINE_FRAGMENTS) | has_word
 
 
 def is_brand() -> Column:

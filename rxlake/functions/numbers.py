@@ -1,32 +1,34 @@
 """Lenient number parsing and arithmetic that cannot fail on the data."""
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast would also accept '12d', '0x1p4' and 'NaN'.
+# A plain cast would also accept '12d', '0x1p4' and 'NaN', and is slow to reject anything.
 _DECIMAL_NOTATION = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
+# Whole numbers that a double holds exactly, so that they can be read without one.
+_PLAIN_COUNT = r"\A\d{1,15}\z"
 _LONG_LIMIT = 2.0**63
 
 
-def _without_commas(text: Column) -> Column:
-    return F.replace(text, F.lit(","), F.lit(""))
+def _number_if(text: Column, fits: Callable[[Column], Column]) -> Column:
+    digits = F.replace(text, F.lit(","), F.lit(""))
+    number = digits.try_cast("double")
+    return F.when(digits.rlike(_DECIMAL_NOTATION) & fits(number), number)
 
 
 def parse_double(text: Column) -> Column:
     """Read '1,250.5' or '1250E-2' as a finite double; anything else is null."""
-    digits = _without_commas(text)
-    number = digits.try_cast("double")
-    return F.when((F.abs(number) < math.inf) & digits.rlike(_DECIMAL_NOTATION), number)
+    return _number_if(text, lambda number: F.abs(number) < math.inf)
 
 
 def parse_long(text: Column) -> Column:
     """Like ``parse_double``, cut toward zero; null if the result needs more than 64 bits."""
-    digits = _without_commas(text)
-    number = digits.try_cast("double")
-    return F.when((number < _LONG_LIMIT) & digits.rlike(_DECIMAL_NOTATION), number.try_cast("long"))
+    cut = _number_if(text, lambda number: number < _LONG_LIMIT).try_cast("long")
+    return F.when(text.rlike(_PLAIN_COUNT), text.cast("long")).otherwise(cut)
 
 
 def as_column(value: Column | str) -> Column:

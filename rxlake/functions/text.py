@@ -1,21 +1,33 @@
 """Normalisation of delivered text."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space that does not belong between two words.
+_UNTIDY = ["  ", "\t", "\n", "\v", "\f", "\r"]
+
+
+def contains_any(value: Column, fragments: Sequence[str]) -> Column:
+    return reduce(or_, (value.contains(fragment) for fragment in fragments))
+
 
 def clean_text(value: Column) -> Column:
-    """Drop outer spaces, squeeze each run of ASCII white space to one space, and null the empty.
+    """Drop outer spaces, squeeze each run of ASCII white space to one space, and null the empty."""
+    trimmed = F.trim(value)
+    return F.when(trimmed != "", F.regexp_replace(trimmed, r"\s+", " "))
+
 
-    Few values need squeezing, and testing for that is much cheaper than rebuilding every string.
+def clean_texts(names: Sequence[str]) -> dict[str, Column]:
+    """``clean_text`` of several columns, skipped for the many rows in which all are tidy.
+
+    One test covers the row: joined by spaces, a padded or empty value shows as two spaces.
     """
-    trimmed = F.trim(value)
-    untidy = value.contains("  ") | value.rlike(r"[\t-\r]")
-    return (
-        F.when(trimmed == "", None)
-        .when(untidy, F.regexp_replace(trimmed, r"\s+", " "))
-        .otherwise(trimmed)
-    )
+    untidy = contains_any(F.concat_ws(" ", F.lit("."), *names, F.lit(".")), _UNTIDY)
+    return {name: F.when(untidy, clean_text(F.col(name))).otherwise(F.col(name)) for name in names}
 
 
 def is_blank(value: Column) -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.claims.labels import label_all_years, label_feature_year
-from rxlake.claims.layers import profiles_of, stored_profiles_of, stored_spend_of
+from rxlake.claims.layers import profiles_of, spend_of, summaries_of
+from rxlake.claims.profiles import specialty_or_unknown
 from rxlake.functions.money import sum_dollars, to_cents
 from rxlake.functions.numbers import ratio
 from rxlake.models import baseline, comparison, features, forecast
@@ -25,11 +26,11 @@ from rxlake.sources.warehouse import Warehouse
 
 
 def _labelled_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_feature_year(stored_spend_of(spark, data_dir, NATIONAL.years), NATIONAL)
+    return label_feature_year(materialize(spend_of(spark, data_dir, NATIONAL.years)), NATIONAL)
 
 
 def _labelled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_feature_year(stored_profiles_of(spark, data_dir, NATIONAL.years), NATIONAL)
+    return label_feature_year(materialize(profiles_of(spark, data_dir, NATIONAL.years)), NATIONAL)
 
 
 def _baseline_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,9 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialty_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that the encoder gives each specialty, and how often each side has it."""
-    return features.index_specialties(_unlabelled_examples(spark, data_dir))
+    prescribers = summaries_of(spark, data_dir, [NATIONAL.feature_year])
+    named = prescribers.withColumn("specialty", specialty_or_unknown())
+    return features.index_specialties(split_by_prescriber(named))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,8 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of prescribers with the highest brand cost in the feature year, to review first."""
-    scored = baseline_scores(_labelled_profiles(spark, data_dir))
+    prescribers = materialize(summaries_of(spark, data_dir, NATIONAL.years))
+    scored = baseline_scores(label_feature_year(prescribers, NATIONAL))
     shown = ["score", "specialty", "state", "label"]
     ranked = baseline.rank_for_review(scored.select("npi", *shown))
     return ranked.where("flagged").select("npi", F.col("position").alias("score_rank"), *shown)
@@ -100,7 +104,7 @@ def baseline_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's top spenders and brand dollars that the baseline reaches at each capacity."""
-    spend = stored_spend_of(spark, data_dir, NATIONAL.years)
+    spend = materialize(spend_of(spark, data_dir, NATIONAL.years))
     next_year = spend.where(F.col("year") == NATIONAL.label_year)
     next_year_cost = next_year.agg(sum_dollars("brand_cost")).first()[0]
     scored = baseline_scores(label_feature_year(spend, NATIONAL))
@@ -109,12 +113,13 @@ def review_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's metrics for all consecutive years, overall and within each specialty."""
-    return baseline.backtest(baseline_scores(label_all_years(stored_profiles_of(spark, data_dir))))
+    spend = summaries_of(spark, data_dir).select("npi", "year", "specialty", "brand_cost")
+    return baseline.backtest(baseline_scores(label_all_years(materialize(spend))))
 
 
 def approx_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's AUROC for all consecutive years, from about a thousand thresholds."""
-    labelled = label_all_years(stored_spend_of(spark, data_dir))
+    labelled = label_all_years(materialize(spend_of(spark, data_dir)))
     scored = materialize(baseline_scores(labelled).select("year", "score", "label"))
     return binned_auroc(scored, ["year"]).toDF("feature_year", "prescribers", "positives", "auroc")
 
@@ -153,7 +158,7 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_time_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model comparison when trained on one pair of years and tested on the next pair."""
     earlier = Settings(NATIONAL.feature_year - 1, NATIONAL.feature_year)
-    profiles = stored_profiles_of(spark, data_dir, [earlier.feature_year, *NATIONAL.years])
+    profiles = materialize(profiles_of(spark, data_dir, [earlier.feature_year, *NATIONAL.years]))
     train = label_feature_year(profiles, earlier).withColumn("split", F.lit("train"))
     test = label_feature_year(profiles, NATIONAL).withColumn("split", F.lit("test"))
     runs = comparison.compare_models(train.unionByName(test))
@@ -169,13 +174,13 @@ def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_entrant_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the test prescribers outside the top tenth for entering it next year."""
-    return score_entrants(stored_profiles_of(spark, data_dir), NATIONAL)
+    return score_entrants(materialize(profiles_of(spark, data_dir)), NATIONAL)
 
 
 def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest year's prescribers, ranked for the coming year by a saved and reloaded model."""
     warehouse = Warehouse.temporary(spark, data_dir)
-    profiles = stored_profiles_of(spark, data_dir, NATIONAL.years)
+    profiles = materialize(profiles_of(spark, data_dir, NATIONAL.years))
     path = warehouse.path(f"models/{LOGISTIC.name}")
     saved = forecast.train_and_save(label_feature_year(profiles, NATIONAL), path)
     model = PipelineModel.load(path) if saved else None

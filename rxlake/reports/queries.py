@@ -2,18 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.claims.layers import (
-    claims_of,
-    profiles_of,
-    stored_drug_totals_of,
-    stored_profiles_of,
-    stored_spend_of,
-)
-from rxlake.claims.profiles import brand_spend
+from rxlake.claims.layers import claims_of, drug_totals_of, profiles_of, spend_of, summaries_of
 from rxlake.reports import drugs, prescribers, prescribing, spending, vaccines
 from rxlake.reports.misclassification import suspect_drugs
 from rxlake.reports.suppression import estimate_suppressed
 from rxlake.settings import NATIONAL
+from rxlake.sources.scratch import materialize
 
 
 def top_brand_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,42 +17,44 @@ def top_brand_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prescribers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's prescribers, and how many of them are new, leave, or change state."""
-    return prescribers.yearly_turnover(stored_profiles_of(spark, data_dir))
+    states = summaries_of(spark, data_dir).select("npi", "year", "state")
+    return prescribers.yearly_turnover(materialize(states))
 
 
 def new_top_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribers who are in a year's top tenth of brand cost but were not the year before."""
-    return prescribers.top_entrants(stored_profiles_of(spark, data_dir))
+    spend = summaries_of(spark, data_dir).select("npi", "year", "specialty", "brand_cost")
+    return prescribers.top_entrants(materialize(spend))
 
 
 def specialty_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prescriber's brand cost and brand share against peers of the same specialty."""
-    return prescribers.peer_ranks(stored_profiles_of(spark, data_dir))
+    return prescribers.peer_ranks(materialize(summaries_of(spark, data_dir)))
 
 
 def brand_mix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals and brand shares per year, broken down by state and specialty."""
-    return spending.brand_mix(profiles_of(spark, data_dir))
+    return spending.brand_mix(summaries_of(spark, data_dir))
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year's brand cost lies with how few prescribers."""
-    return spending.concentration(brand_spend(claims_of(spark, data_dir)))
+    return spending.concentration(spend_of(spark, data_dir))
 
 
 def spend_decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prescribers move between brand cost deciles from one year to the next."""
-    return spending.decile_transitions(stored_spend_of(spark, data_dir))
+    return spending.decile_transitions(materialize(spend_of(spark, data_dir)))
 
 
 def brand_cost_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly brand cost correlates between any two years, and so how fast it fades."""
-    return spending.persistence(stored_spend_of(spark, data_dir))
+    return spending.persistence(materialize(spend_of(spark, data_dir)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distribution of each model input has shifted since the year before."""
-    return spending.drift(stored_profiles_of(spark, data_dir))
+    return spending.drift(materialize(profiles_of(spark, data_dir)))
 
 
 def vaccine_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +104,13 @@ def generic_substitution_savings(spark: SparkSession, data_dir: str) -> DataFram
 
 def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three costliest brand drugs to raise with each of the newest year's top spenders."""
-    totals = stored_drug_totals_of(spark, data_dir, [NATIONAL.label_year])
+    totals = materialize(drug_totals_of(spark, data_dir, [NATIONAL.label_year]))
     return prescribing.outreach_topics(totals).drop("year")
 
 
 def drug_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribers whose claims for a drug cost over three times the median prescriber's."""
-    return prescribing.cost_outliers(stored_drug_totals_of(spark, data_dir))
+    return prescribing.cost_outliers(materialize(drug_totals_of(spark, data_dir)))
 
 
 def brand_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """How brand spending is distributed, and how stable that is from year to year."""
 
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,12 +100,18 @@ def decile_transitions(spend: DataFrame) -> DataFrame:
 def persistence(spend: DataFrame) -> DataFrame:
     """Rank and log correlation of brand cost between every two years, among those in both."""
     pair, sides = ["from_year", "to_year"], ["from_cost", "to_cost"]
-    spend = spend.select("npi", "year", "brand_cost")
-    # A prescriber has one row per calendar year, which bounds what this join yields for each.
+    years = years_in(spend)
+    by_year = [F.max(F.when(F.col("year") == year, F.col("brand_cost"))) for year in years]
+    costs = F.map_from_arrays(F.lit(years).cast("array<int>"), F.array(*by_year).cast("array<double>"))
+    spans = F.lit([list(span) for span in combinations(years, 2)]).cast("array<array<int>>")
+    from_year, to_year = F.col("span")[0], F.col("span")[1]
     paired = materialize(
-        spend.toDF("npi", "from_year", "from_cost")
-        .join(spend.toDF("npi", "to_year", "to_cost"), "npi")
-        .where(F.col("from_year") < F.col("to_year"))
+        spend.groupBy("npi")
+        .agg(costs.alias("costs"))
+        .withColumn("span", F.explode(spans))
+        .select(from_year, to_year, F.col("costs")[from_year], F.col("costs")[to_year])
+        .toDF(*pair, *sides)
+        .dropna()
     )
     ranks = snapshot(
         value_ranks(paired.unpivot(pair, sides, "side", "cost"), [*pair, "side"], "cost").select(

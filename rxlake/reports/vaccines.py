@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.claims.profiles import build_profiles
+from rxlake.claims.profiles import summarise_prescribers
 from rxlake.functions.drugs import is_generic, is_vaccine
 from rxlake.functions.money import from_micros, rounded, to_micros
 from rxlake.functions.numbers import ratio
@@ -39,7 +39,7 @@ def vaccine_summary(claims: DataFrame) -> DataFrame:
 def vaccine_heavy(claims: DataFrame) -> DataFrame:
     """Prescribers with more branded vaccine cost than brand cost, ranked with and without it."""
     profiles = materialize(
-        build_profiles(claims, vaccine_cost=is_vaccine() & ~is_generic()).select(
+        summarise_prescribers(claims, vaccine=is_vaccine() & ~is_generic()).select(
             *PROFILE_KEY, "specialty", "vaccine_cost", "brand_cost"
         )
     )

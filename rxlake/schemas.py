@@ -1,5 +1,7 @@
 """Column names and declared schemas of the delivered data and the stored layers."""
 
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 TEXT, INT, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -12,23 +14,31 @@ def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([field for part in parts for field in part] + named)
 
 
-# The columns that every delivery must have: delivered name, name in silver, type in silver.
+class ClaimField(NamedTuple):
+    """A column's name as delivered, and its name and type in silver."""
+
+    raw: str
+    name: str
+    kind: T.DataType
+
+
+# The columns that every delivery must have.
 CLAIM_FIELDS = [
-    ("prscrbr_npi", "npi", TEXT),
-    ("prscrbr_last_org_name", "last_org_name", TEXT),
-    ("prscrbr_first_name", "first_name", TEXT),
-    ("prscrbr_city", "city", TEXT),
-    ("prscrbr_state_abrvtn", "state", TEXT),
-    ("prscrbr_type", "specialty", TEXT),
-    ("brnd_name", "brand_name", TEXT),
-    ("gnrc_name", "generic_name", TEXT),
-    ("tot_clms", "total_claims", LONG),
-    ("tot_30day_fills", "total_30day_fills", DOUBLE),
-    ("tot_day_suply", "total_day_supply", LONG),
-    ("tot_drug_cst", "total_drug_cost", DOUBLE),
-    ("tot_benes", "total_beneficiaries", LONG),
+    ClaimField("prscrbr_npi", "npi", TEXT),
+    ClaimField("prscrbr_last_org_name", "last_org_name", TEXT),
+    ClaimField("prscrbr_first_name", "first_name", TEXT),
+    ClaimField("prscrbr_city", "city", TEXT),
+    ClaimField("prscrbr_state_abrvtn", "state", TEXT),
+    ClaimField("prscrbr_type", "specialty", TEXT),
+    ClaimField("brnd_name", "brand_name", TEXT),
+    ClaimField("gnrc_name", "generic_name", TEXT),
+    ClaimField("tot_clms", "total_claims", LONG),
+    ClaimField("tot_30day_fills", "total_30day_fills", DOUBLE),
+    ClaimField("tot_day_suply", "total_day_supply", LONG),
+    ClaimField("tot_drug_cst", "total_drug_cost", DOUBLE),
+    ClaimField("tot_benes", "total_beneficiaries", LONG),
 ]
-REQUIRED_COLUMNS = [raw for raw, _, _ in CLAIM_FIELDS]
+REQUIRED_COLUMNS = [field.raw for field in CLAIM_FIELDS]
 RAW_TEXT_COLUMNS = [*REQUIRED_COLUMNS, "ge65_tot_clms"]
 RAW_STATE = "prscrbr_state_abrvtn"
 
@@ -45,7 +55,7 @@ CLAIM_UPDATES = record(
 
 FILE_LINES = record(file_name=TEXT, line_no=LONG, file_year=INT, line_text=TEXT)
 
-SILVER = record(**{name: kind for _, name, kind in CLAIM_FIELDS}, year=INT)
+SILVER = record(**{field.name: field.kind for field in CLAIM_FIELDS}, year=INT)
 
 QUARANTINE = record(RAW_CLAIMS, reasons=TEXT)
 

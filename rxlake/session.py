@@ -1,21 +1,24 @@
-"""A Spark session for the command line and the tests. The library itself works with any session."""
+"""A Spark session for the command line and the tests. The library works with any classic one."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Used unless the cluster, ``spark-submit`` or the caller sets them.
-DEFAULTS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Every job starts with the same long cleaning code; the default of 100 classes evicts it.
+    # Nearly every job starts with the same long cleaning code, which a small cache would evict.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(
     name: str = "rxlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """The running session, or a new one on ``master`` with the defaults and ``settings``."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
+    """The running session or a new one; ``settings`` add to or override those above."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

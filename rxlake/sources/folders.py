@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path, which may have wildcards."""
+    system, located = _locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, without the markers and work folders that Spark hides; none if absent."""
     system, located = _locate(spark, path)
@@ -41,10 +47,16 @@ def create(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
-def create_temporary(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder under ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    system, located = _locate(spark, path)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return path
+class TemporaryFolder:
+    """A newly made, uniquely named folder under ``parent`` that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._located = _locate(spark, self.path)
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Let it go now."""
+        self._system.delete(self._located, True)
+        self._system.cancelDeleteOnExit(self._located)

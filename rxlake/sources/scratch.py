@@ -5,11 +5,16 @@ the loss of any executor, holds no memory after the job, and each reader scans o
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.sources import folders
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,15 +23,28 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(
-        folders.create_temporary(spark, f"file:{tempfile.gettempdir()}", "rxlake")
-    )
+    local = folders.TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "rxlake")
+    context.setCheckpointDir(local.path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that is removed when the application ends."""
-    return folders.create_temporary(spark, _checkpoint_root(spark), label)
+    """A new, empty, shared folder that lasts to the end of the scratch scope or the application."""
+    folder = folders.TemporaryFolder(spark, _checkpoint_root(spark), label)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this thread made inside.
+
+    For work that a long-lived application repeats, and whose results all go to tables.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

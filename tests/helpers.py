@@ -4,16 +4,19 @@ All prescribers and drugs built here are made up for the tests.
 """
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rxlake import schemas
+from rxlake.cli import all_queries
 from rxlake.operators.joins import BROADCAST_LIMIT_SETTING
 from rxlake.sources.dataset import TABLES, table_path
 from rxlake.sources.literals import literal_rows
@@ -127,6 +130,25 @@ def values(rows, *columns):
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
+def run_queries(spark, data_dir, names, settings=None):
+    """Finished futures of the queries' Arrow tables. On small data, several at a time is faster."""
+    session, queries = spark.newSession(), all_queries()
+    for key, value in (settings or {}).items():
+        session.conf.set(key, value)
+
+    def run(name):
+        return queries[name](session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def selected_names(request):
+    """The ``name`` parameter of those tests about to run that use the requesting fixture."""
+    using = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return list(dict.fromkeys(item.callspec.params["name"] for item in using))
+
+
 def run_statement(data_dir, sql):
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -138,6 +160,13 @@ def expected(data_dir, name):
     return run_statement(data_dir, statement(name))
 
 
+def pairwise_auroc(scores, labels):
+    """The definition: of all pairs of a positive and a negative, the share that is in order."""
+    scores, labels = np.asarray(scores, float), np.asarray(labels)
+    lead = np.sign(scores[labels == 1, None] - scores[labels == 0])
+    return (lead.mean() + 1) / 2 if lead.size else None
+
+
 def _sort_key(row):
     exact = [(v is None, str(v)) for v in row if not isinstance(v, float | int)]
     return exact, [float(f"{v:.9g}") for v in row if isinstance(v, float | int)]
