@@ -1 +1 @@
-"""Prescription-claims analytics on Spark: from yearly CSV files to next year's top brand spenders."""
+"""Prescription-claims analytics on Spark: from CSV files to next year's top brand spenders."""

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rxlake.claims.cleaning import clean_claims, keep_states
 from rxlake.claims.labels import exact_cutoffs, label_all_years, label_profiles
-from rxlake.claims.profiles import brand_spend
+from rxlake.claims.profiles import build_profiles
 from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
 from rxlake.operators.joins import lookup_join, snapshot
-from rxlake.schemas import CLAIM_KEY, PROFILE_KEY
+from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY, PROFILE_KEY
 from rxlake.settings import Settings
 from rxlake.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def compare_regional_labels(raw: DataFrame, region: Settings) -> DataFrame:
     regional = keep_states(raw.where(F.col("file_year").isin(region.years)), region.states)
     national = raw.where(F.col("file_year") == region.label_year)
     versions = [
-        brand_spend(clean_claims(rows)).withColumn("version", F.lit(name))
+        build_profiles(clean_claims(rows), ["brand_cost"]).withColumn("version", F.lit(name))
         for name, rows in (("regional", regional), ("national", national))
     ]
     spend = materialize(versions[0].unionByName(versions[1]))
@@ -52,12 +52,12 @@ def compare_updated_labels(claims: DataFrame, updates: DataFrame) -> DataFrame:
     latest = snapshot(latest_per_claim(usable_updates(updates)))
     touched = latest.select(*CLAIM_KEY, F.lit(True).alias("touched"))
     counts_in = F.when(F.col("touched"), F.lit(["old"])).otherwise(F.lit(["old", "new"]))
-    needed = [*CLAIM_KEY, "total_drug_cost"]
+    needed = [*CLAIM_KEY, *CLAIM_AMOUNTS]
     stored = lookup_join(claims.select(needed), touched, CLAIM_KEY, "left")
     versioned = stored.select(*needed, F.explode(counts_in).alias("version")).unionByName(
         corrected_claims(latest.rows).select(*needed, F.lit("new").alias("version"))
     )
-    spend = materialize(brand_spend(versioned, within=["version"]))
+    spend = materialize(build_profiles(versioned, ["brand_cost"], within=["version"]))
     old, new = _of("old", "label"), _of("new", "label")
     cause = (
         F.when(old.isNull(), "added")

@@ -1,88 +1,151 @@
-"""The audits of a data folder."""
+"""The audits. Those with a ``source`` also run on a warehouse; the others need a data folder."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.audits import deliveries, files, labels, logs
-from rxlake.claims.layers import claims_of, raw_of
-from rxlake.settings import NATIONAL, REGIONAL
-from rxlake.sources.dataset import read_table, years_in
+from rxlake.audits import deliveries, files, labels, logs, repairs
+from rxlake.layers import DataFolder, Source, open_layers
+from rxlake.settings import REGIONAL
+from rxlake.sources.dataset import years_in
 
 PREVIEW_ROWS = 10
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's missing and extra columns, to notice a changed layout before loading it."""
-    return files.check_headers(read_table(spark, data_dir, "claim_files"))
+    """Each file's missing and extra columns, to notice a changed layout before loading it.
+
+    A file is ``usable`` if it has every required column, in whatever order and case.
+    """
+    return files.check_headers(DataFolder(spark, data_dir).table("claim_files"))
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV lines that loading would pad, cut or misread, by file and line number."""
-    return files.find_malformed_lines(read_table(spark, data_dir, "claim_files"))
+    """The CSV lines that loading would pad, cut or misread, by file and line number.
+
+    The load accepts any line, so this list is the only trace of such damage.
+    """
+    return files.find_malformed_lines(DataFolder(spark, data_dir).table("claim_files"))
 
 
-def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_preview(spark: SparkSession, source: Source) -> DataFrame:
     """Any ten raw rows of the feature year, to see what a delivery looks like."""
-    return raw_of(spark, data_dir, [NATIONAL.feature_year]).limit(PREVIEW_ROWS)
+    data = open_layers(spark, source)
+    return data.raw([data.settings.feature_year]).limit(PREVIEW_ROWS)
+
+
+def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Nulls, blanks, distinct values and unreadable numbers of every raw column and year.
+
+    A jump from one year to the next usually means that the source has changed a format.
+    """
+    return deliveries.profile_raw_columns(open_layers(spark, source).raw())
+
+
+def cleaning_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each year's rows and dollars went between bronze and silver.
+
+    Invalid rows, surplus copies and silver rows add up to the delivery, so nothing vanishes unseen.
+    """
+    return deliveries.reconcile_cleaning(open_layers(spark, source).raw())
+
 
+def duplicate_claim_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """The keys behind a failed duplicate check, telling mere copies from conflicting rows.
 
-def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values and unreadable numbers of every raw column and year."""
-    return deliveries.profile_raw_columns(raw_of(spark, data_dir))
+    Cleaning removes copies. The rows of a ``conflict`` all stay, and are all summed in the profile.
+    """
+    return deliveries.find_duplicate_keys(open_layers(spark, source).raw())
 
 
-def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each year's rows and dollars went between bronze and silver."""
-    return deliveries.reconcile_cleaning(raw_of(spark, data_dir))
+def prescriber_id_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """The likely owner of claims that were rejected only for a damaged prescriber id.
 
+    Such rows understate somebody's profile. The suggestions are for the source to confirm, and
+    change no table.
+    """
+    return repairs.suggest_ids(open_layers(spark, source).raw())
 
-def duplicate_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys behind a failed duplicate check, telling mere copies from conflicting rows."""
-    return deliveries.find_duplicate_keys(raw_of(spark, data_dir))
+
+def implausible_claims(spark: SparkSession, source: Source) -> DataFrame:
+    """Valid rows whose numbers cannot all be true, such as more patients than claims.
+
+    Validation looks at one column at a time, so a shifted field or a mistyped count passes it.
+    """
+    return repairs.find_implausible(open_layers(spark, source).claims())
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims that the reissued years would add, remove or change."""
-    reissue = read_table(spark, data_dir, "reissued_claims")
-    first_issue = raw_of(spark, data_dir, years_in(reissue, "file_year"))
-    return deliveries.diff_deliveries(first_issue, reissue)
+    """The claims that the reissued years would add, remove or change.
+
+    Meant to be read before a reissue is loaded, as a botched one would empty its year. Both sides
+    are cleaned first, so a mere change of formatting does not show.
+    """
+    data = DataFolder(spark, data_dir)
+    reissue = data.table("reissued_claims")
+    return deliveries.diff_deliveries(data.raw(years_in(reissue, "file_year")), reissue)
+
+
+def state_filter_misses(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows, dollars and prescribers lost by filtering on state codes before they are cleaned.
 
+    A regional load compares the code as delivered, and so passes over spellings such as 'ri'.
+    """
+    return deliveries.measure_state_filter(open_layers(spark, source).raw())
 
-def state_filter_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, dollars and prescribers lost by filtering on state codes before they are cleaned."""
-    return deliveries.measure_state_filter(raw_of(spark, data_dir))
 
+def prescriber_attribute_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Prescribers listed under several specialties or states, and how clear the winner is.
 
-def prescriber_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prescribers listed under several specialties or states, and how clear the winner is."""
-    return deliveries.find_attribute_conflicts(claims_of(spark, data_dir))
+    The winner is the value in the profile. Where it is ``tied``, only the alphabet decided.
+    """
+    return deliveries.find_attribute_conflicts(open_layers(spark, source).claims())
 
 
-def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged quality results of the configured years, newest first."""
-    return logs.list_history(read_table(spark, data_dir, "quality_log"), NATIONAL.years)
+def quality_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The logged quality results of the configured years, numbered from the newest."""
+    data = open_layers(spark, source)
+    return logs.list_history(data.quality_log(), data.settings.years)
 
 
-def quality_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each quality check is passing, newly failing, still failing or recovered."""
-    return logs.latest_status(read_table(spark, data_dir, "quality_log"))
+def quality_latest_status(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each quality check is passing, newly failing, still failing or recovered.
 
+    Alerting on changes of this status keeps a known failure from being reported after every load.
+    """
+    return logs.latest_status(open_layers(spark, source).quality_log())
 
-def quality_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality history as incidents: stretches in which a check kept failing."""
-    return logs.failure_streaks(read_table(spark, data_dir, "quality_log"))
 
+def quality_failure_streaks(spark: SparkSession, source: Source) -> DataFrame:
+    """The quality history as incidents: stretches in which a check kept failing.
 
-def model_run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best logged run of each model and experiment, against the baseline's."""
-    return logs.leaderboard(read_table(spark, data_dir, "model_runs"))
+    An incident without ``recovered_at`` is still open.
+    """
+    return logs.failure_streaks(open_layers(spark, source).quality_log())
 
 
-def regional_label_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whose label changes when only the default region is loaded, and who merely moved away."""
-    return labels.compare_regional_labels(raw_of(spark, data_dir), REGIONAL)
+def model_run_leaderboard(spark: SparkSession, source: Source) -> DataFrame:
+    """The best logged run of each model and experiment, against the baseline's.
+
+    Precision decides, as that is what a review team feels. Runs that died are left out.
+    """
+    return logs.leaderboard(open_layers(spark, source).model_runs())
+
+
+def regional_label_bias(spark: SparkSession, source: Source) -> DataFrame:
+    """Whose label changes when only the default region is loaded, and who merely moved away.
+
+    A region has a cutoff of its own, and takes a move elsewhere for the end of all spending.
+    """
+    data = open_layers(spark, source)
+    region = replace(data.settings, states=REGIONAL.states)
+    return labels.compare_regional_labels(data.raw(region.years), region)
 
 
 def update_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that claim updates overturn, by the prescriber's own cost or by the cutoff."""
-    updates = read_table(spark, data_dir, "claim_updates")
-    return labels.compare_updated_labels(claims_of(spark, data_dir), updates)
+    """The labels that claim updates overturn, by the prescriber's own cost or by the cutoff.
+
+    The length of this list tells whether the models are worth fitting again.
+    """
+    data = DataFolder(spark, data_dir)
+    return labels.compare_updated_labels(data.claims(), data.table("claim_updates"))

@@ -1,4 +1,7 @@
-"""From raw text rows to silver claims: rename, type, normalise, validate, de-duplicate."""
+"""From raw text rows to silver claims: rename, type, normalise, validate, de-duplicate.
+
+Nearly every job starts here, so the expressions are built once and then reused.
+"""
 
 from collections.abc import Sequence
 from functools import cache, reduce
@@ -10,27 +13,35 @@ from pyspark.sql import functions as F
 from rxlake import schemas
 from rxlake.functions.numbers import parse_double, parse_long
 from rxlake.functions.text import clean_texts
+from rxlake.sources.columns import has_column, require_columns
 
 PARSERS = {schemas.LONG: parse_long, schemas.DOUBLE: parse_double}
 
 _UPPER_CASED = ["state", "brand_name", "generic_name"]
+
+# The columns that decide whether a row is valid, and all the others.
 _VALIDATED = ("npi", "brand_name", "generic_name", "total_claims", "total_drug_cost")
 DETAILS = tuple(field.name for field in schemas.CLAIM_FIELDS if field.name not in _VALIDATED)
 
 
-class MissingColumnsError(ValueError):
-    """A delivery lacks columns that the silver stage needs."""
+def clean_claims(raw: DataFrame) -> DataFrame:
+    """The silver rows: valid and distinct. Rows that share only their key all stay."""
+    return merge_copies(type_claims(raw).where(is_valid()))
 
 
-def has_column(rows: DataFrame, name: str) -> bool:
-    return name in (column.lower() for column in rows.columns)
+def reject_claims(raw: DataFrame) -> DataFrame:
+    """The invalid rows as delivered, with all their ``reasons`` joined by commas."""
+    delivered = schemas.RAW_CLAIMS.names
+    return (
+        type_claims(raw, keep=delivered, details=())
+        .where(~is_valid())
+        .select(*delivered, rejection_reasons().alias("reasons"))
+    )
 
 
-def require_columns(raw: DataFrame, source: str = "the raw claims") -> DataFrame:
-    missing = [name for name in schemas.REQUIRED_COLUMNS if not has_column(raw, name)]
-    if missing:
-        raise MissingColumnsError(f"missing from {source}: {', '.join(missing)}")
-    return raw
+def count_copies(raw: DataFrame) -> DataFrame:
+    """Each distinct typed row with its number of ``copies`` and whether it is ``valid``."""
+    return merge_copies(type_claims(raw), copies=F.count("*")).withColumn("valid", is_valid())
 
 
 def keep_states(raw: DataFrame, states: Sequence[str] | None) -> DataFrame:
@@ -38,25 +49,10 @@ def keep_states(raw: DataFrame, states: Sequence[str] | None) -> DataFrame:
     if not states:
         return raw
     if not has_column(raw, schemas.RAW_STATE):
-        return raw.limit(0)
+        return raw.where(F.lit(False))
     return raw.where(F.col(schemas.RAW_STATE).isin(list(states)))
 
 
-@cache
-def _typed_columns(names: tuple[str, ...]) -> dict[str, Column]:
-    fields = [field for field in schemas.CLAIM_FIELDS if field.name in names]
-    texts = clean_texts([f.raw for f in fields if f.kind == schemas.TEXT and f.name != "npi"])
-
-    def typed(field: schemas.ClaimField) -> Column:
-        if field.kind in PARSERS:
-            return PARSERS[field.kind](F.col(field.raw))
-        if field.name == "npi":
-            return F.trim(field.raw)
-        return F.upper(texts[field.raw]) if field.name in _UPPER_CASED else texts[field.raw]
-
-    return {field.name: typed(field).alias(field.name) for field in fields}
-
-
 def type_claims(
     raw: DataFrame, keep: Sequence[str] = (), details: Sequence[str] = DETAILS
 ) -> DataFrame:
@@ -64,48 +60,19 @@ def type_claims(
 
     Of the columns that validity does not depend on, only ``details`` are read and returned.
     """
-    validated, others = _typed_columns(_VALIDATED), _typed_columns(tuple(details))
-    columns = {**dict(zip(validated, validated)), **others, "year": F.col("file_year").alias("year")}
+    require_columns(raw, "the raw claims")
     # Catalyst would push each later filter below a plain projection and parse its column again for
     # every condition. Filters stop at a generator's output, which halves the cost of cleaning;
     # filters on the year or on raw columns still reach the scan.
-    return (
-        require_columns(raw)
-        .select(F.struct(*validated.values()).alias("_parsed"), "*")
-        .select(F.inline(F.array("_parsed")), "*")
-        .select(*[columns[name] for name in schemas.SILVER.names if name in columns], *keep)
-    )
-
-
-def _key_rules() -> dict[str, Column]:
-    return {
-        "bad_npi": F.col("npi").rlike(r"\A[0-9]{10}\z"),
-        "no_brand_name": F.col("brand_name").isNotNull(),
-        "no_generic_name": F.col("generic_name").isNotNull(),
-    }
-
-
-def _rules() -> dict[str, Column]:
-    """What a typed row must meet, by the reason that is given if it does not."""
-    return {
-        **_key_rules(),
-        "bad_claims": F.col("total_claims") > 0,
-        "bad_cost": F.col("total_drug_cost") >= 0,
+    parsed = raw.select(F.struct(*_typed_columns(_VALIDATED).values()).alias("_parsed"), "*")
+    unpacked = parsed.select(F.inline(F.array("_parsed")), "*")
+    columns = {
+        **{name: F.col(name) for name in _VALIDATED},
+        **_typed_columns(tuple(details)),
+        "year": F.col("file_year").alias("year"),
     }
-
-
-def _meets(*rules: Column) -> Column:
-    return F.coalesce(reduce(and_, rules), F.lit(False))
-
-
-def has_claim_key() -> Column:
-    """Whether a typed row names a prescriber and a drug; never null."""
-    return _meets(*_key_rules().values())
-
-
-def is_valid() -> Column:
-    """Whether a typed row also has claims and a cost that is not negative; never null."""
-    return _meets(*_rules().values())
+    in_silver_order = [columns[name] for name in schemas.SILVER.names if name in columns]
+    return unpacked.select(*in_silver_order, *keep)
 
 
 def merge_copies(typed: DataFrame, **summaries: Column) -> DataFrame:
@@ -124,22 +91,50 @@ def merge_copies(typed: DataFrame, **summaries: Column) -> DataFrame:
     return merged.select(*columns, *summaries)
 
 
-def clean_claims(raw: DataFrame) -> DataFrame:
-    """The silver rows: valid and distinct. Rows that share only their key all stay."""
-    return merge_copies(type_claims(raw).where(is_valid()))
+@cache
+def has_claim_key() -> Column:
+    """Whether a typed row names a prescriber and a drug; never null."""
+    return _meets("bad_npi", "no_brand_name", "no_generic_name")
 
 
-def count_copies(raw: DataFrame) -> DataFrame:
-    """Each distinct typed row with its number of ``copies`` and whether it is ``valid``."""
-    return merge_copies(type_claims(raw), copies=F.count("*")).withColumn("valid", is_valid())
+@cache
+def is_valid() -> Column:
+    """Whether a typed row also has claims and a cost that is not negative; never null."""
+    return _meets(*_rules())
 
 
-def reject_claims(raw: DataFrame) -> DataFrame:
-    """The invalid rows as delivered, with all their ``reasons`` joined by commas."""
-    delivered = schemas.RAW_CLAIMS.names
-    reasons = [F.when(~_meets(rule), reason) for reason, rule in _rules().items()]
-    return (
-        type_claims(raw, keep=delivered, details=())
-        .where(~is_valid())
-        .select(*delivered, F.concat_ws(",", *reasons).alias("reasons"))
-    )
+@cache
+def rejection_reasons() -> Column:
+    """The rules that a typed row breaks, joined by commas; empty for a valid row."""
+    return F.concat_ws(",", *[F.when(~_meets(reason), reason) for reason in _rules()])
+
+
+@cache
+def _rules() -> dict[str, Column]:
+    """What a typed row must meet, by the reason that is given if it does not."""
+    return {
+        "bad_npi": F.col("npi").rlike(r"\A[0-9]{10}\z"),
+        "no_brand_name": F.col("brand_name").isNotNull(),
+        "no_generic_name": F.col("generic_name").isNotNull(),
+        "bad_claims": F.col("total_claims") > 0,
+        "bad_cost": F.col("total_drug_cost") >= 0,
+    }
+
+
+def _meets(*rules: str) -> Column:
+    return F.coalesce(reduce(and_, [_rules()[name] for name in rules]), F.lit(False))
+
+
+@cache
+def _typed_columns(names: tuple[str, ...]) -> dict[str, Column]:
+    fields = [field for field in schemas.CLAIM_FIELDS if field.name in names]
+    texts = clean_texts([f.raw for f in fields if f.kind == schemas.TEXT and f.name != "npi"])
+
+    def typed(field: schemas.ClaimField) -> Column:
+        if field.kind in PARSERS:
+            return PARSERS[field.kind](F.col(field.raw))
+        if field.name == "npi":
+            return F.trim(field.raw)
+        return F.upper(texts[field.raw]) if field.name in _UPPER_CASED else texts[field.raw]
+
+    return {field.name: typed(field).alias(field.name) for field in fields}

@@ -48,9 +48,23 @@ def with_cutoff(
 
 
 def exceeds_cutoff(cost: str = "brand_cost") -> Column:
+    """Whether the cost is strictly above the row's ``cutoff``; false if either is unknown."""
     return F.coalesce(F.col(cost) > F.col("cutoff"), F.lit(False))
 
 
+def with_later_cost(
+    profiles: DataFrame, outcomes: DataFrame, within: Sequence[str] = (), years_ahead: int = 1
+) -> DataFrame:
+    """Add ``next_brand_cost``, the prescriber's later cost in ``outcomes``; null if absent."""
+    later = outcomes.select(
+        *within,
+        "npi",
+        (F.col("year") - years_ahead).alias("year"),
+        F.col("brand_cost").alias("next_brand_cost"),
+    )
+    return profiles.join(later, [*within, "npi", "year"], "left")
+
+
 def label_profiles(
     profiles: DataFrame,
     outcomes: DataFrame,
@@ -62,13 +76,7 @@ def label_profiles(
 
     A prescriber who is absent in the later year spent nothing then and is labelled 0.
     """
-    later = outcomes.select(
-        *within,
-        "npi",
-        (F.col("year") - years_ahead).alias("year"),
-        F.col("brand_cost").alias("next_brand_cost"),
-    )
-    joined = profiles.join(later, [*within, "npi", "year"], "left")
+    joined = with_later_cost(profiles, outcomes, within, years_ahead)
     return with_cutoff(joined, cutoffs, within, years_ahead).select(
         *profiles.columns,
         "next_brand_cost",

@@ -1,109 +1,129 @@
 """From silver claims to gold: one spending profile per prescriber and year."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.drugs import is_brand
-from rxlake.functions.money import MICROS_PER_DOLLAR, from_micros, sum_dollars, to_micros
-from rxlake.functions.numbers import ratio, sum_where
+from rxlake.functions.money import MICROS_PER_DOLLAR, from_micros, to_micros
+from rxlake.functions.numbers import ratio
 from rxlake.schemas import CLAIM_KEY, GOLD, PROFILE_KEY
 
+# The columns of a profile besides its key.
+MEASURES = tuple(name for name in GOLD.names if name not in PROFILE_KEY)
+
+# A prescriber may be listed under several values of these; the profile takes the most frequent.
 ATTRIBUTES = ["specialty", "state"]
 
 
-def brand_shares() -> dict[str, Column]:
-    return {
-        "brand_claim_share": ratio("brand_claims", "total_claims"),
-        "brand_cost_share": ratio("brand_cost", "total_cost"),
-    }
+def build_profiles(
+    claims: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    within: Sequence[str] = (),
+    subtotals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """One row per ``npi``, ``year`` and value of ``within``, with the chosen gold ``measures``.
+
+    Sums and their ratios take one shuffle; specialty, state or the drug count add a second. Each of
+    ``subtotals`` adds a column with the cost of the rows that meet its condition.
+    """
+    key = [*PROFILE_KEY, *within]
+    more_costs = {name: F.when(met, _micros()) for name, met in (subtotals or {}).items()}
+    amounts = {**_amounts(), **more_costs}
+    attributes = [name for name in ATTRIBUTES if name in measures]
+    count_drugs = "distinct_drugs" in measures
+
+    rows = claims.withColumns(amounts)
+    if attributes or count_drugs:
+        sums = _sum_and_tally(rows, key, list(amounts), attributes, count_drugs)
+    else:
+        sums = rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in amounts])
+    costs = ["total_cost", "brand_cost", *more_costs]
+    return (
+        sums.withColumns({name: from_micros(F.col(name)) for name in costs})
+        .withColumns({"cost_per_claim": ratio("total_cost", "total_claims"), **brand_shares()})
+        .select(*key, *measures, *more_costs)
+    )
 
 
-def build_profiles(claims: DataFrame) -> DataFrame:
-    """The gold rows.
+def _sum_and_tally(
+    rows: DataFrame, key: list[str], amounts: list[str], attributes: list[str], count_drugs: bool
+) -> DataFrame:
+    """Per key: the summed amounts, each attribute's most frequent value and ``distinct_drugs``.
 
-    One pass tallies each prescriber's rows both by listing and by ingredient. That spreads a
+    One pass tallies a prescriber's rows by every value of every column in question. That spreads a
     dominant prescriber over many tasks and needs only fixed-size buffers, where ``mode`` would keep
     and ship a hash map for every group.
     """
-    listing, ingredient = [*PROFILE_KEY, *ATTRIBUTES], [*PROFILE_KEY, "generic_name"]
-    amounts = _amounts()
-    # Every claim has an ingredient, so only the tallies by listing lack one.
-    by_listing = F.col("generic_name").isNull()
+    tallied = [*attributes, "generic_name"] if count_drugs else attributes
+    column, n_rows = F.col("column"), F.col("n_rows")
+    # The tallies of any one column cover each row once, so the first column carries the sums.
+    carries_sums = column == tallied[0]
     tallies = (
-        claims.withColumns(amounts)
-        .groupingSets([listing, ingredient], *listing, "generic_name")
-        .agg(*[F.when(by_listing, F.sum(name)).alias(name) for name in amounts])
-        .select(*listing, *amounts, (~by_listing).cast("long").alias("distinct_drugs"))
+        rows.unpivot([*key, *amounts], tallied, "column", "value")
+        .groupBy(*key, "column", "value")
+        .agg(
+            F.count("*").alias("n_rows"),
+            *[F.sum(F.when(carries_sums, F.col(name))).alias(name) for name in amounts],
+        )
     )
-    return _roll_up(tallies).select(GOLD.names)
 
+    results = {name: F.sum(name) for name in amounts}
+    for name in attributes:
+        standing = F.when((column == name) & F.col("value").isNotNull(), F.struct(-n_rows, "value"))
+        results[name] = F.min(standing)["value"]
+    if count_drugs:
+        # Ingredients are counted as rows minus repeats. Most occur once, and so go no further.
+        of_ingredient = column == "generic_name"
+        repeats = F.sum(F.when(of_ingredient, n_rows - 1).otherwise(0))
+        results["distinct_drugs"] = F.sum(F.when(carries_sums, n_rows)) - repeats
+        tallies = tallies.where(carries_sums | ~of_ingredient | (n_rows > 1))
+    return tallies.groupBy(key).agg(*[result.alias(name) for name, result in results.items()])
 
-def summarise_prescribers(claims: DataFrame, **subtotals: Column) -> DataFrame:
-    """The gold rows without ``distinct_drugs``, which is by far their costliest column.
 
-    Each of ``subtotals`` adds a column ``<name>_cost``, the cost of the rows that meet it.
-    """
-    amounts = _amounts(**subtotals)
-    listings = claims.groupBy(*PROFILE_KEY, *ATTRIBUTES)
-    return _roll_up(listings.agg(*[F.sum(value).alias(name) for name, value in amounts.items()]))
+@cache
+def _micros() -> Column:
+    return to_micros("total_drug_cost")
 
 
-def _amounts(**subtotals: Column) -> dict[str, Column]:
+@cache
+def _amounts() -> dict[str, Column]:
     """What a claim row adds to its profile; costs are in millionths of a dollar."""
-    brand, claims, micros = is_brand(), F.col("total_claims"), to_micros("total_drug_cost")
     return {
-        "rows": F.lit(1),
-        "total_claims": claims,
-        "brand_claims": F.when(brand, claims),
-        "total_cost": micros,
-        **{f"{name}_cost": F.when(met, micros) for name, met in {"brand": brand, **subtotals}.items()},
+        "total_claims": F.col("total_claims"),
+        "total_cost": _micros(),
+        "brand_claims": F.when(is_brand(), F.col("total_claims")).otherwise(0),
+        "brand_cost": F.when(is_brand(), _micros()),
     }
 
 
-def _roll_up(tallies: DataFrame) -> DataFrame:
-    """From sums per prescriber, specialty and state to one row per prescriber and year."""
-    sums = [name for name in tallies.columns if name not in (*PROFILE_KEY, *ATTRIBUTES)]
-    votes = (
-        tallies.unpivot([*PROFILE_KEY, *sums], ATTRIBUTES, "attribute", "value")
-        .groupBy(*PROFILE_KEY, "attribute", "value")
-        .agg(*[F.sum(name).alias(name) for name in sums])
-    )
-
-    def most_frequent(attribute: str) -> Column:
-        eligible = (F.col("attribute") == attribute) & F.col("value").isNotNull()
-        return F.min(F.when(eligible, F.struct(-F.col("rows"), "value")))["value"]
-
-    def total(name: str) -> Column:
-        # The votes on any one attribute hold every amount exactly once.
-        summed = sum_where(F.col("attribute") == ATTRIBUTES[0], name)
-        return from_micros(summed) if name.endswith("_cost") else summed
-
-    return (
-        votes.groupBy(PROFILE_KEY)
-        .agg(
-            *[most_frequent(name).alias(name) for name in ATTRIBUTES],
-            *[total(name).alias(name) for name in sums if name != "rows"],
-        )
-        .withColumns({"cost_per_claim": ratio("total_cost", "total_claims"), **brand_shares()})
-    )
-
-
-def brand_spend(claims: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Only ``brand_cost`` of each profile, for the many jobs that need no more: one shuffle."""
-    return claims.groupBy(*PROFILE_KEY, *within).agg(
-        sum_dollars("total_drug_cost", where=is_brand()).alias("brand_cost")
-    )
+@cache
+def brand_shares() -> dict[str, Column]:
+    """The brands' part of claims and of cost, for profiles or for sums of them."""
+    return {
+        "brand_claim_share": ratio("brand_claims", "total_claims"),
+        "brand_cost_share": ratio("brand_cost", "total_cost"),
+    }
 
 
 def sum_per_drug(claims: DataFrame) -> DataFrame:
     """Claims and unrounded cost with one row per key, however many outlets list the prescriber."""
     return claims.groupBy(CLAIM_KEY).agg(
         F.sum("total_claims").alias("total_claims"),
-        (F.sum(to_micros("total_drug_cost")) / MICROS_PER_DOLLAR).alias("total_drug_cost"),
+        (F.sum(_micros()) / MICROS_PER_DOLLAR).alias("total_drug_cost"),
     )
 
 
 def specialty_or_unknown() -> Column:
+    """A missing specialty forms one group with those that the source itself calls unknown."""
     return F.coalesce("specialty", F.lit("Unknown"))
+
+
+def in_other_year(offset: int, value: Column | str) -> Column:
+    """The prescriber's value so many calendar years away; null without a profile then.
+
+    A prescriber has one profile per year, so this window is always small.
+    """
+    return F.max(value).over(Window.partitionBy("npi").orderBy("year").rangeBetween(offset, offset))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +43,8 @@ def audit_load(raw: DataFrame, stored: DataFrame, years: Sequence[int]) -> DataF
     before = type_claims(raw, details=_CHECKED_DETAILS).withColumn("stage", F.lit(BEFORE))
     after = stored.withColumn("stage", F.lit(AFTER)).select(before.columns)
     by_key = before.unionByName(after).groupBy("stage", *CLAIM_KEY).agg(*_counts(F.lit(1)))
-    stages = literal_rows(raw.sparkSession, product(years, (BEFORE, AFTER)), "year int, stage string")
+    every_stage = product(years, (BEFORE, AFTER))
+    stages = literal_rows(raw.sparkSession, every_stage, "year int, stage string")
     return _logged(_verdicts(by_key.unionByName(stages, allowMissingColumns=True)))
 
 
@@ -61,22 +63,27 @@ def _counts(weight: Column) -> list[Column]:
 
 def _verdicts(by_key: DataFrame) -> DataFrame:
     """Eight verdicts for each year and stage."""
+    return (
+        by_key.groupBy("year", "stage")
+        .agg(F.zeroifnull(F.sum("rows")).alias("n_rows"), _checks().alias("checks"))
+        .select("year", "stage", "n_rows", F.inline("checks"))
+        .withColumn("passed", F.col("check_value") <= F.col("threshold"))
+    )
+
+
+@cache
+def _checks() -> Column:
+    """Aggregate over the counts per claim key: the name, value and threshold of every check."""
 
     def null_rate(name: str) -> Column:
         in_key = name in CLAIM_KEY
         nulls = sum_where(F.col(name).isNull(), "rows") if in_key else F.sum(f"{name}_rows")
-        return ratio(nulls, F.sum("rows"))
+        return _check(f"null_rate:{name}", ratio(nulls, F.sum("rows")), NULL_RATE_LIMITS[name])
 
-    checks = [
-        *[_check(f"null_rate:{name}", null_rate(name), n) for name, n in NULL_RATE_LIMITS.items()],
+    return F.array(
+        *[null_rate(name) for name in NULL_RATE_LIMITS],
         _check("negative_cost_rows", F.sum("negative_rows")),
         _check("duplicate_keys", F.count_if(F.col("rows") > 1)),
-    ]
-    return (
-        by_key.groupBy("year", "stage")
-        .agg(F.zeroifnull(F.sum("rows")).alias("n_rows"), F.array(*checks).alias("checks"))
-        .select("year", "stage", "n_rows", F.inline("checks"))
-        .withColumn("passed", F.col("check_value") <= F.col("threshold"))
     )
 
 

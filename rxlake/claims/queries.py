@@ -1,41 +1,56 @@
-"""Typed claims, cutoffs and labels of a data folder."""
+"""Typed claims, quality verdicts, cutoffs and labels of a data folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.claims import labels
 from rxlake.claims.cleaning import type_claims
-from rxlake.claims.layers import profiles_of, raw_of, spend_of
 from rxlake.claims.quality import audit_delivery
+from rxlake.layers import Source, open_layers
 from rxlake.schemas import GOLD
-from rxlake.settings import NATIONAL
-from rxlake.sources.scratch import materialize
 
 
-def typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row renamed, typed and normalised, before any is dropped."""
-    return type_claims(raw_of(spark, data_dir))
+def typed_claims(spark: SparkSession, source: Source) -> DataFrame:
+    """Every raw row renamed, typed and normalised, before any is dropped.
 
+    Shows what cleaning makes of a delivered value. An unreadable number is null, never an error.
+    """
+    return type_claims(open_layers(spark, source).raw())
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null rate, negative cost and duplicate key verdicts per year, before and after cleaning."""
-    return audit_delivery(raw_of(spark, data_dir)).drop("n_rows")
 
+def quality_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Null rate, negative cost and duplicate key verdicts per year, before and after cleaning.
 
-def brand_cost_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact brand cost above which each year's top tenth begins."""
-    return labels.exact_cutoffs(spend_of(spark, data_dir))
+    The first stage measures the delivery, the second what cleaning leaves of its faults. Failures
+    are also logged as warnings.
+    """
+    return audit_delivery(open_layers(spark, source).raw()).drop("n_rows")
 
 
-def next_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature year's profiles, labelled 1 for the top tenth of the year after."""
-    profiles = materialize(profiles_of(spark, data_dir, NATIONAL.years))
-    return labels.label_feature_year(profiles, NATIONAL).select(*GOLD.names, "label")
+def brand_cost_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
+    """The exact brand cost above which each year's top tenth begins.
 
+    It is some prescriber's actual cost. Those who tie with it are counted apart, as they stay out.
+    """
+    return labels.exact_cutoffs(open_layers(spark, source).profiles("brand_cost"))
 
-def approx_next_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels for all consecutive years, from sketched cutoffs that need no sort."""
-    spend = materialize(spend_of(spark, data_dir))
+
+def next_year_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """The training set: the feature year's profiles, labelled 1 for next year's top tenth.
+
+    A prescriber who has left by then is labelled 0, and only the label depends on the later year.
+    """
+    data = open_layers(spark, source)
+    profiles = data.stored_profiles(years=data.settings.years)
+    return labels.label_feature_year(profiles, data.settings).select(*GOLD.names, "label")
+
+
+def approx_next_year_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """Labels for all consecutive years, from sketched cutoffs that need no sort.
+
+    About one prescriber in 100,000, right at the cutoff, may get another label than the exact one.
+    """
+    spend = open_layers(spark, source).stored_profiles("brand_cost")
     return labels.label_all_years(spend, labels.approximate_cutoffs(spend)).select(
         "npi", F.col("year").alias("feature_year"), "next_brand_cost", "cutoff", "label"
     )

@@ -1,42 +1,29 @@
 """The command line: run the stages, the streams and the queries. See ``--help``."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxlake.audits import queries as audit_queries
-from rxlake.claims import queries as claim_queries
-from rxlake.models import queries as model_queries
+from rxlake.catalog import all_queries, purpose, warehouse_queries
+from rxlake.layers import StoredLayers
 from rxlake.models.run_log import as_comparison
-from rxlake.plans import queries as stage_queries
-from rxlake.plans.bronze import load_bronze, read_bronze
+from rxlake.plans.bronze import load_bronze
 from rxlake.plans.gold import load_gold, refresh_profiles
 from rxlake.plans.load import run_all
 from rxlake.plans.model import run_models
-from rxlake.plans.silver import load_silver, merge_updates
-from rxlake.reports import queries as report_queries
+from rxlake.plans.silver import load_silver, merge_updates, quarantine_rejects
 from rxlake.schemas import CLAIM_UPDATES
 from rxlake.session import start_session
 from rxlake.settings import NATIONAL, Settings
+from rxlake.sources.dataset import read_parquet
 from rxlake.sources.warehouse import Warehouse
 from rxlake.streaming import jobs
-from rxlake.streaming import queries as stream_queries
 
-Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-QUERY_MODULES = (
-    stage_queries,
-    claim_queries,
-    audit_queries,
-    report_queries,
-    model_queries,
-    stream_queries,
-)
-
 STREAMS = {
     "bronze": jobs.bronze_stream,
     "silver": jobs.silver_stream,
@@ -46,17 +33,6 @@ STREAMS = {
 }
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules, by name."""
-    return {
-        name: function
-        for module in QUERY_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__
-        if not name.startswith("_")
-    }
-
-
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.schema, args.warehouse, args.shards)
 
@@ -78,7 +54,15 @@ def _bronze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and audit the years' bronze rows, replacing those years in silver."""
     warehouse = _warehouse(spark, args)
-    return load_silver(warehouse, read_bronze(warehouse, args.years), args.years)
+    return load_silver(warehouse, warehouse.read_bronze(args.years), args.years)
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep the years' bronze rows that cleaning rejects, and count them by their reasons."""
+    warehouse = _warehouse(spark, args)
+    quarantine_rejects(warehouse, warehouse.read_bronze(args.years), args.years)
+    rejected = warehouse.quarantine.read(args.years)
+    return rejected.groupBy("file_year", "reasons").count().orderBy(F.desc("count"))
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,7 +80,7 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge claim updates into silver and refresh the profiles that they touch."""
     warehouse = _warehouse(spark, args)
-    updates = spark.read.schema(CLAIM_UPDATES).parquet(args.updates)
+    updates = read_parquet(spark, args.updates, CLAIM_UPDATES)
     refresh_profiles(warehouse, merge_updates(warehouse, updates))
 
 
@@ -109,6 +93,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs.drain(stream)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run an audit, a report or a model on the stored tables."""
+    layers = StoredLayers(_warehouse(spark, args), _settings(args))
+    rows = warehouse_queries()[args.name](spark, layers)
+    return rows.write.parquet(args.output) if args.output else rows
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a query on a data folder."""
     rows = all_queries()[args.name](spark, args.data)
@@ -116,7 +107,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, years, pair, states = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    tables, years, pair, states, output = shared
     tables.add_argument("--warehouse", required=True, help="folder that holds the tables")
     tables.add_argument("--schema", default="rxlake", help="catalog schema of the tables")
     tables.add_argument("--shards", type=int, default=1, help="partitions per year in new tables")
@@ -124,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     pair.add_argument("--feature-year", type=int, default=NATIONAL.feature_year)
     pair.add_argument("--label-year", type=int, help="default: the year after the feature year")
     states.add_argument("--states", nargs="+", help="state codes as delivered; default: all")
+    output.add_argument("--output", help="write the whole result to this new Parquet folder")
 
     parser = argparse.ArgumentParser(prog="rxlake", description="Prescription-claims analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -139,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     everything.add_argument("--resume", action="store_true", help="continue the latest load")
     add("bronze", _bronze, tables, years, states).add_argument("landing", help=landing)
     add("silver", _silver, tables, years)
+    add("quarantine", _quarantine, tables, years)
     add("gold", _gold, tables, years)
     add("models", _models, tables, pair, states)
     add("merge", _merge, tables).add_argument("updates", help="Parquet file or folder")
@@ -148,10 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="folder in which files arrive")
     stream.add_argument("--every", help="keep running, with a batch every, say, '5 minutes'")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    named = {"metavar": "name", "help": "see the list command"}
+    report = add("report", _report, tables, pair, states, output)
+    report.add_argument("name", choices=warehouse_queries(), **named)
+    query = add("query", _query, output)
+    query.add_argument("name", choices=all_queries(), **named)
     query.add_argument("data", help="folder of Parquet tables")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
     commands.add_parser("list", help="List the queries.")
     return parser
 
@@ -160,7 +156,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {purpose(query)}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("rxlake").setLevel(logging.INFO)

@@ -1,5 +1,7 @@
 """Name rules that sort cleaned claim rows into generics, vaccines and brands."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 _WHOLE_WORD = f"(?<!{_WORD_CHARACTER})(?:{'|'.join(VACCINE_WORDS)})(?!{_WORD_CHARACTER})"
 
 
+@cache
 def is_generic() -> Column:
     """A generic is sold under the name of its ingredient."""
     return F.col("brand_name") == F.col("generic_name")
 
 
+@cache
 def is_vaccine() -> Column:
     """Judged by the generic name. Substring tests spare nearly all rows the word pattern."""
     name = F.col("generic_name")
@@ -26,6 +30,7 @@ def is_vaccine() -> Column:
     return contains_any(name, VACCINE_FRAGMENTS) | has_word
 
 
+@cache
 def is_brand() -> Column:
     """Brand spending leaves vaccines out, as no generic could have been prescribed instead."""
     return ~(is_generic() | is_vaccine())

@@ -1,19 +1,25 @@
 """The rule that every model must beat: this year's big brand spenders are next year's too."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlake.claims.labels import with_later_cost
 from rxlake.claims.profiles import specialty_or_unknown
 from rxlake.functions.money import sum_dollars
-from rxlake.functions.numbers import ratio, whole_part
+from rxlake.functions.numbers import ceil_share, ratio, whole_part
 from rxlake.models.features import SPECIALTY_PREFIX
+from rxlake.operators.ordering import exact_quantiles
 from rxlake.operators.ranking_metrics import flag_top, ranking_metrics
-from rxlake.settings import TOP_SHARE
+from rxlake.settings import TOP_SHARE, Settings
 
 BASELINE = "baseline"
 
 
 def baseline_scores(labelled: DataFrame) -> DataFrame:
+    """Add ``score``, which is simply the profile's own brand cost."""
     return labelled.withColumn("score", F.col("brand_cost"))
 
 
@@ -63,3 +69,34 @@ def capacity_curve(scored: DataFrame, next_year_cost: float) -> DataFrame:
             ratio(sum_dollars("cost", reviewed), F.lit(next_year_cost)).alias("cost_reached_share"),
         )
     )
+
+
+def share_sensitivity(
+    spend: DataFrame, settings: Settings, percents: Sequence[int] = (1, 2, 5, 10, 20)
+) -> DataFrame:
+    """The metrics if "top spender" and the review capacity both meant another percentage.
+
+    The ranking does not depend on that choice, so the prescribers are sorted only once.
+    """
+    shares = {percent: Fraction(percent, 100) for percent in sorted(percents, reverse=True)}
+    outcomes = spend.where(F.col("year") == settings.label_year)
+    quantiles = exact_quantiles(outcomes, [], "brand_cost", [1 - s for s in shares.values()])
+    cutoffs = dict(zip(shares, quantiles.first().quantiles))
+
+    def outcome(percent: int) -> Column:
+        cutoff = F.lit(cutoffs.get(percent)).cast("double")
+        return F.struct(
+            F.lit(percent).alias("top_percent"),
+            cutoff.alias("cutoff"),
+            F.when(F.col("next_brand_cost") > cutoff, 1).otherwise(0).alias("label"),
+            (F.col("position") <= ceil_share("group_size", shares[percent])).alias("flagged"),
+        )
+
+    prescribers = spend.where(F.col("year") == settings.feature_year)
+    scored = baseline_scores(with_later_cost(prescribers, outcomes, (), settings.years_ahead))
+    ranked = rank_for_review(scored.select("npi", "score", "next_brand_cost")).select(
+        "score", "position", "group_size", F.inline(F.array(*map(outcome, shares)))
+    )
+    return ranking_metrics(ranked, ["top_percent", "cutoff"]).withColumnsRenamed(
+        {"rows": "prescribers", "precision": "precision_at_top"}
+    )

@@ -1,6 +1,7 @@
 """Model inputs from profiles: the split, the numeric features, and the fitted encoding."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxlake.claims.profiles import specialty_or_unknown
 from rxlake.operators.ordering import running_totals
+from rxlake.sources.literals import literal_rows
 
 # Profile columns that feed the models: heavy-tailed amounts, which are logged, and shares.
 AMOUNTS = [
@@ -20,6 +22,7 @@ AMOUNTS = [
     "distinct_drugs",
 ]
 SHARES = ["brand_claim_share", "brand_cost_share"]
+MODEL_INPUTS = ("specialty", *AMOUNTS, *SHARES)
 NUMERIC_FEATURES = (*(f"log_{amount}" for amount in AMOUNTS), *SHARES)
 
 SPECIALTY_PREFIX = "specialty="
@@ -27,6 +30,8 @@ SPECIALTY_PREFIX = "specialty="
 # Each specialty is a model coefficient that every task holds. So many mean a corrupt column.
 _MAX_SPECIALTIES = 100_000
 
+_SLOTS = "npi string, slot int, split string, feature string, scaled_value double"
+
 
 def split_by_prescriber(rows: DataFrame, test_percent: int = 20) -> DataFrame:
     """Add a ``bucket`` from 0 to 99 and the ``split``; both depend on the npi's text alone."""
@@ -42,11 +47,27 @@ def in_test() -> Column:
     return F.col("split") == "test"
 
 
+def summarise_split(examples: DataFrame) -> DataFrame:
+    """One row with the size of each side and its share of positive labels."""
+    label = F.col("label")
+    return examples.agg(
+        F.count_if(in_train()).alias("n_train"),
+        F.count_if(in_test()).alias("n_test"),
+        F.avg(F.when(in_train(), label)).alias("train_positive_rate"),
+        F.avg(F.when(in_test(), label)).alias("test_positive_rate"),
+    )
+
+
+@cache
+def numeric_features() -> dict[str, Column]:
+    """The numeric features of a profile, by name. An undefined ratio counts as 0."""
+    values = [*map(F.log1p, AMOUNTS), *map(F.col, SHARES)]
+    return {name: F.zeroifnull(value) for name, value in zip(NUMERIC_FEATURES, values)}
+
+
 def add_features(profiles: DataFrame) -> DataFrame:
     """Add the numeric features and fill all gaps, so that every prescriber can be scored."""
-    values = [*map(F.log1p, AMOUNTS), *map(F.col, SHARES)]
-    filled = dict(zip(NUMERIC_FEATURES, map(F.zeroifnull, values)))
-    return profiles.withColumns({**filled, "specialty": specialty_or_unknown()})
+    return profiles.withColumns({**numeric_features(), "specialty": specialty_or_unknown()})
 
 
 def index_specialties(examples: DataFrame) -> DataFrame:
@@ -90,15 +111,21 @@ def feature_names(encoder: PipelineModel | None) -> list[str]:
     return [*NUMERIC_FEATURES, *(SPECIALTY_PREFIX + name for name in specialties)]
 
 
-def nonzero_slots(encoded: DataFrame) -> DataFrame:
-    """Add ``slot``, ``feature`` and ``scaled_value``: one row per slot that is not zero."""
+def nonzero_slots(examples: DataFrame) -> DataFrame:
+    """Encode all examples as learned from the train side; one row per slot that is not zero."""
+    nothing = literal_rows(examples.sparkSession, [], _SLOTS)
+    encoder = fit_encoder(examples.where(in_train()))
+    if encoder is None:
+        return nothing
     vector = F.unwrap_udt("features")
     # Only sparse vectors list their indices.
     slot = F.coalesce(F.get(vector["indices"], F.col("entry")), F.col("entry"))
     numeric_name = F.get(F.lit(list(NUMERIC_FEATURES)), slot)
     name = F.coalesce(numeric_name, F.concat(F.lit(SPECIALTY_PREFIX), "specialty"))
     return (
-        encoded.select("*", F.posexplode(vector["values"]).alias("entry", "scaled_value"))
+        encoder.transform(examples)
+        .select("*", F.posexplode(vector["values"]).alias("entry", "scaled_value"))
         .where(F.col("scaled_value") != 0)
         .withColumns({"slot": slot, "feature": name})
+        .select(nothing.columns)
     )

@@ -1,15 +1,35 @@
 """Keeping a fitted model, and using it to name the likely top spenders of the coming year."""
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlake.claims.labels import label_feature_year
 from rxlake.models.baseline import rank_for_review
 from rxlake.models.classifiers import LOGISTIC, ModelSpec, fit_models, score
 from rxlake.models.features import add_features
+from rxlake.settings import Settings
 from rxlake.sources.scratch import materialize
 from rxlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def publish_forecast(
+    warehouse: Warehouse, profiles: DataFrame, settings: Settings, spec: ModelSpec = LOGISTIC
+) -> DataFrame:
+    """Fit on the configured years, keep the model as a new version, and forecast with it.
+
+    The scores come from the model as loaded, so the stored version is known to reproduce them.
+    """
+    path = warehouse.path(f"models/{spec.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+    saved = train_and_save(label_feature_year(profiles, settings), path, spec)
+    model = PipelineModel.load(path) if saved else None
+    return write_forecast(warehouse, model, profiles, settings.label_year, settings.years_ahead)
+
 
 def train_and_save(labelled: DataFrame, path: str, spec: ModelSpec = LOGISTIC) -> bool:
     """Fit on all labelled profiles and save the model with its encoder at a new path.
@@ -17,18 +37,25 @@ def train_and_save(labelled: DataFrame, path: str, spec: ModelSpec = LOGISTIC) -
     Returns False, having saved nothing, if the rows lack a class.
     """
     [model] = fit_models(materialize(add_features(labelled)), [spec])
-    if model is not None:
-        model.save(path)
-    return model is not None
+    if model is None:
+        return False
+    model.save(path)
+    log.info("saved %s at %s", spec.name, path)
+    return True
 
 
 def write_forecast(
-    warehouse: Warehouse, model: PipelineModel | None, profiles: DataFrame, year: int
+    warehouse: Warehouse,
+    model: PipelineModel | None,
+    profiles: DataFrame,
+    year: int,
+    years_ahead: int = 1,
 ) -> DataFrame:
-    """Rank the prescribers of ``year`` for the year after, replacing only that year's forecast."""
+    """Rank the prescribers of ``year`` for a later year, replacing only that year's forecast."""
+    forecast_year = year + years_ahead
     scored = score(model, add_features(profiles.where(F.col("year") == year)))
     forecast = rank_for_review(scored.select("npi", "score")).withColumns(
-        {"forecast_year": F.lit(year + 1), "score_rank": F.col("position")}
+        {"forecast_year": F.lit(forecast_year), "score_rank": F.col("position")}
     )
-    warehouse.forecasts.replace([year + 1], forecast)
-    return warehouse.forecasts.read([year + 1])
+    warehouse.forecasts.replace([forecast_year], forecast)
+    return warehouse.forecasts.read([forecast_year])

@@ -1,192 +1,232 @@
-"""Features, baseline evaluation and learned models for a data folder."""
+"""Features, baseline evaluation and learned models, each for a data folder or a warehouse."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.claims.labels import label_all_years, label_feature_year
-from rxlake.claims.layers import profiles_of, spend_of, summaries_of
 from rxlake.claims.profiles import specialty_or_unknown
 from rxlake.functions.money import sum_dollars, to_cents
 from rxlake.functions.numbers import ratio
+from rxlake.layers import Layers, Source, open_layers
 from rxlake.models import baseline, comparison, features, forecast
 from rxlake.models.baseline import baseline_scores
 from rxlake.models.classifiers import LEARNED_MODELS, LOGISTIC, TREES, held_out_scores
 from rxlake.models.entrants import score_entrants
 from rxlake.models.explanations import feature_weights
-from rxlake.models.features import NUMERIC_FEATURES, in_test, in_train, split_by_prescriber
+from rxlake.models.features import (
+    AMOUNTS,
+    MODEL_INPUTS,
+    NUMERIC_FEATURES,
+    SHARES,
+    add_features,
+    in_test,
+    in_train,
+    split_by_prescriber,
+)
 from rxlake.models.run_log import as_comparison, log_runs
 from rxlake.models.segments import segment_prescribers
 from rxlake.models.tuning import tune_models
 from rxlake.operators.ranking_metrics import binned_auroc, roc_curve
-from rxlake.settings import NATIONAL, Settings
-from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import materialize
-from rxlake.sources.warehouse import Warehouse
 
 
-def _labelled_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_feature_year(materialize(spend_of(spark, data_dir, NATIONAL.years)), NATIONAL)
+def _labelled(data: Layers, *measures: str) -> DataFrame:
+    """Some measures of the feature year's profiles, with their label and side of the split."""
+    profiles = data.stored_profiles(*measures, years=data.settings.years)
+    return split_by_prescriber(label_feature_year(profiles, data.settings))
 
 
-def _labelled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_feature_year(materialize(profiles_of(spark, data_dir, NATIONAL.years)), NATIONAL)
+def _baseline(data: Layers) -> DataFrame:
+    return baseline_scores(_labelled(data, "brand_cost"))
 
 
-def _baseline_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baseline_scores(split_by_prescriber(_labelled_spend(spark, data_dir)).where(in_test()))
+def _examples(data: Layers) -> DataFrame:
+    return comparison.store_examples(_labelled(data, *MODEL_INPUTS))
 
 
-def _unlabelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = profiles_of(spark, data_dir, [NATIONAL.feature_year])
-    return features.add_features(split_by_prescriber(profiles))
+def train_test_split(spark: SparkSession, source: Source) -> DataFrame:
+    """Each labelled prescriber's hash bucket and side of the 80/20 split.
 
+    The side follows from the id alone, so it is the same in every run, year and region.
+    """
+    split = _labelled(open_layers(spark, source), "brand_cost")
+    return split.select("npi", "bucket", "split", "label")
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison.store_examples(split_by_prescriber(_labelled_profiles(spark, data_dir)))
 
+def split_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """The size and positive rate of both sides of the split, to see that the test side is fair."""
+    return features.summarise_split(_labelled(open_layers(spark, source), "brand_cost"))
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled prescriber's hash bucket and side of the repeatable 80/20 split."""
-    split = split_by_prescriber(_labelled_spend(spark, data_dir))
-    return split.select("npi", "bucket", "split", "label")
 
+def model_features(spark: SparkSession, source: Source) -> DataFrame:
+    """The model inputs of each labelled prescriber: logged amounts, shares and specialty.
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model inputs of each labelled prescriber: logged amounts, shares and specialty."""
-    examples = features.add_features(split_by_prescriber(_labelled_profiles(spark, data_dir)))
+    Logarithms keep a few huge prescribers from dominating a linear model. No value is null.
+    """
+    examples = add_features(_labelled(open_layers(spark, source), *MODEL_INPUTS))
     return examples.select("npi", "specialty", *NUMERIC_FEATURES, "split", "label")
 
 
-def specialty_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number that the encoder gives each specialty, and how often each side has it."""
-    prescribers = summaries_of(spark, data_dir, [NATIONAL.feature_year])
+def specialty_index(spark: SparkSession, source: Source) -> DataFrame:
+    """The number that the encoder gives each specialty, and how often each side has it.
+
+    The models learn nothing about a specialty that is not ``seen`` in training.
+    """
+    data = open_layers(spark, source)
+    prescribers = data.profiles("specialty", years=[data.settings.feature_year])
     named = prescribers.withColumn("specialty", specialty_or_unknown())
     return features.index_specialties(split_by_prescriber(named))
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slots of each prescriber's feature vector that are not zero, scaled by the train side."""
-    examples = materialize(_unlabelled_examples(spark, data_dir))
-    encoder = features.fit_encoder(examples.where(in_train()))
-    schema = "npi string, slot int, split string, feature string, scaled_value double"
-    nothing = literal_rows(spark, [], schema)
-    if encoder is None:
-        return nothing
-    return features.nonzero_slots(encoder.transform(examples)).select(nothing.columns)
+def scaled_features(spark: SparkSession, source: Source) -> DataFrame:
+    """Exactly what the classifiers are given: the slots of each feature vector that are not 0."""
+    data = open_layers(spark, source)
+    profiles = data.stored_profiles(*MODEL_INPUTS, years=[data.settings.feature_year])
+    return features.nonzero_slots(add_features(split_by_prescriber(profiles)))
 
 
-def baseline_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_review_list(spark: SparkSession, source: Source) -> DataFrame:
     """The tenth of prescribers with the highest brand cost in the feature year, to review first."""
-    prescribers = materialize(summaries_of(spark, data_dir, NATIONAL.years))
-    scored = baseline_scores(label_feature_year(prescribers, NATIONAL))
+    labelled = _labelled(open_layers(spark, source), "specialty", "state", "brand_cost")
     shown = ["score", "specialty", "state", "label"]
-    ranked = baseline.rank_for_review(scored.select("npi", *shown))
+    ranked = baseline.rank_for_review(baseline_scores(labelled).select("npi", *shown))
     return ranked.where("flagged").select("npi", F.col("position").alias("score_rank"), *shown)
 
 
-def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline's exact test AUROC, and its precision in the top tenth with a standard error."""
+def baseline_metrics(spark: SparkSession, source: Source) -> DataFrame:
+    """The baseline's exact test AUROC, and its precision in the top tenth with a standard error.
+
+    This is the bar that a learned model has to clear to be worth its upkeep.
+    """
     precision = F.col("precision_at_top_10pct")
     return (
-        baseline.evaluate(_baseline_test_scores(spark, data_dir))
+        baseline.evaluate(_baseline(open_layers(spark, source)).where(in_test()))
         .withColumnRenamed("rows", "n_test")
         .withColumn("standard_error", F.sqrt(ratio(precision * (1 - precision), "flagged")))
     )
 
 
-def baseline_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_roc_curve(spark: SparkSession, source: Source) -> DataFrame:
     """ROC and precision at every brand cost that could serve as a review threshold."""
-    curve = roc_curve(baseline_scores(_labelled_spend(spark, data_dir)))
+    curve = roc_curve(_baseline(open_layers(spark, source)))
     in_cents = curve.withColumn("score", to_cents("score").try_cast("long"))
     return in_cents.withColumnRenamed("score", "threshold_cents")
 
 
-def review_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next year's top spenders and brand dollars that the baseline reaches at each capacity."""
-    spend = materialize(spend_of(spark, data_dir, NATIONAL.years))
-    next_year = spend.where(F.col("year") == NATIONAL.label_year)
+def review_capacity_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """Next year's top spenders and brand dollars that the baseline reaches at each capacity.
+
+    One row per percent of prescribers reviewed, for deciding how large a team is worth having.
+    """
+    data = open_layers(spark, source)
+    spend = data.stored_profiles("brand_cost", years=data.settings.years)
+    next_year = spend.where(F.col("year") == data.settings.label_year)
     next_year_cost = next_year.agg(sum_dollars("brand_cost")).first()[0]
-    scored = baseline_scores(label_feature_year(spend, NATIONAL))
+    scored = baseline_scores(label_feature_year(spend, data.settings))
     return baseline.capacity_curve(scored, next_year_cost)
 
 
-def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_share_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
+    """How well the baseline does if top spenders are the highest 1, 2, 5, 10 or 20 percent.
+
+    Shows whether its strength is real or an effect of drawing the line at a tenth.
+    """
+    data = open_layers(spark, source)
+    spend = data.stored_profiles("brand_cost", years=data.settings.years)
+    return baseline.share_sensitivity(spend, data.settings)
+
+
+def baseline_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """The baseline's metrics for all consecutive years, overall and within each specialty."""
-    spend = summaries_of(spark, data_dir).select("npi", "year", "specialty", "brand_cost")
-    return baseline.backtest(baseline_scores(label_all_years(materialize(spend))))
+    profiles = open_layers(spark, source).stored_profiles("specialty", "brand_cost")
+    return baseline.backtest(baseline_scores(label_all_years(profiles)))
 
 
-def approx_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_auroc(spark: SparkSession, source: Source) -> DataFrame:
     """The baseline's AUROC for all consecutive years, from about a thousand thresholds."""
-    labelled = label_all_years(materialize(spend_of(spark, data_dir)))
+    labelled = label_all_years(open_layers(spark, source).stored_profiles("brand_cost"))
     scored = materialize(baseline_scores(labelled).select("year", "score", "label"))
     return binned_auroc(scored, ["year"]).toDF("feature_year", "prescribers", "positives", "auroc")
 
 
-def baseline_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_bootstrap(spark: SparkSession, source: Source) -> DataFrame:
     """Standard errors and 95% intervals of the baseline's test metrics, from 1,000 resamples."""
-    return comparison.metric_intervals(_baseline_test_scores(spark, data_dir))
+    return comparison.metric_intervals(_baseline(open_layers(spark, source)).where(in_test()))
+
 
+def model_gain_intervals(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each model's lead over the baseline is more than noise, by a paired bootstrap.
 
-def model_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each model's lead over the baseline is more than noise, by a paired bootstrap."""
-    return comparison.gain_intervals(comparison.contender_scores(_examples(spark, data_dir)))
+    The contenders mostly agree, so their difference is known far better than either metric alone.
+    """
+    scored = comparison.contender_scores(_examples(open_layers(spark, source)))
+    return comparison.gain_intervals(scored)
 
 
-def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Each test prescriber's chance of next year's top tenth, by logistic regression."""
-    return held_out_scores(_examples(spark, data_dir), [LOGISTIC]).drop("model")
+    return held_out_scores(_examples(open_layers(spark, source)), [LOGISTIC]).drop("model")
 
 
-def boosted_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_tree_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Each test prescriber's chance of next year's top tenth, by gradient-boosted trees."""
-    return held_out_scores(_examples(spark, data_dir), [TREES]).drop("model")
+    return held_out_scores(_examples(open_layers(spark, source)), [TREES]).drop("model")
 
 
-def model_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic weight and the tree importance of every feature."""
-    return feature_weights(_examples(spark, data_dir).where(in_train()))
+def model_drivers(spark: SparkSession, source: Source) -> DataFrame:
+    """What the models rely on: the logistic weight and the tree importance of every feature."""
+    return feature_weights(_examples(open_layers(spark, source)).where(in_train()))
 
 
-def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against observed rates in ten score bands, for both learned models."""
-    scored = held_out_scores(_examples(spark, data_dir))
+def model_calibration(spark: SparkSession, source: Source) -> DataFrame:
+    """Predicted against observed rates in ten score bands, for both learned models.
+
+    Only where the two agree may a score be quoted as a probability rather than a rank.
+    """
+    scored = held_out_scores(_examples(open_layers(spark, source)))
     return comparison.calibration(scored, [spec.name for spec in LEARNED_MODELS])
 
 
-def out_of_time_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model comparison when trained on one pair of years and tested on the next pair."""
-    earlier = Settings(NATIONAL.feature_year - 1, NATIONAL.feature_year)
-    profiles = materialize(profiles_of(spark, data_dir, [earlier.feature_year, *NATIONAL.years]))
+def out_of_time_comparison(spark: SparkSession, source: Source) -> DataFrame:
+    """The model comparison when trained on one pair of years and tested on the next pair.
+
+    That is how a model is really used: nothing of the year to be predicted is known to the fit.
+    """
+    data = open_layers(spark, source)
+    earlier, later = data.settings.preceding, data.settings
+    profiles = data.stored_profiles(*MODEL_INPUTS, years=[earlier.feature_year, *later.years])
     train = label_feature_year(profiles, earlier).withColumn("split", F.lit("train"))
-    test = label_feature_year(profiles, NATIONAL).withColumn("split", F.lit("test"))
+    test = label_feature_year(profiles, later).withColumn("split", F.lit("test"))
     runs = comparison.compare_models(train.unionByName(test))
-    return as_comparison(log_runs(Warehouse.temporary(spark, data_dir), NATIONAL, runs))
+    return as_comparison(log_runs(data.output(), later, runs))
 
 
-def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_tuning(spark: SparkSession, source: Source) -> DataFrame:
     """Three settings of each model, cross-validated and logged, and the winners' test AUROC."""
-    tuning = tune_models(_examples(spark, data_dir))
-    log_runs(Warehouse.temporary(spark, data_dir), NATIONAL, tuning.runs)
+    data = open_layers(spark, source)
+    tuning = tune_models(_examples(data))
+    log_runs(data.output(), data.settings, tuning.runs)
     return tuning.report
 
 
-def new_entrant_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the test prescribers outside the top tenth for entering it next year."""
-    return score_entrants(materialize(profiles_of(spark, data_dir)), NATIONAL)
+def new_entrant_model(spark: SparkSession, source: Source) -> DataFrame:
+    """Scores of the test prescribers outside the top tenth for entering it next year.
+
+    The likeliest tenth is ``flagged``, as a watch list beside the known top spenders.
+    """
+    data = open_layers(spark, source)
+    return score_entrants(data.stored_profiles(*MODEL_INPUTS), data.settings)
 
 
-def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest year's prescribers, ranked for the coming year by a saved and reloaded model."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    profiles = materialize(profiles_of(spark, data_dir, NATIONAL.years))
-    path = warehouse.path(f"models/{LOGISTIC.name}")
-    saved = forecast.train_and_save(label_feature_year(profiles, NATIONAL), path)
-    model = PipelineModel.load(path) if saved else None
-    return forecast.write_forecast(warehouse, model, profiles, NATIONAL.label_year)
+def saved_model_forecast(spark: SparkSession, source: Source) -> DataFrame:
+    """The label year's prescribers, ranked for the coming year by a saved and reloaded model."""
+    data = open_layers(spark, source)
+    profiles = data.stored_profiles(*MODEL_INPUTS, years=data.settings.years)
+    return forecast.publish_forecast(data.output(), profiles, data.settings)
 
 
-def prescriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def prescriber_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Eight peer groups by prescribing profile, which do not rely on the stated specialty."""
-    return segment_prescribers(materialize(_unlabelled_examples(spark, data_dir)))
+    data = open_layers(spark, source)
+    profiles = data.stored_profiles(*AMOUNTS, *SHARES, years=[data.settings.feature_year])
+    return segment_prescribers(profiles.withColumns(features.numeric_features()))

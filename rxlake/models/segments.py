@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.models.classifiers import for_fitting, side_by_side
+from rxlake.concurrency import side_by_side
+from rxlake.models.classifiers import for_fitting
 from rxlake.models.features import NUMERIC_FEATURES
 
 

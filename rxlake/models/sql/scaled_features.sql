@@ -1,4 +1,6 @@
-WITH known AS (SELECT list(specialty ORDER BY specialty_idx) AS names FROM specialty_index WHERE seen),
+WITH known AS (
+    SELECT list(specialty ORDER BY specialty_idx) AS names FROM specialty_index WHERE seen
+),
 slots AS (
     SELECT npi, split, unnest(range(8 + len(names)))::INTEGER AS slot,
         unnest(['log_total_claims', 'log_total_cost', 'log_cost_per_claim', 'log_brand_claims',

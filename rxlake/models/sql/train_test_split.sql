@@ -1,4 +1,4 @@
--- The bucket comes from 32-bit Murmur3 with seed 42, each of the last two bytes being its own block.
+-- The bucket is from 32-bit Murmur3 with seed 42, each of the last two bytes being its own block.
 WITH RECURSIVE bytes AS (
     SELECT npi, label, [ascii(npi[i])::HUGEINT FOR i IN range(1, 11)] AS b FROM next_year_labels
 ),

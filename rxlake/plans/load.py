@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.models.run_log import as_comparison
-from rxlake.plans.bronze import load_bronze, read_bronze
+from rxlake.plans.bronze import load_bronze
 from rxlake.plans.gold import load_gold
 from rxlake.plans.model import run_models
 from rxlake.plans.silver import load_silver
-from rxlake.schemas import LOAD_PROGRESS
 from rxlake.settings import Settings
-from rxlake.sources.literals import literal_rows
 from rxlake.sources.warehouse import Warehouse
 
 LAYERS = ["bronze", "silver", "gold"]
@@ -29,7 +27,9 @@ class Load:
     With ``resume``, it continues the warehouse's latest load, provided that had the same settings.
     """
 
-    def __init__(self, warehouse: Warehouse, landing: str, settings: Settings, resume: bool = False):
+    def __init__(
+        self, warehouse: Warehouse, landing: str, settings: Settings, resume: bool = False
+    ):
         self.warehouse, self.landing, self.settings = warehouse, landing, settings
         self._described = f"{landing} {settings.years} {settings.states_label}"
         progress = warehouse.load_progress.read()
@@ -58,14 +58,13 @@ class Load:
         if layer == "bronze":
             load_bronze(self.warehouse, self.landing, years, self.settings.states)
         elif layer == "silver":
-            load_silver(self.warehouse, read_bronze(self.warehouse, years), years)
+            load_silver(self.warehouse, self.warehouse.read_bronze(years), years)
         else:
             load_gold(self.warehouse, years)
 
     def _note(self, stage: str, years: Sequence[int]) -> None:
         notes = [(self._number, self._described, stage, year, datetime.now(UTC)) for year in years]
-        rows = literal_rows(self.warehouse.spark, notes, LOAD_PROGRESS)
-        self.warehouse.load_progress.append(rows)
+        self.warehouse.load_progress.append_records(notes)
         self._finished |= {(stage, year) for year in years}
 
 
@@ -75,7 +74,7 @@ def run_all(
     """Run every stage. Returns the model comparison with the row count of each layer."""
     Load(warehouse, landing, settings, resume).run()
     layers = {
-        "bronze_rows": read_bronze(warehouse, settings.years),
+        "bronze_rows": warehouse.read_bronze(settings.years),
         "silver_rows": warehouse.silver.read(settings.years),
         "gold_rows": warehouse.gold.read(settings.years),
     }

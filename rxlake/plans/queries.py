@@ -1,4 +1,8 @@
-"""The stages run on a data folder. Each call builds its own warehouse in scratch space."""
+"""The stages, run on a data folder. Each call builds its own warehouse in scratch space.
+
+They show what a load would store without touching a lasting warehouse. To load one, use the
+functions of ``bronze``, ``silver``, ``gold``, ``model`` and ``load``, or the command line.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -6,9 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.claims.cleaning import keep_states
-from rxlake.claims.layers import profiles_of, raw_of
 from rxlake.claims.quality import audit_delivery
+from rxlake.layers import DataFolder
 from rxlake.models.run_log import as_comparison, settings_text
 from rxlake.operators.joins import lookup_join
 from rxlake.plans import bronze, gold, silver
@@ -17,78 +20,110 @@ from rxlake.plans.model import run_models
 from rxlake.plans.seeding import warehouse_with_silver
 from rxlake.schemas import PROFILE_KEY
 from rxlake.settings import NATIONAL, REGIONAL
-from rxlake.sources.dataset import read_table, years_in
+from rxlake.sources.dataset import years_in
 from rxlake.sources.landing import restore_files
 from rxlake.sources.scratch import scratch_folder
 from rxlake.sources.warehouse import Warehouse
 
+# A fixed stamp makes the result of quality_log_append repeatable. Loads use the present time.
 AUDIT_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 
 
-def _landing(spark: SparkSession, data_dir: str, years: Sequence[int]) -> str:
-    landing = scratch_folder(spark, "landing")
-    restore_files(read_table(spark, data_dir, "claim_files", years), landing)
+def _landing(data: DataFolder, years: Sequence[int]) -> str:
+    """A new landing folder with the CSV files of these years."""
+    landing = scratch_folder(data.spark, "landing")
+    restore_files(data.table("claim_files", years), landing)
     return landing
 
 
-def _warehouse_with_gold(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark, data_dir)
-    warehouse.gold.replace(NATIONAL.years, profiles_of(spark, data_dir, NATIONAL.years))
+def _load_delivery(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Run the silver stage for every year that the delivery has a row of."""
+    return silver.load_silver(warehouse, raw, years_in(raw, "file_year"))
+
+
+def _warehouse_with_gold(data: DataFolder) -> Warehouse:
+    warehouse, years = data.new_warehouse(), data.settings.years
+    warehouse.gold.replace(years, data.profiles(years=years))
     return warehouse
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all CSV files into yearly bronze tables, and return those tables together."""
-    warehouse = Warehouse.temporary(spark, data_dir, "claim_files")
-    years = years_in(read_table(spark, data_dir, "claim_files"), "file_year")
-    bronze.load_bronze(warehouse, _landing(spark, data_dir, years), years)
-    return bronze.read_bronze(warehouse, years, strict=False)
+    """Load all CSV files into yearly bronze tables, and return those tables together.
+
+    Values stay as delivered, so everything later can be rebuilt without the files.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse("claim_files")
+    years = years_in(data.table("claim_files"), "file_year")
+    bronze.load_bronze(warehouse, _landing(data, years), years)
+    return warehouse.read_bronze(years, strict=False)
 
 
 def bronze_ingest_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the default region's rows of the configured years, and count what each table holds."""
-    warehouse = Warehouse.temporary(spark, data_dir, "claim_files")
-    landing = _landing(spark, data_dir, REGIONAL.years)
+    data = DataFolder(spark, data_dir)
+    warehouse, landing = data.new_warehouse("claim_files"), _landing(data, REGIONAL.years)
     return bronze.load_bronze(warehouse, landing, REGIONAL.years, REGIONAL.states)
 
 
 def silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, store and audit every year of raw claims, and return the silver table."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    raw = raw_of(spark, data_dir)
-    silver.load_silver(warehouse, raw, years_in(raw, "file_year"))
+    """Clean, store and audit every year of raw claims, and return the silver table.
+
+    A row needs a ten-digit id, both drug names, some claims and a cost that is not negative. Exact
+    copies are kept once. A missing column stops the job; a failed quality check only warns.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+    _load_delivery(warehouse, data.raw())
     return warehouse.silver.read()
 
 
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver stage and return its receipt: each year's rows as delivered and as stored."""
+    data = DataFolder(spark, data_dir)
+    return _load_delivery(data.new_warehouse(), data.raw())
+
+
 def rejected_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the raw rows that cleaning drops in quarantine, each with all its reasons."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    raw = raw_of(spark, data_dir)
+    """Put the raw rows that cleaning drops in quarantine, each with all its reasons.
+
+    They are kept as delivered, so that they can be sent back to the source.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse, raw = data.new_warehouse(), data.raw()
     silver.quarantine_rejects(warehouse, raw, years_in(raw, "file_year"))
     return warehouse.quarantine.read()
 
 
 def gold_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, roll it up to one profile per prescriber and year, and return the gold table."""
-    warehouse, years = warehouse_with_silver(spark, data_dir)
+    """Store silver, roll it up to one profile per prescriber and year, and return the gold table.
+
+    Brand amounts leave out generics and vaccines; the totals include everything.
+    """
+    warehouse, years = warehouse_with_silver(DataFolder(spark, data_dir))
     gold.load_gold(warehouse, years)
     return warehouse.gold.read()
 
 
 def silver_year_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table after reissued years have replaced their first delivery."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    for delivery in ("raw_claims", "reissued_claims"):
-        raw = read_table(spark, data_dir, delivery)
-        silver.load_silver(warehouse, raw, years_in(raw, "file_year"))
+    """The silver table after reissued years have replaced their first delivery.
+
+    A reissue counts even if none of its rows is valid, and then leaves its year empty.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+    _load_delivery(warehouse, data.raw())
+    _load_delivery(warehouse, data.table("reissued_claims"))
     return warehouse.silver.read()
 
 
 def gold_year_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table after reissued years were carried through silver and gold."""
-    warehouse, years = warehouse_with_silver(spark, data_dir)
+    """The gold table after reissued years, and no others, were carried through silver and gold."""
+    data = DataFolder(spark, data_dir)
+    warehouse, years = warehouse_with_silver(data)
     gold.load_gold(warehouse, years)
-    reissue = read_table(spark, data_dir, "reissued_claims")
+
+    reissue = data.table("reissued_claims")
     reissued_years = years_in(reissue, "file_year")
     silver.load_silver(warehouse, reissue, reissued_years)
     gold.load_gold(warehouse, reissued_years)
@@ -96,17 +131,23 @@ def gold_year_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table after corrected, late and withdrawn claims were merged into it."""
-    warehouse, _ = warehouse_with_silver(spark, data_dir)
-    silver.merge_updates(warehouse, read_table(spark, data_dir, "claim_updates"))
+    """The silver table after corrected, late and withdrawn claims were merged into it.
+
+    Of several updates to one claim, the one issued last counts, whenever it arrived.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse, _ = warehouse_with_silver(data)
+    silver.merge_updates(warehouse, data.table("claim_updates"))
     return warehouse.silver.read()
 
 
 def gold_refresh_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table after claim updates, marking the profiles that had to be rebuilt."""
-    warehouse, years = warehouse_with_silver(spark, data_dir)
+    """The gold table after claim updates; only the profiles marked ``refreshed`` were rebuilt."""
+    data = DataFolder(spark, data_dir)
+    warehouse, years = warehouse_with_silver(data)
     gold.load_gold(warehouse, years)
-    applied = silver.merge_updates(warehouse, read_table(spark, data_dir, "claim_updates"))
+
+    applied = silver.merge_updates(warehouse, data.table("claim_updates"))
     rebuilt = gold.refresh_profiles(warehouse, applied)
     marks = rebuilt.select(*PROFILE_KEY, F.lit(True).alias("refreshed"))
     marked = lookup_join(warehouse.gold.read(), marks, PROFILE_KEY, "left")
@@ -114,22 +155,30 @@ def gold_refresh_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality history after one more audit of the raw claims was added to it."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    warehouse.quality_log.append(read_table(spark, data_dir, "quality_log"))
-    silver.record_verdicts(warehouse, audit_delivery(raw_of(spark, data_dir)), AUDIT_TIME)
+    """The quality history after one more audit of the raw claims was added to it.
+
+    Earlier verdicts are never rewritten, so quality can be followed over time.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+    warehouse.quality_log.append(data.quality_log())
+    silver.record_verdicts(warehouse, audit_delivery(data.raw()), AUDIT_TIME)
     return warehouse.quality_log.read()
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test last year's spending, logistic regression and boosted trees on the same prescribers."""
-    return as_comparison(run_models(_warehouse_with_gold(spark, data_dir), NATIONAL))
+    """Test last year's spending, logistic regression and boosted trees on the same prescribers.
+
+    Brand spending is so persistent that a model's metrics mean little without the baseline's.
+    """
+    return as_comparison(run_models(_warehouse_with_gold(DataFolder(spark, data_dir)), NATIONAL))
 
 
 def model_run_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a model comparison to the existing run log, and return the three new runs."""
-    warehouse = _warehouse_with_gold(spark, data_dir)
-    warehouse.model_runs.append(read_table(spark, data_dir, "model_runs"))
+    data = DataFolder(spark, data_dir)
+    warehouse = _warehouse_with_gold(data)
+    warehouse.model_runs.append(data.model_runs())
     new_runs = run_models(warehouse, NATIONAL)
     return new_runs.select(
         "model_name",
@@ -150,24 +199,28 @@ def model_run_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, gold and the model comparison for the default region, with its own top tenth."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    raw = keep_states(raw_of(spark, data_dir, REGIONAL.years), REGIONAL.states)
-    silver.load_silver(warehouse, raw, REGIONAL.years)
+    data = DataFolder(spark, data_dir, REGIONAL)
+    warehouse = data.new_warehouse()
+    silver.load_silver(warehouse, data.raw(REGIONAL.years), REGIONAL.years)
     gold.load_gold(warehouse, REGIONAL.years)
     return as_comparison(run_models(warehouse, REGIONAL), "states")
 
 
 def files_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage in one go, from the CSV files to the logged model comparison."""
-    warehouse = Warehouse.temporary(spark, data_dir, "claim_files")
-    return run_all(warehouse, _landing(spark, data_dir, NATIONAL.years), NATIONAL)
+    data = DataFolder(spark, data_dir)
+    return run_all(data.new_warehouse("claim_files"), _landing(data, NATIONAL.years), NATIONAL)
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table of a load that stopped within the silver stage and was then resumed."""
-    warehouse = Warehouse.temporary(spark, data_dir, "claim_files")
-    landing = _landing(spark, data_dir, NATIONAL.years)
+    """The gold table of a load that stopped within the silver stage and was then resumed.
+
+    The second run knows of the first only what the warehouse holds, and skips its finished years.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse, landing = data.new_warehouse("claim_files"), _landing(data, NATIONAL.years)
     Load(warehouse, landing, NATIONAL).run(stop_after=("silver", NATIONAL.feature_year))
+
     reopened = Warehouse(spark, warehouse.schema, warehouse.location, warehouse.shards)
     Load(reopened, landing, NATIONAL, resume=True).run()
     return reopened.gold.read()

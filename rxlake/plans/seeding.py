@@ -1,17 +1,14 @@
 """The starting point of the jobs that change an existing silver table."""
 
-from pyspark.sql import SparkSession
-
-from rxlake.claims.layers import raw_of
+from rxlake.layers import DataFolder
 from rxlake.plans.silver import store_silver
 from rxlake.sources.dataset import years_in
 from rxlake.sources.warehouse import Warehouse
 
 
-def warehouse_with_silver(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[int]]:
+def warehouse_with_silver(data: DataFolder) -> tuple[Warehouse, list[int]]:
     """A scratch warehouse that holds a data folder's cleaned claims, and the years they cover."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    raw = raw_of(spark, data_dir)
+    warehouse, raw = data.new_warehouse(), data.raw()
     years = years_in(raw, "file_year")
     store_silver(warehouse, raw, years)
     return warehouse, years

@@ -12,6 +12,7 @@ from rxlake.claims.quality import AFTER, BEFORE, audit_load
 from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
 from rxlake.operators.joins import snapshot
 from rxlake.schemas import CLAIM_KEY
+from rxlake.sources.literals import literal_rows
 from rxlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,13 +30,11 @@ def load_silver(
     store_silver(warehouse, raw, years)
     verdicts = audit_load(raw, warehouse.silver.read(years), years)
     record_verdicts(warehouse, verdicts, checked_at)
-    counts = verdicts.groupBy("year").agg(
-        F.max(F.when(F.col("stage") == BEFORE, F.col("n_rows"))).alias("bronze_rows"),
-        F.max(F.when(F.col("stage") == AFTER, F.col("n_rows"))).alias("silver_rows"),
-    )
-    for year in sorted(counts.collect()):
-        log.info("%s: %s bronze rows gave %s silver rows", *year)
-    return counts
+    sizes = {(verdict.year, verdict.stage): verdict.n_rows for verdict in verdicts.collect()}
+    report = [(year, sizes[year, BEFORE], sizes[year, AFTER]) for year in years]
+    for counts in report:
+        log.info("%s: %s bronze rows gave %s silver rows", *counts)
+    return literal_rows(warehouse.spark, report, "year int, bronze_rows bigint, silver_rows bigint")
 
 
 def record_verdicts(
@@ -43,9 +42,9 @@ def record_verdicts(
 ) -> None:
     """Add quality verdicts to the history, stamped with the given time or else the present."""
     stamp = F.lit(checked_at or datetime.now(UTC))
-    warehouse.quality_log.append(
-        verdicts.withColumns({"file_year": F.col("year"), "checked_at": stamp})
-    )
+    stamped = verdicts.withColumns({"file_year": F.col("year"), "checked_at": stamp})
+    # Sixteen rows per year, which one file holds.
+    warehouse.quality_log.append(stamped.coalesce(1))
 
 
 def quarantine_rejects(warehouse: Warehouse, raw: DataFrame, years: Sequence[int]) -> None:

@@ -1,22 +1,15 @@
-"""Who the prescribers are, how they compare with their peers, and how they change over the years.
-
-A prescriber has one profile per year, so a window over a prescriber's profiles is always small.
-"""
+"""Who the prescribers are, how they compare with their peers, and how they change over time."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.claims.labels import exact_cutoffs, exceeds_cutoff, with_cutoff
-from rxlake.claims.profiles import specialty_or_unknown
+from rxlake.claims.profiles import in_other_year, specialty_or_unknown
 from rxlake.functions.numbers import ratio
 from rxlake.operators.joins import lookup_join, snapshot
 from rxlake.operators.ordering import MEDIAN, holds_quantile, value_ranks
 from rxlake.sources.dataset import years_in
-
-
-def _in_year(offset: int, value: Column | str) -> Column:
-    """The prescriber's value so many calendar years away; null without a profile then."""
-    return F.max(value).over(Window.partitionBy("npi").orderBy("year").rangeBetween(offset, offset))
+from rxlake.sources.scratch import materialize
 
 
 def top_spenders(profiles: DataFrame, count: int = 20) -> DataFrame:
@@ -28,23 +21,23 @@ def top_spenders(profiles: DataFrame, count: int = 20) -> DataFrame:
 
 def yearly_turnover(profiles: DataFrame) -> DataFrame:
     """Prescribers per year, with those who came, leave or move; null where a year is unknown."""
-    years = years_in(profiles)
-    changes = profiles.select(
-        "year",
-        _in_year(-1, "year").isNull().alias("entered"),
-        _in_year(1, "year").isNull().alias("leaving"),
-        (_in_year(1, "state") != F.col("state")).alias("moving"),
+    changes = {
+        "entered": in_other_year(-1, "year").isNull(),
+        "leaving": in_other_year(1, "year").isNull(),
+        "moving": in_other_year(1, "state") != F.col("state"),
+    }
+    counts = materialize(
+        profiles.withColumns(changes)
+        .groupBy("year")
+        .agg(F.count("*").alias("prescribers"), *[F.count_if(name).alias(name) for name in changes])
     )
+    years = years_in(counts)
 
-    def count(change: str, offset: int) -> Column:
-        return F.when((F.col("year") + offset).isin(years), F.count_if(change)).alias(change)
+    def if_known(change: str, offset: int) -> Column:
+        return F.when((F.col("year") + offset).isin(years), F.col(change)).alias(change)
 
-    return changes.groupBy("year").agg(
-        F.count("*").alias("prescribers"),
-        count("entered", -1),
-        count("leaving", 1),
-        count("moving", 1),
-    )
+    known = [if_known("entered", -1), if_known("leaving", 1), if_known("moving", 1)]
+    return counts.select("year", "prescribers", *known)
 
 
 def top_entrants(profiles: DataFrame) -> DataFrame:
@@ -53,8 +46,8 @@ def top_entrants(profiles: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("npi").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     history = with_cutoff(profiles, exact_cutoffs(profiles)).withColumns(
         {
-            "previous_brand_cost": _in_year(-1, "brand_cost"),
-            "top_last_year": F.coalesce(_in_year(-1, top), F.lit(False)),
+            "previous_brand_cost": in_other_year(-1, "brand_cost"),
+            "top_last_year": F.coalesce(in_other_year(-1, top), F.lit(False)),
             "ever_top": F.max(top).over(earlier),
         }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.claims.labels import exact_cutoffs, exceeds_cutoff, with_cutoff
-from rxlake.claims.profiles import brand_spend
+from rxlake.claims.profiles import build_profiles
 from rxlake.functions.drugs import is_brand, is_generic
 from rxlake.functions.money import from_micros, rounded, to_micros
 from rxlake.functions.numbers import ratio
@@ -20,8 +20,10 @@ INGREDIENT = ["year", "generic_name"]
 
 
 def substitution_savings(claims: DataFrame) -> DataFrame:
-    """What each prescriber's brand claims cost beyond the year's price of the same generic."""
-    claims = materialize(claims.select(*PROFILE_KEY, *DRUG, "total_claims", "total_drug_cost"))
+    """What each prescriber's brand claims cost beyond the year's price of the same generic.
+
+    The claims are read twice, so they should be stored.
+    """
     prices = (
         claims.where(is_generic())
         .groupBy(INGREDIENT)
@@ -42,7 +44,7 @@ def substitution_savings(claims: DataFrame) -> DataFrame:
 
 def outreach_topics(totals: DataFrame, drugs_each: int = 3) -> DataFrame:
     """The costliest brand drugs of every top spender, and whether a generic is in use for each."""
-    spend = materialize(brand_spend(totals))
+    spend = materialize(build_profiles(totals, ["brand_cost"]))
     top_spenders = with_cutoff(spend, exact_cutoffs(spend)).where(exceeds_cutoff())
     # With the limit on the rank, Spark keeps only a few drugs per prescriber before it shuffles.
     by_cost = Window.partitionBy(PROFILE_KEY).orderBy(F.desc("drug_cost"), *DRUG)

@@ -1,128 +1,197 @@
-"""The reports of a data folder."""
+"""The reports, each for a data folder or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.claims.layers import claims_of, drug_totals_of, profiles_of, spend_of, summaries_of
+from rxlake.claims.profiles import sum_per_drug
+from rxlake.layers import Source, open_layers
+from rxlake.models.features import AMOUNTS, SHARES
 from rxlake.reports import drugs, prescribers, prescribing, spending, vaccines
 from rxlake.reports.misclassification import suspect_drugs
 from rxlake.reports.suppression import estimate_suppressed
-from rxlake.settings import NATIONAL
+from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY
 from rxlake.sources.scratch import materialize
 
 
-def top_brand_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty prescribers with the highest brand cost in the feature year."""
-    return prescribers.top_spenders(profiles_of(spark, data_dir, [NATIONAL.feature_year]))
+def top_brand_spenders(spark: SparkSession, source: Source) -> DataFrame:
+    """The twenty prescribers with the highest brand cost in the feature year, with their profiles.
 
+    The quickest check of a load: an absurd cost or an unflagged vaccine shows up here first.
+    """
+    data = open_layers(spark, source)
+    return prescribers.top_spenders(data.profiles(years=[data.settings.feature_year]))
 
-def prescribers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's prescribers, and how many of them are new, leave, or change state."""
-    states = summaries_of(spark, data_dir).select("npi", "year", "state")
-    return prescribers.yearly_turnover(materialize(states))
 
+def prescribers_per_year(spark: SparkSession, source: Source) -> DataFrame:
+    """Each year's prescribers, and how many of them are new, leave, or change state.
 
-def new_top_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prescribers who are in a year's top tenth of brand cost but were not the year before."""
-    spend = summaries_of(spark, data_dir).select("npi", "year", "specialty", "brand_cost")
-    return prescribers.top_entrants(materialize(spend))
+    Those who leave are all labelled 0 and new ones cannot be predicted, so both limit any model.
+    """
+    return prescribers.yearly_turnover(open_layers(spark, source).profiles("state"))
 
 
-def specialty_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prescriber's brand cost and brand share against peers of the same specialty."""
-    return prescribers.peer_ranks(materialize(summaries_of(spark, data_dir)))
+def new_top_entrants(spark: SparkSession, source: Source) -> DataFrame:
+    """Prescribers who are in a year's top tenth of brand cost but were not the year before.
 
+    These are the ones that ranking by last year's spending misses.
+    """
+    profiles = open_layers(spark, source).stored_profiles("specialty", "brand_cost")
+    return prescribers.top_entrants(profiles)
 
-def brand_mix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard totals and brand shares per year, broken down by state and specialty."""
-    return spending.brand_mix(summaries_of(spark, data_dir))
 
+def specialty_peer_ranks(spark: SparkSession, source: Source) -> DataFrame:
+    """Each prescriber's brand cost and brand share against peers of the same specialty and year.
 
-def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each year's brand cost lies with how few prescribers."""
-    return spending.concentration(spend_of(spark, data_dir))
+    A cost that is extreme for a dentist may be ordinary in cancer care.
+    """
+    profiles = open_layers(spark, source).stored_profiles(
+        "specialty", "total_claims", "brand_claims", "brand_cost", "brand_claim_share"
+    )
+    return prescribers.peer_ranks(profiles)
 
 
-def spend_decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How prescribers move between brand cost deciles from one year to the next."""
-    return spending.decile_transitions(materialize(spend_of(spark, data_dir)))
+def brand_mix_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Dashboard totals and brand shares per year, broken down by state and specialty.
 
+    ``breakdown`` names the level of a row, which tells a subtotal from a missing value.
+    """
+    profiles = open_layers(spark, source).profiles(
+        "specialty", "state", "total_claims", "total_cost", "brand_claims", "brand_cost"
+    )
+    return spending.brand_mix(profiles)
 
-def brand_cost_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly brand cost correlates between any two years, and so how fast it fades."""
-    return spending.persistence(materialize(spend_of(spark, data_dir)))
 
+def spend_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """How much of each year's brand cost lies with how few prescribers.
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distribution of each model input has shifted since the year before."""
-    return spending.drift(materialize(profiles_of(spark, data_dir)))
+    The more concentrated it is, the more a short review list can reach.
+    """
+    return spending.concentration(open_layers(spark, source).profiles("brand_cost"))
 
 
-def vaccine_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much vaccines would add to brand cost each year, and how much one prescriber holds."""
-    return vaccines.vaccine_summary(claims_of(spark, data_dir))
+def spend_decile_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """How prescribers move between brand cost deciles from one year to the next.
 
+    Decile 10 spends most, and 0 stands for having no profile that year.
+    """
+    return spending.decile_transitions(open_layers(spark, source).stored_profiles("brand_cost"))
 
-def vaccine_heavy_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely signers of standing orders, and how far they drop once vaccines are left out."""
-    return vaccines.vaccine_heavy(claims_of(spark, data_dir))
 
+def brand_cost_persistence(spark: SparkSession, source: Source) -> DataFrame:
+    """How strongly brand cost correlates between any two years, and so how fast a ranking ages."""
+    return spending.persistence(open_layers(spark, source).stored_profiles("brand_cost"))
 
-def drug_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def feature_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """How far the distribution of each model input has shifted since the year before.
+
+    By a common rule of thumb, a ``stability_index`` above 0.25 calls for fitting the models again.
+    """
+    return spending.drift(open_layers(spark, source).stored_profiles(*AMOUNTS, *SHARES))
+
+
+def vaccine_share(spark: SparkSession, source: Source) -> DataFrame:
+    """How much vaccines would add to brand cost each year, and how much one prescriber holds.
+
+    These figures are the case for leaving vaccines out of brand cost.
+    """
+    return vaccines.vaccine_summary(open_layers(spark, source).claims())
+
+
+def vaccine_heavy_prescribers(spark: SparkSession, source: Source) -> DataFrame:
+    """Likely signers of standing orders, and how far they drop once vaccines are left out.
+
+    Every shot given by a pharmacy chain may be billed under the id of one such prescriber.
+    """
+    return vaccines.vaccine_heavy(open_layers(spark, source).claims())
+
+
+def vaccine_cost_swings(spark: SparkSession, source: Source) -> DataFrame:
+    """Prescribers whose total cost jumped or fell mainly because of vaccines.
+
+    Vaccines still count in total cost, a model input, so a change of vaccination policy moves these
+    profiles without any change in how the prescriber chooses drugs.
+    """
+    return vaccines.vaccine_swings(open_layers(spark, source).claims())
+
+
+def drug_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Every drug as generic, vaccine or brand, with the volume that depends on that verdict."""
-    return drugs.classify_drugs(claims_of(spark, data_dir))
+    return drugs.classify_drugs(open_layers(spark, source).claims())
 
 
-def drug_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_spend_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each drug's yearly cost and reach, and whether volume or price drove the change."""
-    return drugs.spend_trend(claims_of(spark, data_dir))
+    return drugs.spend_trend(open_layers(spark, source).claims())
+
+
+def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Median and upper percentiles of cost per claim by ingredient and year, generics kept apart.
 
+    They are observed prices from a sketch, at most a thousandth of the rows from the exact place.
+    """
+    return drugs.price_quantiles(open_layers(spark, source).claims())
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and upper percentiles of cost per claim by ingredient, generics kept apart."""
-    return drugs.price_quantiles(claims_of(spark, data_dir))
 
+def approx_drug_reach(spark: SparkSession, source: Source) -> DataFrame:
+    """About how many prescribers use each ingredient, per year and in the ``period`` 'all'."""
+    return drugs.prescriber_reach(open_layers(spark, source).claims())
 
-def approx_drug_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many prescribers use each ingredient, per year and in all years."""
-    return drugs.prescriber_reach(claims_of(spark, data_dir))
 
+def drug_families(spark: SparkSession, source: Source) -> DataFrame:
+    """Salts, forms and misspellings of one ingredient, found through the brands they share.
 
-def drug_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salts, forms and misspellings of one ingredient, found through the brands they share."""
-    return drugs.name_families(claims_of(spark, data_dir))
+    One row per generic name; a family is called after the first of its names.
+    """
+    return drugs.name_families(open_layers(spark, source).claims())
 
 
-def misclassified_drug_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drugs that look like branded generics, biosimilars or vaccines despite their names."""
-    return suspect_drugs(claims_of(spark, data_dir))
+def misclassified_drug_review(spark: SparkSession, source: Source) -> DataFrame:
+    """Drugs that look like branded generics, biosimilars or vaccines despite their names.
 
+    Each row gives the evidence, what it was compared with, and the spending at stake.
+    """
+    return suspect_drugs(open_layers(spark, source).claims())
 
-def generic_substitution_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each prescriber would save by using the generic wherever there is one."""
-    return prescribing.substitution_savings(claims_of(spark, data_dir))
 
+def generic_substitution_savings(spark: SparkSession, source: Source) -> DataFrame:
+    """What each prescriber would save in a year by using the generic wherever there is one."""
+    claims = open_layers(spark, source).stored_claims(*CLAIM_KEY, *CLAIM_AMOUNTS)
+    return prescribing.substitution_savings(claims)
 
-def outreach_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three costliest brand drugs to raise with each of the newest year's top spenders."""
-    totals = materialize(drug_totals_of(spark, data_dir, [NATIONAL.label_year]))
+
+def outreach_list(spark: SparkSession, source: Source) -> DataFrame:
+    """The three costliest brand drugs to raise with each of the label year's top spenders."""
+    data = open_layers(spark, source)
+    totals = materialize(sum_per_drug(data.claims([data.settings.label_year])))
     return prescribing.outreach_topics(totals).drop("year")
 
 
-def drug_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prescribers whose claims for a drug cost over three times the median prescriber's."""
-    return prescribing.cost_outliers(materialize(drug_totals_of(spark, data_dir)))
+def drug_cost_outliers(spark: SparkSession, source: Source) -> DataFrame:
+    """Prescribers whose claims for a drug cost over three times the median prescriber's.
+
+    A drug with fewer than five prescribers in the year is not judged.
+    """
+    return prescribing.cost_outliers(materialize(sum_per_drug(open_layers(spark, source).claims())))
 
 
-def brand_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_cost_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Why each prescriber's brand cost changed: drugs started, dropped or continued."""
-    return prescribing.cost_bridge(claims_of(spark, data_dir), *NATIONAL.years)
+    data = open_layers(spark, source)
+    return prescribing.cost_bridge(data.claims(data.settings.years), *data.settings.years)
+
+
+def prescriber_cost_index(spark: SparkSession, source: Source) -> DataFrame:
+    """Each prescriber's cost level in the label year, adjusted for the drugs they prescribe.
 
+    At an index of 1.2, the same drugs cost a fifth more per claim than with a typical prescriber.
+    """
+    data = open_layers(spark, source)
+    return prescribing.cost_index(data.claims([data.settings.label_year]))
 
-def prescriber_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prescriber's cost level in the newest year, adjusted for the drugs they prescribe."""
-    return prescribing.cost_index(claims_of(spark, data_dir, [NATIONAL.label_year]))
 
+def suppressed_spend_estimate(spark: SparkSession, source: Source) -> DataFrame:
+    """Each prescriber's likely claims and cost on the rows of under 11 claims that are withheld.
 
-def suppressed_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prescriber's likely claims and cost on the rows of under 11 claims that are withheld."""
-    return estimate_suppressed(claims_of(spark, data_dir))
+    Shows by how much the profiles understate spending, which they do most for small practices.
+    """
+    return estimate_suppressed(open_layers(spark, source).claims())

@@ -102,7 +102,7 @@ def persistence(spend: DataFrame) -> DataFrame:
     pair, sides = ["from_year", "to_year"], ["from_cost", "to_cost"]
     years = years_in(spend)
     by_year = [F.max(F.when(F.col("year") == year, F.col("brand_cost"))) for year in years]
-    costs = F.map_from_arrays(F.lit(years).cast("array<int>"), F.array(*by_year).cast("array<double>"))
+    costs = F.map_from_arrays(F.lit(years), F.array(*by_year)).cast("map<int, double>")
     spans = F.lit([list(span) for span in combinations(years, 2)]).cast("array<array<int>>")
     from_year, to_year = F.col("span")[0], F.col("span")[1]
     paired = materialize(

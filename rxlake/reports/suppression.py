@@ -1,53 +1,43 @@
 """An estimate of the spending that the source hides by leaving out rows with few claims.
 
-Claims per row are close to log-normal, so the logarithm of the number of rows with k claims is a
-parabola in ln k. That parabola is fitted to each year's visible counts and extended below the
-threshold. The hidden rows are then shared out among prescribers by how many rows each has just
-above the threshold, and priced at what the prescriber's own rows cost per claim.
+The claims on a prescriber's rows are taken to be log-normal around a level of the prescriber's own,
+with a spread that all share, and only the part above the threshold is seen. So the closer someone's
+visible rows crowd to the threshold, the more must lie below it. A few rows say little about a
+level, which is therefore drawn towards that of prescribers with as many rows (empirical Bayes).
 
-Prescribers all of whose rows are hidden are unknown, and their part goes to the visible ones.
+Hidden rows are priced like the prescriber's visible ones. Prescribers all of whose rows are hidden
+remain unknown.
 """
 
+import math
+import sys
+
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.functions.drugs import is_brand
 from rxlake.functions.money import sum_dollars
-from rxlake.functions.numbers import ratio
-from rxlake.schemas import PROFILE_KEY
-from rxlake.sources.literals import literal_rows
+from rxlake.operators.joins import lookup_join
+from rxlake.schemas import PROFILE_KEY, SUPPRESSION_THRESHOLD
 from rxlake.sources.scratch import materialize
 
-SUPPRESSION_THRESHOLD = 11
-
-# The curve is fitted up to this many times the threshold, and needs that many different counts.
-_FIT_RANGE, _MIN_POINTS = 8, 10
-# A prescriber's share of small rows starts from this many rows of the year's average.
-_PRIOR_ROWS = 4
-
+# The fit travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _extrapolate(histogram: dict[int, int], hidden: range) -> tuple[float | None, float | None]:
-    """Expected rows and claims over the hidden counts; unknown if too few counts are visible."""
-    if len(histogram) < _MIN_POINTS:
-        return None, None
-    claims, rows = (np.array(values, float) for values in zip(*sorted(histogram.items())))
-    curve = np.polyfit(np.log(claims), np.log(rows), 2, w=np.sqrt(rows))
-    if curve[0] > 0:
-        # An upward bend is noise, and would explode when extended.
-        curve = np.polyfit(np.log(claims), np.log(rows), 1, w=np.sqrt(rows))
-    expected = np.exp(np.polyval(curve, np.log(hidden)))
-    return float(expected.sum()), float(expected @ np.array(hidden))
+# Prescribers with about as many rows, about as far above the threshold, form a cell. In the fit,
+# nobody weighs more than _MAX_WEIGHT rows and no row lies further out than _MAX_EXCESS. That keeps
+# a pharmacy chain or an absurd count from deciding it, and a year to under 4,000 cells.
+_CELL = ["year", "size_class", "excess_class"]
+_MAX_WEIGHT, _MAX_EXCESS = 200, 8.0
 
-
-def _hidden_per_year(claims: DataFrame, hidden: range) -> DataFrame:
-    fitted = claims.where(F.col("total_claims").between(hidden.stop, _FIT_RANGE * hidden.stop))
-    histograms: dict[int, dict[int, int]] = {}
-    for year, count, rows in fitted.groupBy("year", "total_claims").count().collect():
-        histograms.setdefault(year, {})[count] = rows
-    estimates = [(year, *_extrapolate(counts, hidden)) for year, counts in histograms.items()]
-    schema = "year int, year_hidden_rows double, year_hidden_claims double"
-    return literal_rows(claims.sparkSession, estimates, schema)
+# The possible levels, in spreads above the threshold. At the lowest, one row in fifteen is visible.
+_LEVELS = np.arange(-1.5, 12, 0.1)
+_ITERATIONS = 150
+# The spread is measured between rows of one prescriber; it takes this many beyond everyone's first.
+_MIN_FURTHER_ROWS = 30
 
 
 def estimate_suppressed(
@@ -55,43 +45,93 @@ def estimate_suppressed(
 ) -> DataFrame:
     """Per prescriber and year, the expected rows, claims and cost with ``hidden`` claim counts.
 
-    The estimates are null in a year with too few rows to fit the curve.
+    They are null in a year with too few rows to fit, and without any row above the threshold.
     """
-    claims = materialize(
-        claims.select(*PROFILE_KEY, "total_claims", "total_drug_cost", is_brand().alias("brand"))
-    )
-    small = F.col("total_claims") < 2 * hidden.stop
-    price = F.col("total_drug_cost") / F.col("total_claims")
-    prescribers = claims.groupBy(PROFILE_KEY).agg(
-        F.count("*").alias("rows"),
-        F.count_if(small).alias("small_rows"),
-        F.sum("total_claims").alias("reported_claims"),
-        sum_dollars("total_drug_cost").alias("reported_cost"),
-        F.avg(price).alias("price"),
-        F.avg(F.when(F.col("brand"), price).otherwise(0)).alias("brand_price"),
-    )
-
-    # Everything that is broadcast below has one row per year.
-    typical = claims.groupBy("year").agg(F.avg(small.cast("int")).alias("typical_share"))
-    small_share = (F.col("small_rows") + _PRIOR_ROWS * F.col("typical_share")) / (
-        F.col("rows") + _PRIOR_ROWS
-    )
-    weighted = materialize(
-        prescribers.join(F.broadcast(typical), "year").withColumn(
-            "weight", F.col("rows") * small_share
+    prescribers = materialize(_visible_summaries(claims, hidden.stop))
+    cells = (
+        prescribers.where(F.col("rows") > 0)
+        .groupBy(_CELL)
+        .agg(
+            F.count("*").alias("prescribers"),
+            *[F.avg(name).alias(name) for name in ("weight", "excess", "variance")],
         )
     )
-    years = weighted.groupBy("year").agg(F.sum("weight").alias("year_weight"))
-    years = years.join(_hidden_per_year(claims, hidden), "year", "left")
+    schema = f"{cells.select(_CELL).schema.toDDL()}, rows_per_row double, claims_per_row double"
+    rates = cells.groupBy("year").applyInPandas(lambda year: _hidden_rates(year, hidden), schema)
 
-    part = ratio("weight", "year_weight")
-    hidden_claims = part * F.col("year_hidden_claims")
-    return weighted.join(F.broadcast(years), "year").select(
+    hidden_claims = F.col("rows") * F.col("claims_per_row")
+    return lookup_join(prescribers, rates, _CELL, "left").select(
         *PROFILE_KEY,
         "reported_claims",
         "reported_cost",
-        (part * F.col("year_hidden_rows")).alias("hidden_rows"),
-        hidden_claims.alias("hidden_claims"),
+        F.round(F.col("rows") * F.col("rows_per_row"), 4).alias("hidden_rows"),
+        F.round(hidden_claims, 4).alias("hidden_claims"),
         F.round(hidden_claims * F.col("price"), 2).alias("hidden_cost"),
         F.round(hidden_claims * F.col("brand_price"), 2).alias("hidden_brand_cost"),
     )
+
+
+def _visible_summaries(claims: DataFrame, threshold: int) -> DataFrame:
+    """Totals, prices and cell of each prescriber. ``excess`` is log claims above the threshold."""
+    n_claims = F.col("total_claims")
+    log_excess = F.least(F.log(n_claims / (threshold - 0.5)), F.lit(_MAX_EXCESS))
+    excess = F.when(n_claims >= threshold, log_excess)
+    price = F.col("total_drug_cost") / n_claims
+    return (
+        claims.groupBy(PROFILE_KEY)
+        .agg(
+            F.sum(n_claims).alias("reported_claims"),
+            sum_dollars("total_drug_cost").alias("reported_cost"),
+            F.avg(price).alias("price"),
+            F.avg(F.when(is_brand(), price).otherwise(0)).alias("brand_price"),
+            F.count(excess).alias("rows"),
+            F.least(F.count(excess), F.lit(_MAX_WEIGHT)).alias("weight"),
+            F.avg(excess).alias("excess"),
+            F.var_pop(excess).alias("variance"),
+        )
+        .withColumn("size_class", F.floor(4 * F.log("weight")))
+        .withColumn("excess_class", F.floor(20 * F.col("excess")))
+    )
+
+
+def _hidden_rates(cells: pd.DataFrame, hidden: range) -> pd.DataFrame:
+    """For each cell of one year, the hidden rows and claims that go with one visible row."""
+    further_rows = cells["prescribers"] @ (cells["weight"] - 1)
+    if further_rows < _MIN_FURTHER_ROWS or not cells["variance"].any():
+        return cells[_CELL].assign(rows_per_row=None, claims_per_row=None)
+    spread, posterior = _fit_levels(cells)
+
+    # The edges between whole claim counts, as far below the threshold as they are in spreads.
+    edges = np.log((np.arange(hidden.start, hidden.stop + 1) - 0.5) / (hidden.stop - 0.5)) / spread
+    per_visible_row = np.diff(_normal_cdf(edges - _LEVELS[:, None])) / _normal_cdf(_LEVELS)[:, None]
+    by_count = posterior @ per_visible_row
+    return cells[_CELL].assign(rows_per_row=by_count.sum(axis=1), claims_per_row=by_count @ hidden)
+
+
+def _fit_levels(cells: pd.DataFrame) -> tuple[float, np.ndarray]:
+    """The shared spread and each cell's chances of each level, by expectation-maximisation."""
+    people, weight = cells["prescribers"].to_numpy(), cells["weight"].to_numpy()
+    excess, variance = cells["excess"].to_numpy(), cells["variance"].to_numpy()
+    rows, size = people * weight, np.column_stack([np.ones(len(cells)), np.log(weight)])
+    squares = rows @ (variance + excess**2)
+    log_visible = np.log(_normal_cdf(_LEVELS))
+
+    spread = math.sqrt(rows @ variance / (rows - people).sum())
+    typical, scatter = excess / spread, 1.0
+    for _ in range(_ITERATIONS):
+        deviations = (_LEVELS - typical[:, None]) ** 2
+        misfit = (excess[:, None] / spread - _LEVELS) ** 2 / 2 + log_visible
+        log_odds = -weight[:, None] * misfit - deviations / (2 * scatter)
+        posterior = np.exp(log_odds - log_odds.max(axis=1, keepdims=True))
+        posterior /= posterior.sum(axis=1, keepdims=True)
+
+        level, root = posterior @ _LEVELS, np.sqrt(people)
+        typical = size @ np.linalg.lstsq(size * root[:, None], level * root)[0]
+        scatter = max(np.average((posterior * deviations).sum(axis=1), weights=people), 0.01)
+        pull = rows @ (excess * level)
+        spread = 2 * squares / (pull + math.sqrt(pull**2 + 4 * squares * rows.sum()))
+    return spread, posterior
+
+
+def _normal_cdf(z: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.erfc)(-z / math.sqrt(2)) / 2

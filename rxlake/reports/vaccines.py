@@ -1,9 +1,9 @@
 """What leaving vaccines out of brand cost changes, and whom it affects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.claims.profiles import summarise_prescribers
+from rxlake.claims.profiles import build_profiles, in_other_year
 from rxlake.functions.drugs import is_generic, is_vaccine
 from rxlake.functions.money import from_micros, rounded, to_micros
 from rxlake.functions.numbers import ratio
@@ -38,11 +38,9 @@ def vaccine_summary(claims: DataFrame) -> DataFrame:
 
 def vaccine_heavy(claims: DataFrame) -> DataFrame:
     """Prescribers with more branded vaccine cost than brand cost, ranked with and without it."""
-    profiles = materialize(
-        summarise_prescribers(claims, vaccine=is_vaccine() & ~is_generic()).select(
-            *PROFILE_KEY, "specialty", "vaccine_cost", "brand_cost"
-        )
-    )
+    branded_vaccines = {"vaccine_cost": is_vaccine() & ~is_generic()}
+    profiles = build_profiles(claims, ["specialty", "brand_cost"], subtotals=branded_vaccines)
+    profiles = materialize(profiles.select(*PROFILE_KEY, "specialty", "vaccine_cost", "brand_cost"))
     bases = {
         "rank_with_vaccines": rounded(F.col("vaccine_cost") + F.col("brand_cost")),
         "rank_without_vaccines": F.col("brand_cost"),
@@ -57,3 +55,25 @@ def vaccine_heavy(claims: DataFrame) -> DataFrame:
         rank = (F.col("above") + 1).alias(basis)
         heavy = lookup_join(keyed, ranks, key).select(*heavy.columns, rank)
     return heavy
+
+
+def vaccine_swings(claims: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Profiles whose total cost moved more through vaccines than through all other drugs.
+
+    The vaccine change must also exceed ``min_share`` of the previous year's total cost.
+    """
+    parts = {"vaccine_cost": is_vaccine(), "other_cost": ~is_vaccine()}
+    profiles = build_profiles(claims, ["total_cost"], subtotals=parts)
+
+    def change(cost: str) -> Column:
+        return F.round(F.col(cost) - in_other_year(-1, cost), 2)
+
+    changes = profiles.select(
+        *PROFILE_KEY,
+        in_other_year(-1, "total_cost").alias("previous_total_cost"),
+        "total_cost",
+        change("vaccine_cost").alias("vaccine_change"),
+        change("other_cost").alias("other_change"),
+    )
+    bar = F.greatest(F.abs("other_change"), min_share * F.col("previous_total_cost"))
+    return changes.where(F.abs("vaccine_change") > bar)

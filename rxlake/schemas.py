@@ -39,12 +39,17 @@ CLAIM_FIELDS = [
     ClaimField("tot_benes", "total_beneficiaries", LONG),
 ]
 REQUIRED_COLUMNS = [field.raw for field in CLAIM_FIELDS]
-RAW_TEXT_COLUMNS = [*REQUIRED_COLUMNS, "ge65_tot_clms"]
+OPTIONAL_COLUMNS = ["ge65_tot_clms"]
+RAW_TEXT_COLUMNS = [*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS]
 RAW_STATE = "prscrbr_state_abrvtn"
 
 DRUG = ["brand_name", "generic_name"]
 PROFILE_KEY = ["npi", "year"]
 CLAIM_KEY = ["year", "npi", *DRUG]
+CLAIM_AMOUNTS = ["total_claims", "total_drug_cost"]
+
+# The source publishes no row with fewer claims than this.
+SUPPRESSION_THRESHOLD = 11
 
 RAW_CLAIMS = record(**dict.fromkeys(RAW_TEXT_COLUMNS, TEXT), file_year=INT)
 

@@ -30,6 +30,11 @@ class Settings:
     def years_ahead(self) -> int:
         return self.label_year - self.feature_year
 
+    @property
+    def preceding(self) -> Settings:
+        """The pair of years before this one, whose labels are known when the features are."""
+        return Settings(self.feature_year - self.years_ahead, self.feature_year, self.states)
+
     @property
     def states_label(self) -> str:
         """The states as the logs record them."""

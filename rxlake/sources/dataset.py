@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxlake import schemas
+from rxlake.sources.columns import require_columns
 
 TABLES = {
     "raw_claims": schemas.RAW_CLAIMS,
@@ -21,11 +23,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet in the declared types. A missing column is an error, where Spark would read nulls."""
+    needed = [name for name in schema.names if name not in schemas.OPTIONAL_COLUMNS]
+    require_columns(spark.read.parquet(path), path, needed)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, years: Sequence[int] | None = None
 ) -> DataFrame:
     """One table of the folder, optionally only the given file years."""
-    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    rows = read_parquet(spark, table_path(data_dir, name), TABLES[name])
     return rows if years is None else rows.where(F.col("file_year").isin(list(years)))
 
 

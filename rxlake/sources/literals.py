@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
 ) -> DataFrame:
-    """Rows passed as Arrow become part of the plan; a list would start Python workers to read it."""
+    """Rows passed as Arrow become part of the plan; a list would need Python workers."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

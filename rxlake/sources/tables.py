@@ -4,7 +4,7 @@ All tables are external. Opening one whose files exist but which the catalog has
 in-memory catalog does between applications, registers it again. One job should write at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from rxlake.operators.joins import Snapshot, lookup_join
 from rxlake.sources import folders
+from rxlake.sources.literals import literal_rows
 
 _SHARD_PREFIX = "shard_of_"
 
@@ -55,7 +56,7 @@ class LogTable:
     """A table that is only ever appended to."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: T.StructType):
-        self.spark, self.name, self.location, self.columns = spark, name, location, schema.names
+        self.spark, self.name, self.location, self.schema = spark, name, location, schema
         folders.create(spark, location)
         _declare(spark, name, location, f"({schema.toDDL()})")
 
@@ -63,7 +64,11 @@ class LogTable:
         return _current_rows(self.spark, self.name)
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(self.columns).write.insertInto(self.name)
+        rows.select(self.schema.names).write.insertInto(self.name)
+
+    def append_records(self, records: Iterable[Sequence]) -> None:
+        """Append a few rows, given in the order of the columns, as a single file."""
+        self.append(literal_rows(self.spark, records, self.schema).coalesce(1))
 
 
 class PartitionedTable:

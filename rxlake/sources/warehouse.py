@@ -5,19 +5,23 @@ from __future__ import annotations
 import math
 import re
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlake import schemas
 from rxlake.sources import folders
-from rxlake.sources.dataset import table_path
+from rxlake.sources.columns import has_column, require_columns
+from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import scratch_folder
 from rxlake.sources.tables import LogTable, PartitionedTable, ReloadedTable
 
 _INPUT_BYTES_PER_SHARD = 4 * 1024**3
 _MAX_SHARDS = 1024
+_BRONZE_PREFIX = "bronze_claims_"
 
 
 def shards_for(input_bytes: int) -> int:
@@ -43,17 +47,41 @@ class Warehouse:
         )
 
     @classmethod
-    def temporary(cls, spark: SparkSession, data_dir: str, source: str = "raw_claims") -> Warehouse:
-        """An empty warehouse in scratch space, sized for a table of a data folder."""
-        shards = shards_for(folders.size_in_bytes(spark, table_path(data_dir, source)))
-        return cls(spark, f"rxlake_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"), shards)
+    def temporary(cls, spark: SparkSession, input_bytes: int) -> Warehouse:
+        """An empty warehouse in scratch space, laid out for so much delivered data."""
+        location = scratch_folder(spark, "warehouse")
+        return cls(spark, f"rxlake_{uuid.uuid4().hex}", location, shards_for(input_bytes))
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
     def bronze(self, year: int) -> ReloadedTable:
         """One year's files as delivered, every column as text."""
-        return ReloadedTable(*self._address(f"bronze_claims_{year}".replace("-", "minus_")))
+        return ReloadedTable(*self._address(f"{_BRONZE_PREFIX}{year}".replace("-", "minus_")))
+
+    def bronze_years(self) -> list[int]:
+        """The years that have a bronze table."""
+        return sorted(
+            int(name.removeprefix(_BRONZE_PREFIX).replace("minus_", "-"))
+            for name in folders.children(self.spark, self.location)
+            if name.startswith(_BRONZE_PREFIX)
+        )
+
+    def read_bronze(self, years: Sequence[int] | None = None, strict: bool = True) -> DataFrame:
+        """The bronze tables of some or all years together, as raw claims.
+
+        A column that a year lacks is null there; with ``strict``, a required one is an error.
+        """
+        raw = literal_rows(self.spark, [], schemas.RAW_CLAIMS)
+        for year in self.bronze_years() if years is None else years:
+            table = self.bronze(year)
+            rows = table.read()
+            if strict:
+                require_columns(rows, table.name)
+            delivered = [name for name in schemas.RAW_TEXT_COLUMNS if has_column(rows, name)]
+            of_year = rows.select(*delivered, F.lit(year).alias("file_year"))
+            raw = raw.unionByName(of_year, allowMissingColumns=True)
+        return raw
 
     @cached_property
     def bronze_arrivals(self) -> PartitionedTable:
@@ -64,14 +92,17 @@ class Warehouse:
 
     @cached_property
     def silver(self) -> PartitionedTable:
+        """Typed, valid and distinct claims."""
         return self._yearly("silver_claims", schemas.SILVER)
 
     @cached_property
     def gold(self) -> PartitionedTable:
+        """One spending profile per prescriber and year."""
         return self._yearly("gold_profiles", schemas.GOLD)
 
     @cached_property
     def quarantine(self) -> PartitionedTable:
+        """Raw rows that cleaning rejected, with the reasons."""
         return PartitionedTable(
             *self._address("rejected_claims"), schemas.QUARANTINE, "file_year", "prscrbr_npi"
         )
@@ -83,26 +114,31 @@ class Warehouse:
 
     @cached_property
     def feed_quality(self) -> PartitionedTable:
+        """Daily checks of the update feed."""
         return PartitionedTable(
             *self._address("feed_quality"), schemas.FEED_QUALITY, "year", "issue_date"
         )
 
     @cached_property
     def forecasts(self) -> PartitionedTable:
+        """Prescribers ranked by their chance of being top spenders in a coming year."""
         return PartitionedTable(
             *self._address("forecasts"), schemas.FORECASTS, "forecast_year", "npi"
         )
 
     @cached_property
     def quality_log(self) -> LogTable:
+        """Every verdict of every quality check."""
         return LogTable(*self._address("quality_log"), schemas.QUALITY_LOG)
 
     @cached_property
     def model_runs(self) -> LogTable:
+        """Settings and metrics of every run of every model."""
         return LogTable(*self._address("model_runs"), schemas.MODEL_RUNS)
 
     @cached_property
     def load_progress(self) -> LogTable:
+        """The layers and years that each load has finished."""
         return LogTable(*self._address("load_progress"), schemas.LOAD_PROGRESS)
 
     def _address(self, table: str) -> tuple[SparkSession, str, str]:

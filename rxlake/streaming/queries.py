@@ -1,47 +1,61 @@
-"""The streams run over a data folder, which arrives in three deliveries with a restart between."""
+"""The streams, run over a data folder that arrives in three deliveries, with restarts between."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.claims.layers import raw_of
+from rxlake.layers import DataFolder
 from rxlake.plans.seeding import warehouse_with_silver
-from rxlake.sources.dataset import read_table
-from rxlake.sources.warehouse import Warehouse
 from rxlake.streaming import jobs
 from rxlake.streaming.replay import dealt_out, in_order_of, replay_files, replay_rows
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows, with their file's name, after every CSV file has landed and been loaded once."""
-    warehouse = Warehouse.temporary(spark, data_dir, "claim_files")
-    replay_files(jobs.bronze_stream, warehouse, read_table(spark, data_dir, "claim_files"))
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse("claim_files")
+    replay_files(jobs.bronze_stream, warehouse, data.table("claim_files"))
     return warehouse.bronze_arrivals.read().drop("batch_id")
 
 
 def stream_silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table after the raw claims have streamed in."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    replay_rows(jobs.silver_stream, warehouse, raw_of(spark, data_dir), dealt_out())
+    """The silver table after the raw claims have streamed in.
+
+    A copy is recognised however long after its original it comes, so this equals the batch load.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+    replay_rows(jobs.silver_stream, warehouse, data.raw(), dealt_out())
     return warehouse.silver.read()
 
 
 def stream_gold_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table, kept current batch by batch while the raw claims streamed in."""
-    warehouse = Warehouse.temporary(spark, data_dir)
-    replay_rows(jobs.gold_stream, warehouse, raw_of(spark, data_dir), dealt_out())
+    """The gold table, kept current batch by batch while the raw claims streamed in.
+
+    Profiles are rebuilt from silver rather than added to, which keeps their drug counts exact.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+    replay_rows(jobs.gold_stream, warehouse, data.raw(), dealt_out())
     return warehouse.gold.read()
 
 
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table after the claim updates have streamed in, in the order of their arrival."""
-    warehouse, _ = warehouse_with_silver(spark, data_dir)
-    updates = read_table(spark, data_dir, "claim_updates")
+    """The silver table after the claim updates have streamed in, in the order of their arrival.
+
+    The order of issue decides all the same, so this equals merging all updates at once.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse, _ = warehouse_with_silver(data)
+    updates = data.table("claim_updates")
     replay_rows(jobs.update_stream, warehouse, updates, in_order_of(updates, "received_at"))
     return warehouse.silver.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of late, withdrawn and faulty updates, kept current while they streamed in."""
-    warehouse = Warehouse.temporary(spark, data_dir, "claim_updates")
-    updates = read_table(spark, data_dir, "claim_updates")
+    """Daily counts of late, withdrawn and faulty updates, kept current while they streamed in.
+
+    A late update still counts for the day of its issue, and may change that day's verdict.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse, updates = data.new_warehouse("claim_updates"), data.table("claim_updates")
     replay_rows(jobs.feed_quality_stream, warehouse, updates, in_order_of(updates, "received_at"))
     return warehouse.feed_quality.read()

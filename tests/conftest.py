@@ -9,11 +9,16 @@ from rxlake.sources.warehouse import Warehouse
 from tests import samples
 from tests.helpers import LIKE_LARGE_DATA, configured, write_data_folder
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs: quick compilation and small buffers suit them best.
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

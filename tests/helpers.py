@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rxlake import schemas
-from rxlake.cli import all_queries
+from rxlake.catalog import all_queries
 from rxlake.operators.joins import BROADCAST_LIMIT_SETTING
 from rxlake.sources.dataset import TABLES, table_path
 from rxlake.sources.literals import literal_rows
@@ -130,14 +130,14 @@ def values(rows, *columns):
     return [row[0] for row in picked] if len(columns) == 1 else picked
 
 
-def run_queries(spark, data_dir, names, settings=None):
+def run_queries(spark, source, names, settings=None):
     """Finished futures of the queries' Arrow tables. On small data, several at a time is faster."""
     session, queries = spark.newSession(), all_queries()
     for key, value in (settings or {}).items():
         session.conf.set(key, value)
 
     def run(name):
-        return queries[name](session, data_dir).toArrow()
+        return queries[name](session, source).toArrow()
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}

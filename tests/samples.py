@@ -184,9 +184,6 @@ def population_tables():
     raw = [row for who in range(1, 5001) for row in _prescriber_history(rng, who)]
     raw += rng.sample(raw, 200) + [claim(bad, 2023) for bad in ODD_IDS]
     raw += [claim(npi(7), 2024, cost="NaN"), claim(npi(8), 2023, claims="0")]
-    lines = [
-        line
-        for year in (2023, 2024)
-        for line in file_lines(f"{year}.csv", year, csv_text(r for r in raw if r["file_year"] == year))
-    ]
+    texts = {year: csv_text(r for r in raw if r["file_year"] == year) for year in (2023, 2024)}
+    lines = [line for year, text in texts.items() for line in file_lines(f"{year}.csv", year, text)]
     return {"raw_claims": raw, "claim_files": lines, "model_runs": _odd_model_runs(rng)}

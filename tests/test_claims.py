@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from rxlake import schemas
 from rxlake.claims import cleaning, labels
-from rxlake.claims.profiles import build_profiles, summarise_prescribers
+from rxlake.claims.profiles import build_profiles
 from rxlake.claims.quality import AFTER, BEFORE, audit_delivery, audit_load
 from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
 from rxlake.settings import NATIONAL, Settings
+from rxlake.sources.columns import MissingColumnsError
 from rxlake.sources.literals import literal_rows
-from tests.helpers import claim, frame, npi, update, values
+from tests.helpers import assert_same_table, claim, expected, frame, npi, update, values
 
 SPEND = "npi string, year int, brand_cost double"
 
@@ -53,7 +54,7 @@ def test_raw_columns_are_found_in_any_case(spark):
 
 
 def test_missing_columns_are_named(spark):
-    with pytest.raises(cleaning.MissingColumnsError, match="prscrbr_city, tot_benes"):
+    with pytest.raises(MissingColumnsError, match="prscrbr_city, tot_benes"):
         cleaning.clean_claims(frame(spark, [claim()]).drop("tot_benes", "prscrbr_city"))
 
 
@@ -149,10 +150,14 @@ def test_specialty_and_state_are_each_chosen_by_rows_and_then_by_name(spark):
     assert (row.specialty, row.state, row.distinct_drugs) == ("Z", "DE", 1)
 
 
-def test_summaries_are_profiles_without_the_drug_count(spark, odd_folder):
+@pytest.mark.parametrize(
+    "measures",
+    [["brand_cost"], ["distinct_drugs"], ["state", "distinct_drugs"], schemas.GOLD.names[2:-1]],
+)
+def test_some_measures_alone_equal_those_of_the_full_profile(spark, odd_folder, measures):
     claims = cleaning.clean_claims(spark.read.parquet(f"{odd_folder}/raw_claims.parquet"))
-    shared = schemas.GOLD.names[:-1]
-    assert values(summarise_prescribers(claims), *shared) == values(build_profiles(claims), *shared)
+    wanted = expected(odd_folder, "gold_profiles").select([*schemas.PROFILE_KEY, *measures])
+    assert_same_table(build_profiles(claims, measures).toArrow(), wanted)
 
 
 def test_the_label_needs_a_cost_strictly_above_next_years_cutoff(spark):

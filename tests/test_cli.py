@@ -5,7 +5,8 @@ import uuid
 import pytest
 
 from rxlake import schemas
-from rxlake.cli import all_queries, main
+from rxlake.catalog import all_queries
+from rxlake.cli import main
 from tests.helpers import claim, csv_text, land, npi, update, values, write_parquet
 
 
@@ -32,14 +33,17 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_the_stages_run_one_by_one(spark, schema, command, tmp_path):
     for year in (2021, 2022):
-        rows = [claim(1), claim(2), claim(3, prscrbr_state_abrvtn="NY")]
+        rows = [claim(1), claim(2), claim(3, prscrbr_state_abrvtn="NY"), claim("bad")]
         land(tmp_path / "landing", year, "claims.csv", csv_text(rows))
     years = ["--years", 2021, 2022]
     assert "stored_rows" in command("bronze", tmp_path / "landing", *years, "--states", "CT")
     assert "silver_rows" in command("silver", *years)
+    assert "bad_npi" in command("quarantine", *years)
     assert "|2022|2 " in command("gold", *years)
+    assert f"{npi(2)}|2021" in command("report", "top_brand_spenders", "--feature-year", 2021)
     assert "baseline" in command("models", "--feature-year", 2021, "--states", "CT")
-    assert set(values(spark.table(f"{schema}.model_runs"), "label_year", "states")) == {(2022, "CT")}
+    runs = spark.table(f"{schema}.model_runs")
+    assert set(values(runs, "label_year", "states")) == {(2022, "CT")}
 
     withdrawal = update(1, day=0, withdrawn=True, who=1, year=2021)
     write_parquet(tmp_path / "updates.parquet", [withdrawal], schemas.CLAIM_UPDATES)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from rxlake.claims.cleaning import clean_claims
+from rxlake.layers import DataFolder
 from rxlake.reports.misclassification import suspect_drugs
 from rxlake.reports.suppression import estimate_suppressed
 from tests.helpers import claim, expected, frame, pairwise_auroc, run_queries, values
@@ -73,7 +74,8 @@ def test_price_percentiles_are_observed_and_nearly_exact(result, stated):
 
 def test_reach_counts_a_prescriber_once_per_period(result, stated):
     claims, reach = stated("silver_claims"), result("approx_drug_reach")
-    assert len(reach) == len(claims.groupby(["generic_name", "year"])) + claims.generic_name.nunique()
+    yearly = len(claims.groupby(["generic_name", "year"]))
+    assert len(reach) == yearly + claims.generic_name.nunique()
     for row in reach.itertuples():
         in_period = (claims.year.astype(str) == row.period) | (row.period == "all")
         rows = claims[in_period & (claims.generic_name == row.generic_name)]
@@ -124,6 +126,17 @@ def test_suppressed_rows_are_recovered_from_the_visible_ones(spark):
     assert found.hidden_cost.sum() == pytest.approx(8 * by_kind.sum(), rel=1e-3)
 
 
+def test_published_rows_that_are_held_out_are_estimated_from_the_rest(spark, given_folder):
+    larger = DataFolder(spark, given_folder).claims().where("total_claims > 20")
+    estimates = estimate_suppressed(larger, range(11, 21)).toPandas().set_index(["npi", "year"])
+
+    claims = expected(given_folder, "silver_claims").to_pandas()
+    held_out = claims[claims.total_claims.between(11, 20)].groupby(["npi", "year"]).total_claims
+    truth = held_out.sum().reindex(estimates.index, fill_value=0)
+    assert estimates.hidden_claims.sum() == pytest.approx(truth.sum(), rel=0.25)
+    assert estimates.hidden_claims.corr(truth) > 0.7
+
+
 def test_planted_misclassifications_are_found_and_nothing_else(spark, either_size):
     ordinary = {
         ("Genol", "Genol"): 5,

@@ -57,7 +57,8 @@ def test_numbers_are_read_leniently(spark):
 
 @pytest.mark.parametrize("parse", [parse_double, parse_long])
 def test_anything_else_is_null_and_fails_nothing(spark, parse):
-    junk = [None, "", " ", ".", "abc", "$5", "<11", "NaN", "Infinity", "1e400", "12d", "0x1p4", "１２"]
+    junk = [None, "", " ", ".", "abc", "$5", "<11", "NaN", "Infinity", "1e400"]
+    junk += ["12d", "0x1p4", "１２"]
     assert evaluate(spark, junk, parse(F.col("value"))) == [None] * len(junk)
 
 
@@ -140,7 +141,9 @@ def test_csv_fields_survive_a_round_trip(spark, records):
 
     line = F.col("value")
     shape = F.struct(
-        csv_lines.field_values(line), csv_lines.field_count(line), csv_lines.ends_inside_quotes(line)
+        csv_lines.field_values(line),
+        csv_lines.field_count(line),
+        csv_lines.ends_inside_quotes(line),
     )
     results = evaluate(spark, [",".join(map(quoted, record)) for record in records], shape)
     assert [tuple(row) for row in results] == [(record, len(record), False) for record in records]

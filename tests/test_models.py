@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from rxlake.claims.labels import label_feature_year
-from rxlake.claims.layers import profiles_of
+from rxlake.layers import DataFolder
 from rxlake.models import forecast
 from rxlake.models.classifiers import LOGISTIC, fit_models, score
 from rxlake.models.features import NUMERIC_FEATURES, add_features, split_by_prescriber
@@ -136,7 +136,8 @@ def test_the_comparison_measures_the_same_scores_as_the_single_models(result, ba
 
 def test_the_regional_comparison_sees_only_the_region(result, stated):
     run = result("regional_model_comparison").iloc[0]
-    assert (run.states, run.n_train + run.n_test) == ("CT,RI,DE", len(stated("regional_label_bias")))
+    assert run.states == "CT,RI,DE"
+    assert run.n_train + run.n_test == len(stated("regional_label_bias"))
 
 
 def test_the_out_of_time_test_covers_the_whole_later_year(result, stated):
@@ -207,7 +208,7 @@ def test_the_forecast_ranks_every_prescriber_of_the_newest_year(result, stated):
 
 
 def test_saving_and_loading_changes_no_score(spark, odd_folder, tmp_path):
-    profiles = materialize(profiles_of(spark, odd_folder))
+    profiles = DataFolder(spark, odd_folder).stored_profiles()
     labelled, path = label_feature_year(profiles, NATIONAL), str(tmp_path / "model")
     assert forecast.train_and_save(labelled, path)
     [fitted] = fit_models(materialize(add_features(labelled)), [LOGISTIC])
@@ -221,7 +222,7 @@ def test_segments_are_tight_and_distances_are_to_their_means(result, stated):
     segments = result("prescriber_segments").set_index("npi").loc[features.index]
     points = (features - features.mean()) / features.std()
     means = points.groupby(segments.segment).mean()
-    distances = pd.DataFrame({n: ((points - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = pd.DataFrame({n: ((points - m) ** 2).sum(axis=1) for n, m in means.iterrows()})
     own = ((points - means.loc[segments.segment].to_numpy()) ** 2).sum(axis=1)
     assert list(segments.squared_distance) == pytest.approx(list(own))
     assert (distances.idxmin(axis=1) == segments.segment).mean() > 0.95

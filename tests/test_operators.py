@@ -67,8 +67,8 @@ def test_value_ranks_count_rows_below_equal_and_above(spark, either_size):
     assert len(ranks) == len({(row[0], row[2]) for row in rows})
     for rank in ranks:
         peers = np.array([row[2] for row in by_group(rows)[rank.grp]])
-        counts = [(peers < rank.score).sum(), (peers == rank.score).sum(), (peers > rank.score).sum()]
-        assert [rank.below, rank.equal, rank.above] == counts
+        sides = [peers < rank.score, peers == rank.score, peers > rank.score]
+        assert [rank.below, rank.equal, rank.above] == [side.sum() for side in sides]
 
 
 def test_quantiles_are_observed_values(spark, either_size):
@@ -173,7 +173,8 @@ def test_bootstrap_equals_resampling_row_by_row(spark, block_rows):
 
 def test_components_follow_long_chains_and_large_stars(spark):
     chain, star = list(range(60)), list(range(100, 400))
-    edges = [*zip(chain, chain[1:]), *((100, leaf) for leaf in star), (7, 8), (500, 501), (600, 600)]
+    edges = [*zip(chain, chain[1:]), *((100, leaf) for leaf in star)]
+    edges += [(7, 8), (500, 501), (600, 600)]
     found = connected_components(literal_rows(spark, edges, "a long, b long"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(row[1] for row in members.collect()) == [chain, star, [500, 501]]

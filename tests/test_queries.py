@@ -2,7 +2,7 @@
 
 import pytest
 
-from rxlake.cli import all_queries
+from rxlake.catalog import all_queries
 from rxlake.specs import has_statement
 from tests.helpers import LIKE_LARGE_DATA, assert_same_table, expected, run_queries, selected_names
 

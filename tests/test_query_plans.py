@@ -5,8 +5,8 @@ import re
 import pytest
 
 from rxlake.claims.cleaning import clean_claims, reject_claims
-from rxlake.claims.layers import claims_of, profiles_of, raw_of
 from rxlake.claims.profiles import build_profiles
+from rxlake.layers import DataFolder
 from rxlake.reports.prescribers import top_spenders
 from tests.helpers import claim, configured, frame
 
@@ -14,6 +14,11 @@ from tests.helpers import claim, configured, frame
 COMPILED_METHOD_LIMIT = 8000
 
 
+@pytest.fixture
+def data(spark, odd_folder):
+    return DataFolder(spark, odd_folder)
+
+
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows, mode="formatted"):
@@ -24,30 +29,35 @@ def plan_of(spark, capsys):
         yield explain
 
 
-def test_a_filter_on_the_year_reaches_the_scan_through_cleaning(spark, odd_folder, plan_of):
-    plan = plan_of(profiles_of(spark, odd_folder).where("year = 2023"))
+def test_a_filter_on_the_year_reaches_the_scan_through_cleaning(data, plan_of):
+    plan = plan_of(data.profiles().where("year = 2023"))
     assert "EqualTo(file_year,2023)" in plan
     assert "ge65_tot_clms" not in plan
 
 
-def test_cleaning_parses_each_number_once_and_shuffles_once(spark, odd_folder, plan_of):
-    plan = plan_of(claims_of(spark, odd_folder))
+def test_cleaning_parses_each_number_once_and_shuffles_once(data, plan_of):
+    plan = plan_of(data.claims())
     assert len(re.findall(r"RLIKE\(replace\(tot_drug_cst", plan)) == 1
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
 @pytest.mark.parametrize("job", [clean_claims, reject_claims])
-def test_generated_cleaning_code_is_short_enough_to_compile(spark, odd_folder, plan_of, job):
-    code = plan_of(job(raw_of(spark, odd_folder)), "codegen")
+def test_generated_cleaning_code_is_short_enough_to_compile(data, plan_of, job):
+    code = plan_of(job(data.raw()), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < COMPILED_METHOD_LIMIT
 
 
-def test_profiles_need_no_python_no_join_and_no_object_buffers(spark, odd_folder, plan_of):
-    assert not re.search("Python|Join|ObjectHashAggregate", plan_of(profiles_of(spark, odd_folder)))
+def test_profiles_need_no_python_no_join_and_no_object_buffers(data, plan_of):
+    assert not re.search("Python|Join|ObjectHashAggregate", plan_of(data.profiles()))
+
+
+@pytest.mark.parametrize("measures, shuffles", [(["brand_cost", "cost_per_claim"], 2), ([], 3)])
+def test_profiles_add_at_most_two_shuffles_to_that_of_cleaning(data, plan_of, measures, shuffles):
+    assert len(re.findall(r"\) Exchange", plan_of(data.profiles(*measures)))) == shuffles
 
 
-def test_top_spenders_are_cut_down_before_the_shuffle(spark, odd_folder, plan_of):
-    plan = plan_of(top_spenders(profiles_of(spark, odd_folder)), "simple")
+def test_top_spenders_are_cut_down_before_the_shuffle(data, plan_of):
+    plan = plan_of(top_spenders(data.profiles()), "simple")
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 

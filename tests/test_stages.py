@@ -6,14 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from rxlake import schemas
-from rxlake.claims.cleaning import MissingColumnsError
-from rxlake.cli import all_queries
+from rxlake.catalog import all_queries
 from rxlake.plans import load
-from rxlake.plans.bronze import load_bronze, read_bronze
+from rxlake.plans.bronze import load_bronze
 from rxlake.plans.gold import load_gold, refresh_profiles
 from rxlake.plans.load import Load, run_all
 from rxlake.plans.silver import load_silver, merge_updates, quarantine_rejects
 from rxlake.settings import NATIONAL, REGIONAL
+from rxlake.sources.columns import MissingColumnsError
 from tests.helpers import (
     assert_same_table,
     claim,
@@ -50,7 +50,7 @@ def test_bronze_replaces_both_rows_and_columns(warehouse, landing):
     load_bronze(warehouse, landing, [2023])
     assert warehouse.bronze(2023).read().collect()[0].asDict() == {"Other": "1", "Columns": "2"}
     with pytest.raises(MissingColumnsError, match="bronze_claims_2023"):
-        read_bronze(warehouse, [2023])
+        warehouse.read_bronze([2023])
 
 
 def test_yearly_files_can_be_named_by_a_pattern(warehouse, tmp_path):
@@ -60,6 +60,17 @@ def test_yearly_files_can_be_named_by_a_pattern(warehouse, tmp_path):
     assert values(report, "year", "stored_rows") == [(2022, 0), (2023, 2), (2024, 1)]
 
 
+def test_a_delivery_needs_its_required_columns_but_not_the_optional_one(spark, tmp_path):
+    folder = write_data_folder(tmp_path, raw_claims=[claim()])
+    path = f"{folder}/raw_claims.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("ge65_tot_clms"), path)
+    assert all_queries()["typed_claims"](spark, folder).count() == 1
+
+    pq.write_table(pq.read_table(path).drop_columns("tot_benes"), path)
+    with pytest.raises(MissingColumnsError, match="raw_claims.parquet: tot_benes"):
+        all_queries()["silver_claims"](spark, folder)
+
+
 def test_rerunning_silver_keeps_the_rows_and_adds_to_the_quality_history(spark, warehouse):
     raw = frame(spark, [claim(1), claim(1), claim("bad"), claim(2, 2024, cost="n/a")])
     for day in (1, 2):
@@ -148,7 +159,8 @@ def test_a_load_with_other_settings_starts_afresh(warehouse, landing):
 
 
 def test_a_stopped_and_resumed_load_of_odd_files_gives_their_profiles(spark, odd_folder, tmp_path):
-    bronze = [row for row in expected(odd_folder, "bronze_ingest").to_pylist() if row["file_year"] > 2022]
+    delivered = expected(odd_folder, "bronze_ingest").to_pylist()
+    bronze = [row for row in delivered if row["file_year"] in NATIONAL.years]
     wanted = expected(write_data_folder(tmp_path, raw_claims=bronze), "gold_profiles")
     assert_same_table(all_queries()["resume_after_stop"](spark, odd_folder).toArrow(), wanted)
 

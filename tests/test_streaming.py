@@ -58,7 +58,8 @@ def test_each_file_is_loaded_once_and_by_its_own_header(warehouse, inbox):
 
 def test_a_claim_reaches_silver_once_whenever_its_copies_arrive(warehouse, inbox, deliver):
     deliver(jobs.silver_stream, [claim(1, prscrbr_city=None), claim("bad")])
-    deliver(jobs.silver_stream, [claim(1, prscrbr_city=" "), claim(1, cost="5"), claim(1, cost="5")])
+    revised = claim(1, cost="5")
+    deliver(jobs.silver_stream, [claim(1, prscrbr_city=" "), revised, revised])
     repeat_last_batch(jobs.silver_stream, warehouse, inbox)
     assert values(warehouse.silver.read(), "total_drug_cost") == [5, 100]
 
