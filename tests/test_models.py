@@ -11,11 +11,20 @@ from rxlake.claims.labels import label_feature_year
 from rxlake.layers import DataFolder
 from rxlake.models import forecast
 from rxlake.models.classifiers import LOGISTIC, fit_models, score
+from rxlake.models.explanations import feature_weights
 from rxlake.models.features import NUMERIC_FEATURES, add_features, split_by_prescriber
 from rxlake.settings import NATIONAL
 from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import materialize
-from tests.helpers import claim, expected, pairwise_auroc, run_queries, values, write_data_folder
+from tests.helpers import (
+    claim,
+    expected,
+    npi,
+    pairwise_auroc,
+    run_queries,
+    values,
+    write_data_folder,
+)
 
 COMPARISONS = [
     "model_comparison",
@@ -106,7 +115,20 @@ def test_feature_weights_are_those_of_the_exact_minimum(result, optimum):
     assert gaps[-1] < 0.1 and gaps.drop(-1).max(skipna=False) < 0.01
     assert list(slots.feature[:9]) == ["intercept", *NUMERIC_FEATURES]
     assert slots.tree_importance.sum() == pytest.approx(1)
-    assert slots.feature[slots.tree_importance.idxmax()] == "log_brand_cost"
+
+
+def test_both_models_rely_most_on_the_one_feature_that_decides_the_label(spark):
+    rng = np.random.default_rng(6)
+    train = pd.DataFrame(rng.random((600, len(NUMERIC_FEATURES))), columns=NUMERIC_FEATURES).assign(
+        npi=[npi(who) for who in range(600)],
+        specialty=rng.choice(["Heart Care", "Unknown"], 600),
+        log_distinct_drugs=0.7,
+        label=lambda rows: (rows.log_brand_cost > 0.8).astype(int),
+    )
+    slots = feature_weights(spark.createDataFrame(train)).toPandas().set_index("feature")
+    assert slots.tree_importance.idxmax() == slots.logistic_weight.idxmax() == "log_brand_cost"
+    assert slots.tree_importance.log_brand_cost > 0.5
+    assert list(slots.loc["log_distinct_drugs", ["logistic_weight", "tree_importance"]]) == [0, 0]
 
 
 def test_boosted_trees_rank_held_out_prescribers_as_well_as_the_baseline(result, baseline):
