@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rxlake import schemas
-from rxlake.claims.cleaning import PARSERS, count_copies, is_valid, merge_copies, type_claims
+from rxlake.claims.cleaning import count_copies, is_valid, merge_copies, type_claims
 from rxlake.claims.profiles import ATTRIBUTES
 from rxlake.functions.money import from_micros, sum_dollars, to_micros
-from rxlake.functions.numbers import sum_where
+from rxlake.functions.numbers import parse_double, parse_long, sum_where
 from rxlake.functions.text import is_blank
 from rxlake.schemas import CLAIM_KEY, PROFILE_KEY
 from rxlake.sources.scratch import materialize
@@ -18,15 +19,13 @@ def profile_raw_columns(raw: DataFrame) -> DataFrame:
 
     Values are counted first, so each distinct value is tested only once.
     """
-    value = F.col("value")
-    parsers = {f.raw: PARSERS[f.kind] for f in schemas.CLAIM_FIELDS if f.kind in PARSERS}
-    unparsed = F.coalesce(
-        *[
-            F.when(F.col("column_name") == name, parse(value).isNull() & ~is_blank(value))
-            for name, parse in parsers.items()
-        ]
-    )
-    is_number = F.col("column_name").isin(list(parsers))
+
+    def becomes(*kinds: DataType) -> Column:
+        return F.col("column_name").isin([f.raw for f in schemas.CLAIM_FIELDS if f.kind in kinds])
+
+    value, is_number = F.col("value"), becomes(schemas.LONG, schemas.DOUBLE)
+    number = F.when(becomes(schemas.LONG), parse_long(value)).otherwise(parse_double(value))
+    unparsed = is_number & number.isNull() & ~is_blank(value)
     return (
         raw.unpivot("file_year", schemas.RAW_TEXT_COLUMNS, "column_name", "value")
         .groupBy("file_year", "column_name", "value")

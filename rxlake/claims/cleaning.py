@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake import schemas
-from rxlake.functions.numbers import parse_double, parse_long
+from rxlake.functions.numbers import cut_to_long, parse_doubles
 from rxlake.functions.text import clean_texts
 from rxlake.sources.columns import has_column, require_columns
 
-PARSERS = {schemas.LONG: parse_long, schemas.DOUBLE: parse_double}
-
 _UPPER_CASED = ["state", "brand_name", "generic_name"]
 
 # The columns that decide whether a row is valid, and all the others.
@@ -61,18 +59,12 @@ def type_claims(
     Of the columns that validity does not depend on, only ``details`` are read and returned.
     """
     require_columns(raw, "the raw claims")
-    # Catalyst would push each later filter below a plain projection and parse its column again for
-    # every condition. Filters stop at a generator's output, which halves the cost of cleaning;
-    # filters on the year or on raw columns still reach the scan.
-    parsed = raw.select(F.struct(*_typed_columns(_VALIDATED).values()).alias("_parsed"), "*")
-    unpacked = parsed.select(F.inline(F.array("_parsed")), "*")
-    columns = {
-        **{name: F.col(name) for name in _VALIDATED},
-        **_typed_columns(tuple(details)),
-        "year": F.col("file_year").alias("year"),
-    }
-    in_silver_order = [columns[name] for name in schemas.SILVER.names if name in columns]
-    return unpacked.select(*in_silver_order, *keep)
+    arrays, typed_row = _typing_steps(tuple(details))
+    # Catalyst would push each later filter below a plain projection and parse the row again for
+    # every condition. Filters stop at a generator's output, while those on the year or on raw
+    # columns still reach the scan.
+    typed_columns = F.inline(F.array(typed_row))
+    return raw.withColumns(arrays).select(typed_columns, F.col("file_year").alias("year"), *keep)
 
 
 def merge_copies(typed: DataFrame, **summaries: Column) -> DataFrame:
@@ -82,12 +74,13 @@ def merge_copies(typed: DataFrame, **summaries: Column) -> DataFrame:
     prescriber nor a mass of copies loads one task. With a struct in the key, Spark skips its
     first-level hash map, which only pays when there are few groups.
     """
-    key = [*_VALIDATED, "year", F.struct(*DETAILS).alias("details")]
+    name = ["last_org_name", "first_name"]
+    key = [F.struct(*name).alias("name"), *[c for c in schemas.SILVER.names if c not in name]]
     if summaries:
         merged = typed.groupBy(key).agg(*[value.alias(name) for name, value in summaries.items()])
     else:
         merged = typed.select(key).distinct()
-    columns = [f"details.{name}" if name in DETAILS else name for name in schemas.SILVER.names]
+    columns = [f"name.{column}" if column in name else column for column in schemas.SILVER.names]
     return merged.select(*columns, *summaries)
 
 
@@ -126,15 +119,25 @@ def _meets(*rules: str) -> Column:
 
 
 @cache
-def _typed_columns(names: tuple[str, ...]) -> dict[str, Column]:
-    fields = [field for field in schemas.CLAIM_FIELDS if field.name in names]
-    texts = clean_texts([f.raw for f in fields if f.kind == schemas.TEXT and f.name != "npi"])
+def _typing_steps(details: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
+    """Arrays of a row's cleaned texts and numbers, and the typed row as picked from them.
 
-    def typed(field: schemas.ClaimField) -> Column:
-        if field.kind in PARSERS:
-            return PARSERS[field.kind](F.col(field.raw))
-        if field.name == "npi":
-            return F.trim(field.raw)
-        return F.upper(texts[field.raw]) if field.name in _UPPER_CASED else texts[field.raw]
+    The array functions keep this step out of whole-stage code generation, on purpose. Fused with
+    its neighbours it becomes one huge method with many rare branches, which the JVM is slow to
+    optimise; on a few million rows that measured up to twice the CPU time.
+    """
+    fields = [field for field in schemas.CLAIM_FIELDS if field.name in (*_VALIDATED, *details)]
+    texts = [field.raw for field in fields if field.kind == schemas.TEXT and field.name != "npi"]
+    numbers = [field.raw for field in fields if field.kind != schemas.TEXT]
 
-    return {field.name: typed(field).alias(field.name) for field in fields}
+    def typed(field: schemas.ClaimField) -> Column:
+        if field.raw in numbers:
+            number = F.get("_numbers", numbers.index(field.raw))
+            return cut_to_long(number) if field.kind == schemas.LONG else number
+        if field.raw in texts:
+            text = F.get("_texts", texts.index(field.raw))
+            return F.upper(text) if field.name in _UPPER_CASED else text
+        return F.trim(field.raw)
+
+    arrays = {"_texts": clean_texts(texts), "_numbers": parse_doubles(numbers)}
+    return arrays, F.struct(*[typed(field).alias(field.name) for field in fields])

@@ -18,12 +18,19 @@ from rxlake.plans.silver import load_silver, merge_updates, quarantine_rejects
 from rxlake.schemas import CLAIM_UPDATES
 from rxlake.session import start_session
 from rxlake.settings import NATIONAL, Settings
+from rxlake.sources import folders
+from rxlake.sources.columns import MissingColumnsError
 from rxlake.sources.dataset import read_parquet
 from rxlake.sources.warehouse import Warehouse
 from rxlake.streaming import jobs
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+SHOWN_ROWS = 100
+
+# Only these commands bring in data, and so may start a new warehouse.
+LOADING_COMMANDS = ("run", "bronze", "stream")
+
 STREAMS = {
     "bronze": jobs.bronze_stream,
     "silver": jobs.silver_stream,
@@ -34,6 +41,8 @@ STREAMS = {
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if args.command not in LOADING_COMMANDS and not folders.exists(spark, args.warehouse):
+        raise FileNotFoundError(f"no warehouse at {args.warehouse}")
     return Warehouse(spark, args.schema, args.warehouse, args.shards)
 
 
@@ -160,6 +169,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("rxlake").setLevel(logging.INFO)
-    report = args.run(start_session(), args)
+    try:
+        report = args.run(start_session(), args)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        raise SystemExit(f"rxlake: {error}") from error
     if report is not None:
-        report.show(truncate=False)
+        report.show(SHOWN_ROWS, truncate=False)

@@ -1,7 +1,7 @@
 """Lenient number parsing and arithmetic that cannot fail on the data."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -9,26 +9,33 @@ from pyspark.sql import functions as F
 
 # A plain cast would also accept '12d', '0x1p4' and 'NaN', and is slow to reject anything.
 _DECIMAL_NOTATION = r"\A\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
-# Whole numbers that a double holds exactly, so that they can be read without one.
-_PLAIN_COUNT = r"\A\d{1,15}\z"
+# On these characters a plain cast is right, and so few of them cannot overflow a double.
+_ONLY_DIGITS = r"\A[0-9.]{0,300}\z"
 _LONG_LIMIT = 2.0**63
 
 
-def _number_if(text: Column, fits: Callable[[Column], Column]) -> Column:
+def parse_double(text: Column) -> Column:
+    """Read '1,250.5' or '1250E-2' as a finite double; anything else is null."""
     digits = F.replace(text, F.lit(","), F.lit(""))
     number = digits.try_cast("double")
-    return F.when(digits.rlike(_DECIMAL_NOTATION) & fits(number), number)
+    return F.when(digits.rlike(_DECIMAL_NOTATION) & (F.abs(number) < math.inf), number)
 
 
-def parse_double(text: Column) -> Column:
-    """Read '1,250.5' or '1250E-2' as a finite double; anything else is null."""
-    return _number_if(text, lambda number: F.abs(number) < math.inf)
+def parse_doubles(names: Sequence[str]) -> Column:
+    """``parse_double`` of several columns as an array; a plain cast for the many plain rows."""
+    plain = F.concat_ws("", *names).rlike(_ONLY_DIGITS)
+    cast = F.array(*[F.col(name).try_cast("double") for name in names])
+    return F.when(plain, cast).otherwise(F.transform(F.array(*names), parse_double))
+
+
+def cut_to_long(number: Column) -> Column:
+    """A double cut toward zero; null if the result needs more than 64 bits."""
+    return F.when(number < _LONG_LIMIT, number).try_cast("long")
 
 
 def parse_long(text: Column) -> Column:
-    """Like ``parse_double``, cut toward zero; null if the result needs more than 64 bits."""
-    cut = _number_if(text, lambda number: number < _LONG_LIMIT).try_cast("long")
-    return F.when(text.rlike(_PLAIN_COUNT), text.cast("long")).otherwise(cut)
+    """Read a count through a double, so that '15.0' and '12.7' are understood too."""
+    return cut_to_long(parse_double(text))
 
 
 def as_column(value: Column | str) -> Column:

@@ -7,9 +7,6 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space that does not belong between two words.
-_UNTIDY = ["  ", "\t", "\n", "\v", "\f", "\r"]
-
 
 def contains_any(value: Column, fragments: Sequence[str]) -> Column:
     return reduce(or_, (value.contains(fragment) for fragment in fragments))
@@ -21,13 +18,15 @@ def clean_text(value: Column) -> Column:
     return F.when(trimmed != "", F.regexp_replace(trimmed, r"\s+", " "))
 
 
-def clean_texts(names: Sequence[str]) -> dict[str, Column]:
-    """``clean_text`` of several columns, skipped for the many rows in which all are tidy.
+def clean_texts(names: Sequence[str]) -> Column:
+    """``clean_text`` of several columns as an array, skipped for the many rows that are tidy.
 
     One test covers the row: joined by spaces, a padded or empty value shows as two spaces.
     """
-    untidy = contains_any(F.concat_ws(" ", F.lit("."), *names, F.lit(".")), _UNTIDY)
-    return {name: F.when(untidy, clean_text(F.col(name))).otherwise(F.col(name)) for name in names}
+    texts = F.array(*names)
+    joined = F.concat_ws(" ", F.lit("."), *names, F.lit("."))
+    untidy = joined.rlike(r"[\t-\r]") | joined.contains("  ")
+    return F.when(untidy, F.transform(texts, clean_text)).otherwise(texts)
 
 
 def is_blank(value: Column) -> Column:

@@ -46,7 +46,7 @@ def _bytes_in_memory(rows: DataFrame) -> int:
     for field in rows.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return rows.coalesce(1).agg(F.sum(size)).collect()[0][0] or 0
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def lookup_join(

@@ -16,6 +16,8 @@ from rxlake.plans.gold import load_gold
 from rxlake.plans.model import run_models
 from rxlake.plans.silver import load_silver
 from rxlake.settings import Settings
+from rxlake.sources import folders
+from rxlake.sources.landing import files_of_year
 from rxlake.sources.warehouse import Warehouse
 
 LAYERS = ["bronze", "silver", "gold"]
@@ -30,8 +32,11 @@ class Load:
     def __init__(
         self, warehouse: Warehouse, landing: str, settings: Settings, resume: bool = False
     ):
-        self.warehouse, self.landing, self.settings = warehouse, landing, settings
+        self.warehouse = warehouse
+        self.landing = landing
+        self.settings = settings
         self._described = f"{landing} {settings.years} {settings.states_label}"
+
         progress = warehouse.load_progress.read()
         latest = progress.agg(F.max("load_no")).first()[0] or 0
         notes = progress.where(F.col("load_no") == latest).collect() if resume else []
@@ -56,12 +61,20 @@ class Load:
 
     def _store(self, layer: str, years: Sequence[int]) -> None:
         if layer == "bronze":
+            self._require_files(years)
             load_bronze(self.warehouse, self.landing, years, self.settings.states)
         elif layer == "silver":
             load_silver(self.warehouse, self.warehouse.read_bronze(years), years)
         else:
             load_gold(self.warehouse, years)
 
+    def _require_files(self, years: Sequence[int]) -> None:
+        """A mistyped path would otherwise pass for an empty delivery and wipe out stored years."""
+        for year in years:
+            files = files_of_year(self.landing, year)
+            if not folders.exists(self.warehouse.spark, files):
+                raise FileNotFoundError(f"nothing to load for {year} at {files}")
+
     def _note(self, stage: str, years: Sequence[int]) -> None:
         notes = [(self._number, self._described, stage, year, datetime.now(UTC)) for year in years]
         self.warehouse.load_progress.append_records(notes)

@@ -20,8 +20,9 @@ from rxlake.plans.model import run_models
 from rxlake.plans.seeding import warehouse_with_silver
 from rxlake.schemas import PROFILE_KEY
 from rxlake.settings import NATIONAL, REGIONAL
+from rxlake.sources import folders
 from rxlake.sources.dataset import years_in
-from rxlake.sources.landing import restore_files
+from rxlake.sources.landing import files_of_year, restore_files
 from rxlake.sources.scratch import scratch_folder
 from rxlake.sources.warehouse import Warehouse
 
@@ -30,9 +31,11 @@ AUDIT_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def _landing(data: DataFolder, years: Sequence[int]) -> str:
-    """A new landing folder with the CSV files of these years."""
+    """A new landing folder with the CSV files of these years; a year may well have none."""
     landing = scratch_folder(data.spark, "landing")
     restore_files(data.table("claim_files", years), landing)
+    for year in years:
+        folders.create(data.spark, files_of_year(landing, year))
     return landing
 
 

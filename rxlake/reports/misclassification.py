@@ -14,8 +14,8 @@ from rxlake.sources.scratch import materialize
 MIN_ROWS = 5
 # Brands cost several times their generic; one that costs at most this much is priced like it.
 GENERIC_LIKE_PRICE = 1.5
-# A drug's vaccine affinity starts from this many rows of an ordinary drug's.
-PRIOR_ROWS = 10
+# A drug's vaccine affinity starts from this many prescribers of an ordinary drug.
+PRIOR_PRESCRIBERS = 10
 # A biosimilar carries the name of its ingredient followed by a hyphen and four letters.
 _BIOSIMILAR_NAME = r"\A(.+)-[A-Z]{4}\z"
 
@@ -23,8 +23,9 @@ _BIOSIMILAR_NAME = r"\A(.+)-[A-Z]{4}\z"
 def _drug_evidence(claims: DataFrame) -> DataFrame:
     """Volume and price of each drug, and how much else its prescribers vaccinate.
 
-    ``affinity`` sums, over the drug's ``informed_rows``, the share of vaccines among the rows that
-    the same prescriber has for other drugs. So a drug's own name never counts for or against it.
+    ``affinity`` sums, over the ``witnesses`` who prescribe this drug and others, the share of
+    vaccines among their other rows. So a drug's own name never counts for or against it, and a
+    pharmacy chain has one vote however many outlets it lists.
     """
     pairs = materialize(
         claims.groupBy("npi", *DRUG)
@@ -49,8 +50,8 @@ def _drug_evidence(claims: DataFrame) -> DataFrame:
             F.count("*").alias("prescribers"),
             F.sum("total_claims").alias("total_claims"),
             from_micros(F.sum("micros")).alias("total_cost"),
-            sum_where(share.isNotNull(), "rows").alias("informed_rows"),
-            sum_where(share.isNotNull(), F.col("rows") * share).alias("affinity"),
+            F.count(share).alias("witnesses"),
+            F.zeroifnull(F.sum(share)).alias("affinity"),
         )
         .withColumn("cost_per_claim", ratio("total_cost", "total_claims"))
     )
@@ -81,7 +82,7 @@ def suspect_drugs(claims: DataFrame) -> DataFrame:
     drugs = materialize(_drug_evidence(claims))
 
     def affinity_of(chosen: Column) -> Column:
-        return ratio(sum_where(chosen, "affinity"), sum_where(chosen, "informed_rows"))
+        return ratio(sum_where(chosen, "affinity"), sum_where(chosen, "witnesses"))
 
     market = drugs.agg(affinity_of(is_vaccine()), affinity_of(~is_vaccine()), _price_of(is_brand()))
     of_vaccines, of_others, any_brand_price = (F.lit(x).cast("double") for x in market.first())
@@ -98,7 +99,8 @@ def suspect_drugs(claims: DataFrame) -> DataFrame:
     price, generic_price, original_price = map(
         F.col, ["cost_per_claim", "generic_price", "original_price"]
     )
-    affinity = (F.col("affinity") + PRIOR_ROWS * of_others) / (F.col("informed_rows") + PRIOR_ROWS)
+    votes = F.col("affinity") + PRIOR_PRESCRIBERS * of_others
+    affinity = votes / (F.col("witnesses") + PRIOR_PRESCRIBERS)
     # Unless vaccinators stand out clearly, the prescribers of a drug say nothing about it.
     like_vaccine = (of_vaccines > 2 * of_others) & (affinity > (2 * of_vaccines + of_others) / 3)
     finding = (

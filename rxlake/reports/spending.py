@@ -1,7 +1,6 @@
 """How brand spending is distributed, and how stable that is from year to year."""
 
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,31 +98,27 @@ def decile_transitions(spend: DataFrame) -> DataFrame:
 
 def persistence(spend: DataFrame) -> DataFrame:
     """Rank and log correlation of brand cost between every two years, among those in both."""
-    pair, sides = ["from_year", "to_year"], ["from_cost", "to_cost"]
-    years = years_in(spend)
-    by_year = [F.max(F.when(F.col("year") == year, F.col("brand_cost"))) for year in years]
-    costs = F.map_from_arrays(F.lit(years), F.array(*by_year)).cast("map<int, double>")
-    spans = F.lit([list(span) for span in combinations(years, 2)]).cast("array<array<int>>")
-    from_year, to_year = F.col("span")[0], F.col("span")[1]
+    span, sides = ["from_year", "to_year"], ["from_cost", "to_cost"]
+    spend = spend.select("npi", "year", "brand_cost")
+    years = F.lit(years_in(spend)).cast("array<int>")
     paired = materialize(
-        spend.groupBy("npi")
-        .agg(costs.alias("costs"))
-        .withColumn("span", F.explode(spans))
-        .select(from_year, to_year, F.col("costs")[from_year], F.col("costs")[to_year])
-        .toDF(*pair, *sides)
-        .dropna()
-    )
-    ranks = snapshot(
-        value_ranks(paired.unpivot(pair, sides, "side", "cost"), [*pair, "side"], "cost").select(
-            *pair, "side", "cost", (F.col("below") + (F.col("equal") + 1) / 2).alias("rank")
-        )
+        spend.toDF("npi", "from_year", "from_cost")
+        .withColumn("to_year", F.explode(years))
+        .where(F.col("to_year") > F.col("from_year"))
+        .join(spend.toDF("npi", "to_year", "to_cost"), ["npi", "to_year"])
+        .select(*span, *sides)
     )
+
+    key = [*span, "side", "cost"]
+    places = value_ranks(paired.unpivot(span, sides, "side", "cost"), [*span, "side"], "cost")
+    mean_place = F.col("below") + (F.col("equal") + 1) / 2
+    ranks = snapshot(places.select(*key, mean_place.alias("rank")))
     ranked = paired
     for side in sides:
         keyed = ranked.withColumns({"side": F.lit(side), "cost": F.col(side)})
-        ranked = lookup_join(keyed, ranks, [*pair, "side", "cost"])
-        ranked = ranked.withColumnRenamed("rank", f"{side}_rank")
-    return ranked.groupBy(pair).agg(
+        ranked = lookup_join(keyed, ranks, key).withColumnRenamed("rank", f"{side}_rank")
+
+    return ranked.groupBy(span).agg(
         F.count("*").alias("prescribers"),
         correlation("from_cost_rank", "to_cost_rank").alias("rank_correlation"),
         correlation(F.log1p("from_cost"), F.log1p("to_cost")).alias("log_correlation"),
@@ -132,39 +127,49 @@ def persistence(spend: DataFrame) -> DataFrame:
 
 def drift(profiles: DataFrame) -> DataFrame:
     """Population stability index of each model input against the previous year's deciles."""
+    n_bins = len(DECILES) + 1
+    all_bins = Window.partitionBy("year", "feature")
+    bins = _drift_bins(profiles).withColumns(
+        {f"{side}_total": F.sum(f"{side}_rows").over(all_bins) for side in ("previous", "current")}
+    )
+
+    def shift(previous_rows: Column, current_rows: Column) -> Column:
+        """Half a row is added to each bin, so that an empty one has a finite logarithm."""
+        before = (previous_rows + 0.5) / (F.col("previous_total") + n_bins / 2)
+        now = (current_rows + 0.5) / (F.col("current_total") + n_bins / 2)
+        return (now - before) * F.log(now / before)
+
+    in_filled_bins = F.sum(shift(F.col("previous_rows"), F.col("current_rows")))
+    in_empty_bins = (n_bins - F.count("*")) * F.max(shift(F.lit(0), F.lit(0)))
+    return bins.groupBy("year", "feature").agg(
+        ratio(F.sum("previous_sum"), F.sum("previous_rows")).alias("previous_mean"),
+        ratio(F.sum("current_sum"), F.sum("current_rows")).alias("current_mean"),
+        (in_filled_bins + in_empty_bins).alias("stability_index"),
+    )
+
+
+def _drift_bins(profiles: DataFrame) -> DataFrame:
+    """Count and sum of this and the previous year's values in each decile of the previous year."""
     inputs = [F.zeroifnull(name).cast("double").alias(name) for name in (*AMOUNTS, *SHARES)]
     values = profiles.select("year", *inputs).unpivot("year", None, "feature", "value")
     years = years_in(profiles)
     base_years = values.where(F.col("year").isin([year for year in years if year + 1 in years]))
+    deciles = exact_quantiles(base_years, ["year", "feature"], "value", DECILES)
     # Nine numbers per year and feature.
-    edges = F.broadcast(
-        exact_quantiles(base_years, ["year", "feature"], "value", DECILES).withColumn(
-            "year", F.col("year") + 1
-        )
-    )
+    edges = F.broadcast(deciles.withColumn("year", F.col("year") + 1))
+
     # Each value is current in its own year and previous in the year after.
-    previous = F.col("previous")
-    histograms = (
-        values.withColumn("previous", F.explode(F.lit([False, True])))
-        .withColumn("year", F.col("year") + previous.cast("int"))
+    previous = F.when(F.col("age") == 1, F.col("value"))
+    current = F.when(F.col("age") == 0, F.col("value"))
+    return (
+        values.withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumn("year", F.col("year") + F.col("age"))
         .join(edges, ["year", "feature"])
-        .groupBy("year", "feature", "previous", _deciles_passed("value").alias("bin"))
-        .agg(F.count("*").alias("rows"), F.sum("value").alias("sum"))
-    )
-
-    def total(column: str, where: Column) -> Column:
-        return F.sum(F.when(where, F.col(column)).otherwise(0))
-
-    def shift(number: int) -> Column:
-        """Half a row is added to each of the ten bins, so an empty one has a finite logarithm."""
-        before, now = (
-            (total("rows", side & (F.col("bin") == number)) + 0.5) / (total("rows", side) + 5)
-            for side in (previous, ~previous)
+        .groupBy("year", "feature", _deciles_passed("value").alias("bin"))
+        .agg(
+            F.count(previous).alias("previous_rows"),
+            F.sum(previous).alias("previous_sum"),
+            F.count(current).alias("current_rows"),
+            F.sum(current).alias("current_sum"),
         )
-        return (now - before) * F.log(now / before)
-
-    return histograms.groupBy("year", "feature").agg(
-        ratio(total("sum", previous), total("rows", previous)).alias("previous_mean"),
-        ratio(total("sum", ~previous), total("rows", ~previous)).alias("current_mean"),
-        sum(shift(number) for number in range(len(DECILES) + 1)).alias("stability_index"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxlake.operators.joins import Snapshot, lookup_join
+from rxlake.operators.joins import Snapshot, lookup_join, snapshot
 from rxlake.sources import folders
 from rxlake.sources.literals import literal_rows
 
@@ -20,48 +20,56 @@ _SHARD_PREFIX = "shard_of_"
 Partition = tuple[int, int]
 
 
-def _declare(spark: SparkSession, name: str, location: str, columns: str, layout: str = "") -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} {columns} USING parquet {layout} LOCATION :location",
-        args={"location": location},
-    )
-
-
-def _current_rows(spark: SparkSession, name: str) -> DataFrame:
-    """Another session, such as a stream's, may have changed the files since they were listed."""
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
 def _partition_of_file(path: str) -> Partition:
     period, shard = (int(folder.split("=")[1]) for folder in path.split("/")[-3:-1])
     return period, shard
 
 
-class ReloadedTable:
-    """A table whose rows and columns are both replaced by every load."""
+class Table:
+    """A name in the catalog, and the folder that holds its files."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        self.spark, self.name, self.location = spark, name, location
+        self.spark = spark
+        self.name = name
+        self.location = location
+
+    def _declare(self, columns: str = "", layout: str = "") -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet {layout} "
+            "LOCATION :location",
+            args={"location": self.location},
+        )
+
+    def _current_rows(self) -> DataFrame:
+        """Another session, such as a stream's, may have changed the files since their listing."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+
+class ReloadedTable(Table):
+    """A table whose rows and columns are both replaced by every load."""
 
     def read(self) -> DataFrame:
-        _declare(self.spark, self.name, self.location, columns="")
-        return _current_rows(self.spark, self.name)
+        if not folders.exists(self.spark, self.location):
+            raise FileNotFoundError(f"{self.name} has not been loaded")
+        self._declare()
+        return self._current_rows()
 
     def overwrite(self, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.name, format="parquet", mode="overwrite", path=self.location)
 
 
-class LogTable:
+class LogTable(Table):
     """A table that is only ever appended to."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: T.StructType):
-        self.spark, self.name, self.location, self.schema = spark, name, location, schema
+        super().__init__(spark, name, location)
+        self.schema = schema
         folders.create(spark, location)
-        _declare(spark, name, location, f"({schema.toDDL()})")
+        self._declare(f"({schema.toDDL()})")
 
     def read(self) -> DataFrame:
-        return _current_rows(self.spark, self.name)
+        return self._current_rows()
 
     def append(self, rows: DataFrame) -> None:
         rows.select(self.schema.names).write.insertInto(self.name)
@@ -71,7 +79,7 @@ class LogTable:
         self.append(literal_rows(self.spark, records, self.schema).coalesce(1))
 
 
-class PartitionedTable:
+class PartitionedTable(Table):
     """A table partitioned by a period, such as the year, and within it by a hash of a key.
 
     A change rewrites only the partitions that it touches. New files are staged and swapped in when
@@ -90,8 +98,10 @@ class PartitionedTable:
         shard_key: str,
         shards: int = 1,
     ):
-        self.spark, self.name, self.location, self.columns = spark, name, location, schema.names
-        self._period, self._shard_key = period, shard_key
+        super().__init__(spark, name, location)
+        self.columns = schema.names
+        self._period = period
+        self._shard_key = shard_key
         if not spark.catalog.tableExists(name):
             self._register(schema, shards)
         self._stored_columns = spark.table(name).columns
@@ -100,7 +110,7 @@ class PartitionedTable:
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some periods."""
-        rows = _current_rows(self.spark, self.name)
+        rows = self._current_rows()
         if periods is not None:
             rows = rows.where(F.col(self._period).isin(list(periods)))
         return rows.select(self.columns)
@@ -113,14 +123,22 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._clustered(self._with_shard(rows)).write.insertInto(self.name)
 
-    def append_missing(self, offered: Snapshot) -> None:
-        """Append those of some distinct rows that equal no stored row; safe to repeat."""
-        stored = self._read_partitions(self._partitions_of(offered.rows)).alias("stored")
-        new = offered.rows.alias("new")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in self.columns]
-        if offered.small:
-            stored = stored.join(F.broadcast(new), same, "left_semi")
-        self.append(new.join(stored, same, "left_anti"))
+    def append_missing(self, offered: DataFrame) -> None:
+        """Append those offered rows that equal no stored row; safe to repeat.
+
+        The offered rows must be distinct, and should be on disk as they are read several times.
+        Hashes single out the few stored rows that could be equal; only those are compared in full.
+        """
+        stored = self._read_partitions(self._partitions_of(offered))
+        digest = F.xxhash64(*self.columns).alias("digest")
+        digests = snapshot(offered.select(digest))
+        if not digests.small:
+            digests = snapshot(digests.rows.join(stored.select(digest), "digest", "left_semi"))
+        # As a struct, the whole row is one join key on which nulls match.
+        row = F.struct(*self.columns).alias("row")
+        suspects = lookup_join(stored.select(digest, row), digests, ["digest"], "left_semi")
+        missing = lookup_join(offered.select(digest, row), suspects, ["digest", "row"], "left_anti")
+        self.append(missing.select("row.*"))
 
     def replace(self, periods: Iterable[int], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of these periods. A row of another period is refused."""
@@ -134,6 +152,7 @@ class PartitionedTable:
             self._overwrite(touched, kept.unionByName(rows.select(self.columns)))
 
     def _register(self, schema: T.StructType, shards: int) -> None:
+        """Enter the table in the catalog, along with any partitions that its folder has already."""
         found = [
             shard.split("=")[0]
             for period in folders.children(self.spark, self.location)
@@ -142,7 +161,7 @@ class PartitionedTable:
         shard = found[0] if found else f"{_SHARD_PREFIX}{shards}"
         columns = f"({schema.toDDL()}, {shard} INT)"
         layout = f"PARTITIONED BY ({self._period}, {shard})"
-        _declare(self.spark, self.name, self.location, columns, layout)
+        self._declare(columns, layout)
         if found:
             self.spark.catalog.recoverPartitions(self.name)
 
@@ -156,6 +175,7 @@ class PartitionedTable:
         return rows if self.shards == 1 else rows.hint("rebalance", self._period, self._shard)
 
     def _partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """Where the rows belong: at most as many pairs as there are periods times shards."""
         partitions = self._with_shard(rows).select(self._period, self._shard).distinct()
         return {tuple(row) for row in partitions.collect()}
 
@@ -166,10 +186,11 @@ class PartitionedTable:
         return F.expr(f"bigint({self._period}) * {self.shards} + {self._shard} IN ({numbers})")
 
     def _read_partitions(self, partitions: set[Partition]) -> DataFrame:
-        rows = _current_rows(self.spark, self.name)
+        rows = self._current_rows()
         return rows.where(self._within(partitions)).select(self.columns)
 
     def _overwrite(self, partitions: set[Partition], rows: DataFrame) -> None:
+        """Replace exactly these partitions. A stray row fails the write before it is committed."""
         refusal = F.format_string(
             f"{self.name}: a row with {self._period} %s is outside what is being replaced",
             self._period,

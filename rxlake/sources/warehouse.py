@@ -39,7 +39,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, location: str, shards: int = 1):
         if not re.fullmatch(r"(\w+\.)?\w+", schema, re.ASCII):
             raise ValueError(f"not a schema name: {schema!r}")
-        self.spark, self.schema, self.shards = spark, schema, shards
+        self.spark = spark
+        self.schema = schema
+        self.shards = shards
         self.location = folders.qualified(spark, location)
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :location",

@@ -57,6 +57,12 @@ def test_one_command_runs_everything(command, tmp_path):
     assert "gradient_boosted_trees" in command("run", tmp_path / "claims_{year}.csv")
 
 
+def test_a_report_does_not_take_a_mistyped_folder_for_an_empty_warehouse(command, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse at"):
+        command("report", "top_brand_spenders")
+    assert not (tmp_path / "tables").exists()
+
+
 def test_a_stream_catches_up_and_stops(spark, schema, command, tmp_path):
     write_parquet(tmp_path / "inbox" / "first.parquet", [claim(1), claim(1)])
     command("stream", "silver", tmp_path / "inbox")

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rxlake.claims.cleaning import clean_claims
 from rxlake.layers import DataFolder
@@ -160,3 +161,16 @@ def test_planted_misclassifications_are_found_and_nothing_else(spark, either_siz
         "DEARINIB": "brand_priced_generic",
         "HIDIX": "unflagged_vaccine",
     }
+
+
+def test_a_drug_is_no_vaccine_just_because_one_vaccinating_chain_sells_most_of_it(spark):
+    shots, plain = [("Shotix", "Flu Vac"), ("Boostal", "Tet Toxoid")], ("Plainex", "Plainex")
+    rows = [
+        claim(who, 2023, *drug)
+        for who in range(400)
+        for drug in (shots if who < 20 else [plain, *((f"G{n}", f"G{n}") for n in range(20))])
+    ]
+    chain = frame(spark, [claim(999, 2023, *drug) for drug in [*shots, plain]])
+    outlets = chain.withColumn("outlet", F.explode(F.sequence(F.lit(1), F.lit(3000))))
+    listed = outlets.withColumn("prscrbr_city", F.col("outlet").cast("string")).drop("outlet")
+    assert suspect_drugs(clean_claims(frame(spark, rows).unionByName(listed))).isEmpty()

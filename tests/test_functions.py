@@ -8,6 +8,7 @@ import math
 import random
 import re
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -18,7 +19,14 @@ from rxlake.functions import csv_lines
 from rxlake.functions.arrays import count_below
 from rxlake.functions.drugs import is_brand, is_generic, is_vaccine
 from rxlake.functions.money import sum_dollars
-from rxlake.functions.numbers import ceil_share, correlation, parse_double, parse_long, ratio
+from rxlake.functions.numbers import (
+    ceil_share,
+    correlation,
+    parse_double,
+    parse_doubles,
+    parse_long,
+    ratio,
+)
 from rxlake.functions.text import clean_texts
 from rxlake.sources.literals import literal_rows
 
@@ -75,14 +83,21 @@ def test_doubles_agree_with_python(spark, texts):
     assert evaluate(spark, texts, parse_double(F.col("value"))) == list(map(parsed, texts))
 
 
+def test_a_number_is_read_alike_whatever_else_is_in_the_row(spark):
+    texts = [None, "", ".", "7.", ".5", "1.2.3", "12", "9" * 300, "9" * 400, "1,2", "12d", "NaN"]
+    alone = dict(zip(texts, evaluate(spark, texts, parse_double(F.col("value")))))
+    pairs = list(product(texts, repeat=2))
+    together = evaluate(spark, pairs, parse_doubles(["a", "b"]), "a string, b string")
+    assert together == [[alone[a], alone[b]] for a, b in pairs]
+
+
 @few_large_examples
 @given(many(st.tuples(*[st.none() | st.text("aaaÉ. \t\n\v\f\r\u00a0", max_size=4)] * 2)))
 def test_text_is_cleaned_alike_whatever_else_is_in_the_row(spark, pairs):
     def cleaned(text):
         return text and re.sub(r"\s+", " ", text.strip(" "), flags=re.ASCII) or None
 
-    both = F.struct(*clean_texts(["a", "b"]).values())
-    results = evaluate(spark, pairs, both, "a string, b string")
+    results = evaluate(spark, pairs, clean_texts(["a", "b"]), "a string, b string")
     assert [tuple(row) for row in results] == [tuple(map(cleaned, pair)) for pair in pairs]
 
 

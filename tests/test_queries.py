@@ -8,7 +8,6 @@ from tests.helpers import LIKE_LARGE_DATA, assert_same_table, expected, run_quer
 
 EXACT = [name for name in all_queries() if has_statement(name)]
 INEXACT = [name for name in all_queries() if not has_statement(name)]
-NEED_FILES = {"files_to_models", "resume_after_stop"}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +43,7 @@ def test_matches_sql_on_empty_tables(name, on_empty_tables, empty_folder):
     assert_same_table(on_empty_tables[name].result(), expected(empty_folder, name))
 
 
-@pytest.mark.parametrize("name", sorted(set(INEXACT) - NEED_FILES))
+@pytest.mark.parametrize("name", INEXACT)
 def test_invents_no_prescriber_from_empty_tables(name, on_empty_tables):
     result = on_empty_tables[name].result()
     assert "npi" not in result.column_names or len(result) == 0

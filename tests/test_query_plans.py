@@ -37,7 +37,7 @@ def test_a_filter_on_the_year_reaches_the_scan_through_cleaning(data, plan_of):
 
 def test_cleaning_parses_each_number_once_and_shuffles_once(data, plan_of):
     plan = plan_of(data.claims())
-    assert len(re.findall(r"RLIKE\(replace\(tot_drug_cst", plan)) == 1
+    assert len(re.findall(r"try_cast\(tot_drug_cst", plan)) == 1
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 

@@ -152,6 +152,18 @@ def test_a_load_that_crashed_after_writing_is_resumed(new_warehouse, landing, mo
     assert data_files(reopened.bronze(2023).location) == bronze_files
 
 
+def test_a_mistyped_landing_folder_leaves_the_stored_years_alone(warehouse, landing):
+    Load(warehouse, landing, NATIONAL).run()
+    with pytest.raises(FileNotFoundError, match="nothing to load for 2023"):
+        Load(warehouse, f"{landing}-mistyped", NATIONAL).run()
+    assert (warehouse.read_bronze().count(), warehouse.gold.read().count()) == (8, 4)
+
+
+def test_a_year_that_was_never_loaded_is_named(warehouse):
+    with pytest.raises(FileNotFoundError, match="bronze_claims_2019"):
+        warehouse.read_bronze([2019])
+
+
 def test_a_load_with_other_settings_starts_afresh(warehouse, landing):
     Load(warehouse, landing, NATIONAL).run(stop_after=("bronze", 2023))
     assert Load(warehouse, landing, NATIONAL, resume=True).pending("bronze") == [2024]
