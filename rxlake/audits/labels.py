@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.claims.cleaning import clean_claims, keep_states
+from rxlake.claims.cleaning import keep_states
 from rxlake.claims.labels import exact_cutoffs, label_all_years, label_profiles
-from rxlake.claims.profiles import build_profiles
+from rxlake.claims.profiles import build_profiles, profiles_from_raw
 from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
 from rxlake.operators.joins import lookup_join, snapshot
 from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY, PROFILE_KEY
@@ -23,7 +23,7 @@ def compare_regional_labels(raw: DataFrame, region: Settings) -> DataFrame:
     regional = keep_states(raw.where(F.col("file_year").isin(region.years)), region.states)
     national = raw.where(F.col("file_year") == region.label_year)
     versions = [
-        build_profiles(clean_claims(rows), ["brand_cost"]).withColumn("version", F.lit(name))
+        profiles_from_raw(rows, ["brand_cost"]).withColumn("version", F.lit(name))
         for name, rows in (("regional", regional), ("national", national))
     ]
     spend = materialize(versions[0].unionByName(versions[1]))

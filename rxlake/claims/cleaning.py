@@ -1,10 +1,7 @@
-"""From raw text rows to silver claims: rename, type, normalise, validate, de-duplicate.
-
-Nearly every job starts here, so the expressions are built once and then reused.
-"""
+"""From raw text rows to silver claims: rename, type, normalise, validate, de-duplicate."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxlake import schemas
 from rxlake.functions.numbers import cut_to_long, parse_doubles
+from rxlake.functions.reuse import built_once
 from rxlake.functions.text import clean_texts
 from rxlake.sources.columns import has_column, require_columns
 
@@ -24,7 +22,12 @@ DETAILS = tuple(field.name for field in schemas.CLAIM_FIELDS if field.name not i
 
 def clean_claims(raw: DataFrame) -> DataFrame:
     """The silver rows: valid and distinct. Rows that share only their key all stay."""
-    return merge_copies(type_claims(raw).where(is_valid()))
+    return merge_copies(valid_claims(raw))
+
+
+def valid_claims(raw: DataFrame) -> DataFrame:
+    """The typed rows that meet every rule, copies included."""
+    return type_claims(raw).where(is_valid())
 
 
 def reject_claims(raw: DataFrame) -> DataFrame:
@@ -84,25 +87,25 @@ def merge_copies(typed: DataFrame, **summaries: Column) -> DataFrame:
     return merged.select(*columns, *summaries)
 
 
-@cache
+@built_once
 def has_claim_key() -> Column:
     """Whether a typed row names a prescriber and a drug; never null."""
     return _meets("bad_npi", "no_brand_name", "no_generic_name")
 
 
-@cache
+@built_once
 def is_valid() -> Column:
     """Whether a typed row also has claims and a cost that is not negative; never null."""
     return _meets(*_rules())
 
 
-@cache
+@built_once
 def rejection_reasons() -> Column:
     """The rules that a typed row breaks, joined by commas; empty for a valid row."""
     return F.concat_ws(",", *[F.when(~_meets(reason), reason) for reason in _rules()])
 
 
-@cache
+@built_once
 def _rules() -> dict[str, Column]:
     """What a typed row must meet, by the reason that is given if it does not."""
     return {
@@ -118,7 +121,7 @@ def _meets(*rules: str) -> Column:
     return F.coalesce(reduce(and_, [_rules()[name] for name in rules]), F.lit(False))
 
 
-@cache
+@built_once
 def _typing_steps(details: tuple[str, ...]) -> tuple[dict[str, Column], Column]:
     """Arrays of a row's cleaned texts and numbers, and the typed row as picked from them.
 

@@ -1,18 +1,20 @@
 """From silver claims to gold: one spending profile per prescriber and year."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxlake.claims.cleaning import merge_copies, valid_claims
 from rxlake.functions.drugs import is_brand
 from rxlake.functions.money import MICROS_PER_DOLLAR, from_micros, to_micros
 from rxlake.functions.numbers import ratio
+from rxlake.functions.reuse import built_once
 from rxlake.schemas import CLAIM_KEY, GOLD, PROFILE_KEY
 
 # The columns of a profile besides its key.
 MEASURES = tuple(name for name in GOLD.names if name not in PROFILE_KEY)
+_BRAND_SUMS = {"brand_claims", "brand_cost"}
 
 # A prescriber may be listed under several values of these; the profile takes the most frequent.
 ATTRIBUTES = ["specialty", "state"]
@@ -48,6 +50,20 @@ def build_profiles(
     )
 
 
+def profiles_from_raw(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """``build_profiles`` of the cleaned rows, at a fraction of the shuffle for brand sums alone.
+
+    To those, a row that is not a brand only shows that its prescriber was active. Blanked, all such
+    rows of a prescriber are copies of each other and collapse before the shuffle.
+    """
+    claims = valid_claims(raw)
+    if _BRAND_SUMS.issuperset(measures):
+        content = [name for name in claims.columns if name not in PROFILE_KEY]
+        blanked = {name: F.when(F.col("is_brand"), F.col(name)) for name in content}
+        claims = claims.withColumn("is_brand", is_brand()).withColumns(blanked)
+    return build_profiles(merge_copies(claims), measures)
+
+
 def _sum_and_tally(
     rows: DataFrame, key: list[str], amounts: list[str], attributes: list[str], count_drugs: bool
 ) -> DataFrame:
@@ -83,12 +99,12 @@ def _sum_and_tally(
     return tallies.groupBy(key).agg(*[result.alias(name) for name, result in results.items()])
 
 
-@cache
+@built_once
 def _micros() -> Column:
     return to_micros("total_drug_cost")
 
 
-@cache
+@built_once
 def _amounts() -> dict[str, Column]:
     """What a claim row adds to its profile; costs are in millionths of a dollar."""
     return {
@@ -99,7 +115,7 @@ def _amounts() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def brand_shares() -> dict[str, Column]:
     """The brands' part of claims and of cost, for profiles or for sums of them."""
     return {

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import cache
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxlake.claims.cleaning import DETAILS, count_copies, type_claims
 from rxlake.functions.numbers import ratio, sum_where
+from rxlake.functions.reuse import built_once
 from rxlake.schemas import CLAIM_KEY
 from rxlake.sources.literals import literal_rows
 
@@ -71,7 +71,7 @@ def _verdicts(by_key: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _checks() -> Column:
     """Aggregate over the counts per claim key: the name, value and threshold of every check."""
 

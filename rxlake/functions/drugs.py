@@ -1,10 +1,9 @@
 """Name rules that sort cleaned claim rows into generics, vaccines and brands."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rxlake.functions.reuse import built_once
 from rxlake.functions.text import contains_any
 
 # A generic name marks a vaccine if it has one of these words, or one of these fragments anywhere.
@@ -16,13 +15,13 @@ _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 _WHOLE_WORD = f"(?<!{_WORD_CHARACTER})(?:{'|'.join(VACCINE_WORDS)})(?!{_WORD_CHARACTER})"
 
 
-@cache
+@built_once
 def is_generic() -> Column:
     """A generic is sold under the name of its ingredient."""
     return F.col("brand_name") == F.col("generic_name")
 
 
-@cache
+@built_once
 def is_vaccine() -> Column:
     """Judged by the generic name. Substring tests spare nearly all rows the word pattern."""
     name = F.col("generic_name")
@@ -30,7 +29,7 @@ def is_vaccine() -> Column:
     return contains_any(name, VACCINE_FRAGMENTS) | has_word
 
 
-@cache
+@built_once
 def is_brand() -> Column:
     """Brand spending leaves vaccines out, as no generic could have been prescribed instead."""
     return ~(is_generic() | is_vaccine())

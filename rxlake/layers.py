@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.claims.cleaning import clean_claims, keep_states
-from rxlake.claims.profiles import MEASURES, build_profiles
+from rxlake.claims.profiles import MEASURES, profiles_from_raw
 from rxlake.schemas import PROFILE_KEY
 from rxlake.settings import NATIONAL, Settings
 from rxlake.sources import folders
@@ -120,7 +120,7 @@ class DataFolder(Layers):
         return clean_claims(self.raw(years))
 
     def profiles(self, *measures: str, years: Years = None) -> DataFrame:
-        return build_profiles(self.claims(years), measures or MEASURES)
+        return profiles_from_raw(self.raw(years), measures or MEASURES)
 
     def quality_log(self) -> DataFrame:
         return self.table("quality_log")

@@ -1,7 +1,6 @@
 """Model inputs from profiles: the split, the numeric features, and the fitted encoding."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.claims.profiles import specialty_or_unknown
+from rxlake.functions.reuse import built_once
 from rxlake.operators.ordering import running_totals
 from rxlake.sources.literals import literal_rows
 
@@ -58,7 +58,7 @@ def summarise_split(examples: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def numeric_features() -> dict[str, Column]:
     """The numeric features of a profile, by name. An undefined ratio counts as 0."""
     values = [*map(F.log1p, AMOUNTS), *map(F.col, SHARES)]

@@ -5,7 +5,7 @@ the loss of any executor, holds no memory after the job, and each reader scans o
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -31,16 +31,21 @@ def _checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty, shared folder that lasts to the end of the scratch scope or the application."""
     folder = folders.TemporaryFolder(spark, _checkpoint_root(spark), label)
-    if scope := _scope.get():
-        scope.callback(folder.remove)
+    at_scope_end(folder.remove)
     return folder.path
 
 
+def at_scope_end(tidy_up: Callable[[], object]) -> None:
+    """Have something done when the current scratch scope is left, if there is one."""
+    if scope := _scope.get():
+        scope.callback(tidy_up)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the scratch folders that this thread made inside.
+    """On leaving, remove the scratch folders and temporary warehouses that were made inside.
 
-    For work that a long-lived application repeats, and whose results all go to tables.
+    For work that a long-lived application repeats. Its results must be written before leaving.
     """
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))

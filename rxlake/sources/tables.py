@@ -34,6 +34,7 @@ class Table:
         self.location = location
 
     def _declare(self, columns: str = "", layout: str = "") -> None:
+        folders.create(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} {columns} USING parquet {layout} "
             "LOCATION :location",
@@ -65,7 +66,6 @@ class LogTable(Table):
     def __init__(self, spark: SparkSession, name: str, location: str, schema: T.StructType):
         super().__init__(spark, name, location)
         self.schema = schema
-        folders.create(spark, location)
         self._declare(f"({schema.toDDL()})")
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from rxlake import schemas
 from rxlake.sources import folders
 from rxlake.sources.columns import has_column, require_columns
 from rxlake.sources.literals import literal_rows
-from rxlake.sources.scratch import scratch_folder
+from rxlake.sources.scratch import at_scope_end, scratch_folder
 from rxlake.sources.tables import LogTable, PartitionedTable, ReloadedTable
 
 _INPUT_BYTES_PER_SHARD = 4 * 1024**3
@@ -51,8 +51,9 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession, input_bytes: int) -> Warehouse:
         """An empty warehouse in scratch space, laid out for so much delivered data."""
-        location = scratch_folder(spark, "warehouse")
-        return cls(spark, f"rxlake_{uuid.uuid4().hex}", location, shards_for(input_bytes))
+        schema, location = f"rxlake_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse")
+        at_scope_end(lambda: spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE"))
+        return cls(spark, schema, location, shards_for(input_bytes))
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"

@@ -7,6 +7,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -156,6 +157,7 @@ def run_statement(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
+@cache
 def expected(data_dir, name):
     return run_statement(data_dir, statement(name))
 

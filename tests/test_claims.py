@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxlake import schemas
 from rxlake.claims import cleaning, labels
-from rxlake.claims.profiles import build_profiles
+from rxlake.claims.profiles import build_profiles, profiles_from_raw
 from rxlake.claims.quality import AFTER, BEFORE, audit_delivery, audit_load
 from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
 from rxlake.settings import NATIONAL, Settings
@@ -152,12 +152,18 @@ def test_specialty_and_state_are_each_chosen_by_rows_and_then_by_name(spark):
 
 @pytest.mark.parametrize(
     "measures",
-    [["brand_cost"], ["distinct_drugs"], ["state", "distinct_drugs"], schemas.GOLD.names[2:-1]],
+    [
+        ["brand_cost", "brand_claims"],
+        ["distinct_drugs"],
+        ["state", "distinct_drugs"],
+        schemas.GOLD.names[2:-1],
+    ],
 )
 def test_some_measures_alone_equal_those_of_the_full_profile(spark, odd_folder, measures):
-    claims = cleaning.clean_claims(spark.read.parquet(f"{odd_folder}/raw_claims.parquet"))
+    raw = spark.read.parquet(f"{odd_folder}/raw_claims.parquet")
     wanted = expected(odd_folder, "gold_profiles").select([*schemas.PROFILE_KEY, *measures])
-    assert_same_table(build_profiles(claims, measures).toArrow(), wanted)
+    assert_same_table(profiles_from_raw(raw, measures).toArrow(), wanted)
+    assert_same_table(build_profiles(cleaning.clean_claims(raw), measures).toArrow(), wanted)
 
 
 def test_the_label_needs_a_cost_strictly_above_next_years_cutoff(spark):

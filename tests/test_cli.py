@@ -74,3 +74,10 @@ def test_a_query_writes_its_whole_result(spark, odd_folder, tmp_path):
     main(["query", "typed_claims", odd_folder, "--output", str(tmp_path / "typed")])
     delivered = spark.read.parquet(f"{odd_folder}/raw_claims.parquet")
     assert spark.read.parquet(str(tmp_path / "typed")).count() == delivered.count()
+
+
+def test_a_query_leaves_no_temporary_warehouse_in_the_catalog(spark, odd_folder, capsys):
+    before = spark.sql("SHOW SCHEMAS").count()
+    main(["query", "rejected_claims", odd_folder])
+    assert "bad_npi" in capsys.readouterr().out
+    assert spark.sql("SHOW SCHEMAS").count() == before

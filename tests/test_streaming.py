@@ -105,6 +105,16 @@ def test_the_feed_monitor_counts_an_update_once_however_late(warehouse, inbox, d
     assert "updates of 2023 failed their checks" in caplog.text
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state_store(warehouse, inbox):
+    write_parquet(inbox / "flood.parquet", [update(1, day=0)] * 5000, schemas.CLAIM_UPDATES)
+    stream = jobs.feed_quality_stream(warehouse, str(inbox)).trigger(availableNow=True).start()
+    stream.awaitTermination()
+
+    [dedupe] = [op for op in stream.lastProgress.stateOperators if op.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert values(warehouse.feed_quality.read(), "updates") == [1]
+
+
 def test_batches_leave_nothing_behind_in_scratch_space(spark, deliver):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.iterdir())
