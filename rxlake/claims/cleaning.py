@@ -11,6 +11,7 @@ from rxlake import schemas
 from rxlake.functions.numbers import cut_to_long, parse_doubles
 from rxlake.functions.reuse import built_once
 from rxlake.functions.text import clean_texts
+from rxlake.operators.grouping import aggregate_fine
 from rxlake.sources.columns import has_column, require_columns
 
 _UPPER_CASED = ["state", "brand_name", "generic_name"]
@@ -74,17 +75,10 @@ def merge_copies(typed: DataFrame, **summaries: Column) -> DataFrame:
     """One row for each distinct claim, with ``summaries`` aggregated over its copies.
 
     Copies collapse before the shuffle, and it is keyed on whole rows, so neither a dominant
-    prescriber nor a mass of copies loads one task. With a struct in the key, Spark skips its
-    first-level hash map, which only pays when there are few groups.
+    prescriber nor a mass of copies loads one task.
     """
-    name = ["last_org_name", "first_name"]
-    key = [F.struct(*name).alias("name"), *[c for c in schemas.SILVER.names if c not in name]]
-    if summaries:
-        merged = typed.groupBy(key).agg(*[value.alias(name) for name, value in summaries.items()])
-    else:
-        merged = typed.select(key).distinct()
-    columns = [f"name.{column}" if column in name else column for column in schemas.SILVER.names]
-    return merged.select(*columns, *summaries)
+    aggregates = [summary.alias(name) for name, summary in summaries.items()]
+    return aggregate_fine(typed, schemas.SILVER.names, *aggregates)
 
 
 @built_once

@@ -10,6 +10,7 @@ from rxlake.functions.drugs import is_brand
 from rxlake.functions.money import MICROS_PER_DOLLAR, from_micros, to_micros
 from rxlake.functions.numbers import ratio
 from rxlake.functions.reuse import built_once
+from rxlake.operators.grouping import aggregate_fine
 from rxlake.schemas import CLAIM_KEY, GOLD, PROFILE_KEY
 
 # The columns of a profile besides its key.
@@ -76,23 +77,22 @@ def _sum_and_tally(
     tallied = [*attributes, "generic_name"] if count_drugs else attributes
     column, n_rows = F.col("column"), F.col("n_rows")
     # The tallies of any one column cover each row once, so the first column carries the sums.
-    carries_sums = column == tallied[0]
-    tallies = (
-        rows.unpivot([*key, *amounts], tallied, "column", "value")
-        .groupBy(*key, "column", "value")
-        .agg(
-            F.count("*").alias("n_rows"),
-            *[F.sum(F.when(carries_sums, F.col(name))).alias(name) for name in amounts],
-        )
+    carries_sums = column == 0
+    tallies = aggregate_fine(
+        rows.select(*key, *amounts, F.posexplode(F.array(*tallied)).alias("column", "value")),
+        [*key, "value", "column"],
+        F.count("*").alias("n_rows"),
+        *[F.sum(F.when(carries_sums, F.col(name))).alias(name) for name in amounts],
     )
 
     results = {name: F.sum(name) for name in amounts}
     for name in attributes:
-        standing = F.when((column == name) & F.col("value").isNotNull(), F.struct(-n_rows, "value"))
+        eligible = (column == tallied.index(name)) & F.col("value").isNotNull()
+        standing = F.when(eligible, F.struct(-n_rows, "value"))
         results[name] = F.min(standing)["value"]
     if count_drugs:
         # Ingredients are counted as rows minus repeats. Most occur once, and so go no further.
-        of_ingredient = column == "generic_name"
+        of_ingredient = column == tallied.index("generic_name")
         repeats = F.sum(F.when(of_ingredient, n_rows - 1).otherwise(0))
         results["distinct_drugs"] = F.sum(F.when(carries_sums, n_rows)) - repeats
         tallies = tallies.where(carries_sums | ~of_ingredient | (n_rows > 1))
@@ -126,7 +126,9 @@ def brand_shares() -> dict[str, Column]:
 
 def sum_per_drug(claims: DataFrame) -> DataFrame:
     """Claims and unrounded cost with one row per key, however many outlets list the prescriber."""
-    return claims.groupBy(CLAIM_KEY).agg(
+    return aggregate_fine(
+        claims,
+        CLAIM_KEY,
         F.sum("total_claims").alias("total_claims"),
         (F.sum(_micros()) / MICROS_PER_DOLLAR).alias("total_drug_cost"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxlake.claims.cleaning import DETAILS, count_copies, type_claims
 from rxlake.functions.numbers import ratio, sum_where
 from rxlake.functions.reuse import built_once
+from rxlake.operators.grouping import aggregate_fine
 from rxlake.schemas import CLAIM_KEY
 from rxlake.sources.literals import literal_rows
 
@@ -34,7 +35,7 @@ def audit_delivery(raw: DataFrame) -> DataFrame:
     """Check raw rows, and what cleaning would leave of them, in one scan."""
     weights = {BEFORE: F.col("copies"), AFTER: F.col("valid").cast("long")}
     stages = [F.struct(F.lit(stage).alias("stage"), *_counts(n)) for stage, n in weights.items()]
-    by_key = count_copies(raw).groupBy(CLAIM_KEY).agg(F.array(*stages).alias("stages"))
+    by_key = aggregate_fine(count_copies(raw), CLAIM_KEY, F.array(*stages).alias("stages"))
     return _logged(_verdicts(by_key.select(*CLAIM_KEY, F.inline("stages"))))
 
 
@@ -42,7 +43,7 @@ def audit_load(raw: DataFrame, stored: DataFrame, years: Sequence[int]) -> DataF
     """Check raw rows and the silver rows stored from them. Empty years are reported too."""
     before = type_claims(raw, details=_CHECKED_DETAILS).withColumn("stage", F.lit(BEFORE))
     after = stored.withColumn("stage", F.lit(AFTER)).select(before.columns)
-    by_key = before.unionByName(after).groupBy("stage", *CLAIM_KEY).agg(*_counts(F.lit(1)))
+    by_key = aggregate_fine(before.unionByName(after), [*CLAIM_KEY, "stage"], *_counts(F.lit(1)))
     every_stage = product(years, (BEFORE, AFTER))
     stages = literal_rows(raw.sparkSession, every_stage, "year int, stage string")
     return _logged(_verdicts(by_key.unionByName(stages, allowMissingColumns=True)))
