@@ -66,14 +66,14 @@ def _verdicts(by_key: DataFrame) -> DataFrame:
     """Eight verdicts for each year and stage."""
     return (
         by_key.groupBy("year", "stage")
-        .agg(F.zeroifnull(F.sum("rows")).alias("n_rows"), _checks().alias("checks"))
+        .agg(F.zeroifnull(F.sum("rows")).alias("n_rows"), _measured().alias("checks"))
         .select("year", "stage", "n_rows", F.inline("checks"))
         .withColumn("passed", F.col("check_value") <= F.col("threshold"))
     )
 
 
 @built_once
-def _checks() -> Column:
+def _measured() -> Column:
     """Aggregate over the counts per claim key: the name, value and threshold of every check."""
 
     def null_rate(name: str) -> Column:

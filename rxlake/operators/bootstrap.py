@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.numbers import ceil_share, ratio, whole_part
+from rxlake.operators.sizing import tasks_for
 from rxlake.sources.scratch import materialize
 
 # The block functions travel with the job, so executors need not have this package installed.
@@ -92,7 +93,7 @@ def _stretch_sums(blocks: DataFrame, groups: Sequence[str], resamples: int) -> D
     sums = "resample long, score double, positives long, negatives long, surplus double"
     schema = f"{blocks.select(keys).schema.toDDL()}, {sums}"
     # A block is few bytes but much work, so adaptive execution must not merge these partitions.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks_for(blocks)
     return blocks.repartition(tasks, *keys).groupBy(keys).applyInPandas(sum_block, schema)
 
 

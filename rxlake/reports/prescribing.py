@@ -13,6 +13,7 @@ from rxlake.functions.money import from_micros, rounded, to_micros
 from rxlake.functions.numbers import ratio
 from rxlake.operators.joins import lookup_join
 from rxlake.operators.ordering import MEDIAN, holds_quantile, value_ranks
+from rxlake.operators.sizing import tasks_for
 from rxlake.schemas import DRUG, PROFILE_KEY
 from rxlake.sources.scratch import materialize
 
@@ -122,16 +123,12 @@ def cost_index(claims: DataFrame, iterations: int = 10) -> DataFrame:
     claims are first summed per prescriber and drug, so nobody has more rows than there are drugs.
     They are then kept partitioned by prescriber, and an iteration only shuffles sums per drug.
     """
-    volumes = (
-        materialize(
-            claims.groupBy("npi", *DRUG).agg(
-                F.sum("total_claims").alias("claims"), F.sum("total_drug_cost").alias("cost")
-            )
+    per_drug = materialize(
+        claims.groupBy("npi", *DRUG).agg(
+            F.sum("total_claims").alias("claims"), F.sum("total_drug_cost").alias("cost")
         )
-        .repartition("npi")
-        .sortWithinPartitions("npi")
-        .persist()
     )
+    volumes = per_drug.repartition(tasks_for(per_drug), "npi").sortWithinPartitions("npi").persist()
     price = F.zeroifnull(ratio(F.sum("cost"), F.sum(F.col("claims") * F.col("cost_index"))))
     index = F.coalesce(ratio("total_cost", "expected_cost"), F.lit(1.0))
     sums = {"total_cost": F.sum("cost"), "expected_cost": F.sum(F.col("claims") * F.col("price"))}

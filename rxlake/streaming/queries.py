@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.layers import DataFolder
+from rxlake.operators.sizing import shuffle_partitions, tasks_for
 from rxlake.plans.seeding import warehouse_with_silver
 from rxlake.streaming import jobs
 from rxlake.streaming.replay import dealt_out, in_order_of, replay_files, replay_rows
@@ -57,5 +58,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     warehouse, updates = data.new_warehouse("claim_updates"), data.table("claim_updates")
-    replay_rows(jobs.feed_quality_stream, warehouse, updates, in_order_of(updates, "received_at"))
+    delivery = in_order_of(updates, "received_at")
+    # Every batch commits every partition of the state, and here the feed's whole size is known.
+    with shuffle_partitions(spark, tasks_for(updates)):
+        replay_rows(jobs.feed_quality_stream, warehouse, updates, delivery)
     return warehouse.feed_quality.read()

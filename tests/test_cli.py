@@ -70,6 +70,15 @@ def test_a_stream_catches_up_and_stops(spark, schema, command, tmp_path):
     assert values(spark.table(f"{schema}.silver_claims"), "npi") == [npi(1)]
 
 
+def test_landed_files_reach_gold_through_two_chained_streams(spark, schema, command, tmp_path):
+    for name, rows in {"a.csv": [claim(1)], "b.csv": [claim(1), claim(1, cost="5")]}.items():
+        land(tmp_path / "landing", 2023, name, csv_text(rows))
+        command("stream", "bronze", tmp_path / "landing")
+        command("stream", "gold", tmp_path / "tables" / "bronze_arrivals")
+    spark.catalog.refreshTable(f"{schema}.gold_profiles")
+    assert values(spark.table(f"{schema}.gold_profiles"), "year", "total_cost") == [(2023, 105)]
+
+
 def test_a_query_writes_its_whole_result(spark, odd_folder, tmp_path):
     main(["query", "typed_claims", odd_folder, "--output", str(tmp_path / "typed")])
     delivered = spark.read.parquet(f"{odd_folder}/raw_claims.parquet")

@@ -13,6 +13,7 @@ from rxlake.operators.components import connected_components
 from rxlake.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, snapshot
 from rxlake.operators.ordering import exact_quantiles, running_totals, value_ranks, with_position
 from rxlake.operators.ranking_metrics import binned_auroc, flag_top, ranking_metrics, roc_curve
+from rxlake.operators.sizing import shuffle_partitions, tasks_for
 from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import materialize
 from tests.helpers import configured, pairwise_auroc, values
@@ -110,6 +111,15 @@ def test_rows_that_compress_well_are_not_taken_for_small(spark):
         assert snapshot(repetitive.limit(10)).small
 
 
+def test_tasks_grow_with_the_rows_from_one_per_core_to_the_sessions_limit(spark):
+    cores = spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with shuffle_partitions(spark, 3 * cores):
+        tasks = [tasks_for(spark.range(rows * cores), rows_per_task=10) for rows in (0, 20, 900)]
+    assert tasks == [cores, 2 * cores, 3 * cores]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_metrics_equal_their_definitions(spark, either_size):
     rows = [*scored_rows(), ("no positives", 0, 1.0, 0), ("no negatives", 0, 1.0, 1)]
     ranked = flag_top(literal_rows(spark, rows, SCORED), ["grp"], "id", TENTH)
