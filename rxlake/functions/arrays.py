@@ -1,4 +1,6 @@
-"""Searching in array columns."""
+"""Working with array columns."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,8 @@ def count_below(edges: Column, value: Column, max_edges: int) -> Column:
         return F.when(F.get(edges, count + step - 1) < value, count + step).otherwise(count)
 
     return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if the body uses it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -64,15 +65,31 @@ def lookup_join(
         lookup = snapshot(lookup)
     if lookup.small:
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return _salted_join(rows, lookup.rows, on, how)
+    return salted_join(rows, lookup.rows, on, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """At most n keys hold over 1/n of the rows, so n salts copy at most n * n lookup keys."""
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    key = F.xxhash64(*on)
-    frequent = rows.select(key.alias("key")).freqItems(["key"], 1 / salts).first()[0]
-    spread = F.when(key.isin(frequent), salts).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), spread))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle both sides, and give each frequent key of ``rows`` tasks in proportion to its share.
+
+    The salt is a hash of the whole row, so that a retried task deals its rows out as before. Equal
+    rows therefore stay together: keep an id in ``rows``, or count equal rows first.
+    """
+    key = F.hash(*on)
+    frequent = _tasks_per_key(rows, key)
+    if not frequent:
+        return rows.join(lookup.hint("merge"), list(on), how)
+    tasks = F.map_from_arrays(F.lit(list(frequent)), F.lit(list(frequent.values())))
+    spread = F.coalesce(F.try_element_at(tasks, key), F.lit(1))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), spread).cast("int"))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copied.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def _tasks_per_key(rows: DataFrame, key: Column) -> dict[int, int]:
+    """A key that spans several evenly spaced quantiles holds about that many shares of the rows."""
+    marks = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    shares = F.expr(f"array({', '.join(f'{(mark + 0.5) / marks}D' for mark in range(marks))})")
+    quantiles = rows.agg(F.percentile_approx(key, shares, 4 * marks)).first()[0]
+    return {value: 2 * times for value, times in Counter(quantiles).items() if times > 1}

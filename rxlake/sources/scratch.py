@@ -58,3 +58,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Give back the disk that finished jobs have shuffled to, before a job that needs as much.
+
+    Spark notices unused shuffles only after a garbage collection, which may be half an hour away.
+    """
+    spark._jvm.System.gc()
