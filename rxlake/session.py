@@ -22,3 +22,13 @@ def start_session(
         return running
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which no other job gets to see."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if initial.get(key) != value}
+    for key, value in {**changed, **settings}.items():
+        session.conf.set(key, value)
+    return session

@@ -5,12 +5,14 @@ the loss of any executor, holds no memory after the job, and each reader scans o
 """
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxlake.session import own_session
 from rxlake.sources import folders
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -52,12 +54,28 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute the rows now, and return them as stored in the given or a new scratch folder."""
-    spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, folder: str | None = None, tidy: bool = False) -> DataFrame:
+    """Compute the rows now, and return them as stored in the given or a new scratch folder.
+
+    With ``tidy``, the shuffle files go as soon as the rows are stored.
+    """
+    path = f"{folder or scratch_folder(rows.sparkSession, 'rows')}/data"
+    (leaving_no_shuffle(rows) if tidy else rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def leaving_no_shuffle(rows: DataFrame) -> DataFrame:
+    """The same rows, for an action after which Spark is to delete the shuffle files at once.
+
+    It otherwise keeps them for up to half an hour, so a chain of large jobs needs the disk of all.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = own_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def release_shuffles(spark: SparkSession) -> None:
