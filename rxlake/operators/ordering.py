@@ -1,8 +1,8 @@
 """Exact running totals, positions, ranks and quantiles within groups of any size.
 
 A window over a year would sort that whole year in one task. Here the rows are instead cut into
-evenly sized slices of the sort order. Windows run inside each slice, and a slice starts from the
-subtotals of those before it, so no task sees more than one slice of rows.
+evenly sized slices of the sort order. Windows run inside each slice, where one more row carries in
+what the other slices contribute, so no task sees more than one slice of rows.
 """
 
 from collections.abc import Sequence
@@ -17,25 +17,23 @@ from rxlake.sources.scratch import materialize
 MEDIAN = Fraction(1, 2)
 DECILES = [Fraction(tenth, 10) for tenth in range(1, 10)]
 
-_GROUP, _SLICE = "_group", "_slice"
+_GROUP, _SLICE, _CARRIER = "_group", "_slice", "_carrier"
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    only_slices: Column | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add ``running_<name>``, the sum up to and including the row, and ``overall_<name>``.
 
     ``order`` should tell the rows of a group apart: rows that tie on it share a slice.
+    ``only_slices`` lets slices be skipped in which no group meets it. It sees ``<name>``, the
+    group's sum in the slice, ``running_<name>``, that before the slice, and ``overall_<name>``.
     """
-    # As a struct, the group is a join key that also matches on nulls and may have no columns.
-    group = F.struct(*groups) if groups else F.lit(0)
-    # Slice boundaries come from a sample; storing the slices pins them for both readers below.
-    sliced = materialize(
-        rows.repartitionByRange(*groups, *order).withColumns(
-            {_GROUP: group, _SLICE: F.spark_partition_id()}
-        )
-    )
-
+    sliced = _in_slices(rows, groups, order)
     subtotals = sliced.groupBy(_SLICE, _GROUP).agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
@@ -43,24 +41,34 @@ def running_totals(
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = subtotals.select(
-        _SLICE,
-        _GROUP,
+        "*",
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in amounts],
         *[F.sum(name).over(every).alias(f"overall_{name}") for name in amounts],
     )
+    own = sliced.withColumns({f"running_{name}": amount for name, amount in amounts.items()})
+    if only_slices is not None:
+        # At most one row per shuffle partition.
+        wanted = F.broadcast(starts.where(only_slices).select(_SLICE).distinct())
+        own = own.join(wanted, _SLICE, "left_semi")
 
     so_far = (
         Window.partitionBy(_SLICE, _GROUP)
-        .orderBy(*order)
+        .orderBy(F.desc(_CARRIER), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = {
-        f"running_{name}": F.col(f"running_{name}") + F.zeroifnull(F.sum(amount).over(so_far))
-        for name, amount in amounts.items()
-    }
-    # The window needs the rows by slice in any case, so the join shares its shuffle.
-    joined = sliced.join(starts.hint("shuffle_hash"), [_SLICE, _GROUP])
-    return joined.withColumns(totals).drop(_SLICE, _GROUP)
+    names = [f"{kind}_{name}" for kind in ("running", "overall") for name in amounts]
+    totals = {name: F.sum(name).over(so_far) for name in names}
+    return _over_slices(own, starts.drop(*amounts), totals)
+
+
+def with_next(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the next greater ``value`` of the row's group as ``name``. Values must be distinct."""
+    sliced = _in_slices(rows, groups, [value])
+    following = F.lead(value).over(Window.partitionBy(_GROUP).orderBy(_SLICE))
+    firsts = sliced.groupBy(_SLICE, _GROUP).agg(F.min(value).alias(value))
+    ends = firsts.withColumn(value, following).where(F.col(value).isNotNull())
+    in_slice = Window.partitionBy(_SLICE, _GROUP).orderBy(value)
+    return _over_slices(sliced, ends, {name: F.lead(value).over(in_slice)})
 
 
 def with_position(
@@ -72,20 +80,27 @@ def with_position(
     )
 
 
-def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, groups: Sequence[str], value: str, near: Fraction | None = None
+) -> DataFrame:
     """For each distinct value of a group: its rows ``below``, ``equal`` and ``above``.
 
     Equal values are counted before anything is sorted, so a value that most rows share costs
-    nothing. ``group_size`` is the sum of the three counts.
+    nothing. ``group_size`` is the sum of the three counts. With ``near``, only the slices that
+    hold that quantile of some group are ranked.
     """
     counts = rows.groupBy(*groups, value).agg(F.count("*").alias("equal"))
-    return running_totals(counts, groups, [value], rows_seen=F.col("equal")).select(
+    seen, everyone = F.col("running_rows_seen"), F.col("overall_rows_seen")
+    holding = near and (ceil_share(everyone, near) - seen).between(1, F.col("rows_seen"))
+    return running_totals(
+        counts, groups, [value], holding if near else None, rows_seen=F.col("equal")
+    ).select(
         *groups,
         value,
-        (F.col("running_rows_seen") - F.col("equal")).alias("below"),
+        (seen - F.col("equal")).alias("below"),
         "equal",
-        (F.col("overall_rows_seen") - F.col("running_rows_seen")).alias("above"),
-        F.col("overall_rows_seen").alias("group_size"),
+        (everyone - seen).alias("above"),
+        everyone.alias("group_size"),
     )
 
 
@@ -106,3 +121,19 @@ def exact_quantiles(
         .groupBy(*groups)
         .agg(F.sort_array(F.collect_list(value)).alias("quantiles"))
     )
+
+
+def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Slice boundaries come from a sample; storing the slices pins them for all their readers."""
+    group = F.struct(*groups) if groups else F.lit(0)
+    sliced = rows.repartitionByRange(*groups, *order)
+    return materialize(sliced.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
+
+
+def _over_slices(sliced: DataFrame, carriers: DataFrame, windows: dict[str, Column]) -> DataFrame:
+    """Compute windows over each slice and its carriers, with one task for each slice."""
+    both = sliced.withColumn(_CARRIER, F.lit(False)).unionByName(
+        carriers.withColumn(_CARRIER, F.lit(True)), allowMissingColumns=True
+    )
+    by_slice = both.repartitionById(max(len(sliced.inputFiles()), 1), _SLICE)
+    return by_slice.withColumns(windows).where(~F.col(_CARRIER)).drop(_SLICE, _GROUP, _CARRIER)
