@@ -30,7 +30,8 @@ def build_profiles(
     """One row per ``npi``, ``year`` and value of ``within``, with the chosen gold ``measures``.
 
     Sums and their ratios take one shuffle; specialty, state or the drug count add a second. Each of
-    ``subtotals`` adds a column with the cost of the rows that meet its condition.
+    ``subtotals`` adds a column with the cost of the rows that meet its condition. A sum of claims
+    that needs more than 64 bits is null, as are the ratios built on it.
     """
     key = [*PROFILE_KEY, *within]
     more_costs = {name: F.when(met, _micros()) for name, met in (subtotals or {}).items()}
@@ -42,13 +43,27 @@ def build_profiles(
     if attributes or count_drugs:
         sums = _sum_and_tally(rows, key, list(amounts), attributes, count_drugs)
     else:
-        sums = rows.groupBy(key).agg(*[F.sum(name).alias(name) for name in amounts])
-    costs = ["total_cost", "brand_cost", *more_costs]
-    return (
-        sums.withColumns({name: from_micros(F.col(name)) for name in costs})
-        .withColumns({"cost_per_claim": ratio("total_cost", "total_claims"), **brand_shares()})
-        .select(*key, *measures, *more_costs)
+        sums = rows.groupBy(key).agg(*[F.try_sum(name).alias(name) for name in amounts])
+    return _with_ratios(sums, *more_costs).select(*key, *measures, *more_costs)
+
+
+def running_profiles(claims: DataFrame) -> DataFrame:
+    """The gold rows by a single aggregation, which a stream can keep up as its state.
+
+    The state of a prescriber holds the sums, a count per specialty and state, and the ingredients.
+    """
+    sums = claims.groupBy(PROFILE_KEY).agg(
+        *[F.try_sum(amount).alias(name) for name, amount in _amounts().items()],
+        *[F.mode(name, deterministic=True).alias(name) for name in ATTRIBUTES],
+        F.size(F.collect_set("generic_name")).cast("long").alias("distinct_drugs"),
     )
+    return _with_ratios(sums).select(GOLD.names)
+
+
+def _with_ratios(sums: DataFrame, *more_costs: str) -> DataFrame:
+    dollars = {name: from_micros(F.col(name)) for name in ("total_cost", "brand_cost", *more_costs)}
+    ratios = {"cost_per_claim": ratio("total_cost", "total_claims"), **brand_shares()}
+    return sums.withColumns(dollars).withColumns(ratios)
 
 
 def profiles_from_raw(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -82,10 +97,12 @@ def _sum_and_tally(
         rows.select(*key, *amounts, F.posexplode(F.array(*tallied)).alias("column", "value")),
         [*key, "value", "column"],
         F.count("*").alias("n_rows"),
-        *[F.sum(F.when(carries_sums, F.col(name))).alias(name) for name in amounts],
+        *[F.try_sum(F.when(carries_sums, F.col(name))).alias(name) for name in amounts],
     )
 
-    results = {name: F.sum(name) for name in amounts}
+    results = {name: F.try_sum(name) for name in amounts}
+    for name in ("total_claims", "brand_claims"):
+        results[name] = F.when(F.count(name) == F.count_if(carries_sums), results[name])
     for name in attributes:
         eligible = (column == tallied.index(name)) & F.col("value").isNotNull()
         standing = F.when(eligible, F.struct(-n_rows, "value"))
@@ -129,7 +146,7 @@ def sum_per_drug(claims: DataFrame) -> DataFrame:
     return aggregate_fine(
         claims,
         CLAIM_KEY,
-        F.sum("total_claims").alias("total_claims"),
+        F.try_sum("total_claims").alias("total_claims"),
         (F.sum(_micros()) / MICROS_PER_DOLLAR).alias("total_drug_cost"),
     )
 

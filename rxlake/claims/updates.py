@@ -1,10 +1,12 @@
 """Corrections and withdrawals of single claims."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.claims.cleaning import has_claim_key, is_valid, type_claims
-from rxlake.schemas import CLAIM_KEY, SILVER, TYPED_UPDATES
+from rxlake.schemas import CLAIM_KEY, SILVER, TYPED_UPDATES, UPDATE_VERSION
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
@@ -13,11 +15,12 @@ def usable_updates(updates: DataFrame) -> DataFrame:
     return typed.where(F.when(F.col("withdrawn"), has_claim_key()).otherwise(is_valid()))
 
 
-def latest_per_claim(usable: DataFrame) -> DataFrame:
-    """The update issued last for each claim, the highest id among those of one instant."""
-    content = F.struct(*[name for name in TYPED_UPDATES.names if name not in CLAIM_KEY])
-    latest = F.max_by(content, F.struct("issued_at", "update_id")).alias("latest")
-    return usable.groupBy(CLAIM_KEY).agg(latest).select(*CLAIM_KEY, "latest.*")
+def latest_per_claim(usable: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The update issued last for each claim and value of ``within``; ties go to the highest id."""
+    key = [*CLAIM_KEY, *within]
+    content = F.struct(*[name for name in TYPED_UPDATES.names if name not in key])
+    latest = F.max_by(content, F.struct(*UPDATE_VERSION.names)).alias("latest")
+    return usable.groupBy(key).agg(latest).select(*key, "latest.*")
 
 
 def corrected_claims(latest: DataFrame) -> DataFrame:

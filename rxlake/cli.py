@@ -2,18 +2,21 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.catalog import all_queries, purpose, warehouse_queries
-from rxlake.layers import StoredLayers
+from rxlake.layers import RegionError, StoredLayers
 from rxlake.models.run_log import as_comparison
 from rxlake.plans.bronze import load_bronze
 from rxlake.plans.gold import load_gold, refresh_profiles
 from rxlake.plans.load import run_all
 from rxlake.plans.model import run_models
+from rxlake.plans.rollover import roll_over
 from rxlake.plans.silver import load_silver, merge_updates, quarantine_rejects
 from rxlake.schemas import CLAIM_UPDATES
 from rxlake.session import start_session
@@ -23,7 +26,8 @@ from rxlake.sources.columns import MissingColumnsError
 from rxlake.sources.dataset import read_parquet
 from rxlake.sources.scratch import scratch_scope
 from rxlake.sources.warehouse import Warehouse
-from rxlake.streaming import jobs
+from rxlake.streaming import audited, jobs
+from rxlake.streaming.replay import drained
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -33,11 +37,12 @@ SHOWN_ROWS = 100
 LOADING_COMMANDS = ("run", "bronze", "stream")
 
 STREAMS = {
-    "bronze": jobs.bronze_stream,
-    "silver": jobs.silver_stream,
-    "gold": jobs.gold_stream,
-    "updates": jobs.update_stream,
-    "feed-quality": jobs.feed_quality_stream,
+    "files": audited.load_files,
+    "bronze": drained(jobs.bronze_stream),
+    "silver": partial(audited.load_claims, jobs.silver_stream),
+    "gold": partial(audited.load_claims, jobs.gold_stream),
+    "updates": drained(jobs.update_stream),
+    "feed-quality": drained(jobs.feed_quality_stream),
 }
 
 
@@ -84,7 +89,17 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the models on the gold table and log their runs."""
-    return as_comparison(run_models(_warehouse(spark, args), _settings(args)))
+    layers = StoredLayers(_warehouse(spark, args), _settings(args))
+    return as_comparison(run_models(layers.output(), layers.settings))
+
+
+def _rollover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a new year from bronze, settle the forecast for it, and forecast the next."""
+    warehouse = _warehouse(spark, args)
+    raw = warehouse.read_bronze([args.year - 1, args.year])
+    flagged = roll_over(warehouse, raw, args.year).where("flagged").groupBy("forecast_year")
+    hits = flagged.agg(F.count("*").alias("flagged"), F.avg("outcome").alias("precision"))
+    return hits.orderBy("forecast_year")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,13 +109,21 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_profiles(warehouse, merge_updates(warehouse, updates))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold merged updates into silver and gold, and combine their small files."""
+    warehouse = _warehouse(spark, args)
+    for table in (warehouse.silver, warehouse.gold):
+        table.compact(args.years)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process what has arrived in a folder since the last time, or keep following it."""
-    stream = STREAMS[args.stream](_warehouse(spark, args), args.inbox)
-    if args.every:
-        stream.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        jobs.drain(stream)
+    while True:
+        with scratch_scope():
+            STREAMS[args.stream](_warehouse(spark, args), args.inbox)
+        if args.every is None:
+            return
+        time.sleep(args.every)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -145,12 +168,14 @@ def _parser() -> argparse.ArgumentParser:
     add("quarantine", _quarantine, tables, years)
     add("gold", _gold, tables, years)
     add("models", _models, tables, pair, states)
+    add("rollover", _rollover, tables).add_argument("year", type=int, help="the newest year")
     add("merge", _merge, tables).add_argument("updates", help="Parquet file or folder")
+    add("compact", _compact, tables).add_argument("--years", type=int, nargs="+")
 
     stream = add("stream", _stream, tables)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("inbox", help="folder in which files arrive")
-    stream.add_argument("--every", help="keep running, with a batch every, say, '5 minutes'")
+    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running")
 
     named = {"metavar": "name", "help": "see the list command"}
     report = add("report", _report, tables, pair, states, output)
@@ -173,7 +198,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with scratch_scope():
         try:
             report = args.run(start_session(), args)
-        except (FileNotFoundError, MissingColumnsError) as error:
+        except (FileNotFoundError, MissingColumnsError, RegionError) as error:
             raise SystemExit(f"rxlake: {error}") from error
         if report is not None:
             report.show(SHOWN_ROWS, truncate=False)

@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxlake.claims.cleaning import clean_claims, keep_states
 from rxlake.claims.profiles import MEASURES, profiles_from_raw
@@ -22,6 +23,10 @@ from rxlake.sources.warehouse import Warehouse
 Years = Sequence[int] | None
 
 
+class RegionError(ValueError):
+    """A job asks for some states, but the warehouse was loaded with others too."""
+
+
 class Layers(ABC):
     """The data of a job, with the ``settings`` that say which years it is about.
 
@@ -69,11 +74,21 @@ class Layers(ABC):
 
 
 class StoredLayers(Layers):
-    """The tables of a warehouse, which hold the states that were chosen when it was loaded."""
+    """The tables of a warehouse, which hold the states that were chosen when it was loaded.
+
+    Profiles cannot be cut down to a region afterwards, so settings with states must fit that load.
+    """
 
     def __init__(self, warehouse: Warehouse, settings: Settings = NATIONAL):
         super().__init__(warehouse.spark, settings)
         self._warehouse = warehouse
+        if settings.states:
+            states = warehouse.silver.read(settings.years).select("state")
+            if other := states.where(~F.col("state").isin(*settings.states).eqNullSafe(True)).first():
+                raise RegionError(
+                    f"the warehouse also holds claims of the state {other.state}; "
+                    f"load {settings.states_label} into a warehouse of their own"
+                )
 
     def raw(self, years: Years = None) -> DataFrame:
         return self._warehouse.read_bronze(years)

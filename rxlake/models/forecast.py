@@ -7,10 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.claims.labels import label_feature_year
+from rxlake.claims.labels import exact_cutoffs, label_feature_year, label_profiles
 from rxlake.models.baseline import rank_for_review
 from rxlake.models.classifiers import LOGISTIC, ModelSpec, fit_models, score
 from rxlake.models.features import add_features
+from rxlake.schemas import FORECASTS, OUTCOMES, record
 from rxlake.settings import Settings
 from rxlake.sources.scratch import materialize
 from rxlake.sources.warehouse import Warehouse
@@ -57,5 +58,17 @@ def write_forecast(
     forecast = rank_for_review(scored.select("npi", "score")).withColumns(
         {"forecast_year": F.lit(forecast_year), "score_rank": F.col("position")}
     )
-    warehouse.forecasts.replace([forecast_year], forecast)
-    return warehouse.forecasts.read([forecast_year])
+    warehouse.forecasts.replace([forecast_year], forecast.to(record(FORECASTS, OUTCOMES)))
+    return warehouse.forecasts.read([forecast_year]).select(FORECASTS.names)
+
+
+def record_outcomes(warehouse: Warehouse, profiles: DataFrame, year: int) -> None:
+    """Note in the stored forecast for ``year``, if any, who spent what and made the top tenth."""
+    if year not in warehouse.forecasts.periods():
+        return
+    actual = profiles.where(F.col("year") == year)
+    forecast = warehouse.forecasts.read([year]).withColumn("year", F.col("forecast_year"))
+    settled = label_profiles(forecast, actual, exact_cutoffs(actual), years_ahead=0).withColumns(
+        {"outcome": F.col("label"), "actual_brand_cost": F.col("next_brand_cost")}
+    )
+    warehouse.forecasts.rewrite([year], settled)

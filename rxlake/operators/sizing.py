@@ -1,10 +1,8 @@
-"""Partition counts for what adaptive execution cannot resize: caches, state and heavy blocks."""
+"""Partition counts for what adaptive execution cannot resize: caches and heavy blocks."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 _SETTING = "spark.sql.shuffle.partitions"
 
@@ -16,14 +14,3 @@ def tasks_for(stored: DataFrame, rows_per_task: int = 250_000) -> int:
     if most <= cores:
         return most
     return min(max(cores, math.ceil(stored.count() / rows_per_task)), most)
-
-
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Use so many shuffle partitions inside. A stream first started there keeps them for good."""
-    before = spark.conf.get(_SETTING)
-    spark.conf.set(_SETTING, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SETTING, before)

@@ -72,7 +72,7 @@ class Load:
         """A mistyped path would otherwise pass for an empty delivery and wipe out stored years."""
         for year in years:
             files = files_of_year(self.landing, year)
-            if not folders.exists(self.warehouse.spark, files):
+            if not folders.has_files(self.warehouse.spark, files):
                 raise FileNotFoundError(f"nothing to load for {year} at {files}")
 
     def _note(self, stage: str, years: Sequence[int]) -> None:

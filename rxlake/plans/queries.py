@@ -5,37 +5,44 @@ functions of ``bronze``, ``silver``, ``gold``, ``model`` and ``load``, or the co
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.claims.quality import audit_delivery
+from rxlake.functions.money import sum_dollars
 from rxlake.layers import DataFolder
 from rxlake.models.run_log import as_comparison, settings_text
 from rxlake.operators.joins import lookup_join
-from rxlake.plans import bronze, gold, silver
+from rxlake.plans import bronze, gold, history, silver
 from rxlake.plans.load import Load, run_all
 from rxlake.plans.model import run_models
+from rxlake.plans.rollover import roll_over
 from rxlake.plans.seeding import warehouse_with_silver
 from rxlake.schemas import PROFILE_KEY
 from rxlake.settings import NATIONAL, REGIONAL
 from rxlake.sources import folders
 from rxlake.sources.dataset import years_in
 from rxlake.sources.landing import files_of_year, restore_files
+from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import scratch_folder
 from rxlake.sources.warehouse import Warehouse
+from rxlake.streaming.replay import deliveries
 
 # A fixed stamp makes the result of quality_log_append repeatable. Loads use the present time.
 AUDIT_TIME = datetime(2026, 1, 1, tzinfo=UTC)
+# In silver_compaction, the updates received from then on are merged after the compaction.
+COMPACTION_TIME = datetime(2025, 8, 1, tzinfo=UTC)
 
 
 def _landing(data: DataFolder, years: Sequence[int]) -> str:
-    """A new landing folder with the CSV files of these years; a year may well have none."""
+    """A new landing folder with the CSV files of these years, and a blank one for each."""
     landing = scratch_folder(data.spark, "landing")
     restore_files(data.table("claim_files", years), landing)
     for year in years:
-        folders.create(data.spark, files_of_year(landing, year))
+        folders.touch(data.spark, f"{files_of_year(landing, year)}/blank.csv")
     return landing
 
 
@@ -224,6 +231,93 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = data.new_warehouse("claim_files"), _landing(data, NATIONAL.years)
     Load(warehouse, landing, NATIONAL).run(stop_after=("silver", NATIONAL.feature_year))
 
-    reopened = Warehouse(spark, warehouse.schema, warehouse.location, warehouse.shards)
+    reopened = warehouse.reopened()
     Load(reopened, landing, NATIONAL, resume=True).run()
     return reopened.gold.read()
+
+
+def reload_wrong_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What bronze holds after a load, and after reloads from a missing and from an empty folder.
+
+    Both reloads must fail without touching the stored years.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse("claim_files")
+    years, empty = years_in(data.table("claim_files"), "file_year"), scratch_folder(spark, "empty")
+    attempts = {
+        "first_load": _landing(data, years),
+        "missing_path": f"{empty}/missing",
+        "empty_folder": empty,
+    }
+    report = []
+    for attempt, landing in attempts.items():
+        message = None
+        try:
+            bronze.load_bronze(warehouse, landing, years)
+        except FileNotFoundError as error:
+            message = str(error)
+        stored = warehouse.read_bronze(years, strict=False).groupBy("file_year")
+        sizes = stored.agg(F.count("*"), F.count_distinct("prscrbr_npi")).collect()
+        counts = {year: rest for year, *rest in sizes}
+        report += [(attempt, y, bool(message), message, *counts.get(y, (0, 0))) for y in years]
+    columns = "year int, failed boolean, error_text string, stored_rows bigint, stored_ids bigint"
+    return literal_rows(spark, report, f"attempt string, {columns}")
+
+
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's yearly totals and files after merges, after a compaction, and after more merges.
+
+    The compaction is cut off while it swaps years in, and finished from what the warehouse holds.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse, _ = warehouse_with_silver(data)
+    updates, early = data.table("claim_updates"), F.col("received_at") < COMPACTION_TIME
+    for batch in deliveries(updates.where(early), "received_at"):
+        silver.merge_updates(warehouse, batch)
+    report = _silver_totals(warehouse, "merged")
+
+    def cut_off(year: int) -> None:
+        raise InterruptedError(f"stopped after swapping in {year}")
+
+    warehouse.silver.base.on_swap = cut_off
+    with suppress(InterruptedError):
+        warehouse.silver.compact()
+    warehouse = warehouse.reopened()
+    warehouse.silver.compact()
+    report += _silver_totals(warehouse, "compacted")
+
+    silver.merge_updates(warehouse, updates.where(~early))
+    report += _silver_totals(warehouse, "final")
+    totals = "silver_rows bigint, total_claims bigint, total_cost double"
+    return literal_rows(spark, report, f"phase string, year int, {totals}, data_files bigint")
+
+
+def _silver_totals(warehouse: Warehouse, phase: str) -> list[tuple]:
+    years = warehouse.silver.read().groupBy("year")
+    totals = years.agg(F.count("*"), F.try_sum("total_claims"), sum_dollars("total_drug_cost"))
+    files = len(warehouse.silver.files())
+    return [(phase, *year, files) for year in totals.collect()]
+
+
+def claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every claim with the time in which it held, after all updates have come.
+
+    ``history.silver_as_of`` turns it into the silver table of any moment.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse, raw = data.new_warehouse(), data.raw()
+    history.start_history(warehouse, raw, years_in(raw, "file_year"))
+    for batch in deliveries(data.table("claim_updates"), "received_at"):
+        history.record_updates(warehouse, batch)
+    return history.read_history(warehouse)
+
+
+def year_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts after two yearly updates: last year's with its outcomes, and the new one.
+
+    The first update sees nothing of the year that it forecasts.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse()
+    roll_over(warehouse, data.raw(), data.settings.feature_year)
+    return roll_over(warehouse.reopened(), data.raw(), data.settings.label_year)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from rxlake.claims.cleaning import clean_claims, reject_claims
 from rxlake.claims.quality import AFTER, BEFORE, audit_load
-from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
-from rxlake.operators.joins import snapshot
-from rxlake.schemas import CLAIM_KEY
+from rxlake.claims.updates import latest_per_claim, usable_updates
 from rxlake.sources.literals import literal_rows
 from rxlake.sources.warehouse import Warehouse
 
@@ -53,12 +51,11 @@ def quarantine_rejects(warehouse: Warehouse, raw: DataFrame, years: Sequence[int
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Apply raw claim updates to the silver table, and return the winning update of each claim."""
-    return merge_latest(warehouse, usable_updates(updates))
-
-
-def merge_latest(warehouse: Warehouse, usable: DataFrame) -> DataFrame:
-    """Let the latest of each claim's usable updates replace or withdraw its stored rows."""
-    latest = snapshot(latest_per_claim(usable))
-    warehouse.silver.replace_keys(latest.select(*CLAIM_KEY), corrected_claims(latest.rows))
-    return latest.rows
+    """Apply raw claim updates to the silver table, and return those that are usable.
+
+    An update takes effect only if it was issued after all others for its claim, whenever those
+    were merged. So a late one neither undoes a correction nor brings back a withdrawn claim.
+    """
+    usable = usable_updates(updates)
+    warehouse.silver.apply(latest_per_claim(usable))
+    return usable

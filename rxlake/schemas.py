@@ -66,7 +66,10 @@ QUARANTINE = record(RAW_CLAIMS, reasons=TEXT)
 
 BRONZE_ARRIVALS = record(RAW_CLAIMS, file_name=TEXT, batch_id=LONG)
 
-TYPED_UPDATES = record(SILVER, update_id=LONG, issued_at=TIMESTAMP, withdrawn=BOOLEAN)
+# Of two updates to one claim, the one that is greater in these columns wins.
+UPDATE_VERSION = record(issued_at=TIMESTAMP, update_id=LONG)
+
+TYPED_UPDATES = record(SILVER, UPDATE_VERSION, withdrawn=BOOLEAN)
 
 GOLD = record(
     npi=TEXT,
@@ -111,6 +114,9 @@ MODEL_RUNS = record(
 
 FORECASTS = record(npi=TEXT, forecast_year=INT, score=DOUBLE, score_rank=LONG, flagged=BOOLEAN)
 
+# What became of a forecast; null until its year has been loaded.
+OUTCOMES = record(outcome=INT, actual_brand_cost=DOUBLE)
+
 FEED_QUALITY = record(
     issue_date=T.DateType(),
     year=INT,
@@ -124,3 +130,5 @@ FEED_QUALITY = record(
 )
 
 LOAD_PROGRESS = record(load_no=LONG, settings=TEXT, stage=TEXT, year=INT, logged_at=TIMESTAMP)
+
+STREAM_AUDITS = record(inbox=TEXT, year=INT, n_rows=LONG)

@@ -1,5 +1,6 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,22 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(located))
 
 
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may have wildcards, is or holds a file that Spark would not hide."""
+    system, located = _locate(spark, pattern)
+    for status in system.globStatus(located) or []:
+        files = system.listFiles(status.getPath(), True)
+        while files.hasNext():
+            if not files.next().getPath().getName().startswith(("_", ".")):
+                return True
+    return False
+
+
+def without_wildcards(path: str) -> str:
+    """A pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, without the markers and work folders that Spark hides; none if absent."""
     system, located = _locate(spark, path)
@@ -47,6 +64,12 @@ def create(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one of that name."""
+    system, located = _locate(spark, path)
+    system.createNewFile(located)
+
+
 class TemporaryFolder:
     """A newly made, uniquely named folder under ``parent`` that goes when the application ends."""
 

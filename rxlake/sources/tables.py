@@ -4,7 +4,10 @@ All tables are external. Opening one whose files exist but which the catalog has
 in-memory catalog does between applications, registers it again. One job should write at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +17,15 @@ from pyspark.sql import types as T
 from rxlake.operators.joins import Snapshot, lookup_join, snapshot
 from rxlake.sources import folders
 from rxlake.sources.literals import literal_rows
+from rxlake.sources.scratch import materialize
 
 _SHARD_PREFIX = "shard_of_"
+_UNFINISHED = T.StructType([T.StructField("period", T.LongType())])
 
 Partition = tuple[int, int]
 
 
-def _partition_of_file(path: str) -> Partition:
+def partition_of_file(path: str) -> Partition:
     period, shard = (int(folder.split("=")[1]) for folder in path.split("/")[-3:-1])
     return period, shard
 
@@ -61,7 +66,7 @@ class ReloadedTable(Table):
 
 
 class LogTable(Table):
-    """A table that is only ever appended to."""
+    """A table that is appended to, and at most emptied as a whole."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: T.StructType):
         super().__init__(spark, name, location)
@@ -78,16 +83,22 @@ class LogTable(Table):
         """Append a few rows, given in the order of the columns, as a single file."""
         self.append(literal_rows(self.spark, records, self.schema).coalesce(1))
 
+    def clear(self) -> None:
+        literal_rows(self.spark, [], self.schema).write.insertInto(self.name, overwrite=True)
+
 
 class PartitionedTable(Table):
     """A table partitioned by a period, such as the year, and within it by a hash of a key.
 
-    A change rewrites only the partitions that it touches. New files are staged and swapped in when
-    the whole job has succeeded, so a failed job or a lost executor leaves the stored rows as they
-    were. The number of shards is part of the partition column's name, so a table keeps the number
-    it was created with, whatever it is opened with later.
+    New files are swapped in when the whole job has succeeded, so a failed job or a lost executor
+    leaves the stored rows as they were. The number of shards is part of the partition column's
+    name, so a table keeps the number it was created with, whatever it is opened with later.
+
+    ``on_swap``, if set, is told of every period that ``rewrite`` has put in place.
     """
 
+    on_swap: Callable[[int], None] | None = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -100,6 +111,7 @@ class PartitionedTable(Table):
     ):
         super().__init__(spark, name, location)
         self.columns = schema.names
+        self._schema = schema
         self._period = period
         self._shard_key = shard_key
         if not spark.catalog.tableExists(name):
@@ -107,9 +119,12 @@ class PartitionedTable(Table):
         self._stored_columns = spark.table(name).columns
         self._shard = self._stored_columns[-1]
         self.shards = int(self._shard.removeprefix(_SHARD_PREFIX))
+        self._maybe_unfinished = folders.exists(spark, f"{location}_unfinished")
+        self._finish_rewrite()
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some periods."""
+        self._finish_rewrite()
         rows = self._current_rows()
         if periods is not None:
             rows = rows.where(F.col(self._period).isin(list(periods)))
@@ -117,19 +132,36 @@ class PartitionedTable(Table):
 
     def read_keys(self, keys: Snapshot) -> DataFrame:
         """The rows that agree with a row of ``keys``, which must have the period and shard key."""
+        self._finish_rewrite()
         candidates = self._read_partitions(self._partitions_of(keys.rows))
         return lookup_join(candidates, keys, keys.rows.columns, "left_semi").select(self.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        self._clustered(self._with_shard(rows)).write.insertInto(self.name)
+    def files(self) -> list[str]:
+        return self.read().inputFiles()
+
+    def periods(self) -> list[int]:
+        """The periods that have any file."""
+        return sorted({partition_of_file(file)[0] for file in self.files()})
 
-    def append_missing(self, offered: DataFrame) -> None:
-        """Append those offered rows that equal no stored row; safe to repeat.
+    def append(self, rows: DataFrame, file_prefix: str = "part") -> None:
+        self._finish_rewrite()
+        rows.sparkSession.sql(
+            f"INSERT INTO {self.name} WITH ('mapreduce.output.basename' = '{file_prefix}') "
+            "SELECT * FROM {rows}",
+            rows=self._clustered(self._with_shard(rows)),
+        )
+
+    def missing_from(self, files: Sequence[str], offered: DataFrame) -> DataFrame:
+        """Those of the distinct offered rows that equal no row in these files of the table.
 
-        The offered rows must be distinct, and should be on disk as they are read several times.
         Hashes single out the few stored rows that could be equal; only those are compared in full.
         """
+        if not files:
+            return offered
+        offered = materialize(offered)
+        names = [file.rpartition("/")[2] for file in files]
         stored = self._read_partitions(self._partitions_of(offered))
+        stored = stored.where(F.col("_metadata.file_name").isin(names))
         digest = F.xxhash64(*self.columns).alias("digest")
         digests = snapshot(offered.select(digest))
         if not digests.small:
@@ -138,18 +170,55 @@ class PartitionedTable(Table):
         row = F.struct(*self.columns).alias("row")
         suspects = lookup_join(stored.select(digest, row), digests, ["digest"], "left_semi")
         missing = lookup_join(offered.select(digest, row), suspects, ["digest", "row"], "left_anti")
-        self.append(missing.select("row.*"))
+        return missing.select("row.*")
 
     def replace(self, periods: Iterable[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of these periods. A row of another period is refused."""
-        self._overwrite(set(product(periods, range(self.shards))), rows)
+        """Make ``rows`` the whole content of these periods. A row of another period is refused.
+
+        The swap is not atomic, so the rows must come from elsewhere, to be replaced again after a
+        crash. For rows that are derived from this table, use ``rewrite``.
+        """
+        self._finish_rewrite()
+        self._overwrite(periods, rows)
+
+    def rewrite(self, periods: Sequence[int], rows: DataFrame) -> None:
+        """As ``replace``, in few files, and without loss wherever it is interrupted.
 
-    def replace_keys(self, keys: Snapshot, rows: DataFrame) -> None:
-        """Delete every stored row of ``keys`` and insert ``rows``, which belong to those keys."""
-        touched = self._partitions_of(keys.rows)
-        if touched:
-            kept = lookup_join(self._read_partitions(touched), keys, keys.rows.columns, "left_anti")
-            self._overwrite(touched, kept.unionByName(rows.select(self.columns)))
+        The rows are first stored beside the table, and only then are the periods noted as
+        unfinished. Whoever next opens or uses the table completes a swap that is so noted.
+        """
+        self._finish_rewrite()
+        if periods:
+            self._staged.replace(periods, rows.hint("rebalance", self._period))
+            self._maybe_unfinished = True
+            self._unfinished.append_records([period] for period in periods)
+            self._finish_rewrite()
+
+    def clear(self, periods: Iterable[int]) -> None:
+        for partition in set(map(partition_of_file, self.read(periods).inputFiles())):
+            self._clear(partition)
+
+    @cached_property
+    def _staged(self) -> PartitionedTable:
+        address = self.spark, f"{self.name}_staged", f"{self.location}_staged"
+        return PartitionedTable(*address, self._schema, self._period, self._shard_key, self.shards)
+
+    @cached_property
+    def _unfinished(self) -> LogTable:
+        address = self.spark, f"{self.name}_unfinished", f"{self.location}_unfinished"
+        return LogTable(*address, _UNFINISHED)
+
+    def _finish_rewrite(self) -> None:
+        if not self._maybe_unfinished:
+            return
+        if periods := sorted(row.period for row in self._unfinished.read().collect()):
+            for period in periods:
+                self._overwrite([period], self._staged.read([period]).hint("rebalance"))
+                if self.on_swap:
+                    self.on_swap(period)
+            self._unfinished.clear()
+            self._staged.clear(periods)
+        self._maybe_unfinished = False
 
     def _register(self, schema: T.StructType, shards: int) -> None:
         """Enter the table in the catalog, along with any partitions that its folder has already."""
@@ -189,8 +258,9 @@ class PartitionedTable(Table):
         rows = self._current_rows()
         return rows.where(self._within(partitions)).select(self.columns)
 
-    def _overwrite(self, partitions: set[Partition], rows: DataFrame) -> None:
-        """Replace exactly these partitions. A stray row fails the write before it is committed."""
+    def _overwrite(self, periods: Iterable[int], rows: DataFrame) -> None:
+        """Replace exactly these periods. A stray row fails the write before it is committed."""
+        partitions = set(product(periods, range(self.shards)))
         refusal = F.format_string(
             f"{self.name}: a row with {self._period} %s is outside what is being replaced",
             self._period,
@@ -208,7 +278,7 @@ class PartitionedTable(Table):
         # A dynamic overwrite leaves alone the partitions that it has no rows for.
         if old_files:
             survivors = old_files.intersection(self._read_partitions(partitions).inputFiles())
-            for partition in partitions.intersection(map(_partition_of_file, survivors)):
+            for partition in partitions.intersection(map(partition_of_file, survivors)):
                 self._clear(partition)
 
     def _clear(self, partition: Partition) -> None:

@@ -10,12 +10,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rxlake import schemas
 from rxlake.sources import folders
 from rxlake.sources.columns import has_column, require_columns
 from rxlake.sources.literals import literal_rows
+from rxlake.sources.merged_table import MergedTable
 from rxlake.sources.scratch import at_scope_end, scratch_folder
 from rxlake.sources.tables import LogTable, PartitionedTable, ReloadedTable
 
@@ -33,7 +33,7 @@ class Warehouse:
     """Creates the schema if it is missing; each table is created when it is first used.
 
     ``shards`` is the number of prescriber shards per year in tables that do not exist yet. More
-    shards let a small batch of updates rewrite less.
+    shards let a small batch of updates read less.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str, shards: int = 1):
@@ -55,6 +55,10 @@ class Warehouse:
         at_scope_end(lambda: spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE"))
         return cls(spark, schema, location, shards_for(input_bytes))
 
+    def reopened(self) -> Warehouse:
+        """The same tables as a later run finds them, knowing only what is stored."""
+        return Warehouse(self.spark, self.schema, self.location, self.shards)
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
@@ -71,12 +75,18 @@ class Warehouse:
         )
 
     def read_bronze(self, years: Sequence[int] | None = None, strict: bool = True) -> DataFrame:
-        """The bronze tables of some or all years together, as raw claims.
+        """The loaded and the streamed bronze rows of some or all years, as raw claims.
 
         A column that a year lacks is null there; with ``strict``, a required one is an error.
         """
         raw = literal_rows(self.spark, [], schemas.RAW_CLAIMS)
-        for year in self.bronze_years() if years is None else years:
+        if folders.exists(self.spark, self.path("bronze_arrivals")):
+            raw = self.bronze_arrivals.read().select(schemas.RAW_CLAIMS.names)
+            raw = raw if years is None else raw.where(F.col("file_year").isin(list(years)))
+        streamed, loaded = raw, self.bronze_years()
+        for year in loaded if years is None else years:
+            if year not in loaded and not streamed.where(F.col("file_year") == year).isEmpty():
+                continue
             table = self.bronze(year)
             rows = table.read()
             if strict:
@@ -94,14 +104,16 @@ class Warehouse:
         )
 
     @cached_property
-    def silver(self) -> PartitionedTable:
-        """Typed, valid and distinct claims."""
-        return self._yearly("silver_claims", schemas.SILVER)
+    def silver(self) -> MergedTable:
+        """Typed, valid and distinct claims, as changed by the latest update of each."""
+        layout = schemas.SILVER, schemas.CLAIM_KEY, schemas.UPDATE_VERSION
+        return MergedTable(*self._address("silver_claims"), *layout, self.shards)
 
     @cached_property
-    def gold(self) -> PartitionedTable:
+    def gold(self) -> MergedTable:
         """One spending profile per prescriber and year."""
-        return self._yearly("gold_profiles", schemas.GOLD)
+        layout = schemas.GOLD, schemas.PROFILE_KEY, schemas.record(revision=schemas.LONG)
+        return MergedTable(*self._address("gold_profiles"), *layout, self.shards)
 
     @cached_property
     def quarantine(self) -> PartitionedTable:
@@ -111,9 +123,10 @@ class Warehouse:
         )
 
     @cached_property
-    def update_history(self) -> PartitionedTable:
-        """Streamed updates seen so far, withdrawals included."""
-        return self._yearly("update_history", schemas.TYPED_UPDATES)
+    def claim_versions(self) -> PartitionedTable:
+        """Original claims, which have no update id, and every update that was made to them."""
+        layout = schemas.TYPED_UPDATES, "year", "npi"
+        return PartitionedTable(*self._address("claim_versions"), *layout, self.shards)
 
     @cached_property
     def feed_quality(self) -> PartitionedTable:
@@ -125,9 +138,8 @@ class Warehouse:
     @cached_property
     def forecasts(self) -> PartitionedTable:
         """Prescribers ranked by their chance of being top spenders in a coming year."""
-        return PartitionedTable(
-            *self._address("forecasts"), schemas.FORECASTS, "forecast_year", "npi"
-        )
+        schema = schemas.record(schemas.FORECASTS, schemas.OUTCOMES)
+        return PartitionedTable(*self._address("forecasts"), schema, "forecast_year", "npi")
 
     @cached_property
     def quality_log(self) -> LogTable:
@@ -144,8 +156,10 @@ class Warehouse:
         """The layers and years that each load has finished."""
         return LogTable(*self._address("load_progress"), schemas.LOAD_PROGRESS)
 
+    @cached_property
+    def stream_audits(self) -> LogTable:
+        """How many rows of each year an inbox held when that year was audited."""
+        return LogTable(*self._address("stream_audits"), schemas.STREAM_AUDITS)
+
     def _address(self, table: str) -> tuple[SparkSession, str, str]:
         return self.spark, f"{self.schema}.{table}", self.path(table)
-
-    def _yearly(self, table: str, schema: T.StructType) -> PartitionedTable:
-        return PartitionedTable(*self._address(table), schema, "year", "npi", self.shards)

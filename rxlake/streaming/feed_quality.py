@@ -1,8 +1,5 @@
 """Daily quality checks of the update feed. They work on a stream and on a table alike."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +7,7 @@ from rxlake.claims.cleaning import is_valid, type_claims
 from rxlake.claims.quality import NULL_RATE_LIMITS
 from rxlake.functions.numbers import ratio
 from rxlake.schemas import FEED_QUALITY
+from rxlake.streaming.copies import without_copies
 
 FEED_DAY = ["issue_date", "year"]
 
@@ -31,7 +29,7 @@ def daily_feed_quality(updates: DataFrame) -> DataFrame:
     null_rate = F.zeroifnull(ratio("no_specialty", F.col("updates") - F.col("withdrawals")))
     passed = (F.col("invalid_rows") == 0) & (null_rate <= NULL_RATE_LIMITS["specialty"])
     return (
-        _without_copies(flags)
+        without_copies(flags)
         .groupBy(FEED_DAY)
         .agg(F.count("*").alias("updates"), *[F.count_if(name).alias(name) for name in counted])
         .withColumns({"specialty_null_rate": null_rate, "passed": passed})
@@ -50,18 +48,3 @@ def _counted() -> dict[str, Column]:
         "negative_cost_rows": kept & (F.col("total_drug_cost") < 0),
         "no_specialty": kept & F.col("specialty").isNull(),
     }
-
-
-def _without_copies(rows: DataFrame) -> DataFrame:
-    """``distinct``, which on a stream would send every copy of a row to the same task.
-
-    A sender that is stuck on one update can flood the feed, so copies are first thinned out where
-    they are read.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).distinct()

@@ -1,19 +1,20 @@
 """The streams, run over a data folder that arrives in three deliveries, with restarts between."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rxlake.functions.money import sum_dollars
 from rxlake.layers import DataFolder
-from rxlake.operators.sizing import shuffle_partitions, tasks_for
 from rxlake.plans.seeding import warehouse_with_silver
-from rxlake.streaming import jobs
-from rxlake.streaming.replay import dealt_out, in_order_of, replay_files, replay_rows
+from rxlake.streaming import audited, jobs
+from rxlake.streaming.replay import dealt_out, drained, in_order_of, replay_files, replay_rows
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows, with their file's name, after every CSV file has landed and been loaded once."""
     data = DataFolder(spark, data_dir)
     warehouse = data.new_warehouse("claim_files")
-    replay_files(jobs.bronze_stream, warehouse, data.table("claim_files"))
+    replay_files(drained(jobs.bronze_stream), warehouse, data.table("claim_files"))
     return warehouse.bronze_arrivals.read().drop("batch_id")
 
 
@@ -24,18 +25,18 @@ def stream_silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = DataFolder(spark, data_dir)
     warehouse = data.new_warehouse()
-    replay_rows(jobs.silver_stream, warehouse, data.raw(), dealt_out())
+    replay_rows(drained(jobs.silver_stream), warehouse, data.raw(), dealt_out())
     return warehouse.silver.read()
 
 
 def stream_gold_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table, kept current batch by batch while the raw claims streamed in.
 
-    Profiles are rebuilt from silver rather than added to, which keeps their drug counts exact.
+    The stream remembers each prescriber's ingredients, which keeps the drug counts exact.
     """
     data = DataFolder(spark, data_dir)
     warehouse = data.new_warehouse()
-    replay_rows(jobs.gold_stream, warehouse, data.raw(), dealt_out())
+    replay_rows(drained(jobs.gold_stream), warehouse, data.raw(), dealt_out())
     return warehouse.gold.read()
 
 
@@ -47,7 +48,8 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse, _ = warehouse_with_silver(data)
     updates = data.table("claim_updates")
-    replay_rows(jobs.update_stream, warehouse, updates, in_order_of(updates, "received_at"))
+    delivery = in_order_of(updates, "received_at")
+    replay_rows(drained(jobs.update_stream), warehouse, updates, delivery)
     return warehouse.silver.read()
 
 
@@ -59,7 +61,35 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse, updates = data.new_warehouse("claim_updates"), data.table("claim_updates")
     delivery = in_order_of(updates, "received_at")
-    # Every batch commits every partition of the state, and here the feed's whole size is known.
-    with shuffle_partitions(spark, tasks_for(updates)):
-        replay_rows(jobs.feed_quality_stream, warehouse, updates, delivery)
+    replay_rows(drained(jobs.feed_quality_stream), warehouse, updates, delivery)
     return warehouse.feed_quality.read()
+
+
+def stream_audited_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest quality verdicts after CSV files have streamed through bronze, silver and gold.
+
+    Beside each verdict stand its year's rows in every layer and its brand cost.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = data.new_warehouse("claim_files")
+    replay_files(audited.load_files, warehouse, data.table("claim_files", data.settings.years))
+
+    layers = (
+        warehouse.read_bronze()
+        .select(F.col("file_year").alias("year"), F.lit("bronze"), F.lit(0.0))
+        .union(warehouse.silver.read().select("year", F.lit("silver"), F.lit(0.0)))
+        .union(warehouse.gold.read().select("year", F.lit("gold"), "brand_cost"))
+        .toDF("year", "layer", "brand_cost")
+    )
+    sizes = layers.groupBy("year").agg(
+        *[F.count_if(F.col("layer") == n).alias(f"{n}_rows") for n in ("bronze", "silver", "gold")],
+        sum_dollars("brand_cost").alias("brand_cost"),
+    )
+    newest = F.max_by(F.struct("check_value", "threshold", "passed"), "checked_at")
+    return (
+        warehouse.quality_log.read()
+        .groupBy(F.col("file_year").alias("year"), "stage", "check_name")
+        .agg(newest.alias("newest"))
+        .select("year", "stage", "check_name", "newest.*")
+        .join(sizes, "year")
+    )

@@ -59,6 +59,8 @@ def warehouse(new_warehouse):
 
 @pytest.fixture(scope="session")
 def given_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the given tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

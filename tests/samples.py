@@ -85,6 +85,8 @@ def _odd_files(rng, year):
         "0000000010,Too,many,fields,CT,Skin Care,Brandol,Genol,12,1,1,5,,,x,y",
         "#0000000011,not a comment",
         ",,,",
+        "\t",
+        " \t ",
     ]
     reordered = csv_text(
         [row | {"Src_Flag": "Y"} for row in rows[150:]], ["Src_Flag", *reversed(RAW_TEXT_COLUMNS)]

@@ -90,3 +90,32 @@ def test_a_query_leaves_no_temporary_warehouse_in_the_catalog(spark, odd_folder,
     main(["query", "rejected_claims", odd_folder])
     assert "bad_npi" in capsys.readouterr().out
     assert spark.sql("SHOW SCHEMAS").count() == before
+
+
+def test_a_mistyped_bronze_path_fails_and_keeps_the_table(spark, schema, command, tmp_path):
+    land(tmp_path / "landing", 2023, "claims.csv", csv_text([claim(1)]))
+    command("bronze", tmp_path / "landing")
+    (tmp_path / "bare" / "file_year=2023").mkdir(parents=True)
+    for wrong in ("landnig", "bare"):
+        with pytest.raises(SystemExit, match=f"{wrong} has no file"):
+            command("bronze", tmp_path / wrong)
+    assert spark.table(f"{schema}.bronze_claims_2023").count() == 1
+
+
+def test_streamed_files_are_audited_and_can_be_compacted(spark, schema, command, tmp_path):
+    land(tmp_path / "landing", 2023, "a.csv", csv_text([claim(1, prscrbr_state_abrvtn="NY")]))
+    command("stream", "files", tmp_path / "landing")
+    command("compact")
+    assert "duplicate_keys" in command("report", "quality_history")
+    assert values(spark.table(f"{schema}.gold_profiles"), "npi") == [npi(1)]
+
+    for regional in (["report", "top_brand_spenders"], ["models"]):
+        with pytest.raises(SystemExit, match="also holds claims of the state NY"):
+            command(*regional, "--states", "CT")
+
+
+def test_the_yearly_update_runs_from_bronze(command, tmp_path):
+    for year in (2023, 2024):
+        land(tmp_path / "landing", year, "claims.csv", csv_text([claim(1), claim(2)]))
+    command("bronze", tmp_path / "landing")
+    assert "|2025 " in command("rollover", 2024)

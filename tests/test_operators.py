@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from rxlake.operators.bootstrap import bootstrap_metrics, poisson_weights
 from rxlake.operators.components import connected_components
 from rxlake.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, snapshot
-from rxlake.operators.ordering import exact_quantiles, running_totals, value_ranks, with_position
+from rxlake.operators.ordering import (
+    exact_quantiles,
+    running_totals,
+    value_ranks,
+    with_next,
+    with_position,
+)
 from rxlake.operators.ranking_metrics import binned_auroc, flag_top, ranking_metrics, roc_curve
-from rxlake.operators.sizing import shuffle_partitions, tasks_for
+from rxlake.operators.sizing import tasks_for
 from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import materialize
 from tests.helpers import configured, pairwise_auroc, values
@@ -62,6 +68,20 @@ def test_one_group_is_ranked_by_several_tasks(spark, like_large_data):
     assert len(sizes) > 1 and max(sizes) < 0.7 * 5000
 
 
+def test_the_next_value_is_found_across_slices(spark, like_large_data):
+    rows = scored_rows()
+    found = with_next(literal_rows(spark, rows, SCORED), ["grp"], "id", "next_id")
+    assert dict(values(found, "id", "next_id")) == {
+        i: min((r[1] for r in rows if r[0] == group and r[1] > i), default=None)
+        for group, i, _, _ in rows
+    }
+
+
+def test_only_the_slice_around_a_quantile_is_ranked(spark, like_large_data):
+    near = dict(values(value_ranks(spark.range(5000), [], "id", near=TENTH), "id", "below"))
+    assert near[499] == 499 and len(near) < 2000
+
+
 def test_value_ranks_count_rows_below_equal_and_above(spark, either_size):
     rows = scored_rows()
     ranks = value_ranks(literal_rows(spark, rows, SCORED), ["grp"], "score").collect()
@@ -114,7 +134,7 @@ def test_rows_that_compress_well_are_not_taken_for_small(spark):
 def test_tasks_grow_with_the_rows_from_one_per_core_to_the_sessions_limit(spark):
     cores = spark.sparkContext.defaultParallelism
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    with shuffle_partitions(spark, 3 * cores):
+    with configured(spark, {"spark.sql.shuffle.partitions": 3 * cores}):
         tasks = [tasks_for(spark.range(rows * cores), rows_per_task=10) for rows in (0, 20, 900)]
     assert tasks == [cores, 2 * cores, 3 * cores]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before

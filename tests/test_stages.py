@@ -189,3 +189,31 @@ def test_the_preview_shows_ten_rows_of_the_feature_year_as_delivered(spark, odd_
     shown = all_queries()["bronze_preview"](spark, odd_folder).toArrow().to_pylist()
     assert len(shown) == 10
     assert all(row["file_year"] == 2023 and row in delivered for row in shown)
+
+
+def test_bronze_holds_a_row_for_every_data_line(spark, odd_folder):
+    lines = all_queries()["csv_header_check"](spark, odd_folder)
+    stored = all_queries()["bronze_ingest"](spark, odd_folder)
+    assert stored.count() == sum(values(lines, "data_lines"))
+
+
+def test_reloads_from_wrong_paths_fail_and_change_no_count(spark, odd_folder):
+    ids = expected(odd_folder, "bronze_ingest").to_pandas().groupby("file_year").prscrbr_npi
+    counts = [(year, len(of_year), of_year.nunique()) for year, of_year in ids]
+    report = all_queries()["reload_wrong_path"](spark, odd_folder)
+    assert values(report, "year", "stored_rows", "stored_ids") == sorted(counts * 3)
+    failed = dict(values(report, "attempt", "failed"))
+    assert failed == {"first_load": False, "missing_path": True, "empty_folder": True}
+
+
+def test_streamed_odd_files_end_with_the_verdicts_of_a_batch_audit(spark, odd_folder, tmp_path):
+    delivered = expected(odd_folder, "bronze_ingest").to_pylist()
+    bronze = [row for row in delivered if row["file_year"] in NATIONAL.years]
+    folder = write_data_folder(tmp_path, raw_claims=bronze)
+    wanted, gold = expected(folder, "quality_report"), expected(folder, "gold_profiles").to_pandas()
+
+    found = all_queries()["stream_audited_load"](spark, odd_folder).toArrow()
+    assert_same_table(found.select(wanted.column_names), wanted)
+    totals = found.to_pandas().drop_duplicates("year").sum()
+    sizes = [len(bronze), len(expected(folder, "silver_claims")), len(gold), gold.brand_cost.sum()]
+    assert list(totals["bronze_rows":]) == pytest.approx(sizes)

@@ -8,9 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxlake import schemas
-from rxlake.plans.silver import store_silver
-from rxlake.streaming import jobs
-from tests.helpers import claim, csv_text, frame, land, npi, update, values, write_parquet
+from rxlake.claims.queries import quality_report
+from rxlake.layers import StoredLayers
+from rxlake.plans.silver import merge_updates, store_silver
+from rxlake.streaming import audited, jobs
+from tests.helpers import (
+    claim,
+    csv_text,
+    data_files,
+    frame,
+    land,
+    npi,
+    update,
+    values,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -43,7 +55,7 @@ def test_each_file_is_loaded_once_and_by_its_own_header(warehouse, inbox):
     land(inbox, 2023, "first file.csv", csv_text([claim(1), claim(1)]))
     jobs.drain(jobs.bronze_stream(warehouse, str(inbox)))
     land(inbox, 2024, "b.csv", "\nTOT_CLMS,Extra,Prscrbr_NPI\n5,x,0000000002\n")
-    land(inbox, 2024, "c.csv", "\ufeffprscrbr_npi\r\n0000000003\r\n")
+    land(inbox, 2024, "c[1]*.csv", "\ufeffprscrbr_npi\r\n0000000003\r\n")
     jobs.drain(jobs.bronze_stream(warehouse, str(inbox)))
     repeat_last_batch(jobs.bronze_stream, warehouse, inbox)
 
@@ -52,7 +64,7 @@ def test_each_file_is_loaded_once_and_by_its_own_header(warehouse, inbox):
         (npi(1), "20", "first file.csv", 2023),
         (npi(1), "20", "first file.csv", 2023),
         (npi(2), "5", "b.csv", 2024),
-        (npi(3), None, "c.csv", 2024),
+        (npi(3), None, "c[1]*.csv", 2024),
     ]
 
 
@@ -69,7 +81,7 @@ def test_gold_catches_up_after_a_failure_between_silver_and_gold(warehouse, deli
     assert values(warehouse.gold.read(), "specialty") == ["Heart Care", "Skin Care"]
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(jobs, "refresh_profiles", lambda *_: 1 / 0)
+        patch.setattr(jobs, "upsert_profiles", lambda *_: 1 / 0)
         deliver(jobs.gold_stream, [claim(1, generic="Other"), claim(2)])
     deliver(jobs.gold_stream, [])
 
@@ -120,3 +132,68 @@ def test_batches_leave_nothing_behind_in_scratch_space(spark, deliver):
     before = set(scratch.iterdir())
     deliver(jobs.gold_stream, [claim(1)])
     assert set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize("stream", [jobs.silver_stream, jobs.gold_stream])
+def test_a_batch_reads_nothing_that_earlier_batches_put_in_silver(warehouse, deliver, stream):
+    deliver(stream, [claim(1), claim(2)])
+    earlier = {Path(file): Path(file).read_bytes() for file in data_files(warehouse.silver.location)}
+    for file in earlier:
+        file.write_bytes(b"made unreadable for the test")
+    deliver(stream, [claim(1), claim(1, cost="5")])
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert values(warehouse.silver.read(), "total_drug_cost") == [5, 100, 100]
+    if stream is jobs.gold_stream:
+        assert values(warehouse.gold.read(), "total_cost") == [100, 105]
+
+
+def test_a_stream_takes_loaded_merged_and_compacted_rows_into_account(spark, warehouse, deliver):
+    store_silver(warehouse, frame(spark, [claim(1), claim(1, generic="Other")]), [2023])
+    deliver(jobs.gold_stream, [claim(1), claim(1, 2024), claim(1, 2024, generic="Other")])
+    assert values(warehouse.gold.read(), "year", "total_cost") == [(2023, 200), (2024, 200)]
+
+    withdrawal = update(1, day=0, withdrawn=True, year=2024, generic="Other")
+    merge_updates(warehouse, frame(spark, [withdrawal], schemas.CLAIM_UPDATES))
+    deliver(jobs.gold_stream, [claim(1, 2024, cost="1")])
+    assert values(warehouse.gold.read([2024]), "total_cost") == [101]
+
+    warehouse.silver.compact()
+    deliver(jobs.gold_stream, [claim(1, 2024, cost="2"), claim(1, generic="Other")])
+    assert values(warehouse.gold.read(), "year", "total_cost") == [(2023, 200), (2024, 103)]
+
+
+def test_a_stream_keeps_its_state_on_disk_and_its_settings_to_itself(spark, warehouse, inbox):
+    before = spark.conf.getAll
+    write_parquet(inbox / "feed.parquet", [update(1, day=0)], schemas.CLAIM_UPDATES)
+    stream = jobs.feed_quality_stream(warehouse, str(inbox)).trigger(availableNow=True).start()
+    assert spark.conf.getAll == before
+    stream.awaitTermination()
+    assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
+
+
+def test_each_run_audits_the_whole_of_the_years_that_it_loaded(warehouse, inbox, caplog):
+    land(inbox, 2023, "a.csv", csv_text([claim(1)]))
+    land(inbox, 2024, "a.csv", csv_text([claim(None)]))
+    audited.load_files(warehouse, str(inbox))
+    land(inbox, 2023, "b.csv", csv_text([claim(1), claim(2)]))
+    with caplog.at_level(logging.WARNING, "rxlake"):
+        for _ in range(2):
+            audited.load_files(warehouse, str(inbox))
+
+    checks = warehouse.quality_log.read().where("check_name = 'duplicate_keys'")
+    before = checks.where("stage = 'before_cleaning'")
+    assert values(before, "file_year", "check_value") == [(2023, 0), (2023, 1), (2024, 0)]
+    assert warehouse.quality_log.read().count() == 3 * 16
+    assert "2023 before_cleaning: duplicate_keys failed" in caplog.text
+    assert values(warehouse.gold.read(), "npi", "total_cost") == [(npi(1), 100), (npi(2), 100)]
+
+
+def test_audits_see_streamed_bronze_beside_loaded_bronze(spark, warehouse, inbox):
+    warehouse.bronze(2023).overwrite(frame(spark, [claim(1), claim(2)]).drop("file_year"))
+    for year in (2023, 2024):
+        land(inbox, year, "a.csv", csv_text([claim(3), claim(None)]))
+    jobs.drain(jobs.bronze_stream(warehouse, str(inbox)))
+    report = quality_report(spark, StoredLayers(warehouse)).where("NOT passed")
+    assert values(report, "year", "check_value") == [(2023, 0.25), (2024, 0.5)]
+    assert warehouse.read_bronze([2024]).count() == 2
