@@ -64,6 +64,11 @@ def sum_where(condition: Column, value: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
 
 
+def sum_of_sums(count: str) -> Column:
+    """Aggregate: the total of counts, null if it or one of them needs more than 64 bits."""
+    return F.when(F.count(count) == F.count("*"), F.try_sum(count))
+
+
 def correlation(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson's r, null for a constant column, on which ``corr`` raises in ANSI mode."""
     r = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.drugs import is_brand, is_generic, is_vaccine
 from rxlake.functions.money import from_micros, sum_dollars, to_micros
-from rxlake.functions.numbers import ratio
+from rxlake.functions.numbers import ratio, sum_of_sums
 from rxlake.operators.components import connected_components
 from rxlake.operators.joins import lookup_join
 from rxlake.schemas import DRUG
@@ -20,7 +20,7 @@ def classify_drugs(claims: DataFrame) -> DataFrame:
     """Every drug's class and volume. The name rules run once per drug, not per claim."""
     volumes = {
         "silver_rows": F.count("*"),
-        "total_claims": F.sum("total_claims"),
+        "total_claims": F.try_sum("total_claims"),
         "total_cost": sum_dollars("total_drug_cost"),
     }
     drugs = claims.groupBy(DRUG).agg(*[value.alias(name) for name, value in volumes.items()])
@@ -49,7 +49,7 @@ def spend_trend(claims: DataFrame) -> DataFrame:
         claims.groupBy("year", *DRUG)
         .agg(
             F.count_distinct("npi").alias("prescribers"),
-            F.sum("total_claims").alias("total_claims"),
+            F.try_sum("total_claims").alias("total_claims"),
             sum_dollars("total_drug_cost").alias("total_cost"),
         )
         .withColumn("cost_per_claim", ratio("total_cost", "total_claims"))
@@ -73,7 +73,7 @@ def price_quantiles(claims: DataFrame) -> DataFrame:
 def prescriber_reach(claims: DataFrame) -> DataFrame:
     """Estimated prescribers of each ingredient by year; merging the sketches gives 'all' years."""
     yearly = claims.groupBy("generic_name", "year").agg(
-        F.sum("total_claims").alias("total_claims"),
+        F.try_sum("total_claims").alias("total_claims"),
         F.hll_sketch_agg("npi", _REACH_SKETCH_BITS).alias("sketch"),
     )
     periods = F.array(F.col("year").cast("string"), F.lit("all"))
@@ -81,7 +81,7 @@ def prescriber_reach(claims: DataFrame) -> DataFrame:
         yearly.withColumn("period", F.explode(periods))
         .groupBy("generic_name", "period")
         .agg(
-            F.sum("total_claims").alias("total_claims"),
+            sum_of_sums("total_claims").alias("total_claims"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("prescribers"),
         )
     )

@@ -10,13 +10,15 @@ from rxlake.operators.joins import lookup_join
 from rxlake.schemas import DRUG
 from rxlake.sources.scratch import materialize
 
-# A drug on fewer rows than this has too noisy a price to judge.
-MIN_ROWS = 5
 # Brands cost several times their generic; one that costs at most this much is priced like it.
 GENERIC_LIKE_PRICE = 1.5
+# Where there is no generic, a brand that costs less than this share of another may be its copy.
+BIOSIMILAR_PRICE = 0.85
+# A drug's price starts from this many rows at the price that its name leads one to expect.
+PRIOR_ROWS = 3
 # A drug's vaccine affinity starts from this many prescribers of an ordinary drug.
 PRIOR_PRESCRIBERS = 10
-# A biosimilar carries the name of its ingredient followed by a hyphen and four letters.
+# A biosimilar may carry the name of its ingredient followed by a hyphen and four letters.
 _BIOSIMILAR_NAME = r"\A(.+)-[A-Z]{4}\z"
 
 
@@ -31,7 +33,7 @@ def _drug_evidence(claims: DataFrame) -> DataFrame:
         claims.groupBy("npi", *DRUG)
         .agg(
             F.count("*").alias("rows"),
-            F.sum("total_claims").alias("total_claims"),
+            F.sum(F.col("total_claims").cast("double")).alias("total_claims"),
             F.sum(to_micros("total_drug_cost")).alias("micros"),
         )
         .withColumn("vaccine_rows", F.when(is_vaccine(), F.col("rows")).otherwise(0))
@@ -61,73 +63,101 @@ def _price_of(chosen: Column) -> Column:
     return ratio(sum_where(chosen, "total_cost"), sum_where(chosen, "total_claims"))
 
 
-def _finding(suspected: str, evidence: str, observed: Column, benchmark: Column) -> Column:
+def _shrunk_price(expected: Column) -> Column:
+    """The drug's price drawn towards the expected one, the more so the fewer rows it has."""
+    weight = _price_confidence()
+    return F.pow("cost_per_claim", weight) * F.pow(expected, 1 - weight)
+
+
+def _price_confidence() -> Column:
+    return F.col("rows") / (F.col("rows") + PRIOR_ROWS)
+
+
+def _with_rivals(drugs: DataFrame) -> DataFrame:
+    """Add the prices of the same ingredient: as a generic, as a brand, and as its dearest brand."""
+    stem = F.regexp_extract("generic_name", _BIOSIMILAR_NAME, 1)
+    named = drugs.withColumns(
+        {"suffixed": stem != "", "ingredient": F.coalesce(F.nullif(stem, F.lit("")), "generic_name")}
+    )
+    prices = named.groupBy("ingredient").agg(
+        _price_of(is_generic()).alias("generic_price"), _price_of(is_brand()).alias("brand_price")
+    )
+    priced = lookup_join(named, prices, ["ingredient"])
+    # Shrunk, so that one stray row cannot make all other brands look cheap.
+    believable = F.least("cost_per_claim", _shrunk_price(F.col("brand_price")))
+    originals = priced.where(is_brand() & ~F.col("suffixed")).groupBy("ingredient")
+    dearest = originals.agg(F.max(believable).alias("original_price"))
+    return lookup_join(priced, dearest, ["ingredient"], "left")
+
+
+def _finding(suspected: str, evidence: str, *figures: Column) -> Column:
+    names = ("observed", "shrunk", "benchmark", "confidence")
     return F.struct(
         F.lit(suspected).alias("suspected_class"),
         F.lit(evidence).alias("evidence"),
-        observed.alias("observed"),
-        benchmark.alias("benchmark"),
+        *[figure.alias(name) for name, figure in zip(names, figures, strict=True)],
     )
 
 
+def _price_finding(suspected: str, benchmark: Column, expected: Column) -> Column:
+    figures = F.col("cost_per_claim"), _shrunk_price(expected), benchmark, _price_confidence()
+    return _finding(suspected, "cost_per_claim", *figures)
+
+
 def suspect_drugs(claims: DataFrame) -> DataFrame:
-    """One row per doubtful drug, with the first of these findings that applies.
+    """One row per doubtful drug, however rare, with the first of these findings that applies.
 
     - ``unflagged_vaccine``: no vaccine by name, but its prescribers vaccinate nearly as much as
       those of known vaccines do.
-    - ``biosimilar``: counted as a brand, but a suffixed and cheaper version of another brand.
+    - ``biosimilar``: a brand well below another of its ingredient, which has no generic. With a
+      biosimilar's suffix in its name, any lower price is enough.
     - ``branded_generic``: counted as a brand, but priced like the generic of its ingredient.
     - ``brand_priced_generic``: generic by name, but dearer than the average brand claim.
+
+    ``shrunk`` is the observed value drawn towards what the name leads one to expect, and
+    ``confidence``, from 0 to 1, is the weight that the drug's own ``n_rows`` have in it.
     """
     drugs = materialize(_drug_evidence(claims))
 
     def affinity_of(chosen: Column) -> Column:
         return ratio(sum_where(chosen, "affinity"), sum_where(chosen, "witnesses"))
 
-    market = drugs.agg(affinity_of(is_vaccine()), affinity_of(~is_vaccine()), _price_of(is_brand()))
-    of_vaccines, of_others, any_brand_price = (F.lit(x).cast("double") for x in market.first())
-
-    prices = drugs.groupBy("generic_name").agg(
-        _price_of(is_generic()).alias("generic_price"),
-        _price_of(is_brand()).alias("original_price"),
+    market = drugs.agg(
+        *map(affinity_of, (is_vaccine(), ~is_vaccine())), *map(_price_of, (is_brand(), is_generic()))
     )
-    originals = prices.select(F.col("generic_name").alias("stem"), "original_price")
-    stemmed = drugs.withColumn("stem", F.regexp_extract("generic_name", _BIOSIMILAR_NAME, 1))
-    compared = lookup_join(stemmed, prices.drop("original_price"), ["generic_name"])
-    compared = lookup_join(compared, originals, ["stem"], "left")
+    of_vaccines, of_others, any_brand, any_generic = (F.lit(x) * 1.0 for x in market.first())
 
-    price, generic_price, original_price = map(
-        F.col, ["cost_per_claim", "generic_price", "original_price"]
-    )
-    votes = F.col("affinity") + PRIOR_PRESCRIBERS * of_others
-    affinity = votes / (F.col("witnesses") + PRIOR_PRESCRIBERS)
+    witnesses = F.col("witnesses") + PRIOR_PRESCRIBERS
+    affinity = (F.col("affinity") + PRIOR_PRESCRIBERS * of_others) / witnesses
     # Unless vaccinators stand out clearly, the prescribers of a drug say nothing about it.
     like_vaccine = (of_vaccines > 2 * of_others) & (affinity > (2 * of_vaccines + of_others) / 3)
+    figures = ratio("affinity", "witnesses"), affinity, of_others, F.col("witnesses") / witnesses
+
+    price, generic, brand, original = map(
+        F.col, ["cost_per_claim", "generic_price", "brand_price", "original_price"]
+    )
+    undercuts = generic.isNull() & (price < BIOSIMILAR_PRICE * original)
+    like_biosimilar = is_brand() & (undercuts | (F.col("suffixed") & (price < original)))
+    like_generic = is_brand() & (price <= GENERIC_LIKE_PRICE * generic)
+    like_brand = is_generic() & (price > any_brand)
     finding = (
         F.when(is_vaccine(), None)
-        .when(like_vaccine, _finding("unflagged_vaccine", "vaccine_affinity", affinity, of_others))
-        .when(
-            is_brand() & (price < original_price),
-            _finding("biosimilar", "cost_per_claim", price, original_price),
-        )
-        .when(
-            is_brand() & (price <= GENERIC_LIKE_PRICE * generic_price),
-            _finding("branded_generic", "cost_per_claim", price, generic_price),
-        )
-        .when(
-            is_generic() & (price > any_brand_price),
-            _finding("brand_priced_generic", "cost_per_claim", price, any_brand_price),
-        )
+        .when(like_vaccine, _finding("unflagged_vaccine", "vaccine_affinity", *figures))
+        .when(like_biosimilar, _price_finding("biosimilar", original, original))
+        .when(like_generic, _price_finding("branded_generic", generic, any_brand))
+        .when(like_brand, _price_finding("brand_priced_generic", any_brand, any_generic))
     )
     return (
-        compared.withColumn("finding", finding)
-        .where((F.col("rows") >= MIN_ROWS) & F.col("finding").isNotNull())
+        _with_rivals(drugs)
+        .withColumn("finding", finding)
+        .where(F.col("finding").isNotNull())
         .select(
             *DRUG,
             F.when(is_generic(), "generic").otherwise("brand").alias("class_by_name"),
             "finding.*",
+            F.col("rows").alias("n_rows"),
             "prescribers",
-            "total_claims",
+            F.col("total_claims").try_cast("long").alias("total_claims"),
             "total_cost",
         )
     )

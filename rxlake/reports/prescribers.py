@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxlake.claims.labels import exact_cutoffs, exceeds_cutoff, with_cutoff
 from rxlake.claims.profiles import in_other_year, specialty_or_unknown
-from rxlake.functions.numbers import ratio
+from rxlake.functions.numbers import ratio, sum_of_sums
 from rxlake.operators.joins import lookup_join, snapshot
 from rxlake.operators.ordering import MEDIAN, holds_quantile, value_ranks
 from rxlake.sources.dataset import years_in
@@ -75,9 +75,8 @@ def peer_ranks(profiles: DataFrame) -> DataFrame:
     medians = ranks.rows.where(holds_quantile(MEDIAN)).select(
         *peer_group, F.col("brand_cost").alias("peer_median_cost")
     )
-    shares = profiles.groupBy(peer_group).agg(
-        ratio(F.sum("brand_claims"), F.sum("total_claims")).alias("peer_brand_claim_share")
-    )
+    share = ratio(sum_of_sums("brand_claims"), sum_of_sums("total_claims"))
+    shares = profiles.groupBy(peer_group).agg(share.alias("peer_brand_claim_share"))
     compared = lookup_join(profiles, medians.join(shares, peer_group), peer_group)
     return lookup_join(compared, ranks, [*peer_group, "brand_cost"]).select(
         "npi",

@@ -28,7 +28,7 @@ def substitution_savings(claims: DataFrame) -> DataFrame:
     prices = (
         claims.where(is_generic())
         .groupBy(INGREDIENT)
-        .agg((F.sum("total_drug_cost") / F.sum("total_claims")).alias("generic_price"))
+        .agg((F.sum("total_drug_cost") / F.try_sum("total_claims")).alias("generic_price"))
     )
     excess = F.col("total_drug_cost") - F.col("total_claims") * F.col("generic_price")
     return (
@@ -36,7 +36,7 @@ def substitution_savings(claims: DataFrame) -> DataFrame:
         .groupBy(PROFILE_KEY)
         .agg(
             F.count_distinct("generic_name").alias("substitutable_drugs"),
-            F.sum("total_claims").alias("substitutable_claims"),
+            F.try_sum("total_claims").alias("substitutable_claims"),
             F.sum("total_drug_cost").alias("substitutable_cost"),
             F.sum(F.greatest(excess, F.lit(0.0))).alias("saving"),
         )
@@ -125,7 +125,7 @@ def cost_index(claims: DataFrame, iterations: int = 10) -> DataFrame:
     """
     per_drug = materialize(
         claims.groupBy("npi", *DRUG).agg(
-            F.sum("total_claims").alias("claims"), F.sum("total_drug_cost").alias("cost")
+            F.try_sum("total_claims").alias("claims"), F.sum("total_drug_cost").alias("cost")
         )
     )
     volumes = per_drug.repartition(tasks_for(per_drug), "npi").sortWithinPartitions("npi").persist()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlake.claims.profiles import sum_per_drug
 from rxlake.layers import Source, open_layers
 from rxlake.models.features import AMOUNTS, SHARES
-from rxlake.reports import drugs, prescribers, prescribing, spending, vaccines
+from rxlake.reports import drugs, peers, prescribers, prescribing, spending, vaccines
 from rxlake.reports.misclassification import suspect_drugs
 from rxlake.reports.suppression import estimate_suppressed
 from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY
@@ -195,3 +195,13 @@ def suppressed_spend_estimate(spark: SparkSession, source: Source) -> DataFrame:
     Shows by how much the profiles understate spending, which they do most for small practices.
     """
     return estimate_suppressed(open_layers(spark, source).claims())
+
+
+def similar_prescribers(spark: SparkSession, source: Source) -> DataFrame:
+    """Five peers with a like mix of ingredients for each of the label year's prescribers.
+
+    A peer who treats the same conditions with fewer brands is the best argument for generics.
+    """
+    data = open_layers(spark, source)
+    year = [data.settings.label_year]
+    return peers.similar_prescribers(data.stored_claims(*CLAIM_KEY, *CLAIM_AMOUNTS, years=year))

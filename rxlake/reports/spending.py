@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxlake.claims.profiles import brand_shares
 from rxlake.functions.money import sum_dollars, to_cents
-from rxlake.functions.numbers import ceil_share, correlation, ratio
+from rxlake.functions.numbers import ceil_share, correlation, ratio, sum_of_sums
 from rxlake.models.features import AMOUNTS, SHARES
 from rxlake.operators.joins import lookup_join, snapshot
 from rxlake.operators.ordering import DECILES, exact_quantiles, running_totals, value_ranks
@@ -22,9 +22,9 @@ def brand_mix(profiles: DataFrame) -> DataFrame:
     sets = [["year", "state", "specialty"], ["year", "state"], ["year", "specialty"], ["year"]]
     sums = {
         "prescribers": F.count("*"),
-        "total_claims": F.sum("total_claims"),
+        "total_claims": sum_of_sums("total_claims"),
         "total_cost": sum_dollars("total_cost"),
-        "brand_claims": F.sum("brand_claims"),
+        "brand_claims": sum_of_sums("brand_claims"),
         "brand_cost": sum_dollars("brand_cost"),
     }
     return (
@@ -101,12 +101,13 @@ def persistence(spend: DataFrame) -> DataFrame:
     span, sides = ["from_year", "to_year"], ["from_cost", "to_cost"]
     spend = spend.select("npi", "year", "brand_cost")
     years = F.lit(years_in(spend)).cast("array<int>")
+    # The id stays, as it is what spreads the many prescribers without brand cost over the tasks.
     paired = materialize(
         spend.toDF("npi", "from_year", "from_cost")
         .withColumn("to_year", F.explode(years))
         .where(F.col("to_year") > F.col("from_year"))
         .join(spend.toDF("npi", "to_year", "to_cost"), ["npi", "to_year"])
-        .select(*span, *sides)
+        .select("npi", *span, *sides)
     )
 
     key = [*span, "side", "cost"]

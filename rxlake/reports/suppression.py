@@ -1,9 +1,9 @@
 """An estimate of the spending that the source hides by leaving out rows with few claims.
 
 The claims on a prescriber's rows are taken to be log-normal around a level of the prescriber's own,
-with a spread that all share, and only the part above the threshold is seen. So the closer someone's
-visible rows crowd to the threshold, the more must lie below it. A few rows say little about a
-level, which is therefore drawn towards that of prescribers with as many rows (empirical Bayes).
+with a spread that all share in all years, and only the part above the threshold is seen. So the
+closer someone's visible rows crowd to the threshold, the more must lie below it. A few rows say
+little about a level, so it is drawn towards that of prescribers with as many (empirical Bayes).
 
 Hidden rows are priced like the prescriber's visible ones. Prescribers all of whose rows are hidden
 remain unknown.
@@ -27,17 +27,13 @@ from rxlake.sources.scratch import materialize
 # The fit travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Prescribers with about as many rows, about as far above the threshold, form a cell. In the fit,
-# nobody weighs more than _MAX_WEIGHT rows and no row lies further out than _MAX_EXCESS. That keeps
-# a pharmacy chain or an absurd count from deciding it, and a year to under 4,000 cells.
-_CELL = ["year", "size_class", "excess_class"]
-_MAX_WEIGHT, _MAX_EXCESS = 200, 8.0
+# Prescribers with about as many rows, about as far above the threshold, form a cell. Both classes
+# are logarithmic, so the number of cells is bounded however large the data and their counts.
+_CELL = ["size_class", "excess_class"]
 
 # The possible levels, in spreads above the threshold. At the lowest, one row in fifteen is visible.
 _LEVELS = np.arange(-1.5, 12, 0.1)
 _ITERATIONS = 150
-# The spread is measured between rows of one prescriber; it takes this many beyond everyone's first.
-_MIN_FURTHER_ROWS = 30
 
 
 def estimate_suppressed(
@@ -45,7 +41,7 @@ def estimate_suppressed(
 ) -> DataFrame:
     """Per prescriber and year, the expected rows, claims and cost with ``hidden`` claim counts.
 
-    They are null in a year with too few rows to fit, and without any row above the threshold.
+    They are null only for a prescriber without any row above the threshold.
     """
     prescribers = materialize(_visible_summaries(claims, hidden.stop))
     cells = (
@@ -53,11 +49,11 @@ def estimate_suppressed(
         .groupBy(_CELL)
         .agg(
             F.count("*").alias("prescribers"),
-            *[F.avg(name).alias(name) for name in ("weight", "excess", "variance")],
+            *[F.avg(name).alias(name) for name in ("rows", "excess", "variance")],
         )
     )
     schema = f"{cells.select(_CELL).schema.toDDL()}, rows_per_row double, claims_per_row double"
-    rates = cells.groupBy("year").applyInPandas(lambda year: _hidden_rates(year, hidden), schema)
+    rates = cells.groupBy().applyInPandas(lambda pooled: _hidden_rates(pooled, hidden), schema)
 
     hidden_claims = F.col("rows") * F.col("claims_per_row")
     return lookup_join(prescribers, rates, _CELL, "left").select(
@@ -74,31 +70,26 @@ def estimate_suppressed(
 def _visible_summaries(claims: DataFrame, threshold: int) -> DataFrame:
     """Totals, prices and cell of each prescriber. ``excess`` is log claims above the threshold."""
     n_claims = F.col("total_claims")
-    log_excess = F.least(F.log(n_claims / (threshold - 0.5)), F.lit(_MAX_EXCESS))
-    excess = F.when(n_claims >= threshold, log_excess)
+    excess = F.when(n_claims >= threshold, F.log(n_claims / (threshold - 0.5)))
     price = F.col("total_drug_cost") / n_claims
     return (
         claims.groupBy(PROFILE_KEY)
         .agg(
-            F.sum(n_claims).alias("reported_claims"),
+            F.try_sum(n_claims).alias("reported_claims"),
             sum_dollars("total_drug_cost").alias("reported_cost"),
             F.avg(price).alias("price"),
             F.avg(F.when(is_brand(), price).otherwise(0)).alias("brand_price"),
             F.count(excess).alias("rows"),
-            F.least(F.count(excess), F.lit(_MAX_WEIGHT)).alias("weight"),
             F.avg(excess).alias("excess"),
             F.var_pop(excess).alias("variance"),
         )
-        .withColumn("size_class", F.floor(4 * F.log("weight")))
+        .withColumn("size_class", F.floor(4 * F.log("rows")))
         .withColumn("excess_class", F.floor(20 * F.col("excess")))
     )
 
 
 def _hidden_rates(cells: pd.DataFrame, hidden: range) -> pd.DataFrame:
-    """For each cell of one year, the hidden rows and claims that go with one visible row."""
-    further_rows = cells["prescribers"] @ (cells["weight"] - 1)
-    if further_rows < _MIN_FURTHER_ROWS or not cells["variance"].any():
-        return cells[_CELL].assign(rows_per_row=None, claims_per_row=None)
+    """For each cell, the hidden rows and claims that go with one visible row."""
     spread, posterior = _fit_levels(cells)
 
     # The edges between whole claim counts, as far below the threshold as they are in spreads.
@@ -110,13 +101,14 @@ def _hidden_rates(cells: pd.DataFrame, hidden: range) -> pd.DataFrame:
 
 def _fit_levels(cells: pd.DataFrame) -> tuple[float, np.ndarray]:
     """The shared spread and each cell's chances of each level, by expectation-maximisation."""
-    people, weight = cells["prescribers"].to_numpy(), cells["weight"].to_numpy()
+    people, weight = cells["prescribers"].to_numpy(), cells["rows"].to_numpy()
     excess, variance = cells["excess"].to_numpy(), cells["variance"].to_numpy()
     rows, size = people * weight, np.column_stack([np.ones(len(cells)), np.log(weight)])
     squares = rows @ (variance + excess**2)
     log_visible = np.log(_normal_cdf(_LEVELS))
 
-    spread = math.sqrt(rows @ variance / (rows - people).sum())
+    within = rows @ variance
+    spread = math.sqrt(within / (rows - people).sum() if within else squares / rows.sum())
     typical, scatter = excess / spread, 1.0
     for _ in range(_ITERATIONS):
         deviations = (_LEVELS - typical[:, None]) ** 2

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxlake.claims.cleaning import clean_claims
 from rxlake.layers import DataFolder
 from rxlake.reports.misclassification import suspect_drugs
+from rxlake.reports.peers import similar_prescribers
 from rxlake.reports.suppression import estimate_suppressed
 from tests.helpers import claim, expected, frame, pairwise_auroc, run_queries, values
 
@@ -118,7 +119,8 @@ def test_suppressed_rows_are_recovered_from_the_visible_ones(spark):
     oddities = [claim("bad"), visible[0], claim(1, 2020)]
     estimates = estimate_suppressed(clean_claims(frame(spark, visible + oddities))).toPandas()
 
-    assert estimates.query("year == 2020").hidden_claims.isna().tolist() == [True]
+    [alone] = estimates.query("year == 2020").hidden_claims
+    assert 0 < alone < 100
     found = estimates.query("year == 2023")
     hidden = [sum(n for who, _, n in rows if n < 11 and who % 2 == kind) for kind in (0, 1)]
     by_kind = found.hidden_claims.groupby(found.npi.astype(int) % 2).sum()
@@ -145,6 +147,9 @@ def test_planted_misclassifications_are_found_and_nothing_else(spark, either_siz
         ("Cheapol", "Genol"): 6,
         ("Origix", "Raromab"): 900,
         ("Similix", "Raromab-abcd"): 600,
+        ("Firstix", "Alonumab"): 1000,
+        ("Secondix", "Alonumab"): 950,
+        ("Thirdix", "Alonumab"): 700,
         ("Dearinib", "Dearinib"): 3000,
     }
     shots = {("Shotix", "Flu Vac"): 70, ("Boostal", "Tet Toxoid"): 60, ("Hidix", "Quietal"): 250}
@@ -157,10 +162,19 @@ def test_planted_misclassifications_are_found_and_nothing_else(spark, either_siz
     suspects = suspect_drugs(clean_claims(frame(spark, rows)))
     assert dict(values(suspects, "brand_name", "suspected_class")) == {
         "CHEAPOL": "branded_generic",
+        "ONCEOL": "branded_generic",
         "SIMILIX": "biosimilar",
+        "THIRDIX": "biosimilar",
         "DEARINIB": "brand_priced_generic",
         "HIDIX": "unflagged_vaccine",
     }
+    support = {row.brand_name: (row.n_rows, row.confidence) for row in suspects.collect()}
+    assert (support["ONCEOL"], support["CHEAPOL"]) == ((1, 0.25), (160, 160 / 163))
+
+
+def test_the_given_drugs_include_biosimilars(spark, given_folder):
+    suspects = suspect_drugs(DataFolder(spark, given_folder).claims())
+    assert "biosimilar" in values(suspects, "suspected_class")
 
 
 def test_a_drug_is_no_vaccine_just_because_one_vaccinating_chain_sells_most_of_it(spark):
@@ -174,3 +188,23 @@ def test_a_drug_is_no_vaccine_just_because_one_vaccinating_chain_sells_most_of_i
     outlets = chain.withColumn("outlet", F.explode(F.sequence(F.lit(1), F.lit(3000))))
     listed = outlets.withColumn("prscrbr_city", F.col("outlet").cast("string")).drop("outlet")
     assert suspect_drugs(clean_claims(frame(spark, rows).unionByName(listed))).isEmpty()
+
+
+@pytest.mark.parametrize("data, block_rows", [("odd_folder", 512), ("given_folder", 48)])
+def test_peers_are_nearly_as_similar_as_the_best(spark, request, data, block_rows):
+    folder = request.getfixturevalue(data)
+    claims = expected(folder, "silver_claims").to_pandas().query("year == 2024")
+    mixes = claims.pivot_table("total_claims", "npi", "generic_name", "sum", 0).astype(float)
+    mixes = mixes.div(np.linalg.norm(mixes, axis=1), axis=0)
+    cosines = (mixes @ mixes.T).mask(np.eye(len(mixes), dtype=bool), 0)
+
+    stored = DataFolder(spark, folder).stored_claims("*", years=[2024])
+    peers = similar_prescribers(stored, block_rows=block_rows).toPandas().sort_values("peer_rank")
+    exact = [cosines.at[pair] for pair in zip(peers.npi, peers.peer_npi)]
+    assert list(peers.similarity) == pytest.approx(exact)
+    found = peers.groupby("npi").similarity
+    assert found.is_monotonic_decreasing.all()
+    eligible = (cosines > 0).sum().clip(upper=5)
+    assert found.size().to_dict() == eligible[eligible > 0].to_dict()
+    reached = found.sum() / cosines.apply(lambda column: column.nlargest(5).sum())
+    assert reached.mean() > 0.95 and (reached.dropna() > 0.8).mean() > 0.95
