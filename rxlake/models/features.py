@@ -27,9 +27,6 @@ NUMERIC_FEATURES = (*(f"log_{amount}" for amount in AMOUNTS), *SHARES)
 
 SPECIALTY_PREFIX = "specialty="
 
-# Each specialty is a model coefficient that every task holds. So many mean a corrupt column.
-_MAX_SPECIALTIES = 100_000
-
 _SLOTS = "npi string, slot int, split string, feature string, scaled_value double"
 
 
@@ -90,9 +87,7 @@ def fit_encoder(
 
     Nothing is centred, which keeps the vectors sparse. None if there is no row to learn from.
     """
-    counts = train.groupBy("specialty").count().take(_MAX_SPECIALTIES + 1)
-    if len(counts) > _MAX_SPECIALTIES:
-        raise ValueError(f"cannot one-hot encode over {_MAX_SPECIALTIES} specialties")
+    counts = train.groupBy("specialty").count().collect()
     if not counts:
         return None
     specialties = [name for name, _ in sorted(counts, key=lambda row: (-row[1], row[0]))]

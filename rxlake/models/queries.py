@@ -25,8 +25,10 @@ from rxlake.models.features import (
 )
 from rxlake.models.run_log import as_comparison, log_runs
 from rxlake.models.segments import segment_prescribers
+from rxlake.models.specialties import infer_specialties
 from rxlake.models.tuning import tune_models
 from rxlake.operators.ranking_metrics import binned_auroc, roc_curve
+from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY
 from rxlake.sources.scratch import materialize
 
 
@@ -230,3 +232,13 @@ def prescriber_segments(spark: SparkSession, source: Source) -> DataFrame:
     data = open_layers(spark, source)
     profiles = data.stored_profiles(*AMOUNTS, *SHARES, years=[data.settings.feature_year])
     return segment_prescribers(profiles.withColumns(features.numeric_features()))
+
+
+def specialty_from_drugs(spark: SparkSession, source: Source) -> DataFrame:
+    """The specialty that each of the label year's prescribers seems to have, by their drugs.
+
+    Nobody verifies the listed one, so this fills its gaps and shows where to doubt it.
+    """
+    data = open_layers(spark, source)
+    columns = [*CLAIM_KEY, *CLAIM_AMOUNTS, "specialty"]
+    return infer_specialties(data.stored_claims(*columns, years=[data.settings.label_year]))

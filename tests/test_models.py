@@ -10,14 +10,17 @@ from pyspark.ml import PipelineModel
 from rxlake.claims.labels import label_feature_year
 from rxlake.layers import DataFolder
 from rxlake.models import forecast
-from rxlake.models.classifiers import LOGISTIC, fit_models, score
+from rxlake.models.classifiers import LOGISTIC, TREES, fit_models, score
 from rxlake.models.explanations import feature_weights
 from rxlake.models.features import NUMERIC_FEATURES, add_features, split_by_prescriber
+from rxlake.plans.rollover import roll_over
 from rxlake.settings import NATIONAL
 from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import materialize
 from tests.helpers import (
     claim,
+    configured,
+    data_files,
     expected,
     npi,
     pairwise_auroc,
@@ -44,6 +47,8 @@ FITTING_QUERIES = [
     "saved_model_forecast",
     "new_entrant_model",
     "prescriber_segments",
+    "specialty_from_drugs",
+    "year_rollover",
 ]
 LEARNED = ["logistic_regression", "gradient_boosted_trees"]
 
@@ -258,6 +263,7 @@ def test_segments_are_tight_and_distances_are_to_their_means(result, stated):
         ("boosted_tree_scores", "score"),
         ("new_entrant_model", "score"),
         ("saved_model_forecast", "score"),
+        ("year_rollover", "score"),
         ("model_drivers", "logistic_weight"),
         ("model_calibration", "mean_score"),
         ("model_comparison", "auroc"),
@@ -272,3 +278,47 @@ def test_nothing_is_learned_from_a_single_class(result_without_positives, name,
 def test_identical_prescribers_share_one_segment(result_without_positives):
     segments = result_without_positives("prescriber_segments")
     assert segments.segment.nunique() == 1 and segments.squared_distance.max() == 0
+
+
+def test_a_single_specialty_is_predicted_with_certainty(result_without_positives):
+    rows = result_without_positives("specialty_from_drugs")
+    assert set(zip(rows.predicted_specialty, rows.confidence)) == {("Heart Care", 1)}
+
+
+def test_trees_do_not_depend_on_how_the_cluster_splits_the_rows(spark, population_folder):
+    profiles = DataFolder(spark, population_folder).stored_profiles()
+    train, scores = materialize(add_features(label_feature_year(profiles, NATIONAL))), []
+    for tasks in (1, 7):
+        with configured(spark, {"spark.sql.files.minPartitionNum": tasks}):
+            [model] = fit_models(train.repartition(tasks), [TREES.with_params(maxIter=5)])
+        scores.append(values(score(model, train), "npi", "score"))
+    assert scores[0] == scores[1]
+
+
+def test_the_rollover_settles_the_old_forecast_and_makes_the_usual_new_one(result, stated):
+    forecasts = result("year_rollover").set_index(["forecast_year", "npi"]).sort_index()
+    labels = stated("next_year_labels").set_index("npi").label
+    costs = stated("gold_profiles").query("year == 2024").set_index("npi").brand_cost
+    assert forecasts.outcome[2024].to_dict() == labels.to_dict()
+    actual = forecasts.actual_brand_cost[2024].dropna()
+    assert actual.to_dict() == costs.filter(labels.index).to_dict()
+    usual = result("saved_model_forecast").set_index("npi").score
+    assert forecasts.score[2025].to_dict() == pytest.approx(usual.to_dict())
+    assert forecasts.loc[2025, ["outcome", "actual_brand_cost"]].isna().all(axis=None)
+
+
+def test_a_repeated_rollover_leaves_earlier_years_and_scores_alone(spark, warehouse, odd_folder):
+    raw = DataFolder(spark, odd_folder).raw()
+    first = values(roll_over(warehouse, raw, 2023), "npi", "score")
+    files = data_files(warehouse.silver.location)
+    sizes = [roll_over(warehouse.reopened(), raw, 2024).count() for _ in range(2)]
+    assert sizes[0] == sizes[1] and files < data_files(warehouse.silver.location)
+    assert values(warehouse.forecasts.read([2024]), "npi", "score") == first
+
+
+def test_the_models_reach_their_floors_on_the_given_tables(spark, given_folder):
+    futures = run_queries(spark, given_folder, ["model_comparison", "specialty_from_drugs"])
+    assert futures["model_comparison"].result().to_pandas().auroc.min() > 0.9
+    rows = futures["specialty_from_drugs"].result().to_pandas()
+    assert rows.predicted_specialty.notna().all() and rows.confidence.between(0, 1).all()
+    assert 1 - rows.query("split == 'test'").dropna().mismatch.mean() > 0.5
