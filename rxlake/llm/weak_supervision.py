@@ -1,16 +1,18 @@
 """Learning a span classifier from votes alone (Dawid and Skene, 1979; Ratner et al., 2016).
 
-Spark counts the candidates of the whole corpus by kind, votes and traits. There are a few thousand
-such patterns at most, whatever the size of the corpus, and they are all that the fits need.
+Spark counts the candidates of the whole corpus by kind, votes and traits. A kind has at most 3,072
+such patterns, whatever the size of the corpus, and they are all that the fits need. Each kind is
+fitted by itself, as a labeler that is poor at names may be good at passwords.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rxlake.llm.pii_kinds import KINDS
+from rxlake.llm.pii_kinds import KINDS, Kind
 from rxlake.llm.pii_labelers import FAMILIES, LABELERS, TRAITS, by_kind
 
 # What is believed before any data are seen, and for how many candidates that belief counts.
@@ -19,64 +21,71 @@ _PRIOR_ACCURACY, _PRIOR_SHARE, _PRIOR_WEIGHT = 0.9, 0.25, 20
 _ACCURACIES, _SHARES = (0.55, 0.99), (0.15, 0.35)
 _ITERATIONS = 100
 _RIDGE = 4.0
-_NAMES = [kind.name for kind in KINDS]
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A logistic model over a span's votes, traits and kind, and the labelers' reliabilities."""
+    """By kind: each labeler's reliability, and logistic weights for votes, traits and a bias."""
 
-    reliabilities: dict[str, float]
-    weights: dict[str, float]
+    reliabilities: dict[str, dict[str, float]]
+    weights: dict[str, list[float]]
 
     def probability(self) -> Column:
-        logit = by_kind(lambda kind: F.lit(self.weights[kind.name]))
-        for column, names in (("votes", LABELERS), ("traits", TRAITS)):
-            logit += sum(F.col(column)[place] * self.weights[n] for place, n in enumerate(names))
-        return 1 / (1 + F.exp(-logit))
+        def weights_of(kind: Kind) -> Column:
+            return F.lit(self.weights[kind.name])
+
+        features = F.concat("votes", "traits", F.array(F.lit(1)))
+        terms = F.zip_with(features, by_kind(weights_of), lambda feature, weight: feature * weight)
+        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
 def fit_span_classifier(candidates: DataFrame) -> SpanClassifier:
     """Estimate the labelers' reliabilities by EM, then train on the soft labels that they imply.
 
     Each pattern is also shown with one family of labelers hidden. The classifier thus learns from
-    the traits too, and can decide on spans about which the labelers know little. Without any
+    the traits too, and can decide on spans about which the labelers know little. For a kind without
     candidates, it is the prior belief.
     """
     patterns = sorted(candidates.groupBy("kind", "votes", "traits").count().collect())
-    kinds = np.eye(len(KINDS))[[_NAMES.index(row["kind"]) for row in patterns]]
+    reliabilities, weights = {}, {}
+    for kind in KINDS:
+        accuracies, fitted = _fit_kind([row for row in patterns if row["kind"] == kind.name])
+        reliabilities[kind.name] = dict(zip(LABELERS, accuracies.tolist()))
+        weights[kind.name] = fitted.tolist()
+    return SpanClassifier(reliabilities, weights)
+
+
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """Each labeler's accuracy, the share of true spans, and each pattern's soft label.
+
+    A lone vote cannot be checked against any other, so only patterns with several bear on accuracy.
+    """
+    accuracies, share = np.full(votes.shape[1], _PRIOR_ACCURACY), _PRIOR_SHARE
+    checked = counts * (np.count_nonzero(votes, axis=1) > 1)
+    for _ in range(_ITERATIONS):
+        labels = _sigmoid(votes @ _logit(accuracies) + _logit(share))
+        right = (checked * labels) @ (votes > 0) + (checked * (1 - labels)) @ (votes < 0)
+        accuracies = np.clip(_smoothed(right, checked @ (votes != 0), _PRIOR_ACCURACY), *_ACCURACIES)
+        share = np.clip(_smoothed(counts @ labels, counts.sum(), _PRIOR_SHARE), *_SHARES)
+    return accuracies, share, labels
+
+
+def _fit_kind(patterns: Sequence[Row]) -> tuple[np.ndarray, np.ndarray]:
     votes = np.array([row["votes"] for row in patterns], float).reshape(-1, len(LABELERS))
-    traits = np.array([row["traits"] for row in patterns], float).reshape(-1, len(TRAITS))
+    traits = np.array([[*row["traits"], 1] for row in patterns], float).reshape(-1, len(TRAITS) + 1)
     counts = np.array([row["count"] for row in patterns], float)
 
-    accuracies, shares, labels = estimate_reliabilities(votes, kinds, counts)
+    accuracies, share, labels = estimate_reliabilities(votes, counts)
     views = [votes, *(votes * ~np.isin(LABELERS, family) for family in FAMILIES.values())]
-    weights = _fit_logistic(
-        np.vstack([np.hstack([view, traits, kinds]) for view in views]),
+    return accuracies, _fit_logistic(
+        np.vstack([np.hstack([view, traits]) for view in views]),
         np.tile(labels, len(views)),
-        # A million copies of one pattern must not drown out the rare kinds.
+        # A million copies of one pattern must not drown out the rare ones.
         np.tile(np.log1p(counts), len(views)) / len(views),
-        start=np.concatenate([_logit(accuracies), np.zeros(len(TRAITS)), _logit(shares)]),
+        start=np.concatenate([_logit(accuracies), np.zeros(len(TRAITS)), [_logit(share)]]),
     )
-    return SpanClassifier(
-        dict(zip(LABELERS, accuracies.tolist())),
-        dict(zip([*LABELERS, *TRAITS, *_NAMES], weights.tolist())),
-    )
-
-
-def estimate_reliabilities(
-    votes: np.ndarray, kinds: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each labeler's accuracy, each kind's share of true spans, and each pattern's soft label."""
-    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
-    shares = np.full(kinds.shape[1], _PRIOR_SHARE)
-    for _ in range(_ITERATIONS):
-        labels = _sigmoid(votes @ _logit(accuracies) + kinds @ _logit(shares))
-        true, false = counts * labels, counts * (1 - labels)
-        right = true @ (votes > 0) + false @ (votes < 0)
-        accuracies = _smoothed(right, counts @ (votes != 0), _PRIOR_ACCURACY).clip(*_ACCURACIES)
-        shares = _smoothed(true @ kinds, counts @ kinds, _PRIOR_SHARE).clip(*_SHARES)
-    return accuracies, shares, labels
 
 
 def _fit_logistic(
