@@ -1,10 +1,11 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Copies collapse into one *wording*, and screening clears those that cannot have a partner.
-2. The rest are indexed by segment, and each chooses the cheapest postings to probe.
-3. Each set is compared with its anchor. That connects most of a group of near copies at one
-   comparison per member, and gives those members one label.
-4. The candidates that still have different labels are compared, and the labels are connected.
+2. Each other set is compared with one likely partner, its *anchor*. That connects most of a group
+   of near copies at one comparison per member, and gives those members one *label*.
+3. The sets are indexed by segment, and each chooses the cheapest postings that are sure to hold all
+   its partners with other labels.
+4. Those candidates are compared, and the labels are connected.
 
 So no link that could join two groups is lost, yet a large group is not compared pair by pair.
 
@@ -14,18 +15,24 @@ any other, and repeated rows each get the same result. Other columns are ignored
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.llm import screening, segment_index, verification
+from rxlake.llm.batches import list_array
 from rxlake.llm.documents import document_key, keyed, text_bytes
 from rxlake.llm.pigeonhole import Similarity
+from rxlake.llm.shingles import hashed_shingles, split_words
 from rxlake.operators.components import connected_components
 from rxlake.operators.joins import salted_join
 from rxlake.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
 
 BLOCK_SHINGLES = 50_000
 
+_ANCHOR_VOTES = 16
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
@@ -57,13 +64,14 @@ def link_counts(
     Unlike grouping, this has to compare all pairs of different texts in a group of near copies.
     """
     search = _prepare(docs, similarity)
-    nodes = _in_blocks(search.probes, block_shingles).withColumn("label", F.col("node"))
-    sets = search.sets.select("node", F.col("node").alias("label"), "copies", "text")
+    sets = search.sets.withColumn("label", F.col("node"))
+    meetings = _meetings(sets, _in_blocks(sets, similarity, block_shingles), similarity)
+    compared = sets.select("node", "label", "copies", "text")
     partners = (
-        verification.partner_weights(_meetings(search, nodes), sets, similarity)
+        verification.partner_weights(meetings, compared, similarity)
         .groupBy("node")
         .agg(F.sum("partners").alias("partners"))
-        .join(search.sets.select("node", "wording"), "node")
+        .join(sets.select("node", "wording"), "node")
     )
     links = (
         search.wordings.join(partners, "wording", "left")
@@ -75,13 +83,11 @@ def link_counts(
 
 @dataclass(frozen=True)
 class _Search:
-    """The stored tables that say who must be compared with whom."""
+    """All rows, their distinct wordings, and the wordings that screening has not cleared."""
 
     rows: DataFrame
     wordings: DataFrame
     sets: DataFrame
-    index: DataFrame
-    probes: DataFrame
 
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> _Search:
@@ -100,9 +106,7 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> _Search:
     )
     wanted = numbered.select("first.key", "node", "wording", "first", "size", "copies", "bands")
     sets = _stored(texts.dropDuplicates(["key"]).join(wanted, "key").drop("key"))
-    index = _stored(segment_index.build_index(sets, similarity))
-    probes = _stored(segment_index.choose_probes(sets, index, similarity))
-    return _Search(measures.select("key", "wording", "n_shingles"), wordings, sets, index, probes)
+    return _Search(measures.select("key", "wording", "n_shingles"), wordings, sets)
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -110,14 +114,15 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     result = scratch_folder(docs.sparkSession, "groups")
     with scratch_scope():
         search = _prepare(docs, similarity)
-        nodes = _labelled_by_anchor(search, similarity, block_shingles)
-        sets = search.sets.join(nodes, "node").select("node", "label", "text")
-        links = verification.spanning_links(_meetings(search, nodes), sets, similarity)
+        nodes = _labelled_by_anchor(search.sets, similarity, block_shingles)
+        sets = _stored(search.sets.join(nodes.select("node", "label"), "node"))
+        meetings, compared = _meetings(sets, nodes, similarity), sets.select("node", "label", "text")
+        links = verification.spanning_links(meetings, compared, similarity)
         joined = connected_components(links).withColumnRenamed("node", "label")
         members = materialize(
-            salted_join(nodes, joined, ["label"], "left")
-            .join(search.sets, "node")
-            .select("wording", "first", F.coalesce("component", "label").alias("component"))
+            salted_join(sets.select("label", "wording", "first"), joined, ["label"], "left").select(
+                "wording", "first", F.coalesce("component", "label").alias("component")
+            )
         )
         firsts = members.groupBy("component").agg(F.min("first")["key"].alias("leader"))
         led = salted_join(members, firsts, ["component"]).select("wording", "leader")
@@ -129,50 +134,69 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         return materialize(rows.select("key", "n_shingles", leader), result)
 
 
-def _in_blocks(probes: DataFrame, block_shingles: int) -> DataFrame:
-    """``(node, anchor, block)``: the sets around one anchor, dealt into blocks of bounded size."""
-    parts = probes.groupBy("anchor").agg(F.ceil(F.sum("size") / block_shingles).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("parts")))
-    nodes = salted_join(probes.select("node", "anchor"), parts, ["anchor"])
-    return materialize(nodes.select("node", "anchor", block.alias("block")))
+def _in_blocks(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """``(node, anchor, block)``: the sets around one anchor, dealt into blocks of bounded size.
+
+    A set's lowest shingle hashes each vote for the first set that has them among its own lowest.
+    """
+
+    @F.arrow_udf("array<long>")
+    def lowest_shingles(texts: pa.Array) -> pa.Array:
+        words = (split_words(text.as_py()) for text in texts)
+        hashes = (hashed_shingles(each, similarity.shingle_words) for each in words)
+        return list_array([each[:_ANCHOR_VOTES].astype(np.int64) for each in hashes], np.int64)
+
+    voters = materialize(sets.select("node", "size", F.explode(lowest_shingles("text")).alias("by")))
+    anchors = materialize(
+        salted_join(voters, voters.groupBy("by").agg(F.min("node").alias("vote")), ["by"])
+        .groupBy("node", "size")
+        .agg(F.mode("vote", deterministic=True).alias("anchor"))
+    )
+    parts = anchors.groupBy("anchor").agg(F.ceil(F.sum("size") / block_shingles).alias("parts"))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
+    return materialize(salted_join(anchors, parts, ["anchor"]).select("node", "anchor", block))
 
 
-def _labelled_by_anchor(search: _Search, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _labelled_by_anchor(sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """``(node, label, block)``. A set takes its anchor as its label if the two link.
 
     Such sets are put in blocks of their own, which need never meet each other.
     """
-    nodes = _in_blocks(search.probes, block_shingles)
+    nodes = _in_blocks(sets, similarity, block_shingles)
     meetings = (
         nodes.where(F.col("node") != F.col("anchor"))
         .groupBy(F.col("block").alias("cell"), "anchor")
         .agg(F.collect_list("node").alias("probers"), F.array("anchor").alias("members"))
     )
-    sets = search.sets.select("node", F.col("node").alias("label"), "text")
-    linked = verification.spanning_links(meetings, sets, similarity).toDF("node", "linked_to")
+    compared = sets.select("node", F.col("node").alias("label"), "text")
+    linked = verification.spanning_links(meetings, compared, similarity).toDF("node", "linked_to")
     label = F.coalesce("linked_to", "node")
     block = F.xxhash64("block", label == F.col("anchor"))
     labelled = nodes.join(linked, "node", "left")
-    return _stored(labelled.select("node", label.alias("label"), block.alias("block")))
+    return materialize(labelled.select("node", label.alias("label"), block.alias("block")))
 
 
-def _meetings(search: _Search, nodes: DataFrame) -> DataFrame:
-    """For each posting, its probers of one block and its members of another."""
-    probes = search.probes.select("node", F.explode("probes").alias("posting"))
-    probers = _by_block(probes, nodes, F.max("label")).toDF("posting", "ours", "high", "probers")
-    members = _by_block(segment_index.postings(search.index), nodes, F.min("label"))
+def _meetings(sets: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each posting that is probed, its probers of one block and its members of another."""
+    index = _stored(segment_index.build_index(sets, similarity))
+    probes = materialize(segment_index.choose_probes(sets, index, similarity))
+    probed = probes.select("posting").distinct()
+    listed = salted_join(segment_index.postings(index).drop("label"), probed, ["posting"])
+    nodes = blocks.select("node", "block").join(sets.select("node", "label"), "node")
+
+    def by_block(entries: DataFrame, label: Column) -> DataFrame:
+        grouped = entries.join(nodes, "node").groupBy("posting", "block")
+        return grouped.agg(label, F.sort_array(F.collect_list("node")))
+
+    probers = by_block(probes, F.max("label")).toDF("posting", "ours", "high", "probers")
+    members = by_block(listed, F.min("label")).toDF("posting", "theirs", "low", "members")
     return (
-        probers.join(members.toDF("posting", "theirs", "low", "members"), "posting")
+        probers.join(members, "posting")
         .where(F.col("low") < F.col("high"))
         .select(F.xxhash64("ours", "theirs").alias("cell"), "probers", "members")
     )
 
 
-def _by_block(entries: DataFrame, nodes: DataFrame, label: Column) -> DataFrame:
-    grouped = entries.join(nodes, "node").groupBy("posting", "block")
-    return grouped.agg(label, F.sort_array(F.collect_list("node")))
-
-
 def _stored(rows: DataFrame) -> DataFrame:
     """Store the result of a step with a large shuffle, and free that disk for the next step."""
     stored = materialize(rows)

@@ -1,7 +1,8 @@
 """The inverted index of segments and their one-deletion neighbourhoods, and who probes what.
 
 Every signature has two postings: the sets that have such a segment, and the sets that would have
-it after deleting one token. Sets are rows of ``node``, ``size``, ``bands`` and ``text``.
+it after deleting one token. Sets are rows of ``node``, ``label``, ``size``, ``bands`` and ``text``.
+Sets with one label are known to be connected, so a set looks only for partners with lower labels.
 """
 
 from collections.abc import Iterator
@@ -16,59 +17,64 @@ from rxlake.llm.batches import list_array, rows_of, slices_by_size
 from rxlake.llm.pigeonhole import Similarity, allocate
 from rxlake.llm.shingles import hashed_shingles, split_words
 from rxlake.operators.joins import salted_join
-
-_ENTRIES = "node long, slot int, signature long, shortened boolean"
+from rxlake.sources.scratch import materialize
 
 
 def build_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every set's segments, and those ``shortened`` by a token that equal some set's segment.
+    """The segments, whole or ``shortened`` by a token, at which different labels meet.
 
-    ``slot`` numbers a set's segments through all its bands. ``holders`` counts the sets that have
-    the signature as a whole segment, and ``head`` is the first of them.
+    ``slot`` numbers a set's segments through all its bands.
     """
-    texts = sets.select("node", "bands", "text")
-    whole = texts.mapInArrow(partial(_entries, similarity, False), _ENTRIES)
-    held = whole.groupBy("signature").agg(
-        F.count("*").alias("holders"), F.min("node").alias("head")
+    whole, shortened = (
+        sets.select("node", "label", "bands", "text").mapInArrow(
+            partial(_entries, similarity, deleting),
+            "node long, label long, slot int, signature long",
+        )
+        for deleting in (False, True)
+    )
+    sole_label = F.when(F.min("label") == F.max("label"), F.min("label"))
+    held = materialize(whole.groupBy("signature").agg(sole_label.alias("sole_label")))
+    neighbours = materialize(
+        salted_join(shortened, held, ["signature"])
+        .where(~F.col("label").eqNullSafe(F.col("sole_label")))
+        .drop("sole_label")
+    )
+    mixed = held.where(F.col("sole_label").isNull()).select("signature")
+    contested = mixed.union(neighbours.select("signature")).distinct()
+    return (
+        salted_join(whole, contested, ["signature"])
+        .withColumn("shortened", F.lit(False))
+        .unionByName(neighbours.withColumn("shortened", F.lit(True)))
     )
-    entries = texts.mapInArrow(partial(_entries, similarity, True), _ENTRIES)
-    return salted_join(entries, held, ["signature"])
 
 
 def postings(index: DataFrame) -> DataFrame:
-    """The index as rows of ``posting`` and ``node``."""
-    return index.select(_posting(F.col("shortened")), "node")
+    """The index as rows of ``posting``, ``node`` and ``label``."""
+    return index.select(_posting(F.col("shortened")), "node", "label")
 
 
 def choose_probes(sets: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set, the shortest postings that are sure to hold all its partners, as ``probes``.
-
-    Its ``anchor`` is the set that heads most of its segments' postings: a likely partner, and
-    mostly the same for a whole group of near copies. Sets that need probe nothing are left out.
-    """
-    shortened = F.col("shortened")
-    longer = index.where(shortened).groupBy("signature").agg(F.count("*").alias("cost"))
-    to_whole = index.where(shortened | (F.col("holders") > 1)).select(
-        "node",
-        "slot",
-        shortened.cast("int").alias("distance"),
-        _posting(F.lit(False)),
-        (F.col("holders") - (~shortened).cast("int")).alias("cost"),
-        "head",
+    """``(node, posting)``: for each set, the shortest postings sure to hold all its partners."""
+    lengths = (
+        postings(index)
+        .groupBy("posting")
+        .agg(F.count("*").alias("cost"), F.min("label").alias("lowest"))
     )
-    to_longer = salted_join(index.where(~shortened), longer, ["signature"]).select(
-        "node", "slot", F.lit(1).alias("distance"), _posting(F.lit(True)), "cost", "head"
+
+    def reach(distance: int, shortened: bool) -> Column:
+        return F.struct(F.lit(distance).alias("distance"), _posting(F.lit(shortened)))
+
+    reaches = F.when(F.col("shortened"), F.array(reach(1, False))).otherwise(
+        F.array(reach(0, False), reach(1, True))
     )
-    option = F.struct("slot", "distance", "posting", "cost", "head")
     return (
-        to_whole.unionByName(to_longer)
+        salted_join(index.select("node", "label", "slot", F.inline(reaches)), lengths, ["posting"])
+        .where(F.col("lowest") < F.col("label"))
         .groupBy("node")
-        .agg(F.collect_list(option).alias("options"))
+        .agg(F.collect_list(F.struct("slot", "distance", "posting", "cost")).alias("options"))
         .join(sets.select("node", "size", "bands"), "node")
-        .mapInArrow(
-            partial(_allocate, similarity), "node long, size long, anchor long, probes array<long>"
-        )
-        .where(F.size("probes") > 0)
+        .mapInArrow(partial(_allocate, similarity), "node long, probes array<long>")
+        .select("node", F.explode("probes").alias("posting"))
     )
 
 
@@ -77,27 +83,28 @@ def _posting(shortened: Column) -> Column:
 
 
 def _entries(
-    similarity: Similarity, with_deletions: bool, batches: Iterator[pa.RecordBatch]
+    similarity: Similarity, deleting: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices_by_size(batch["text"], 1024 * 1024):
             parts = []
-            for node, bands, text in rows_of(batch[rows]):
+            for node, label, bands, text in rows_of(batch[rows]):
                 tokens, first = hashed_shingles(split_words(text), similarity.shingle_words), 0
                 for band in bands:
                     segments, signatures = similarity.partition(tokens, band)
-                    parts.append((node, False, first + np.arange(len(signatures)), signatures))
-                    if with_deletions:
-                        parts.append((node, True, first + segments, signatures[segments] - tokens))
+                    if deleting:
+                        parts.append((node, label, first + segments, signatures[segments] - tokens))
+                    else:
+                        parts.append((node, label, first + np.arange(len(signatures)), signatures))
                     first += len(signatures)
-            nodes, shortened, slots, signatures = zip(*parts)
+            nodes, labels, slots, signatures = zip(*parts)
             counts = [len(part) for part in slots]
             yield pa.record_batch(
                 {
                     "node": np.repeat(nodes, counts),
+                    "label": np.repeat(labels, counts),
                     "slot": np.concatenate(slots).astype(np.int32),
                     "signature": np.concatenate(signatures).view(np.int64),
-                    "shortened": np.repeat(shortened, counts),
                 }
             )
 
@@ -106,10 +113,9 @@ def _allocate(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        anchors, probes = [], []
-        sets = rows_of(batch.select(["node", "size", "bands"]))
-        for (node, size, bands), options in zip(sets, batch["options"]):
-            slot, distance, posting, cost, head = (c.to_numpy() for c in options.values.flatten())
+        probes = []
+        for (size, bands), options in zip(rows_of(batch.select(["size", "bands"])), batch["options"]):
+            slot, distance, posting, cost = (part.to_numpy() for part in options.values.flatten())
             ends = np.cumsum([similarity.segment_count(band) for band in bands])
             costs = np.zeros((ends[-1], 2))
             np.add.at(costs, (slot, distance), cost)
@@ -120,13 +126,4 @@ def _allocate(
                 ]
             )
             probes.append(posting[distance < units[slot]])
-            heads, votes = np.unique(np.minimum(head, node), return_counts=True)
-            anchors.append(heads[votes.argmax()])
-        yield pa.record_batch(
-            {
-                "node": batch["node"],
-                "size": batch["size"],
-                "anchor": pa.array(anchors, pa.int64()),
-                "probes": list_array(probes, np.int64),
-            }
-        )
+        yield pa.record_batch({"node": batch["node"], "probes": list_array(probes, np.int64)})
