@@ -18,7 +18,9 @@ def training_costs(
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
-def pack(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
+def pack(
+    sizes: Sequence[int], costs: Mapping[int, float]
+) -> tuple[list[int], list[int], list[int]]:
     """For ascending item sizes: each item's bin and its offset there, and each bin's capacity.
 
     From the largest item down, each goes to the bin that it leaves fullest. If none has room, a

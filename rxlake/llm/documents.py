@@ -3,6 +3,9 @@
 A null text counts as empty. A document is known by its id together with a hash of its text, so
 rows with a null or a reused id are still told apart, and repeated rows get the same findings.
 Other columns may have any name: they travel in a struct, where they cannot clash with ours.
+
+Operators that look at the corpus as a whole read it more than once, and a retried task must find
+the same rows in the same order. So the documents should be a stored table.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -18,7 +18,7 @@ from rxlake.llm.shingles import scramble
 
 @dataclass(frozen=True)
 class Similarity:
-    """Sets of ``shingle_words``-word shingles link at a Jaccard similarity of ``percent`` or more."""
+    """Shingles have ``shingle_words`` words, and sets link from a Jaccard ``percent`` on."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -31,7 +31,7 @@ class Similarity:
         return 100 * common >= self.percent * (size + other_size - common)
 
     def bands(self, size: int) -> list[int]:
-        """The set's own band, then the next if a partner could be there; named by their top size."""
+        """The top sizes of the set's own band and, if a partner could be there, of the next."""
         band = 4
         while band < size:
             band = self._next_band(band)

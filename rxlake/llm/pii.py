@@ -24,7 +24,7 @@ _CONTEXT_CHARS = 40
 
 
 def candidate_spans(docs: DataFrame) -> DataFrame:
-    """Every match of every kind: ``key``, ``kind``, ``start``, ``end``, ``votes`` and ``traits``."""
+    """All matches, as ``key``, ``kind``, ``start``, ``end``, ``votes`` and ``traits``."""
     hints = list(dict.fromkeys(kind.hint for kind in KINDS))
     matches = [
         F.when(

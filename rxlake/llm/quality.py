@@ -1,4 +1,4 @@
-"""A quality classifier: a byte-level network fitted on a bounded sample and applied to every row."""
+"""A quality classifier: a byte-level network, fitted on a bounded sample, that scores all rows."""
 
 import numpy as np
 import pyarrow as pa

@@ -85,8 +85,8 @@ def _measure(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
         wordings, sizes, entrants = [], [], []
         for (text,) in rows_of(batch.select(["text"])):
             words = split_words(text)
-            wording, tokens = wording_digest(words), hashed_shingles(words, similarity.shingle_words)
-            wordings.append(wording)
+            tokens = hashed_shingles(words, similarity.shingle_words)
+            wordings.append(wording := wording_digest(words))
             sizes.append(len(tokens))
             entrants.append(
                 [

@@ -59,6 +59,7 @@ def judge_urls(
         .select("*", F.explode(_expression_digests(known.rows)).alias("digest"))
         .withColumn("prefix", F.substring("digest", 1, prefix_bytes))
     )
+    # Digests are of one length. Spelled as an equality, their comparison would join on them too.
     winners = (
         lookup_join(expressions, known.select("prefix", "rule_digest", "ruling"), ["prefix"])
         .where(F.startswith("digest", "rule_digest"))
@@ -100,7 +101,7 @@ def _expression_digests(rules: DataFrame) -> Column:
 
     def expand(labels: Column) -> Column:
         fitting = F.filter(depths, lambda depth: depth <= F.size(labels))
-        hosts = F.transform(fitting, lambda depth: F.array_join(F.slice(labels, -depth, depth), "."))
+        hosts = F.transform(fitting, lambda n: F.array_join(F.slice(labels, -n, n), "."))
         cuts = F.filter(lengths, lambda length: length <= F.length("path"))
         return F.transform(
             hosts, lambda host: F.transform(cuts, lambda cut: _digest(host, F.left("path", cut)))

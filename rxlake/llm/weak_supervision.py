@@ -67,7 +67,7 @@ def estimate_reliabilities(
     for _ in range(_ITERATIONS):
         labels = _sigmoid(votes @ _logit(accuracies) + _logit(share))
         right = (checked * labels) @ (votes > 0) + (checked * (1 - labels)) @ (votes < 0)
-        accuracies = np.clip(_smoothed(right, checked @ (votes != 0), _PRIOR_ACCURACY), *_ACCURACIES)
+        accuracies = _smoothed(right, checked @ (votes != 0), _PRIOR_ACCURACY).clip(*_ACCURACIES)
         share = np.clip(_smoothed(counts @ labels, counts.sum(), _PRIOR_SHARE), *_SHARES)
     return accuracies, share, labels
 

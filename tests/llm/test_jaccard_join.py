@@ -47,7 +47,8 @@ def drifting_copies(seed):
         for _ in range(80 if size == 140 else 9):
             copy = list(rng.choice(family))
             place = rng.choice([0, len(copy), rng.randint(0, len(copy))])
-            copy[place : place + rng.randint(0, 2)] = words(rng.random(), rng.randint(0, 1 + size // 8))
+            inserted = words(rng.random(), rng.randint(0, 1 + size // 8))
+            copy[place : place + rng.randint(0, 2)] = inserted
             family.append(copy)
         texts += [" ".join(copy) for copy in family]
     rng.shuffle(texts)
@@ -119,8 +120,9 @@ def odd_documents(spark):
 
 
 def test_odd_rows_have_their_stated_groups(odd_documents):
-    wanted = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7)]
-    wanted += [(8, 1, 8), (9, 1, 9), (10, 4, 10), (11, 5, 10), (12, 119_996, 12), (13, 110_996, 12)]
+    wanted = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (3, 0, 3), (4, 1, 4), (5, 1, 4)]
+    wanted += [(6, 1, 6), (7, 1, 7), (8, 1, 8), (9, 1, 9), (10, 4, 10), (11, 5, 10)]
+    wanted += [(12, 119_996, 12), (13, 110_996, 12)]
     wanted += [(14, 96, 14)] * 3 + [(None, 96, 14), (None, 96, None), (None, 96, None)]
     assert bag(near_duplicate_groups(odd_documents)) == Counter(wanted)
 

@@ -81,7 +81,8 @@ def test_assembled_sequences_hold_every_token_of_odd_documents_once(spark, codec
             unplaced.append(piece.doc_id)
             continue
         sequence = sequences[piece.sequence_id]
-        assert len(sequence.ids) == piece.sequence_length and piece.sequence_offset in sequence.starts
+        assert len(sequence.ids) == piece.sequence_length
+        assert piece.sequence_offset in sequence.starts
         rebuilt[piece.text_hash] += sequence.ids[piece.sequence_offset :][: piece.n_tokens]
 
     wanted = defaultdict(list)

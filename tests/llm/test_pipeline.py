@@ -27,7 +27,8 @@ def data_folder(spark, folder, rows, labels):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs = with_clashing_columns(docs.withColumn("lang", F.lit(None).cast("string")))
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    known = literal_rows(spark, labels, "doc_id long, quality int")
+    known.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -66,7 +67,8 @@ def test_a_run_packs_every_token_that_is_left(spark, folder, results):
     packed, placed = corpus_pipeline.run(spark, folder), Counter()
     for piece in packed.collect():
         placed[piece.doc_id] += piece.n_tokens
-    assert placed == dict(results[-2].select("doc_id", BytePairCodec(spark).count("text")).collect())
+    tokens = results[-2].select("doc_id", BytePairCodec(spark).count("text"))
+    assert placed == dict(tokens.collect())
     assert bag(packed) == bag(results[-1])
 
 
