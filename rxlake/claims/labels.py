@@ -18,7 +18,7 @@ def exact_cutoffs(
     profiles: DataFrame, top_share: Fraction = TOP_SHARE, within: Sequence[str] = ()
 ) -> DataFrame:
     """Per year, the observed brand cost that a top spender must exceed."""
-    ranks = value_ranks(profiles, [*within, "year"], "brand_cost")
+    ranks = value_ranks(profiles, [*within, "year"], "brand_cost", near=1 - top_share)
     return ranks.where(holds_quantile(1 - top_share)).select(
         *within,
         "year",

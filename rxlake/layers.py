@@ -83,8 +83,8 @@ class StoredLayers(Layers):
         super().__init__(warehouse.spark, settings)
         self._warehouse = warehouse
         if settings.states:
-            states = warehouse.silver.read(settings.years).select("state")
-            if other := states.where(~F.col("state").isin(*settings.states).eqNullSafe(True)).first():
+            outside = ~F.col("state").isin(*settings.states).eqNullSafe(True)
+            if other := self.claims(settings.years).select("state").where(outside).first():
                 raise RegionError(
                     f"the warehouse also holds claims of the state {other.state}; "
                     f"load {settings.states_label} into a warehouse of their own"

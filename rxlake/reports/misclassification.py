@@ -76,9 +76,8 @@ def _price_confidence() -> Column:
 def _with_rivals(drugs: DataFrame) -> DataFrame:
     """Add the prices of the same ingredient: as a generic, as a brand, and as its dearest brand."""
     stem = F.regexp_extract("generic_name", _BIOSIMILAR_NAME, 1)
-    named = drugs.withColumns(
-        {"suffixed": stem != "", "ingredient": F.coalesce(F.nullif(stem, F.lit("")), "generic_name")}
-    )
+    ingredient = F.when(stem != "", stem).otherwise(F.col("generic_name"))
+    named = drugs.withColumns({"suffixed": stem != "", "ingredient": ingredient})
     prices = named.groupBy("ingredient").agg(
         _price_of(is_generic()).alias("generic_price"), _price_of(is_brand()).alias("brand_price")
     )
@@ -122,9 +121,8 @@ def suspect_drugs(claims: DataFrame) -> DataFrame:
     def affinity_of(chosen: Column) -> Column:
         return ratio(sum_where(chosen, "affinity"), sum_where(chosen, "witnesses"))
 
-    market = drugs.agg(
-        *map(affinity_of, (is_vaccine(), ~is_vaccine())), *map(_price_of, (is_brand(), is_generic()))
-    )
+    affinities = affinity_of(is_vaccine()), affinity_of(~is_vaccine())
+    market = drugs.agg(*affinities, _price_of(is_brand()), _price_of(is_generic()))
     of_vaccines, of_others, any_brand, any_generic = (F.lit(x) * 1.0 for x in market.first())
 
     witnesses = F.col("witnesses") + PRIOR_PRESCRIBERS

@@ -2,7 +2,8 @@
 
 The prescribers of each ingredient are lined up by their main other ingredient and then by how much
 they rely on this one, and are compared exactly within blocks of that line. Similar prescribers
-stand close together in the line of some ingredient that matters to both.
+stand close together in the line of some ingredient that matters to both. For those whose mix is
+rare, every block also holds the few who rely on the ingredient most.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,8 @@ from rxlake.sources.scratch import materialize
 PEERS = 5
 BLOCK_ROWS = 512
 
+_STRONGEST = 32
+
 
 def similar_prescribers(
     claims: DataFrame, peers: int = PEERS, block_rows: int = BLOCK_ROWS
@@ -36,14 +39,8 @@ def similar_prescribers(
             F.sqrt(F.sum(F.col("claims") ** 2)).alias("norm"),
         )
     )
-    main, second = (F.get("mix", place)["ingredient"] for place in (0, 1))
-    lines = mixes.select("npi", "norm", main.alias("main"), second.alias("second"), F.inline("mix"))
-    other = F.when(F.col("ingredient") == F.col("main"), F.col("second")).otherwise(F.col("main"))
-    blocks = F.ceil(F.col("group_size") / max(block_rows, 2 * peers + 2))
     found = (
-        with_position(lines, ["ingredient"], [other, F.col("claims") / F.col("norm"), "npi"])
-        .withColumn("block", F.floor((F.col("position") - 1) * blocks / F.col("group_size")))
-        .select("npi", "ingredient", "block")
+        _blocks(mixes, max(block_rows, 2 * peers + 2))
         .join(mixes, "npi")
         .groupBy("ingredient", "block")
         .applyInArrow(_block_search(peers), "npi string, peer_npi string, similarity double")
@@ -68,6 +65,25 @@ def similar_prescribers(
     )
 
 
+def _blocks(mixes: DataFrame, block_rows: int) -> DataFrame:
+    """``(npi, ingredient, block)``: who is compared with whom."""
+    main, second = (F.get("mix", place)["ingredient"] for place in (0, 1))
+    lines = mixes.select("npi", "norm", main.alias("main"), second.alias("second"), F.inline("mix"))
+    other = F.when(F.col("ingredient") == F.col("main"), F.col("second")).otherwise(F.col("main"))
+    reliance = F.col("claims") / F.col("norm")
+    placed = with_position(lines, ["ingredient"], [other, reliance, "npi"])
+
+    blocks = F.ceil(F.col("group_size") / block_rows)
+    own = F.floor((F.col("position") - 1) * blocks / F.col("group_size"))
+    strength = F.row_number().over(Window.partitionBy("ingredient").orderBy(reliance.desc(), "npi"))
+    strongest = placed.withColumn("strength", strength).where(F.col("strength") <= _STRONGEST)
+    return (
+        placed.select("npi", "ingredient", own.alias("block"))
+        .union(strongest.select("npi", "ingredient", F.explode(F.sequence(F.lit(0), blocks - 1))))
+        .distinct()
+    )
+
+
 def _block_search(peers: int) -> Callable[[pa.Table], pa.Table]:
     def nearest(block: pa.Table) -> pa.Table:
         block = block.sort_by("npi")

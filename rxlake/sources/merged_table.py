@@ -70,7 +70,8 @@ class MergedTable:
         return {year for table in self._logs() for year in table.periods()}
 
     def highest_version(self) -> tuple | None:
-        latest = [log.read().agg(F.max(F.struct(*self._version))).first()[0] for log in self._logs()]
+        highest = F.max(F.struct(*self._version))
+        latest = [log.read().agg(highest).first()[0] for log in self._logs() if log.files()]
         return max(filter(None, latest), default=None)
 
     def replace(self, periods: Sequence[int], rows: DataFrame) -> None:

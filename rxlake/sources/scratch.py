@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rxlake.session import own_session
 from rxlake.sources import folders
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -70,7 +72,7 @@ def leaving_no_shuffle(rows: DataFrame) -> DataFrame:
     It otherwise keeps them for up to half an hour, so a chain of large jobs needs the disk of all.
     """
     spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
-    session = own_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    session = own_session(spark, {_SHUFFLE_CLEANUP: "true"})
     rows.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

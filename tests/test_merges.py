@@ -117,7 +117,8 @@ def test_each_phase_of_a_compaction_equals_merging_at_once(spark, odd_folder, tm
         for name in ("raw_claims", "claim_updates")
     )
     early = [sent for sent in updates if sent["update_id"] % 3]
-    late = [sent | {"received_at": queries.COMPACTION_TIME} for sent in updates if sent not in early]
+    afterwards = {"received_at": queries.COMPACTION_TIME}
+    late = [sent | afterwards for sent in updates if sent not in early]
     before = write_data_folder(tmp_path / "early", raw_claims=raw, claim_updates=early)
     after = write_data_folder(tmp_path / "all", raw_claims=raw, claim_updates=early + late)
 

@@ -15,6 +15,7 @@ from rxlake.settings import NATIONAL
 from rxlake.sources.literals import literal_rows
 from tests.helpers import claim, frame, npi, values
 
+SPEND = "npi string, year int, specialty string, brand_cost double"
 GENERIC = {"brand": "Genol", "generic": "Genol"}
 OTHER = {"brand": "Costlix", "generic": "Raromab"}
 SHOT = {"brand": "Shotix", "generic": "Flu Vac"}
@@ -36,7 +37,7 @@ def spend(spark):
             for who, cost in enumerate(costs)
             if cost is not None
         ]
-        return literal_rows(spark, rows, "npi string, year int, specialty string, brand_cost double")
+        return literal_rows(spark, rows, SPEND)
 
     return build
 

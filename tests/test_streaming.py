@@ -137,7 +137,7 @@ def test_batches_leave_nothing_behind_in_scratch_space(spark, deliver):
 @pytest.mark.parametrize("stream", [jobs.silver_stream, jobs.gold_stream])
 def test_a_batch_reads_nothing_that_earlier_batches_put_in_silver(warehouse, deliver, stream):
     deliver(stream, [claim(1), claim(2)])
-    earlier = {Path(file): Path(file).read_bytes() for file in data_files(warehouse.silver.location)}
+    earlier = {file: file.read_bytes() for file in map(Path, data_files(warehouse.silver.location))}
     for file in earlier:
         file.write_bytes(b"made unreadable for the test")
     deliver(stream, [claim(1), claim(1, cost="5")])
