@@ -37,7 +37,8 @@ class BytePairCodec:
             encoded = [gather_ranges(*text) for text in _merged(_restored(shared.value), texts)]
             return list_array(encoded, np.int32)
 
-        return bpe_encode(text_bytes(text))
+        # Marked so only to stop Spark from encoding a text again for each use of its ids.
+        return bpe_encode.asNondeterministic()(text_bytes(text))
 
     def count(self, text: Column | str) -> Column:
         """The number of tokens, without building the ids of each text."""
