@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxlake.llm.documents import text_bytes
 from rxlake.llm.warc_records import BLANK_LINE, header_block, warc_field
 from rxlake.operators.joins import salted_join
-from rxlake.sources.scratch import materialize, release_shuffles
+from rxlake.sources.scratch import leaving_no_shuffle, materialize
 
 MIN_REVISIT_BYTES = 100
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
@@ -87,8 +87,7 @@ class Archive:
     def _store(self, headers: DataFrame, payloads: DataFrame) -> None:
         """Payloads are told apart by their bytes, so two under one digest would both be seen."""
         distinct = payloads.select("digest", "payload").distinct()
-        distinct.write.parquet(self.payloads_path, compression="zstd")
-        release_shuffles(self.spark)
+        leaving_no_shuffle(distinct).write.parquet(self.payloads_path, compression="zstd")
         stored = self.spark.read.parquet(self.payloads_path).groupBy("digest").count()
         if clash := stored.where(F.col("count") > 1).first():
             raise ValueError(f"different payloads share the digest {clash['digest']}")
