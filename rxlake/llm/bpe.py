@@ -2,12 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm.batches import gather_ranges, list_array, slices_by_size
@@ -16,6 +16,7 @@ from rxlake.llm.merging import merge_pieces
 from rxlake.llm.vocabulary import Vocabulary
 
 _BYTES_PER_QUEUE = 16 * 1024 * 1024
+_BYTES_PER_RESULT = 256 * 1024
 
 
 class BytePairCodec:
@@ -64,18 +65,29 @@ class BytePairCodec:
 
         return bpe_decode(ids)
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """For each row: ``doc_id``, its ``ids`` and the bytes ``decoded`` from them, in one pass.
 
-def little_endian(ids: Column | str) -> Column:
-    """Token ids as unsigned 32-bit integers in one binary value, as training files store them."""
-
-    @F.arrow_udf("binary")
-    def ids_as_bytes(rows: pa.Array) -> pa.Array:
-        packed = [
-            row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else None for row in rows
-        ]
-        return pa.array(packed, pa.binary())
+        The ids are little-endian unsigned 32-bit integers in one binary, as in training files.
+        """
+        shared = self._vocabulary
 
-    return ids_as_bytes(ids)
+        def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary = _restored(shared.value)
+            for batch in batches:
+                encoded = (gather_ranges(*text) for text in _merged(vocabulary, batch["text"]))
+                for rows in slices_by_size(batch["text"], _BYTES_PER_RESULT):
+                    ids = list(islice(encoded, rows.stop - rows.start))
+                    yield pa.record_batch(
+                        {
+                            "doc_id": batch["doc_id"][rows],
+                            "ids": [each.astype("<u4").tobytes() for each in ids],
+                            "decoded": [vocabulary.decode(each) for each in ids],
+                        }
+                    )
+
+        texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+        return texts.mapInArrow(encode_and_decode, "doc_id long, ids binary, decoded binary")
 
 
 def _restored(fields: dict) -> Vocabulary:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm import jaccard_join, neighbours, packing, pii, quality, substring_dedup, url_filter
-from rxlake.llm.bpe import BytePairCodec, little_endian
+from rxlake.llm.bpe import BytePairCodec
 from rxlake.llm.pii_kinds import BASE_KINDS
 from rxlake.llm.warc_archive import Archive, page_summary
 from rxlake.sources.dataset import table_path
@@ -46,13 +46,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; its token count and the hashes of both results."""
-    codec = BytePairCodec(spark)
-    encoded = read_corpus(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
+    encoded = BytePairCodec(spark).round_trip(read_corpus(spark, data_dir))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

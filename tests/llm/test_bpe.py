@@ -3,6 +3,7 @@
 import heapq
 import random
 import struct
+from collections import Counter
 
 import pytest
 import tiktoken
@@ -10,11 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rxlake.llm.bpe import BytePairCodec, little_endian
+from rxlake.llm.bpe import BytePairCodec
 from rxlake.llm.merging import merge_pieces
 from rxlake.llm.rank_queue import RankQueue
 from rxlake.llm.vocabulary import Vocabulary
-from tests.llm.samples import documents, plan_of, prose, with_clashing_columns
+from tests.llm.samples import bag, documents, plan_of, prose, with_clashing_columns
 
 ODD_TEXTS = [
     None,
@@ -76,15 +77,14 @@ def test_texts_are_encoded_counted_and_decoded(spark, codec, vocabulary, given_f
     texts += ["".join(chr(rng.randrange(0x800)) for _ in range(300)) for _ in range(50)]
     rows = [(None, text) for text in [*texts, *ODD_TEXTS, *ODD_TEXTS]]
     encoded = with_clashing_columns(documents(spark, rows)).withColumn("ids", codec.encode("text"))
-    results = encoded.select(
-        "text", "ids", codec.count("text"), codec.decode("ids"), little_endian("ids")
-    ).collect()
-    encode = encoder_for(vocabulary)
+    results = encoded.select("text", "ids", codec.count("text"), codec.decode("ids")).collect()
+    encode, packed = encoder_for(vocabulary), Counter()
     assert len(results) == len(rows)
-    for text, ids, count, decoded, packed in results:
+    for text, ids, count, decoded in results:
         assert ids == encode(text or "")
         assert (count, decoded) == (len(ids), (text or "").encode())
-        assert packed == struct.pack(f"<{len(ids)}I", *ids)
+        packed[None, struct.pack(f"<{len(ids)}I", *ids), decoded] += 1
+    assert bag(codec.round_trip(encoded)) == packed
 
 
 def test_pre_tokens_of_a_megabyte_make_the_round_trip(spark, codec):
