@@ -64,11 +64,13 @@ def write_forecast(
 
 def record_outcomes(warehouse: Warehouse, profiles: DataFrame, year: int) -> None:
     """Note in the stored forecast for ``year``, if any, who spent what and made the top tenth."""
-    if year not in warehouse.forecasts.periods():
-        return
     actual = profiles.where(F.col("year") == year)
-    forecast = warehouse.forecasts.read([year]).withColumn("year", F.col("forecast_year"))
-    settled = label_profiles(forecast, actual, exact_cutoffs(actual), years_ahead=0).withColumns(
-        {"outcome": F.col("label"), "actual_brand_cost": F.col("next_brand_cost")}
-    )
-    warehouse.forecasts.rewrite([year], settled)
+
+    def settled(forecast: DataFrame) -> DataFrame:
+        dated = forecast.withColumn("year", F.col("forecast_year"))
+        return label_profiles(dated, actual, exact_cutoffs(actual), years_ahead=0).withColumns(
+            {"outcome": F.col("label"), "actual_brand_cost": F.col("next_brand_cost")}
+        )
+
+    if year in warehouse.forecasts.periods():
+        warehouse.forecasts.rewrite([year], settled)

@@ -91,14 +91,16 @@ class MergedTable:
         The table reads the same after every step, so an interrupted compaction is just run again.
         """
         years = sorted({*self.base.periods(), *self.changed_years()}) if years is None else years
-        self.base.rewrite(years, self.read(years))
-        if changed := sorted(set(years).intersection(self.pending.periods())):
-            versions = self.folded.read(changed).unionByName(
-                self.pending.read(changed).select(self.folded.columns)
-            )
+        self.base.rewrite(years, lambda _: self.read(years))
+        changed = sorted(set(years).intersection(self.pending.periods()))
+
+        def last_versions(folded: DataFrame) -> DataFrame:
+            versions = folded.union(self.pending.read(changed).select(folded.columns))
             latest = versions.groupBy(self._key).agg(F.max(F.struct(*self._version)).alias("last"))
-            self.folded.rewrite(changed, latest.select(*self._key, "last.*"))
-            self.pending.clear(changed)
+            return latest.select(*self._key, "last.*")
+
+        self.folded.rewrite(changed, last_versions)
+        self.pending.clear(changed)
 
     def _current(self, part_of: Callable[[PartitionedTable], DataFrame]) -> DataFrame:
         rows = part_of(self.base)

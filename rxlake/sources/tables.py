@@ -119,21 +119,17 @@ class PartitionedTable(Table):
         self._stored_columns = spark.table(name).columns
         self._shard = self._stored_columns[-1]
         self.shards = int(self._shard.removeprefix(_SHARD_PREFIX))
-        self._maybe_unfinished = folders.exists(spark, f"{location}_unfinished")
-        self._finish_rewrite()
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some periods."""
-        self._finish_rewrite()
-        rows = self._current_rows()
+        rows = self._whole_rows()
         if periods is not None:
             rows = rows.where(F.col(self._period).isin(list(periods)))
         return rows.select(self.columns)
 
     def read_keys(self, keys: Snapshot) -> DataFrame:
         """The rows that agree with a row of ``keys``, which must have the period and shard key."""
-        self._finish_rewrite()
-        candidates = self._read_partitions(self._partitions_of(keys.rows))
+        candidates = self._whole_rows().where(self._within(self._partitions_of(keys.rows)))
         return lookup_join(candidates, keys, keys.rows.columns, "left_semi").select(self.columns)
 
     def files(self) -> list[str]:
@@ -144,7 +140,7 @@ class PartitionedTable(Table):
         return sorted({partition_of_file(file)[0] for file in self.files()})
 
     def append(self, rows: DataFrame, file_prefix: str = "part") -> None:
-        self._finish_rewrite()
+        self.recover()
         rows.sparkSession.sql(
             f"INSERT INTO {self.name} WITH ('mapreduce.output.basename' = '{file_prefix}') "
             "SELECT * FROM {rows}",
@@ -178,23 +174,33 @@ class PartitionedTable(Table):
         The swap is not atomic, so the rows must come from elsewhere, to be replaced again after a
         crash. For rows that are derived from this table, use ``rewrite``.
         """
-        self._finish_rewrite()
+        self.recover()
         self._overwrite(periods, rows)
 
-    def rewrite(self, periods: Sequence[int], rows: DataFrame) -> None:
-        """As ``replace``, in few files, and without loss wherever it is interrupted.
+    def rewrite(self, periods: Sequence[int], derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the periods by what ``derive`` makes of their rows, losing none in a crash.
 
-        The rows are first stored beside the table, and only then are the periods noted as
-        unfinished. Whoever next opens or uses the table completes a swap that is so noted.
+        The new rows are first stored beside the table, and only then are the periods noted as
+        unfinished. Until the swap is complete, readers take such periods from that copy.
         """
-        self._finish_rewrite()
+        self.recover()
         if periods:
-            self._staged.replace(periods, rows.hint("rebalance", self._period))
-            self._maybe_unfinished = True
+            self._staged.replace(periods, derive(self.read(periods)))
             self._unfinished.append_records([period] for period in periods)
-            self._finish_rewrite()
+            self.recover()
+
+    def recover(self) -> None:
+        """Complete an unfinished swap, in few files. Every write begins with this."""
+        if periods := self._unfinished_periods():
+            for period in periods:
+                self._overwrite([period], self._staged.read([period]).hint("rebalance"))
+                if self.on_swap:
+                    self.on_swap(period)
+            self._unfinished.clear()
+            self._staged.clear(periods)
 
     def clear(self, periods: Iterable[int]) -> None:
+        self.recover()
         for partition in set(map(partition_of_file, self.read(periods).inputFiles())):
             self._clear(partition)
 
@@ -208,17 +214,17 @@ class PartitionedTable(Table):
         address = self.spark, f"{self.name}_unfinished", f"{self.location}_unfinished"
         return LogTable(*address, _UNFINISHED)
 
-    def _finish_rewrite(self) -> None:
-        if not self._maybe_unfinished:
-            return
-        if periods := sorted(row.period for row in self._unfinished.read().collect()):
-            for period in periods:
-                self._overwrite([period], self._staged.read([period]).hint("rebalance"))
-                if self.on_swap:
-                    self.on_swap(period)
-            self._unfinished.clear()
-            self._staged.clear(periods)
-        self._maybe_unfinished = False
+    def _unfinished_periods(self) -> list[int]:
+        if not folders.exists(self.spark, f"{self.location}_unfinished"):
+            return []
+        return sorted(row.period for row in self._unfinished.read().collect())
+
+    def _whole_rows(self) -> DataFrame:
+        rows = self._current_rows()
+        if periods := self._unfinished_periods():
+            swapping = F.col(self._period).isin(periods)
+            return rows.where(~swapping).union(self._staged._current_rows().where(swapping))
+        return rows
 
     def _register(self, schema: T.StructType, shards: int) -> None:
         """Enter the table in the catalog, along with any partitions that its folder has already."""

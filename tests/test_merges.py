@@ -104,9 +104,11 @@ def test_a_crash_inside_any_swap_loses_no_row(loaded, new_warehouse, monkeypatch
         patch.setattr(PartitionedTable, "_overwrite", delete_and_crash)
         loaded.silver.compact()
 
-    reopened = new_warehouse()
-    assert costs(reopened) == [(1, 5), (3, 100), (4, 100)]
+    reopened, files = new_warehouse(), data_files(loaded.location)
+    assert values(reopened.silver.read(), "total_drug_cost") == [5, 100, 100]
+    assert data_files(loaded.location) == files
     reopened.silver.compact()
+    assert costs(reopened) == [(1, 5), (3, 100), (4, 100)]
     merge(reopened, OLDER)
     assert costs(reopened) == [(1, 5), (3, 1), (4, 100)]
 

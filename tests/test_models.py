@@ -1,6 +1,7 @@
 """The learned models, against exact solutions and by their accuracy on held-out prescribers."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -317,8 +318,12 @@ def test_a_repeated_rollover_leaves_earlier_years_and_scores_alone(spark, wareho
 
 
 def test_the_models_reach_their_floors_on_the_given_tables(spark, given_folder):
-    futures = run_queries(spark, given_folder, ["model_comparison", "specialty_from_drugs"])
-    assert futures["model_comparison"].result().to_pandas().auroc.min() > 0.9
+    """Trees need some thousand prescribers to learn from, which only the largest tables have."""
+    largest = str(Path(given_folder).with_name("sf0.1"))
+    futures = run_queries(spark, largest, ["model_comparison", "specialty_from_drugs"])
+    runs = futures["model_comparison"].result().to_pandas().set_index("model")
+    assert runs.auroc.min() > max(0.9, runs.auroc.baseline - 0.03)
+    assert runs.precision_at_top_10pct.min() > runs.precision_at_top_10pct.baseline - 0.1
     rows = futures["specialty_from_drugs"].result().to_pandas()
     assert rows.predicted_specialty.notna().all() and rows.confidence.between(0, 1).all()
-    assert 1 - rows.query("split == 'test'").dropna().mismatch.mean() > 0.5
+    assert 1 - rows.query("split == 'test'").dropna().mismatch.mean() > 0.6
