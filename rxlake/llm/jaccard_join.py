@@ -27,7 +27,7 @@ from rxlake.llm.pigeonhole import Similarity
 from rxlake.llm.shingles import hashed_shingles, split_words
 from rxlake.operators.components import connected_components
 from rxlake.operators.joins import salted_join
-from rxlake.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
+from rxlake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 BLOCK_SHINGLES = 50_000
 
@@ -99,13 +99,12 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> _Search:
         .groupBy("wording", F.col("n_shingles").alias("size"))
         .agg(F.min(precedence).alias("first"), F.count("*").alias("copies"))
     )
+    suspects = screening.suspects(texts, measures, similarity).join(wordings, "wording")
     # The most typical texts get the lowest numbers, which makes them the anchors.
-    suspects = _stored(screening.suspects(texts, measures, similarity).join(wordings, "wording"))
-    numbered = materialize(
-        suspects.orderBy("oddness", "wording").withColumn("node", F.monotonically_increasing_id())
-    )
+    ordered = materialize(suspects, tidy=True).orderBy("oddness", "wording")
+    numbered = materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
     wanted = numbered.select("first.key", "node", "wording", "first", "size", "copies", "bands")
-    sets = _stored(texts.dropDuplicates(["key"]).join(wanted, "key").drop("key"))
+    sets = materialize(texts.dropDuplicates(["key"]).join(wanted, "key").drop("key"), tidy=True)
     return _Search(measures.select("key", "wording", "n_shingles"), wordings, sets)
 
 
@@ -115,8 +114,9 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     with scratch_scope():
         search = _prepare(docs, similarity)
         nodes = _labelled_by_anchor(search.sets, similarity, block_shingles)
-        sets = _stored(search.sets.join(nodes.select("node", "label"), "node"))
-        meetings, compared = _meetings(sets, nodes, similarity), sets.select("node", "label", "text")
+        sets = materialize(search.sets.join(nodes.select("node", "label"), "node"), tidy=True)
+        compared = sets.select("node", "label", "text")
+        meetings = _meetings(sets, nodes, similarity)
         links = verification.spanning_links(meetings, compared, similarity)
         joined = connected_components(links).withColumnRenamed("node", "label")
         members = materialize(
@@ -146,7 +146,8 @@ def _in_blocks(sets: DataFrame, similarity: Similarity, block_shingles: int) ->
         hashes = (hashed_shingles(each, similarity.shingle_words) for each in words)
         return list_array([each[:_ANCHOR_VOTES].astype(np.int64) for each in hashes], np.int64)
 
-    voters = materialize(sets.select("node", "size", F.explode(lowest_shingles("text")).alias("by")))
+    shingle = F.explode(lowest_shingles("text")).alias("by")
+    voters = materialize(sets.select("node", "size", shingle))
     anchors = materialize(
         salted_join(voters, voters.groupBy("by").agg(F.min("node").alias("vote")), ["by"])
         .groupBy("node", "size")
@@ -178,7 +179,7 @@ def _labelled_by_anchor(sets: DataFrame, similarity: Similarity, block_shingles:
 
 def _meetings(sets: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """For each posting that is probed, its probers of one block and its members of another."""
-    index = _stored(segment_index.build_index(sets, similarity))
+    index = materialize(segment_index.build_index(sets, similarity), tidy=True)
     probes = materialize(segment_index.choose_probes(sets, index, similarity))
     probed = probes.select("posting").distinct()
     listed = salted_join(segment_index.postings(index).drop("label"), probed, ["posting"])
@@ -195,10 +196,3 @@ def _meetings(sets: DataFrame, blocks: DataFrame, similarity: Similarity) -> Dat
         .where(F.col("low") < F.col("high"))
         .select(F.xxhash64("ours", "theirs").alias("cell"), "probers", "members")
     )
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """Store the result of a step with a large shuffle, and free that disk for the next step."""
-    stored = materialize(rows)
-    release_shuffles(rows.sparkSession)
-    return stored

@@ -37,7 +37,8 @@ def build_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
     neighbours = materialize(
         salted_join(shortened, held, ["signature"])
         .where(~F.col("label").eqNullSafe(F.col("sole_label")))
-        .drop("sole_label")
+        .drop("sole_label"),
+        tidy=True,
     )
     mixed = held.where(F.col("sole_label").isNull()).select("signature")
     contested = mixed.union(neighbours.select("signature")).distinct()
@@ -113,8 +114,8 @@ def _allocate(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        probes = []
-        for (size, bands), options in zip(rows_of(batch.select(["size", "bands"])), batch["options"]):
+        sets, probes = rows_of(batch.select(["size", "bands"])), []
+        for (size, bands), options in zip(sets, batch["options"]):
             slot, distance, posting, cost = (part.to_numpy() for part in options.values.flatten())
             ends = np.cumsum([similarity.segment_count(band) for band in bands])
             costs = np.zeros((ends[-1], 2))
