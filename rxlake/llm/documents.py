@@ -26,11 +26,11 @@ def text_bytes(text: Column | str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """As a struct, the key matches in a join even if the id is null."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    ).alias("key")
+    """As a struct, the key matches in a join even if the id is null.
+
+    It has the very type that it has when stored, or such a join would shuffle the rows once more.
+    """
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(KEY_TYPE).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
