@@ -24,6 +24,7 @@ _SIGNATURES_PER_BUCKET = 1_000_000
 # So many holders make a signature count as shared, even if all of them are visitors.
 _CROWD = 4
 _WITNESS = 0
+_BLOCKS = "bucket int, entrants binary, values binary"
 _ENTRANT = pa.struct(
     {"entrant": pa.int64(), "band": pa.int64(), "filled": pa.int64(), "allowance": pa.int64()}
 )
@@ -53,12 +54,12 @@ def suspects(texts: DataFrame, measures: DataFrame, similarity: Similarity) -> D
     buckets = tasks * math.ceil(signatures / _SIGNATURES_PER_BUCKET / tasks)
     shared = (
         texts.select("text")
-        .mapInArrow(partial(_scatter, similarity, buckets), "bucket int, marks binary, ids binary")
+        .mapInArrow(partial(_scatter, similarity, buckets), _BLOCKS)
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "entrant long, shared long")
-        .groupBy("entrant")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda bucket: _count_shared(bucket, buckets), _BLOCKS)
+        .groupBy("bucket")
+        .applyInArrow(_add_counts, "entrant long, shared long")
     )
     own = F.col("filled") - F.zeroifnull("shared")
     return (
@@ -117,32 +118,25 @@ def _scatter(
                     held[entrant] = filled
             if held:
                 entrants = np.repeat(np.array(list(held)), [len(s) for s in held.values()])
-                yield _blocks(np.concatenate(list(held.values())), entrants, buckets)
+                yield _deal(np.concatenate(list(held.values())), entrants, buckets)
+
 
+def _deal(signatures: np.ndarray, entrants: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The high half of a signature picks its bucket, and the low half marks it there.
 
-def _blocks(signatures: np.ndarray, entrants: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A crowd is salted as a whole, and leaves a single witness in its signature's own bucket."""
+    A crowd is salted as a whole, and leaves a single witness in its signature's own bucket.
+    """
     distinct, which, holders = np.unique(signatures, return_inverse=True, return_counts=True)
     crowded = holders >= _CROWD
     witnesses = np.full(crowded.sum(), _WITNESS)
     salts = np.append(crowded[which] * (xxh3_64_intdigest(entrants) % buckets), witnesses)
     signatures, entrants = np.append(signatures, distinct[crowded]), np.append(entrants, witnesses)
-
     targets = ((signatures >> np.uint64(32)).astype(np.int64) + salts) % buckets
-    order = np.argsort(targets, kind="stable")
-    blocks = np.split(order, np.flatnonzero(run_starts(targets[order]))[1:])
-    return pa.record_batch(
-        {
-            "bucket": pa.array([targets[block[0]] for block in blocks], pa.int32()),
-            "marks": [signatures[block].astype(np.uint32).tobytes() for block in blocks],
-            "ids": [entrants[block].tobytes() for block in blocks],
-        }
-    )
+    return _packed(targets, entrants, signatures)
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    marks = np.frombuffer(b"".join(bucket["marks"].to_pylist()), np.uint32)
-    entrants = np.frombuffer(b"".join(bucket["ids"].to_pylist()), np.int64)
+def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
+    entrants, marks = _unpacked(bucket)
     order = np.lexsort([entrants, marks])
     order = order[run_starts(marks[order], entrants[order])]
     marks, entrants = marks[order], entrants[order]
@@ -151,4 +145,28 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     holders, visitors = np.bincount(which), np.bincount(which, entrants & 1)
     shared = (holders >= _CROWD) | ((holders > 1) & (visitors < holders))
     found, counts = np.unique(entrants[shared[which]], return_counts=True)
-    return pa.table({"entrant": found, "shared": counts})
+    return pa.table(_packed((found >> 1) % buckets, found, counts))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    entrants, counts = _unpacked(bucket)
+    found, which = np.unique(entrants, return_inverse=True)
+    return pa.table({"entrant": found, "shared": np.bincount(which, counts).astype(np.int64)})
+
+
+def _packed(buckets: np.ndarray, entrants: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its entrants and the low 32 bits of their values."""
+    order = np.argsort(buckets, kind="stable")
+    blocks = np.split(order, np.flatnonzero(run_starts(buckets[order])))[1:]
+    columns = [
+        [buckets[block[0]] for block in blocks],
+        [entrants[block].tobytes() for block in blocks],
+        [values[block].astype(np.uint32).tobytes() for block in blocks],
+    ]
+    types = {"bucket": pa.int32(), "entrants": pa.binary(), "values": pa.binary()}
+    return pa.record_batch(columns, pa.schema(types))
+
+
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    entrants, values = (b"".join(bucket[name].to_pylist()) for name in ("entrants", "values"))
+    return np.frombuffer(entrants, np.int64), np.frombuffer(values, np.uint32)
