@@ -6,18 +6,21 @@ empty, rows with a null or reused id take part like any other, a repeated row is
 an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.llm import jaccard_join, packing, pii, quality, substring_dedup
 from rxlake.llm.bpe import BytePairCodec
 from rxlake.llm.queries import read_corpus
-from rxlake.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
+from rxlake.session import start_session
+from rxlake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier, fitted on the folder's labels, takes for good."""
-    network = quality.fit_classifier(docs, read_corpus(spark, sf_dir, "labels"))
-    return quality.keep_good(docs, network)
+    """Keep the documents that a classifier, fitted on the folder's labelled ones, finds good."""
+    labelled = read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels")
+    return quality.keep_good(docs, quality.fit_classifier(*labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         result = scratch_folder(spark, name)
         with scratch_scope():
-            docs = materialize(stage(spark, docs, sf_dir), result)
-        release_shuffles(spark)
+            docs = materialize(stage(spark, docs, sf_dir), result, tidy=True)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packing plan")
+    args = parser.parse_args()
+    run(start_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
