@@ -27,7 +27,7 @@ from rxlake.sources.dataset import read_parquet
 from rxlake.sources.scratch import scratch_scope
 from rxlake.sources.warehouse import Warehouse
 from rxlake.streaming import audited, jobs
-from rxlake.streaming.replay import drained
+from rxlake.streaming.jobs import drained
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 

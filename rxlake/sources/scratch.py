@@ -78,11 +78,3 @@ def leaving_no_shuffle(rows: DataFrame) -> DataFrame:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Give back the disk that finished jobs have shuffled to, before a job that needs as much.
-
-    Spark notices unused shuffles only after a garbage collection, which may be half an hour away.
-    """
-    spark._jvm.System.gc()

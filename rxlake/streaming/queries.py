@@ -7,7 +7,8 @@ from rxlake.functions.money import sum_dollars
 from rxlake.layers import DataFolder
 from rxlake.plans.seeding import warehouse_with_silver
 from rxlake.streaming import audited, jobs
-from rxlake.streaming.replay import dealt_out, drained, in_order_of, replay_files, replay_rows
+from rxlake.streaming.jobs import drained
+from rxlake.streaming.replay import dealt_out, in_order_of, replay_files, replay_rows
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
