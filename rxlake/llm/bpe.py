@@ -105,6 +105,7 @@ def _merged(
         pieces, uses = _distinct_pieces(vocabulary.pattern, texts[rows])
         ids, offsets = merge_pieces(vocabulary, pieces)
         yield from ((ids, offsets, used) for used in uses)
+        del pieces, uses
 
 
 def _distinct_pieces(pattern: str, texts: pa.Array) -> tuple[Sequence[bytes], list[np.ndarray]]:

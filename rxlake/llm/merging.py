@@ -15,6 +15,8 @@ from rxlake.llm.batches import place_in_run, run_starts
 from rxlake.llm.rank_queue import RankQueue
 from rxlake.llm.vocabulary import NO_TOKEN, Vocabulary
 
+_PAIRS_AT_ONCE = 1 << 18
+
 
 def merge_pieces(vocabulary: Vocabulary, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all non-empty pieces in a row, and the offsets at which each piece's ids start."""
@@ -45,10 +47,10 @@ class _TokenList:
 
         self.before = np.arange(-1, spare, dtype=np.int32)
         self.after = np.arange(1, spare + 2, dtype=np.int32)
-        self.before[starts] = self.after[self.bounds[1:] - 1] = spare
+        self.before[starts] = self.after[self.bounds[1:] - 1] = self.after[spare] = spare
         self.pair_rank = np.full(spare + 1, NO_TOKEN, np.int32)
-        ranks = vocabulary.merged(self.ids[:-1], self.ids[self.after[:-1]])
-        self._enqueue(np.arange(spare, dtype=np.int32), ranks)
+        for start in range(0, spare, _PAIRS_AT_ONCE):
+            self._enqueue(np.arange(start, min(spare, start + _PAIRS_AT_ONCE), dtype=np.int32))
 
     def merge(self, rank: int, queued: np.ndarray) -> None:
         """Merge the pairs of a bucket, with the result of taking them one by one from the left."""
@@ -66,9 +68,7 @@ class _TokenList:
         preceding = self.before[lefts]
         # Of two new tokens side by side, the first already stands for their pair.
         apart = np.append(True, preceding[1:] != lefts[:-1])
-        firsts = np.concatenate([preceding[apart], lefts])
-        seconds = np.concatenate([lefts[apart], following])
-        self._enqueue(firsts, self.vocabulary.merged(self.ids[firsts], self.ids[seconds]))
+        self._enqueue(np.concatenate([preceding[apart], lefts]))
 
     def result(self) -> tuple[np.ndarray, np.ndarray]:
         alive = np.flatnonzero(self.ids != NO_TOKEN)
@@ -86,7 +86,9 @@ class _TokenList:
             return fresh[place_in_run(np.append(True, ~overlapping)) % 2 == 0]
         return fresh
 
-    def _enqueue(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+    def _enqueue(self, positions: np.ndarray) -> None:
+        """Queue the pairs that start at these positions."""
+        ranks = self.vocabulary.merged(self.ids[positions], self.ids[self.after[positions]])
         self.pair_rank[positions] = ranks
         mergeable = (ranks != NO_TOKEN).nonzero()[0]
         if not len(mergeable):
