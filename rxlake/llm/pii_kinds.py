@@ -140,7 +140,8 @@ KINDS = (
     Kind(
         "secret",
         hint="[0-9]|A[KS]IA",
-        pattern=r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|A[KS]IA[A-Z]{16}\b)(?=[0-9_-]*+[A-Za-z])[\w-]{8,}+",
+        pattern=r"(?<![\w-])(?=[A-Za-z_-]*+[0-9]|A[KS]IA[A-Z]{16}\b)"
+        r"(?=[0-9_-]*+[A-Za-z])[\w-]{8,}+",
         valid=lambda value: F.when(value.rlike("^[A-Z0-9]{20}$|^[a-z]+[_-][\\w-]{20,}$"), True),
         listed="^(?:AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk[_-]|xox[abp]-)",
         harmless=r"(?i)^(?:[a-z]+[_-]?[0-9]{1,4}|[0-9]+(?:st|nd|rd|th)?(?:-[a-z]+)++)$",
