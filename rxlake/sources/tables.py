@@ -20,6 +20,7 @@ from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import materialize
 
 _SHARD_PREFIX = "shard_of_"
+_BYTES_PER_FILE = 256 * 1024**2
 _UNFINISHED = T.StructType([T.StructField("period", T.LongType())])
 
 Partition = tuple[int, int]
@@ -193,7 +194,7 @@ class PartitionedTable(Table):
         """Complete an unfinished swap, in few files. Every write begins with this."""
         if periods := self._unfinished_periods():
             for period in periods:
-                self._overwrite([period], self._staged.read([period]).hint("rebalance"))
+                self._overwrite([period], self._staged._in_large_files(period))
                 if self.on_swap:
                     self.on_swap(period)
             self._unfinished.clear()
@@ -219,6 +220,11 @@ class PartitionedTable(Table):
             return []
         return sorted(row.period for row in self._unfinished.read().collect())
 
+    def _in_large_files(self, period: int) -> DataFrame:
+        folder = f"{self.location}/{self._period}={period}"
+        stored = folders.exists(self.spark, folder) and folders.size_in_bytes(self.spark, folder)
+        return self.read([period]).coalesce(max(stored // _BYTES_PER_FILE, 1))
+
     def _whole_rows(self) -> DataFrame:
         rows = self._current_rows()
         if periods := self._unfinished_periods():

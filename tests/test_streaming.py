@@ -197,3 +197,12 @@ def test_audits_see_streamed_bronze_beside_loaded_bronze(spark, warehouse, inbox
     report = quality_report(spark, StoredLayers(warehouse)).where("NOT passed")
     assert values(report, "year", "check_value") == [(2023, 0.25), (2024, 0.5)]
     assert warehouse.read_bronze([2024]).count() == 2
+
+
+def test_two_streams_do_not_take_each_others_rows_for_their_own(warehouse, deliver):
+    deliver(jobs.silver_stream, [claim(1)])
+    other_inbox = warehouse.path("other_inbox")
+    for number, rows in enumerate([[claim(2)], [claim(1)]]):
+        write_parquet(f"{other_inbox.removeprefix('file:')}/{number}.parquet", rows)
+        jobs.drain(jobs.gold_stream(warehouse, other_inbox))
+    assert values(warehouse.silver.read(), "npi") == [npi(1), npi(2)]
