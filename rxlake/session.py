@@ -28,6 +28,8 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
     """A session like the given one but for some settings, which no other job gets to see."""
     session = spark.newSession()
     initial = session.conf.getAll
+    # A session builder may have set core settings too, such as the checkpoint folder.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     changed = {key: value for key, value in spark.conf.getAll.items() if initial.get(key) != value}
     for key, value in {**changed, **settings}.items():
         session.conf.set(key, value)

@@ -206,3 +206,10 @@ def test_two_streams_do_not_take_each_others_rows_for_their_own(warehouse, deliv
         write_parquet(f"{other_inbox.removeprefix('file:')}/{number}.parquet", rows)
         jobs.drain(jobs.gold_stream(warehouse, other_inbox))
     assert values(warehouse.silver.read(), "npi") == [npi(1), npi(2)]
+
+
+@pytest.mark.parametrize("text", ["", " \n"])
+def test_a_batch_of_only_an_empty_file_loads_nothing(warehouse, inbox, text):
+    land(inbox, 2023, "empty.csv", text)
+    audited.load_files(warehouse, str(inbox))
+    assert warehouse.read_bronze().isEmpty() and warehouse.quality_log.read().isEmpty()
