@@ -32,6 +32,7 @@ from rxlake.sources.scratch import materialize, scratch_folder, scratch_scope
 BLOCK_SHINGLES = 50_000
 
 _ANCHOR_VOTES = 16
+_BYTES_PER_SHINGLE = 8
 
 
 def near_duplicate_groups(
@@ -73,10 +74,8 @@ def link_counts(
         .agg(F.sum("partners").alias("partners"))
         .join(sets.select("node", "wording"), "node")
     )
-    links = (
-        search.wordings.join(partners, "wording", "left")
-        .select("wording", (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"))
-    )
+    n_links = (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
+    links = search.wordings.join(partners, "wording", "left").select("wording", n_links)
     counted = salted_join(search.rows, links, ["wording"], "left")
     return counted.select("key.doc_id", F.zeroifnull("n_links").alias("n_links"))
 
@@ -119,11 +118,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         meetings = _meetings(sets, nodes, similarity)
         links = verification.spanning_links(meetings, compared, similarity)
         joined = connected_components(links).withColumnRenamed("node", "label")
-        members = materialize(
-            salted_join(sets.select("label", "wording", "first"), joined, ["label"], "left").select(
-                "wording", "first", F.coalesce("component", "label").alias("component")
-            )
-        )
+        members = salted_join(sets.select("label", "wording", "first"), joined, ["label"], "left")
+        members = materialize(members.withColumn("component", F.coalesce("component", "label")))
         firsts = members.groupBy("component").agg(F.min("first")["key"].alias("leader"))
         led = salted_join(members, firsts, ["component"]).select("wording", "leader")
         leaders = search.wordings.join(led, "wording", "left").select(
@@ -147,7 +143,9 @@ def _in_blocks(sets: DataFrame, similarity: Similarity, block_shingles: int) ->
         return list_array([each[:_ANCHOR_VOTES].astype(np.int64) for each in hashes], np.int64)
 
     shingle = F.explode(lowest_shingles("text")).alias("by")
-    voters = materialize(sets.select("node", "size", shingle))
+    # A text that repeats itself has few distinct shingles, but takes its full room in a block.
+    size = F.greatest("size", F.ceil(F.length("text") / _BYTES_PER_SHINGLE)).alias("size")
+    voters = materialize(sets.select("node", size, shingle))
     anchors = materialize(
         salted_join(voters, voters.groupBy("by").agg(F.min("node").alias("vote")), ["by"])
         .groupBy("node", "size")
