@@ -91,10 +91,8 @@ def value_ranks(
     """
     counts = rows.groupBy(*groups, value).agg(F.count("*").alias("equal"))
     seen, everyone = F.col("running_rows_seen"), F.col("overall_rows_seen")
-    holding = near and (ceil_share(everyone, near) - seen).between(1, F.col("rows_seen"))
-    return running_totals(
-        counts, groups, [value], holding if near else None, rows_seen=F.col("equal")
-    ).select(
+    holding = (ceil_share(everyone, near) - seen).between(1, F.col("rows_seen")) if near else None
+    return running_totals(counts, groups, [value], holding, rows_seen=F.col("equal")).select(
         *groups,
         value,
         (seen - F.col("equal")).alias("below"),
