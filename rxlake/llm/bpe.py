@@ -6,7 +6,6 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,16 +101,17 @@ def _merged(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: the ids and offsets of distinct pre-tokens, and which ones it consists of."""
     for rows in slices_by_size(texts, _BYTES_PER_QUEUE):
-        pieces, uses = _distinct_pieces(vocabulary.pattern, texts[rows])
+        pieces, uses = _distinct_pieces(vocabulary, texts[rows])
         ids, offsets = merge_pieces(vocabulary, pieces)
         yield from ((ids, offsets, used) for used in uses)
         del pieces, uses
 
 
-def _distinct_pieces(pattern: str, texts: pa.Array) -> tuple[Sequence[bytes], list[np.ndarray]]:
-    split, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
-    uses = []
+def _distinct_pieces(
+    vocabulary: Vocabulary, texts: pa.Array
+) -> tuple[Sequence[bytes], list[np.ndarray]]:
+    numbers, uses = defaultdict(count().__next__), []
     for text in texts:
-        pieces = split(text.as_py().decode(errors="replace"), concurrent=False)
+        pieces = vocabulary.pre_tokens(text.as_py().decode(errors="replace"))
         uses.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
     return [piece.encode() for piece in numbers], uses

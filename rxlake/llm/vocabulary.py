@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Mapping
 
 import numpy as np
+import regex
 
 from rxlake.llm.batches import gather_ranges
 
@@ -14,6 +16,21 @@ NO_TOKEN = -1
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that cuts a text into pre-tokens for that rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that were added to Unicode after its version 16, in hexadecimal.
+LATER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+
+_LATER = re.compile(
+    "["
+    + "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CODE_POINTS)
+    + "]"
+)
 
 
 class Vocabulary:
@@ -46,6 +63,17 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def pre_tokens(self, text: str) -> list[str]:
+        """The matches of the split pattern, by the classes of Unicode 16, which tiktoken has.
+
+        Later characters are neither letters nor numbers there, so a symbol stands in for them.
+        """
+        pattern = regex.compile(self.pattern)
+        if text.isascii() or not _LATER.search(text):
+            return pattern.findall(text, concurrent=False)
+        matches = pattern.finditer(_LATER.sub("\N{REPLACEMENT CHARACTER}", text), concurrent=False)
+        return [text[match.start() : match.end()] for match in matches]
+
     def merged(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """The token that each pair of neighbours merges to, or ``NO_TOKEN``."""
         keys = self._pair_keys(lefts, rights)

@@ -23,6 +23,7 @@ ODD_TEXTS = [
     "It's  we'LL\t\n\n x \r\n<|endoftext|>   ",
     "naïve 日本語 👩‍👩‍👧 ١٢٣ ½ e\u0301",
     "\0\x1c\x1d \x1f\x85\xa0 \u2028\u3000\ufeff\u180e a",
+    "x\u088f's 1\U00011de0's \U000323b0!'t",
     "a" * 5001,
     "-" * 999 + " " * 999,
 ]
@@ -71,6 +72,14 @@ def test_merging_agrees_for_ranks_in_any_order(tokens, pieces):
     assert found == list(map(encoder_for(vocabulary), pieces))
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_class_that_tiktoken_gives_it(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = Vocabulary({bytes([byte]): byte for byte in range(256)}, kind)
+    wanted = bytes(encoder_for(single_bytes)(everything)).decode()
+    assert not set(single_bytes.pre_tokens(everything)) ^ set(wanted)
+
+
 def test_texts_are_encoded_counted_and_decoded(spark, codec, vocabulary, given_folder):
     rng = random.Random(3)
     texts = [row.text for row in spark.read.parquet(f"{given_folder}/documents.parquet").collect()]
