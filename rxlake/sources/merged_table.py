@@ -91,6 +91,7 @@ class MergedTable:
         The table reads the same after every step, so an interrupted compaction is just run again.
         """
         years = sorted({*self.base.periods(), *self.changed_years()}) if years is None else years
+        self._publish_view(compacting=True)
         self.base.rewrite(years, lambda _: self.read(years))
         changed = sorted(set(years).intersection(self.pending.periods()))
 
@@ -131,9 +132,9 @@ class MergedTable:
         address = f"{self.name}_{role}", f"{self.location}_{role}"
         return PartitionedTable(self.spark, *address, schema, "year", "npi", self.shards)
 
-    def _publish_view(self) -> None:
+    def _publish_view(self, compacting: bool = False) -> None:
         columns, key, version = map(", ".join, (self.columns, self._key, self._version))
-        rows = f"SELECT {columns} FROM {self.base.name}"
+        rows = f"SELECT {columns} FROM {self.base.relation(compacting)}"
         if self._logs():
             rows += f"""
                 ANTI JOIN winners USING ({key})
@@ -141,7 +142,7 @@ class MergedTable:
             rows = f"""
                 WITH versions AS (
                     SELECT {key}, {version} FROM {self.pending.name}
-                    UNION ALL SELECT {key}, {version} FROM {self.folded.name}),
+                    UNION ALL SELECT {key}, {version} FROM {self.folded.relation(compacting)}),
                 latest AS (SELECT {key}, max(struct({version})) AS v FROM versions GROUP BY {key}),
                 winners AS (
                     SELECT DISTINCT * FROM {self.pending.name}

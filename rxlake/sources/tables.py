@@ -133,6 +133,15 @@ class PartitionedTable(Table):
         candidates = self._whole_rows().where(self._within(self._partitions_of(keys.rows)))
         return lookup_join(candidates, keys, keys.rows.columns, "left_semi").select(self.columns)
 
+    def relation(self, to_be_rewritten: bool = False) -> str:
+        """What a view selects from to see the rows of ``read``, also amid an unfinished swap."""
+        if not (to_be_rewritten or self._has_been_rewritten()):
+            return self.name
+        swapping = f"JOIN {self._unfinished.name} ON {self._period} = period"
+        return f"""(
+            SELECT * FROM {self.name} ANTI {swapping}
+            UNION ALL SELECT * FROM {self._staged.name} SEMI {swapping})"""
+
     def files(self) -> list[str]:
         return self.read().inputFiles()
 
@@ -215,8 +224,11 @@ class PartitionedTable(Table):
         address = self.spark, f"{self.name}_unfinished", f"{self.location}_unfinished"
         return LogTable(*address, _UNFINISHED)
 
+    def _has_been_rewritten(self) -> bool:
+        return folders.exists(self.spark, f"{self.location}_unfinished")
+
     def _unfinished_periods(self) -> list[int]:
-        if not folders.exists(self.spark, f"{self.location}_unfinished"):
+        if not self._has_been_rewritten():
             return []
         return sorted(row.period for row in self._unfinished.read().collect())
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rxlake import schemas
-from rxlake.plans import history, queries
+from rxlake.plans import gold, history, queries
 from rxlake.plans.silver import merge_updates, store_silver
 from rxlake.sources.tables import PartitionedTable
 from tests.helpers import (
@@ -88,6 +88,18 @@ def test_a_reloaded_year_forgets_its_updates(spark, loaded):
     assert costs(loaded) == [(1, 100), (2, 100), (4, 100)]
 
 
+def test_later_profiles_win_without_a_scan_for_earlier_revisions(spark, loaded, monkeypatch):
+    def correct(day):
+        sent = frame(spark, [update(day, day=day, who=3, cost=str(day))], schemas.CLAIM_UPDATES)
+        gold.refresh_profiles(loaded, merge_updates(loaded, sent))
+
+    correct(1)
+    monkeypatch.setattr(loaded.gold, "highest_version", lambda: pytest.fail("gold was scanned"))
+    correct(2)
+    assert values(loaded.gold.pending.read(), "revision") == [1, 2]
+    assert values(loaded.gold.read(), "total_cost") == [2]
+
+
 @pytest.mark.parametrize("failing_swap", range(5))
 def test_a_crash_inside_any_swap_loses_no_row(loaded, new_warehouse, monkeypatch, failing_swap):
     overwrite, swaps = PartitionedTable._overwrite, count()
@@ -105,7 +117,7 @@ def test_a_crash_inside_any_swap_loses_no_row(loaded, new_warehouse, monkeypatch
         loaded.silver.compact()
 
     reopened, files = new_warehouse(), data_files(loaded.location)
-    assert values(reopened.silver.read(), "total_drug_cost") == [5, 100, 100]
+    assert costs(reopened) == costs(loaded) == [(1, 5), (3, 100), (4, 100)]
     assert data_files(loaded.location) == files
     reopened.silver.compact()
     assert costs(reopened) == [(1, 5), (3, 100), (4, 100)]
