@@ -1,9 +1,11 @@
 """A content-addressed web archive: two Parquet tables from which WARC records are rebuilt.
 
 ``payloads`` holds each distinct payload once, under its SHA-256. ``headers`` holds every record's
-exact header and the digest of its payload. Digests are verified on writing and on reading.
+exact header and the digest of its payload, in a folder per crawl. Digests are verified on writing
+and on reading.
 """
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +14,10 @@ from pyspark.sql import functions as F
 from rxlake.llm.documents import text_bytes
 from rxlake.llm.warc_records import BLANK_LINE, header_block, warc_field
 from rxlake.operators.joins import salted_join
+from rxlake.sources import folders
 from rxlake.sources.scratch import leaving_no_shuffle, materialize
 
+FIRST_CRAWL = "first"
 MIN_REVISIT_BYTES = 100
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 # The standard's name for a revisit that was recognised by its payload digest.
@@ -21,13 +25,17 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 
 class Archive:
-    """An archive in a folder. It is written once; writing to an existing one is an error."""
+    """An archive in a folder, to which one writer at a time adds named crawls.
+
+    A crawl stores only the payloads that the archive lacks. Its headers are written last, so an
+    interrupted crawl is just stored again, whereas the name of a finished one is refused.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.headers_path, self.payloads_path = f"{path}/headers", f"{path}/payloads"
 
-    def store_records(self, records: DataFrame) -> None:
+    def store_records(self, records: DataFrame, crawl: str = FIRST_CRAWL) -> None:
         """Store ``(header, payload)``, as read from WARC files. A null payload is empty."""
         payloads = records.select("header", *_addressed(F.coalesce("payload", F.lit(b""))))
         named = F.regexp_extract(warc_field("header", "WARC-Payload-Digest"), "^sha256:(.*)", 1)
@@ -37,18 +45,20 @@ class Archive:
             & named.rlike("^[0-9a-f]{64}$")
         ).eqNullSafe(True)
         digest = F.when(elsewhere, named).otherwise(F.col("digest")).alias("digest")
-        self._store(payloads.select("header", digest, (~elsewhere).alias("inline")), payloads)
+        headers = payloads.select("header", digest, (~elsewhere).alias("inline"))
+        self._store(headers, payloads, crawl)
 
     def store_pages(
         self,
         pages: DataFrame,
+        crawl: str = FIRST_CRAWL,
         captured_at: datetime = UNKNOWN_DATE,
         min_revisit_bytes: int = MIN_REVISIT_BYTES,
     ) -> None:
         """Store a record for each row of ``(page_id, url, html)``; other columns are ignored.
 
-        Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
-        response and the others revisit it. Null ids come last, the URL breaks ties, and repeated
+        Of a crawl's equal payloads of at least ``min_revisit_bytes``, that with the smallest id is
+        a response and the others revisit it. Null ids come last, the URL breaks ties, and repeated
         rows get equal records. Null html is an empty payload, and a null URL is ``about:blank``.
         """
         payloads = pages.select("page_id", "url", *_addressed(text_bytes("html")))
@@ -65,15 +75,17 @@ class Archive:
             "digest",
             original.isNull().alias("inline"),
         )
-        self._store(headers, payloads)
+        self._store(headers, payloads, crawl)
 
-    def records(self) -> DataFrame:
+    def records(self, crawl: str | None = None) -> DataFrame:
         """Each ``record`` as it was written, its ``header``, full ``payload`` and ``digest``.
 
-        A revisit's payload is that of the record it refers to, or null if that is not in this
-        archive. A payload that is damaged, or missing from any other record, fails the read.
+        These are the records of one crawl, or else of all. A revisit's payload is that of the
+        record it refers to, or null if that is in no crawl of this archive. A payload that is
+        damaged, or missing from any other record, fails the read.
         """
-        headers = self.spark.read.parquet(self.headers_path)
+        folder = self.headers_path if crawl is None else self._headers_of(crawl)
+        headers = self.spark.read.parquet(folder, recursiveFileLookup=True)
         damaged = F.concat(F.lit("payload is missing or does not match its digest "), "digest")
         intact = F.sha2("payload", 256) == F.col("digest")
         payloads = self.spark.read.parquet(self.payloads_path).withColumn(
@@ -84,14 +96,27 @@ class Archive:
         joined = salted_join(headers, payloads, ["digest"], "left")
         return joined.select(record.alias("record"), "header", "payload", "digest")
 
-    def _store(self, headers: DataFrame, payloads: DataFrame) -> None:
-        """Payloads are told apart by their bytes, so two under one digest would both be seen."""
-        distinct = payloads.select("digest", "payload").distinct()
-        leaving_no_shuffle(distinct).write.parquet(self.payloads_path, compression="zstd")
+    def _headers_of(self, crawl: str) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", crawl):
+            raise ValueError(f"a crawl needs a plain name such as 2025-06, not {crawl!r}")
+        return f"{self.headers_path}/{crawl}"
+
+    def _store(self, headers: DataFrame, payloads: DataFrame, crawl: str) -> None:
+        if folders.children(self.spark, self._headers_of(crawl)):
+            raise FileExistsError(f"the archive already has a crawl named {crawl}")
+        self._add_payloads(payloads)
+        headers.write.parquet(self._headers_of(crawl), mode="append", compression="zstd")
+
+    def _add_payloads(self, payloads: DataFrame) -> None:
+        """New payloads are told apart by their bytes, so two under one digest would be seen."""
+        new = payloads.select("digest", "payload").distinct()
+        if folders.children(self.spark, self.payloads_path):
+            known = self.spark.read.parquet(self.payloads_path).select("digest")
+            new = new.join(known, "digest", "left_anti")
+        leaving_no_shuffle(new).write.parquet(self.payloads_path, mode="append", compression="zstd")
         stored = self.spark.read.parquet(self.payloads_path).groupBy("digest").count()
         if clash := stored.where(F.col("count") > 1).first():
             raise ValueError(f"different payloads share the digest {clash['digest']}")
-        headers.write.parquet(self.headers_path, compression="zstd")
 
 
 def page_summary(records: DataFrame) -> DataFrame:

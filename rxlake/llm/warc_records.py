@@ -14,9 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlake.sources.arrow_files import can_open, open_file
+
 BLANK_LINE = "\r\n\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_BYTES_PER_READ = 1024 * 1024
 _BYTES_PER_BATCH = 8 * 1024 * 1024
 
 
@@ -42,27 +45,35 @@ def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """``(header, payload)`` of all records in plain or gzipped files. Damage is an error.
 
-    A task holds one file as stored, and unpacks it a few megabytes at a time.
+    A task streams its files a few megabytes at a time, so they may be of any size. Only on a file
+    system that Arrow cannot reach does Spark hand each file over whole, as it is stored.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "header binary, payload binary")
+    files = spark.read.format("binaryFile").load(path)
+    content = F.lit(None).cast("binary") if can_open(files.inputFiles()) else F.col("content")
+    listed = files.select("_metadata.file_path", content.alias("content"))
+    return listed.mapInArrow(_split_files, "header binary, payload binary")
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(*batch.columns):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            if stream.peek(2).startswith(_GZIP_MAGIC):
-                stream = gzip.GzipFile(fileobj=stream, mode="rb")
+        for uri, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+            stored = pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(uri)
+            with io.BufferedReader(stored, _BYTES_PER_READ) as stream:
+                yield from _split_file(stream, uri)
+
+
+def _split_file(stream: io.BufferedReader, path: str) -> Iterator[pa.RecordBatch]:
+    if stream.peek(2).startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
+    records, size = [], 0
+    while record := _next_record(stream, path):
+        records.append(record)
+        size += sum(map(len, record.values()))
+        if size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(records)
             records, size = [], 0
-            while record := _next_record(stream, path.as_py()):
-                records.append(record)
-                size += sum(map(len, record.values()))
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(records)
-                    records, size = [], 0
-            if records:
-                yield pa.RecordBatch.from_pylist(records)
+    if records:
+        yield pa.RecordBatch.from_pylist(records)
 
 
 def _next_record(stream: BinaryIO, path: str) -> dict[str, bytes] | None:

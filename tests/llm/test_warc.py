@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rxlake.llm import warc_records
 from rxlake.llm.warc_archive import Archive, page_summary
 from rxlake.llm.warc_records import read_warc_files, warc_field, write_warc_files
 from rxlake.sources.literals import literal_rows
-from tests.helpers import values
+from tests.helpers import configured, values
 from tests.llm.samples import bag, with_clashing_columns
 
 BODY, HUGE = "é" * 50, "<p>\r\n\r\nWARC/1.1\r\n\0</p>" * 200_000
@@ -89,6 +90,21 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path):
     assert spark.read.parquet(stored.payloads_path).count() == 3
 
 
+def test_a_file_above_what_spark_reads_whole_is_streamed(spark, tmp_path):
+    record = foreign_record("resource", "text/plain", b"abcdef" * 1000)
+    (tmp_path / "100% große.warc").write_bytes(record * 2000)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert read_warc_files(spark, str(tmp_path)).count() == 2000
+
+
+def test_a_file_that_only_spark_can_reach_is_read_whole(spark, tmp_path, monkeypatch):
+    (tmp_path / "far.warc").write_bytes(foreign_record("resource", "text/plain", b"abcdef"))
+    with monkeypatch.context() as patch:
+        patch.setattr(warc_records, "can_open", lambda uris: False)
+        records = read_warc_files(spark, str(tmp_path))
+    assert values(records, "payload") == [b"abcdef"]
+
+
 def test_a_file_that_was_cut_short_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(foreign_record("resource", "text/plain", b"abcdef")[:-7])
     with pytest.raises(Exception, match="cut.warc: a record does not end"):
@@ -106,6 +122,36 @@ def test_a_damaged_or_missing_payload_fails_the_read(spark, tmp_path, column, va
         stored.records().collect()
 
 
+def test_a_later_crawl_stores_only_new_payloads(spark, tmp_path):
+    stored = Archive(spark, str(tmp_path))
+    stored.store_pages(pages(spark, [(1, None, BODY)]), "may")
+    may = bag(stored.records())
+    stored.store_pages(pages(spark, [(2, None, BODY), (3, None, "new")]), "june")
+
+    assert values(spark.read.parquet(stored.payloads_path), "payload") == [BODY.encode(), b"new"]
+    assert values(stored.records("june"), "payload") == [BODY.encode(), b"new"]
+    assert bag(stored.records()) == may + bag(stored.records("june"))
+    with pytest.raises(FileExistsError, match="june"):
+        stored.store_pages(pages(spark, []), "june")
+    with pytest.raises(ValueError, match="plain name"):
+        stored.records("../payloads")
+
+
+def test_a_crawl_that_was_interrupted_is_stored_again(spark, tmp_path, monkeypatch):
+    stored, crawled = Archive(spark, str(tmp_path)), pages(spark, PAGES[:2])
+
+    def store_and_crash(payloads):
+        Archive._add_payloads(stored, payloads)
+        raise ConnectionError("lost before the headers were written")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(stored, "_add_payloads", store_and_crash)
+        stored.store_pages(crawled)
+    stored.store_pages(crawled)
+    assert values(page_summary(stored.records()), "page_id") == [3, 7]
+    assert spark.read.parquet(stored.payloads_path).count() == 1
+
+
 def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
     stored = Archive(spark, str(tmp_path))
     stored.store_pages(pages(spark, []))
