@@ -90,7 +90,7 @@ class Graph:
 
         while len(active := np.flatnonzero(waiting.max(axis=1) > -np.inf)):
             rows = active[:, None]
-            picked = _largest(waiting[active], _EXPANDED_AT_ONCE)
+            picked = largest(waiting[active], _EXPANDED_AT_ONCE)
             reached = np.sort(links[nodes[rows, picked]].reshape(len(active), -1))
             waiting[rows, picked] = -np.inf
             fresh = ~seen[rows, reached]
@@ -100,7 +100,7 @@ class Graph:
             rated = np.full(reached.shape, -np.inf, np.float32)
             askers = np.repeat(queries[active], fresh.sum(axis=1), axis=0)
             rated[fresh] = np.vecdot(askers, self.vectors.take(reached[fresh], axis=0))
-            kept = _largest(np.hstack([scores[active], rated]), beam)
+            kept = largest(np.hstack([scores[active], rated]), beam)
             for held, new in ((nodes, reached), (scores, rated), (waiting, rated)):
                 held[active] = np.take_along_axis(np.hstack([held[active], new]), kept, axis=1)
         return _best_first(nodes, scores)
@@ -140,7 +140,8 @@ class Graph:
         return np.take_along_axis(candidates, order, axis=1)
 
 
-def _largest(scores: np.ndarray, count: int) -> np.ndarray:
+def largest(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the columns of its ``count`` highest scores, in no particular order."""
     count = min(count, scores.shape[1])
     return np.argpartition(-scores, count - 1, axis=1)[:, :count]
 

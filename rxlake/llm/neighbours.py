@@ -6,25 +6,32 @@ share an id, the smallest vector stands for it. Only vectors of equal length are
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlake.llm.batches import gather_ranges, list_array, place_in_run, run_starts
-from rxlake.llm.hnsw import Graph, GraphShape
+from rxlake.llm.batches import list_array, place_in_run, run_starts
+from rxlake.llm.hnsw import Graph, GraphShape, largest
 from rxlake.sources.scratch import materialize
 
 SHARD_ROWS = 10_000
-BLOCK_QUERIES = 4_096
+BLOCK_QUERIES = 16_384
 
+_BYTES_PER_BUNDLE = 64 * 1024 * 1024
+_QUERIES_AT_ONCE = 1_024
 _INDEX = (
     "shard long, dimensions int, degree int, vectors binary, neighbours array<int>, "
     "first_id array<int>, ids array<long>"
 )
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# Given a shard, queries and a count: that many promising nodes for each query.
+_Finder = Callable[["_Shard", np.ndarray, int], np.ndarray]
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The rows that take part, one per id, in double precision."""
@@ -62,19 +69,51 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the ``k`` best other vectors found for each query.
 
-    Every block of queries visits every shard. Scores are exact, and ties go to the smaller id.
+    Every query is searched for in every shard. Scores are exact, and ties go to the smaller id.
+    """
+    return _search(index, queries, k, partial(_Shard.walk, beam=search_beam), block_queries)
+
+
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, search_beam: int = GraphShape.search_beam
+) -> float | None:
+    """The share of the true ``k`` best that the graphs find, against a scan of all vectors.
+
+    A neighbour that ties with the last true one counts. None if there is nothing to be found.
+    """
+    exact = _search(index, queries, k, _Shard.scan, BLOCK_QUERIES).groupBy("query_id")
+    found = nearest_neighbours(index, queries, k, search_beam).groupBy("query_id")
+    right = F.array_size(F.filter("scores", lambda score: score >= F.col("bar")))
+    return (
+        exact.agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
+        .join(found.agg(F.collect_list("score").alias("scores")), "query_id", "left")
+        .agg(F.sum(right) / F.sum("wanted"))
+        .first()[0]
+    )
+
+
+def _search(
+    index: DataFrame, queries: DataFrame, k: int, find: _Finder, block_queries: int
+) -> DataFrame:
+    """Each block of queries visits each bundle of shards, and leaves with ``k`` hits per query.
+
+    Large bundles save shuffling, so they are as large as memory allows while all tasks have work.
     """
     dealt, blocks = _dealt(queries, "block", block_queries)
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    visit = ["shard", "block", "dimensions"]
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hosts = index.withColumn("block", _each_of(blocks)).repartition(tasks, *visit)
-    guests = dealt.withColumn("shard", _each_of(shards)).repartition(tasks, *visit)
+    held = F.length("vectors").cast("long") + 4 * F.size("neighbours") + 12 * F.size("ids")
+    last, size = index.agg(F.zeroifnull(F.max("shard")), F.zeroifnull(F.sum(held))).first()
+    bundles = min(last + 1, math.ceil(max(size / _BYTES_PER_BUNDLE, tasks / blocks)))
+
+    visit = ["bundle", "block", "dimensions"]
+    hosts = index.withColumns({"bundle": F.col("shard") % bundles, "block": _each_of(blocks)})
+    guests = dealt.withColumn("bundle", _each_of(bundles))
     hits = (
-        hosts.groupBy(visit)
-        .cogroup(guests.groupBy(visit))
+        hosts.repartition(tasks, *visit)
+        .groupBy(visit)
+        .cogroup(guests.repartition(tasks, *visit).groupBy(visit))
         .applyInArrow(
-            lambda shard, block: _search_shard(k, search_beam, shard, block),
+            lambda bundle, block: _search_bundle(k, find, bundle, block),
             "query_id long, vec_id long, score double",
         )
     )
@@ -117,29 +156,53 @@ def _build_shard(shape: GraphShape, rows: pa.Table) -> pa.Table:
     )
 
 
-def _search_shard(k: int, beam: int, shard: pa.Table, block: pa.Table) -> pa.Table:
-    if not len(shard) or not len(block):
+class _Shard:
+    """One row of the index, as numpy arrays."""
+
+    def __init__(self, bundle: pa.Table, row: int):
+        self.degree, dimensions = (bundle[name][row].as_py() for name in ("degree", "dimensions"))
+        self.vectors = np.frombuffer(bundle["vectors"][row].as_buffer()).reshape(-1, dimensions)
+        self.neighbours, first_id, ids = (
+            bundle[name][row].values.to_numpy() for name in ("neighbours", "first_id", "ids")
+        )
+        self.ids, self.first_id, self.copies = ids, first_id, np.diff(first_id)
+
+    def walk(self, queries: np.ndarray, count: int, beam: int) -> np.ndarray:
+        shape = GraphShape(self.degree, search_beam=beam)
+        return Graph(self.vectors, self.neighbours, shape).search(queries, count)
+
+    def scan(self, queries: np.ndarray, count: int) -> np.ndarray:
+        return largest(queries @ self.vectors.T, count)
+
+    def hits(self, query_ids: np.ndarray, queries: np.ndarray, k: int, find: _Finder) -> pa.Table:
+        # The graph ranks in single precision, so some more nodes than needed are scored exactly.
+        nodes = find(self, queries, 2 * k + 1)
+        scores = np.zeros(nodes.shape)
+        for query_values, values in zip(queries.T, self.vectors.T):
+            scores += query_values[:, None] * values[nodes]
+
+        # Of a node's copies, only the k + 1 smallest ids can be among a query's k best others.
+        pairs = np.repeat(np.arange(nodes.size), np.minimum(self.copies[nodes.ravel()], k + 1))
+        found = self.ids[self.first_id[nodes.ravel()[pairs]] + place_in_run(run_starts(pairs))]
+        askers = query_ids[pairs // nodes.shape[1]]
+        return pa.table([askers, found, scores.ravel()[pairs]], schema=_HITS)
+
+
+def _search_bundle(k: int, find: _Finder, bundle: pa.Table, block: pa.Table) -> pa.Table:
+    if not len(bundle) or not len(block):
         return _HITS.empty_table()
     query_ids, queries = _sorted_arrays(block)
-    vectors = np.frombuffer(shard["vectors"][0].as_buffer()).reshape(-1, queries.shape[1])
-    neighbours, first_id, ids = (
-        shard[name][0].values.to_numpy() for name in ("neighbours", "first_id", "ids")
-    )
-    graph = Graph(vectors, neighbours, GraphShape(shard["degree"][0].as_py(), search_beam=beam))
-    # The graph ranks in single precision, so some more nodes than needed are scored exactly.
-    nodes = graph.search(queries, 2 * k + 1)
-    scores = np.zeros(nodes.shape)
-    for query_values, values in zip(queries.T, vectors.T):
-        scores += query_values[:, None] * values[nodes]
-
-    # Of a node's copies, only the k + 1 smallest ids can be among a query's k best others.
-    copies = np.diff(first_id)
-    ids = ids[np.arange(len(ids)) - np.repeat(first_id[:-1], copies) <= k]
-    copies = np.minimum(copies, k + 1)
-    found = gather_ranges(ids, np.append(0, np.cumsum(copies)), nodes.ravel())
-    askers = np.repeat(query_ids, copies[nodes].sum(axis=1))
-    scores = np.repeat(scores.ravel(), copies[nodes.ravel()])
+    shards, results = [_Shard(bundle, row) for row in range(len(bundle))], []
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        hits = [_best(shard.hits(query_ids[some], queries[some], k, find), k) for shard in shards]
+        results.append(_best(pa.concat_tables(hits), k))
+    return pa.concat_tables(results)
+
+
+def _best(hits: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best hits other than itself."""
+    askers, found, scores = (column.to_numpy() for column in hits.columns)
     order = np.lexsort([found, -scores, askers])
     order = order[found[order] != askers[order]]
-    best = order[place_in_run(run_starts(askers[order])) < k]
-    return pa.table([askers[best], found[best], scores[best]], schema=_HITS)
+    return hits.take(order[place_in_run(run_starts(askers[order])) < k])

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from rxlake.llm.hnsw import Graph, GraphShape
-from rxlake.llm.neighbours import build_index, nearest_neighbours
+from rxlake.llm.neighbours import build_index, measure_recall, nearest_neighbours
 from rxlake.llm.queries import nearest_embeddings
 from rxlake.sources.literals import literal_rows
-from tests.llm.samples import with_clashing_columns
+from tests.helpers import configured
+from tests.llm.samples import bag, with_clashing_columns
 
 
 def table(spark, rows):
@@ -68,6 +69,24 @@ def test_shards_and_blocks_are_merged_and_a_common_vector_is_spread_out(spark):
     assert [row.vec_id for row in sorted(found) if row.query_id == 0] == list(range(3, 33, 3))
 
 
+def test_the_result_does_not_depend_on_how_shards_are_bundled(spark):
+    rows = table(spark, enumerate(np.random.default_rng(3).normal(size=(1500, 8)).tolist()))
+    index = build_index(rows, shard_rows=300)
+    apart = bag(nearest_neighbours(index, rows, 3))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert bag(nearest_neighbours(index, rows, 3)) == apart
+
+
+def test_the_measured_recall_of_a_poor_index_is_that_against_brute_force(spark):
+    points = np.random.default_rng(4).normal(size=(1000, 32))
+    rows = table(spark, enumerate(points.tolist()))
+    index, asked = build_index(rows, GraphShape(2, 2), 400), rows.where("vec_id % 10 = 0")
+    found = nearest_neighbours(index, asked, 5, search_beam=1).collect()
+    wanted = recall(found, dict(enumerate(points)), range(0, 1000, 10), 5)
+    assert measure_recall(index, asked, 5, search_beam=1) == wanted < 0.9
+    assert measure_recall(index, asked.limit(0), 5) is None
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {-20: [1, 0], 1: [1, 0], 2: [1, 0], 3: [-1, 2], 4: [1e30, 1], 5: [0, 1e-30], 6: [1]}
     odd = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1]]
