@@ -26,11 +26,9 @@ LATER_CODE_POINTS = """
     2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """.split()
 
-_LATER = re.compile(
-    "["
-    + "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CODE_POINTS)
-    + "]"
-)
+_SPANS = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CODE_POINTS]
+# So many ranges are slow to test, so Latin, Greek and Cyrillic are ruled out first.
+_LATER = re.compile(rf"[^\0-\u04ff](?<=[{''.join(_SPANS)}])")
 
 
 class Vocabulary:
