@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.claims.cleaning import clean_claims, reject_claims
+from rxlake.claims.cleaning import clean_claims_on_disk, reject_claims
 from rxlake.claims.quality import AFTER, BEFORE, audit_load
 from rxlake.claims.updates import latest_per_claim, usable_updates
 from rxlake.sources.literals import literal_rows
+from rxlake.sources.scratch import scratch_scope
 from rxlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,8 @@ log = logging.getLogger(__name__)
 
 def store_silver(warehouse: Warehouse, raw: DataFrame, years: Sequence[int]) -> None:
     """Replace these years of the silver table by the cleaned rows, without auditing them."""
-    warehouse.silver.replace(years, clean_claims(raw))
+    with scratch_scope():
+        warehouse.silver.replace(years, clean_claims_on_disk(raw))
 
 
 def load_silver(
