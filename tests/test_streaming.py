@@ -213,3 +213,12 @@ def test_a_batch_of_only_an_empty_file_loads_nothing(warehouse, inbox, text):
     land(inbox, 2023, "empty.csv", text)
     audited.load_files(warehouse, str(inbox))
     assert warehouse.read_bronze().isEmpty() and warehouse.quality_log.read().isEmpty()
+
+
+def test_the_gold_stream_reads_each_claim_once_for_silver_and_gold(warehouse, inbox):
+    write_parquet(inbox / "claims.parquet", [claim(1), claim(1), claim(2)])
+    stream = jobs.gold_stream(warehouse, str(inbox)).trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert stream.lastProgress.numInputRows == 3
+    assert values(warehouse.silver.read(), "npi") == [npi(1), npi(2)]
+    assert values(warehouse.gold.read(), "total_cost") == [100, 100]
