@@ -7,10 +7,10 @@ from rxlake.claims.cleaning import keep_states
 from rxlake.claims.labels import exact_cutoffs, label_all_years, label_profiles
 from rxlake.claims.profiles import build_profiles, profiles_from_raw
 from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
-from rxlake.operators.joins import lookup_join, snapshot
+from rxlake.operators.joins import snapshot, sparse_join
 from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY, PROFILE_KEY
 from rxlake.settings import Settings
-from rxlake.sources.scratch import materialize
+from rxlake.sources.scratch import materialize, spool
 
 
 def _of(version: str, column: str) -> Column:
@@ -53,7 +53,7 @@ def compare_updated_labels(claims: DataFrame, updates: DataFrame) -> DataFrame:
     touched = latest.select(*CLAIM_KEY, F.lit(True).alias("touched"))
     counts_in = F.when(F.col("touched"), F.lit(["old"])).otherwise(F.lit(["old", "new"]))
     needed = [*CLAIM_KEY, *CLAIM_AMOUNTS]
-    stored = lookup_join(claims.select(needed), touched, CLAIM_KEY, "left")
+    stored = sparse_join(spool(claims.select(needed)), touched, CLAIM_KEY, "left")
     versioned = stored.select(*needed, F.explode(counts_in).alias("version")).unionByName(
         corrected_claims(latest.rows).select(*needed, F.lit("new").alias("version"))
     )

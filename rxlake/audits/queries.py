@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.audits import deliveries, files, labels, logs, repairs
+from rxlake.claims.cleaning import clean_claims_on_disk
 from rxlake.layers import DataFolder, Source, open_layers
 from rxlake.settings import REGIONAL
 from rxlake.sources.dataset import years_in
@@ -148,4 +149,5 @@ def update_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     The length of this list tells whether the models are worth fitting again.
     """
     data = DataFolder(spark, data_dir)
-    return labels.compare_updated_labels(data.claims(), data.table("claim_updates"))
+    claims = clean_claims_on_disk(data.raw())
+    return labels.compare_updated_labels(claims, data.table("claim_updates"))

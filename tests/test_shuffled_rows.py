@@ -9,10 +9,12 @@ from rxlake.sources.literals import literal_rows
 from tests.helpers import assert_same_table, claim, expected, frame, update, write_data_folder
 
 UPDATING_QUERIES = [
+    "update_label_changes",
     "silver_merge_updates",
 ]
 
 LOADING_QUERIES = [
+    "update_label_changes",
     "silver_merge_updates",
 ]
 
