@@ -10,6 +10,7 @@ from tests.helpers import assert_same_table, claim, expected, frame, update, wri
 
 UPDATING_QUERIES = [
     "update_label_changes",
+    "stream_merge_updates",
     "silver_merge_updates",
 ]
 
