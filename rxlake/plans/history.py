@@ -10,17 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.claims.cleaning import clean_claims
+from rxlake.claims.cleaning import clean_claims_on_disk
 from rxlake.claims.updates import latest_per_claim, usable_updates
-from rxlake.operators.joins import lookup_join
+from rxlake.operators.joins import sparse_join
 from rxlake.operators.ordering import with_next
 from rxlake.schemas import CLAIM_KEY, SILVER, TYPED_UPDATES
+from rxlake.sources.scratch import scratch_scope
 from rxlake.sources.warehouse import Warehouse
 
 
 def start_history(warehouse: Warehouse, raw: DataFrame, years: Sequence[int]) -> None:
     """Let the history of these years begin anew, with the cleaned rows as the original versions."""
-    warehouse.claim_versions.replace(years, clean_claims(raw).to(TYPED_UPDATES))
+    with scratch_scope():
+        warehouse.claim_versions.replace(years, clean_claims_on_disk(raw).to(TYPED_UPDATES))
 
 
 def record_updates(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -36,7 +38,7 @@ def read_history(warehouse: Warehouse) -> DataFrame:
     stored, is_original = warehouse.claim_versions.read(), F.col("update_id").isNull()
     updates = stored.where(~is_original)
     firsts = updates.groupBy(CLAIM_KEY).agg(F.min("issued_at").alias("valid_to"))
-    originals = lookup_join(stored.where(is_original), firsts, CLAIM_KEY, "left")
+    originals = sparse_join(stored.where(is_original), firsts, CLAIM_KEY, "left")
     later = with_next(latest_per_claim(updates, ["issued_at"]), CLAIM_KEY, "issued_at", "valid_to")
     return originals.unionByName(later.where(~F.col("withdrawn"))).select(
         *SILVER.names, "update_id", F.col("issued_at").alias("valid_from"), "valid_to"

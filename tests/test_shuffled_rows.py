@@ -11,11 +11,13 @@ from tests.helpers import assert_same_table, claim, expected, frame, update, wri
 UPDATING_QUERIES = [
     "update_label_changes",
     "stream_merge_updates",
+    "claim_history",
     "silver_merge_updates",
 ]
 
 LOADING_QUERIES = [
     "update_label_changes",
+    "claim_history",
     "silver_merge_updates",
 ]
 
