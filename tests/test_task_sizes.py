@@ -13,6 +13,7 @@ from tests.helpers import claim, configured, data_files, frame, npi, values, wri
 FILES = 12
 
 CLEANING_QUERIES = [
+    "reissue_diff",
     "top_brand_spenders",
 ]
 
