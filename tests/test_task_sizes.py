@@ -15,6 +15,7 @@ FILES = 12
 CLEANING_QUERIES = [
     "reissue_diff",
     "top_brand_spenders",
+    "scaled_features",
 ]
 
 
