@@ -16,6 +16,7 @@ CLEANING_QUERIES = [
     "reissue_diff",
     "top_brand_spenders",
     "scaled_features",
+    "specialty_index",
 ]
 
 
