@@ -18,6 +18,7 @@ CLEANING_QUERIES = [
     "scaled_features",
     "specialty_index",
     "prescriber_segments",
+    "baseline_review_list",
 ]
 
 
