@@ -19,6 +19,7 @@ CLEANING_QUERIES = [
     "specialty_index",
     "prescriber_segments",
     "baseline_review_list",
+    "generic_substitution_savings",
 ]
 
 
