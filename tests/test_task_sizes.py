@@ -23,6 +23,7 @@ CLEANING_QUERIES = [
     "approx_drug_reach",
     "approx_price_quantiles",
     "out_of_time_comparison",
+    "year_rollover",
 ]
 
 
