@@ -24,6 +24,7 @@ CLEANING_QUERIES = [
     "approx_price_quantiles",
     "out_of_time_comparison",
     "year_rollover",
+    "cleaning_reconciliation",
 ]
 
 
