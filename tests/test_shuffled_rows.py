@@ -19,6 +19,7 @@ LOADING_QUERIES = [
     "update_label_changes",
     "claim_history",
     "silver_merge_updates",
+    "gold_year_replace",
 ]
 
 
