@@ -25,6 +25,7 @@ CLEANING_QUERIES = [
     "out_of_time_comparison",
     "year_rollover",
     "cleaning_reconciliation",
+    "silver_compaction",
 ]
 
 
@@ -42,6 +43,33 @@ def many_files(tmp_path):
     return str(tmp_path)
 
 
+def store_in_files(warehouse, files):
+    claims = cleaning.valid_claims(frame(warehouse.spark, map(claim, range(120))))
+    warehouse.silver.replace([2023], claims.repartitionById(files, claims.npi.cast("int") % files))
+
+
+def test_a_stored_table_is_read_in_small_splits_by_the_callers_session(spark, warehouse):
+    store_in_files(warehouse, FILES)
+    before = spark.conf.getAll
+    rows = warehouse.silver.read()
+    assert rows.rdd.getNumPartitions() == 3
+    assert rows.sparkSession is spark and spark.conf.getAll == before
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1MB"}):
+        assert warehouse.reopened().silver.read().rdd.getNumPartitions() == FILES
+
+
+@pytest.mark.parametrize("before, most", [(FILES, 40), (1, 120)])
+def test_compaction_shares_out_a_large_year_but_adds_no_file(warehouse, monkeypatch, before, most):
+    monkeypatch.setattr(tables, "_ROWS_PER_FILE", 40)
+    store_in_files(warehouse, before)
+    with configured(warehouse.spark, {"spark.sql.files.minPartitionNum": str(FILES)}):
+        warehouse.silver.compact()
+    files = data_files(warehouse.silver.location)
+    assert max(pq.read_metadata(file).num_rows for file in files) == most
+    assert len(files) <= min(before, 4)
+    assert values(warehouse.silver.read(), "npi") == [npi(who) for who in range(120)]
+
+
 @pytest.mark.parametrize("name", CLEANING_QUERIES)
 def test_raw_claims_are_cleaned_in_small_splits(spark, many_files, monkeypatch, name):
     def stop_at_cleaning(raw, *_):
