@@ -13,6 +13,7 @@ UPDATING_QUERIES = [
     "stream_merge_updates",
     "claim_history",
     "silver_merge_updates",
+    "gold_refresh_updates",
 ]
 
 LOADING_QUERIES = [
