@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rxlake.claims.cleaning import clean_claims_on_disk, reject_claims
 from rxlake.claims.quality import AFTER, BEFORE, audit_load
 from rxlake.claims.updates import latest_per_claim, usable_updates
+from rxlake.operators.sizing import in_bounded_tasks
 from rxlake.sources.literals import literal_rows
 from rxlake.sources.scratch import scratch_scope
 from rxlake.sources.warehouse import Warehouse
@@ -59,5 +60,5 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     were merged. So a late one neither undoes a correction nor brings back a withdrawn claim.
     """
     usable = usable_updates(updates)
-    warehouse.silver.apply(latest_per_claim(usable))
+    warehouse.silver.apply(in_bounded_tasks(latest_per_claim(usable), updates.count()))
     return usable
