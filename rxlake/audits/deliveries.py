@@ -10,6 +10,7 @@ from rxlake.claims.profiles import ATTRIBUTES
 from rxlake.functions.money import from_micros, sum_dollars, to_micros
 from rxlake.functions.numbers import parse_double, parse_long, sum_where
 from rxlake.functions.text import is_blank
+from rxlake.operators.sizing import in_bounded_tasks
 from rxlake.schemas import CLAIM_KEY, PROFILE_KEY
 from rxlake.sources.scratch import materialize
 
@@ -92,11 +93,12 @@ def diff_deliveries(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(~F.bool_or("new"), "removed")
         .when(F.bool_or(F.col("old") != F.col("new")), "changed")
     )
-    return (
+    changes = (
         versions.groupBy(CLAIM_KEY)
         .agg(change.alias("change_type"), *[value.alias(name) for name, value in sums.items()])
         .where(F.col("change_type").isNotNull())
     )
+    return in_bounded_tasks(changes, both.count())
 
 
 def measure_state_filter(raw: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ ONE_PARTITION = {
 # The tasks of each resized grouping of a query, in their order.
 TASKS_OF_QUERIES = {
     "stream_merge_updates": [12],
+    "reissue_diff": [8],
 }
 
 
