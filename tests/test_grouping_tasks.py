@@ -27,6 +27,7 @@ ONE_PARTITION = {
 TASKS_OF_QUERIES = {
     "stream_merge_updates": [12],
     "reissue_diff": [8],
+    "scaled_features": [4],
 }
 
 
