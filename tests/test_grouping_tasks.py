@@ -28,6 +28,7 @@ TASKS_OF_QUERIES = {
     "stream_merge_updates": [12],
     "reissue_diff": [8],
     "scaled_features": [4],
+    "specialty_index": [4],
 }
 
 
