@@ -31,6 +31,11 @@ TASKS_OF_QUERIES = {
     "specialty_index": [4],
 }
 
+# The same for the groupings that come before a model or a sketch is fitted.
+TASKS_BEFORE_FITTING = {
+    "prescriber_segments": [4],
+}
+
 
 @pytest.fixture(scope="module")
 def three_years(tmp_path_factory):
@@ -91,3 +96,11 @@ def test_tasks_follow_the_claims_and_leave_the_result_alone(spark, three_years,
     result = all_queries()[name](spark, three_years).toArrow()
     assert tasks == TASKS_OF_QUERIES[name]
     assert_same_table(result, expected(three_years, name))
+
+
+@pytest.mark.parametrize("name", TASKS_BEFORE_FITTING)
+def test_tasks_follow_the_claims_that_are_estimated_from(spark, three_years, monkeypatch, name):
+    tasks = watch_tasks(monkeypatch, stop_at=len(TASKS_BEFORE_FITTING[name]))
+    with pytest.raises(InterruptedError):
+        all_queries()[name](spark, three_years)
+    assert tasks == TASKS_BEFORE_FITTING[name]
