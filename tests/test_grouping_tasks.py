@@ -29,6 +29,7 @@ TASKS_OF_QUERIES = {
     "reissue_diff": [8],
     "scaled_features": [4],
     "specialty_index": [4],
+    "baseline_review_list": [8],
 }
 
 # The same for the groupings that come before a model or a sketch is fitted.
