@@ -30,6 +30,7 @@ TASKS_OF_QUERIES = {
     "scaled_features": [4],
     "specialty_index": [4],
     "baseline_review_list": [8],
+    "generic_substitution_savings": [12],
 }
 
 # The same for the groupings that come before a model or a sketch is fitted.
