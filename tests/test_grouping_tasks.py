@@ -36,6 +36,7 @@ TASKS_OF_QUERIES = {
 # The same for the groupings that come before a model or a sketch is fitted.
 TASKS_BEFORE_FITTING = {
     "prescriber_segments": [4],
+    "approx_drug_reach": [12],
 }
 
 
