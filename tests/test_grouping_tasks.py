@@ -37,6 +37,7 @@ TASKS_OF_QUERIES = {
 TASKS_BEFORE_FITTING = {
     "prescriber_segments": [4],
     "approx_drug_reach": [12],
+    "approx_price_quantiles": [12],
 }
 
 
