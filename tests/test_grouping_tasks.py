@@ -31,6 +31,7 @@ TASKS_OF_QUERIES = {
     "specialty_index": [4],
     "baseline_review_list": [8],
     "generic_substitution_savings": [12],
+    "gold_year_replace": [12, 12, 4, 4],
 }
 
 # The same for the groupings that come before a model or a sketch is fitted.
