@@ -39,6 +39,7 @@ TASKS_BEFORE_FITTING = {
     "prescriber_segments": [4],
     "approx_drug_reach": [12],
     "approx_price_quantiles": [12],
+    "out_of_time_comparison": [12],
 }
 
 
