@@ -11,6 +11,7 @@ from rxlake.claims.cleaning import DETAILS, count_copies, type_claims
 from rxlake.functions.numbers import ratio, sum_where
 from rxlake.functions.reuse import built_once
 from rxlake.operators.grouping import aggregate_fine
+from rxlake.operators.sizing import in_bounded_tasks
 from rxlake.schemas import CLAIM_KEY
 from rxlake.sources.literals import literal_rows
 
@@ -36,7 +37,8 @@ def audit_delivery(raw: DataFrame) -> DataFrame:
     weights = {BEFORE: F.col("copies"), AFTER: F.col("valid").cast("long")}
     stages = [F.struct(F.lit(stage).alias("stage"), *_counts(n)) for stage, n in weights.items()]
     by_key = aggregate_fine(count_copies(raw), CLAIM_KEY, F.array(*stages).alias("stages"))
-    return _logged(_verdicts(by_key.select(*CLAIM_KEY, F.inline("stages"))))
+    verdicts = _verdicts(by_key.select(*CLAIM_KEY, F.inline("stages")))
+    return _logged(in_bounded_tasks(verdicts, raw.count()))
 
 
 def audit_load(raw: DataFrame, stored: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -46,7 +48,9 @@ def audit_load(raw: DataFrame, stored: DataFrame, years: Sequence[int]) -> DataF
     by_key = aggregate_fine(before.unionByName(after), [*CLAIM_KEY, "stage"], *_counts(F.lit(1)))
     every_stage = product(years, (BEFORE, AFTER))
     stages = literal_rows(raw.sparkSession, every_stage, "year int, stage string")
-    return _logged(_verdicts(by_key.unionByName(stages, allowMissingColumns=True)))
+    verdicts = _verdicts(by_key.unionByName(stages, allowMissingColumns=True))
+    # Nearly every raw row is grouped twice: as delivered and as stored.
+    return _logged(in_bounded_tasks(verdicts, 2 * raw.count()))
 
 
 def _counts(weight: Column) -> list[Column]:

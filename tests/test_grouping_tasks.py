@@ -31,7 +31,8 @@ TASKS_OF_QUERIES = {
     "specialty_index": [4],
     "baseline_review_list": [8],
     "generic_substitution_savings": [12],
-    "gold_year_replace": [12, 12, 4, 4],
+    "gold_year_replace": [12, 12, 4, 8, 4],
+    "quality_report": [12],
 }
 
 # The same for the groupings that come before a model or a sketch is fitted.
@@ -40,6 +41,7 @@ TASKS_BEFORE_FITTING = {
     "approx_drug_reach": [12],
     "approx_price_quantiles": [12],
     "out_of_time_comparison": [12],
+    "year_rollover": [8, 16, 8],
 }
 
 
