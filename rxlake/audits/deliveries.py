@@ -55,12 +55,12 @@ def reconcile_cleaning(raw: DataFrame) -> DataFrame:
     micros = to_micros("total_drug_cost")
     rows = [F.zeroifnull(F.sum(n)).alias(f"{name}_rows") for name, n in weights.items()]
     costs = [from_micros(F.sum(n * micros)).alias(f"{name}_cost") for name, n in weights.items()]
-    return count_copies(raw).groupBy("year").agg(*rows, *costs)
+    return in_bounded_tasks(count_copies(raw).groupBy("year").agg(*rows, *costs), raw.count())
 
 
 def find_duplicate_keys(raw: DataFrame) -> DataFrame:
     """Claim keys on several rows. A ``conflict`` has differing valid rows, all kept in silver."""
-    return (
+    duplicates = (
         count_copies(raw)
         .groupBy(CLAIM_KEY)
         .agg(
@@ -72,6 +72,7 @@ def find_duplicate_keys(raw: DataFrame) -> DataFrame:
         .where(F.col("typed_rows") > 1)
         .withColumn("conflict", F.col("silver_rows") > 1)
     )
+    return in_bounded_tasks(duplicates, raw.count())
 
 
 def diff_deliveries(old: DataFrame, new: DataFrame) -> DataFrame:

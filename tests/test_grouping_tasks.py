@@ -32,7 +32,9 @@ TASKS_OF_QUERIES = {
     "baseline_review_list": [8],
     "generic_substitution_savings": [12],
     "gold_year_replace": [12, 12, 4, 8, 4],
+    "cleaning_reconciliation": [12],
     "quality_report": [12],
+    "duplicate_claim_keys": [12],
 }
 
 # The same for the groupings that come before a model or a sketch is fitted.
