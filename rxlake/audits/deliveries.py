@@ -10,7 +10,7 @@ from rxlake.claims.profiles import ATTRIBUTES
 from rxlake.functions.money import from_micros, sum_dollars, to_micros
 from rxlake.functions.numbers import parse_double, parse_long, sum_where
 from rxlake.functions.text import is_blank
-from rxlake.operators.sizing import in_bounded_tasks
+from rxlake.operators.sizing import in_bounded_tasks, share_out
 from rxlake.schemas import CLAIM_KEY, PROFILE_KEY
 from rxlake.sources.scratch import materialize
 
@@ -55,11 +55,13 @@ def reconcile_cleaning(raw: DataFrame) -> DataFrame:
     micros = to_micros("total_drug_cost")
     rows = [F.zeroifnull(F.sum(n)).alias(f"{name}_rows") for name, n in weights.items()]
     costs = [from_micros(F.sum(n * micros)).alias(f"{name}_cost") for name, n in weights.items()]
-    return in_bounded_tasks(count_copies(raw).groupBy("year").agg(*rows, *costs), raw.count())
+    raw, n_rows = share_out(raw)
+    return in_bounded_tasks(count_copies(raw).groupBy("year").agg(*rows, *costs), n_rows)
 
 
 def find_duplicate_keys(raw: DataFrame) -> DataFrame:
     """Claim keys on several rows. A ``conflict`` has differing valid rows, all kept in silver."""
+    raw, n_rows = share_out(raw)
     duplicates = (
         count_copies(raw)
         .groupBy(CLAIM_KEY)
@@ -72,7 +74,7 @@ def find_duplicate_keys(raw: DataFrame) -> DataFrame:
         .where(F.col("typed_rows") > 1)
         .withColumn("conflict", F.col("silver_rows") > 1)
     )
-    return in_bounded_tasks(duplicates, raw.count())
+    return in_bounded_tasks(duplicates, n_rows)
 
 
 def diff_deliveries(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def diff_deliveries(old: DataFrame, new: DataFrame) -> DataFrame:
     One grouping of both deliveries removes copies and pairs equal rows, so no join is needed.
     """
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    both, n_rows = share_out(both)
     valid = type_claims(both, keep=["is_new"]).where(is_valid())
     versions = merge_copies(valid, old=F.bool_or(~F.col("is_new")), new=F.bool_or("is_new"))
     sides = ("old", "new")
@@ -99,7 +102,7 @@ def diff_deliveries(old: DataFrame, new: DataFrame) -> DataFrame:
         .agg(change.alias("change_type"), *[value.alias(name) for name, value in sums.items()])
         .where(F.col("change_type").isNotNull())
     )
-    return in_bounded_tasks(changes, both.count())
+    return in_bounded_tasks(changes, n_rows)
 
 
 def measure_state_filter(raw: DataFrame) -> DataFrame:

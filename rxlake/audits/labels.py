@@ -8,6 +8,7 @@ from rxlake.claims.labels import exact_cutoffs, label_all_years, label_profiles
 from rxlake.claims.profiles import build_profiles, profiles_from_raw
 from rxlake.claims.updates import corrected_claims, latest_per_claim, usable_updates
 from rxlake.operators.joins import snapshot, sparse_join
+from rxlake.operators.sizing import share_out
 from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY, PROFILE_KEY
 from rxlake.settings import Settings
 from rxlake.sources.scratch import materialize, spool
@@ -22,6 +23,8 @@ def compare_regional_labels(raw: DataFrame, region: Settings) -> DataFrame:
     """Each regional prescriber's label from the region's data alone and from all data."""
     regional = keep_states(raw.where(F.col("file_year").isin(region.years)), region.states)
     national = raw.where(F.col("file_year") == region.label_year)
+    regional, _ = share_out(regional)
+    national, _ = share_out(national)
     versions = [
         profiles_from_raw(rows, ["brand_cost"]).withColumn("version", F.lit(name))
         for name, rows in (("regional", regional), ("national", national))

@@ -11,7 +11,7 @@ from rxlake.claims.cleaning import DETAILS, count_copies, type_claims
 from rxlake.functions.numbers import ratio, sum_where
 from rxlake.functions.reuse import built_once
 from rxlake.operators.grouping import aggregate_fine
-from rxlake.operators.sizing import in_bounded_tasks
+from rxlake.operators.sizing import in_bounded_tasks, share_out
 from rxlake.schemas import CLAIM_KEY
 from rxlake.sources.literals import literal_rows
 
@@ -34,11 +34,12 @@ _CHECKED_DETAILS = [name for name in NULL_RATE_LIMITS if name in DETAILS]
 
 def audit_delivery(raw: DataFrame) -> DataFrame:
     """Check raw rows, and what cleaning would leave of them, in one scan."""
+    raw, n_rows = share_out(raw)
     weights = {BEFORE: F.col("copies"), AFTER: F.col("valid").cast("long")}
     stages = [F.struct(F.lit(stage).alias("stage"), *_counts(n)) for stage, n in weights.items()]
     by_key = aggregate_fine(count_copies(raw), CLAIM_KEY, F.array(*stages).alias("stages"))
     verdicts = _verdicts(by_key.select(*CLAIM_KEY, F.inline("stages")))
-    return _logged(in_bounded_tasks(verdicts, raw.count()))
+    return _logged(in_bounded_tasks(verdicts, n_rows))
 
 
 def audit_load(raw: DataFrame, stored: DataFrame, years: Sequence[int]) -> DataFrame:
