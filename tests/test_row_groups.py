@@ -25,6 +25,10 @@ CLEANING_QUERIES = [
     "out_of_time_comparison",
 ]
 
+COMPARED_QUERIES = [
+    "prescriber_segments",
+]
+
 
 @pytest.fixture(scope="module")
 def one_row_group(tmp_path_factory):
@@ -63,6 +67,18 @@ def test_sharing_out_changes_no_row(spark, one_row_group, monkeypatch, layer):
     assert_same_table(layer(data).toArrow(), plain)
 
 
+@pytest.mark.parametrize("name", COMPARED_QUERIES)
+def test_sharing_out_changes_no_result(spark, one_row_group, monkeypatch, name):
+    query, tasks = all_queries()[name], []
+    plain = query(spark, one_row_group).toArrow()
+    shrink_tasks(monkeypatch)
+    monkeypatch.setattr(
+        cleaning, "require_columns", lambda raw, *_: tasks.append(raw.rdd.getNumPartitions())
+    )
+    assert_same_table(query(spark, one_row_group).toArrow(), plain)
+    assert len(plain) > 0 and min(tasks) >= 8
+
+
 @pytest.mark.parametrize("n_rows", [0, 3 * MOST_ROWS])
 def test_a_scan_of_small_tasks_is_only_counted(spark, monkeypatch, n_rows):
     shrink_tasks(monkeypatch)
