@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.numbers import ceil_share
+from rxlake.operators.sizing import more_tasks
 from rxlake.sources.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
@@ -47,7 +48,7 @@ def running_totals(
     )
     own = sliced.withColumns({f"running_{name}": amount for name, amount in amounts.items()})
     if only_slices is not None:
-        # At most one row per shuffle partition.
+        # At most one row per slice.
         wanted = F.broadcast(starts.where(only_slices).select(_SLICE).distinct())
         own = own.join(wanted, _SLICE, "left_semi")
 
@@ -122,10 +123,15 @@ def exact_quantiles(
 
 
 def _in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Slice boundaries come from a sample; storing the slices pins them for all their readers."""
-    group = F.struct(*groups) if groups else F.lit(0)
-    sliced = rows.repartitionByRange(*groups, *order)
-    return materialize(sliced.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
+    """Slice boundaries come from a sample; storing the slices pins them for all their readers.
+
+    If the session has too few shuffle partitions for small slices, the stored rows are cut anew.
+    """
+    marks = {_GROUP: F.struct(*groups) if groups else F.lit(0), _SLICE: F.spark_partition_id()}
+    sliced = materialize(rows.repartitionByRange(*groups, *order).withColumns(marks))
+    if tasks := more_tasks(sliced):
+        return materialize(sliced.repartitionByRange(tasks, *groups, *order).withColumns(marks))
+    return sliced
 
 
 def _over_slices(sliced: DataFrame, carriers: DataFrame, windows: dict[str, Column]) -> DataFrame:

@@ -4,8 +4,8 @@ import pytest
 
 from rxlake.catalog import all_queries
 from rxlake.layers import DataFolder
-from rxlake.operators import sizing
-from tests.helpers import assert_same_table, claim, configured, write_data_folder
+from rxlake.operators import ordering, sizing
+from tests.helpers import assert_same_table, claim, configured, expected, write_data_folder
 
 ONE_PARTITION = {
     "spark.sql.shuffle.partitions": "1",
@@ -56,3 +56,18 @@ def test_stored_claims_are_cleaned_in_small_tasks(spark, three_years, monkeypatc
     assert steps == []
     assert_same_table(data.stored_claims("year").toArrow(), plain)
     assert steps == [(12, 3 * 38)]
+
+
+def test_the_review_list_is_ranked_in_more_slices_than_partitions(spark, three_years, monkeypatch):
+    rank, sizes = ordering._over_slices, []
+
+    def watching(sliced, *arguments):
+        sizes.append([size for _, size in sliced.groupBy(ordering._SLICE).count().collect()])
+        return rank(sliced, *arguments)
+
+    aim_for_ten_rows(monkeypatch, most=20)
+    monkeypatch.setattr(ordering, "_over_slices", watching)
+    review_list = all_queries()["baseline_review_list"](spark, three_years).toArrow()
+    assert_same_table(review_list, expected(three_years, "baseline_review_list"))
+    near_cutoff, ranked = sizes
+    assert sum(ranked) == 38 and max(near_cutoff + ranked) <= 10
