@@ -134,7 +134,7 @@ def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_drug_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many prescribers use each ingredient, per year and in the ``period`` 'all'."""
-    return drugs.prescriber_reach(open_layers(spark, source).claims())
+    return open_layers(spark, source).summarise_claims(drugs.prescriber_reach)
 
 
 def drug_families(spark: SparkSession, source: Source) -> DataFrame:

@@ -71,3 +71,15 @@ def test_the_review_list_is_ranked_in_more_slices_than_partitions(spark, three_y
     assert_same_table(review_list, expected(three_years, "baseline_review_list"))
     near_cutoff, ranked = sizes
     assert sum(ranked) == 38 and max(near_cutoff + ranked) <= 10
+
+
+@pytest.mark.parametrize("most", [30, 1000])
+@pytest.mark.parametrize("name, n_rows", [("approx_drug_reach", 4)])
+def test_sketches_are_built_in_small_tasks_without_storing_the_claims(
+    spark, three_years, monkeypatch, name, n_rows, most
+):
+    query = all_queries()[name]
+    plain = query(spark, three_years).toArrow()
+    steps = aim_for_ten_rows(monkeypatch, most)
+    assert_same_table(query(spark, three_years).toArrow(), plain)
+    assert steps == [(12, n_rows)]
