@@ -129,7 +129,7 @@ def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
     They are observed prices from a sketch, at most a thousandth of the rows from the exact place.
     """
-    return drugs.price_quantiles(open_layers(spark, source).claims())
+    return open_layers(spark, source).summarise_claims(drugs.price_quantiles)
 
 
 def approx_drug_reach(spark: SparkSession, source: Source) -> DataFrame:

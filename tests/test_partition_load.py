@@ -74,7 +74,7 @@ def test_the_review_list_is_ranked_in_more_slices_than_partitions(spark, three_y
 
 
 @pytest.mark.parametrize("most", [30, 1000])
-@pytest.mark.parametrize("name, n_rows", [("approx_drug_reach", 4)])
+@pytest.mark.parametrize("name, n_rows", [("approx_drug_reach", 4), ("approx_price_quantiles", 3)])
 def test_sketches_are_built_in_small_tasks_without_storing_the_claims(
     spark, three_years, monkeypatch, name, n_rows, most
 ):
