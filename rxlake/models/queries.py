@@ -28,6 +28,7 @@ from rxlake.models.segments import segment_prescribers
 from rxlake.models.specialties import infer_specialties
 from rxlake.models.tuning import tune_models
 from rxlake.operators.ranking_metrics import binned_auroc, roc_curve
+from rxlake.operators.sizing import in_bounded_tasks
 from rxlake.schemas import CLAIM_AMOUNTS, CLAIM_KEY
 from rxlake.sources.scratch import materialize
 
@@ -199,7 +200,8 @@ def out_of_time_comparison(spark: SparkSession, source: Source) -> DataFrame:
     profiles = data.stored_profiles(*MODEL_INPUTS, years=[earlier.feature_year, *later.years])
     train = label_feature_year(profiles, earlier).withColumn("split", F.lit("train"))
     test = label_feature_year(profiles, later).withColumn("split", F.lit("test"))
-    runs = comparison.compare_models(train.unionByName(test))
+    labelled = in_bounded_tasks(train.unionByName(test), profiles.count())
+    runs = comparison.compare_models(labelled)
     return as_comparison(log_runs(data.output(), later, runs))
 
 

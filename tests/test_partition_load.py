@@ -4,6 +4,7 @@ import pytest
 
 from rxlake.catalog import all_queries
 from rxlake.layers import DataFolder
+from rxlake.models import comparison
 from rxlake.operators import ordering, sizing
 from tests.helpers import assert_same_table, claim, configured, expected, write_data_folder
 
@@ -83,3 +84,22 @@ def test_sketches_are_built_in_small_tasks_without_storing_the_claims(
     steps = aim_for_ten_rows(monkeypatch, most)
     assert_same_table(query(spark, three_years).toArrow(), plain)
     assert steps == [(12, n_rows)]
+
+
+def test_both_pairs_of_years_are_labelled_in_small_tasks(spark, three_years, monkeypatch):
+    def stop_at_fitting(labelled):
+        raise InterruptedError(labelled.toArrow())
+
+    def labelled_rows():
+        no_broadcast = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        with no_broadcast, pytest.raises(InterruptedError) as stopped:
+            all_queries()["out_of_time_comparison"](spark, three_years)
+        return stopped.value.args[0]
+
+    monkeypatch.setattr(comparison, "compare_models", stop_at_fitting)
+    plain = labelled_rows()
+    steps = aim_for_ten_rows(monkeypatch, most=30)
+    assert_same_table(labelled_rows(), plain)
+    profiles, (joining_tasks, n_labelled) = steps
+    assert profiles == (12, 3 * 38)
+    assert joining_tasks >= 12 and n_labelled == 2 * 38
