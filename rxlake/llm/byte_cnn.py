@@ -5,7 +5,7 @@ of them. Learned filters slide over each chunk's byte embeddings and are max-poo
 mean and the maximum over all chunks, and the text's length, feed one hidden layer and a sigmoid.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +55,7 @@ class ByteCnn:
         self.weights = weights or _initial_weights(design)
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        return self._forward(texts).probabilities if len(texts) else np.empty(0)
+        return self._forward(texts, _row_by_row).probabilities if len(texts) else np.empty(0)
 
     def fit(self, texts: Sequence[bytes], labels: Sequence[int]) -> None:
         """Minimise the cross-entropy with AdamW, at a rate that falls to zero."""
@@ -108,7 +108,7 @@ class ByteCnn:
             "output_bias": d_logit.sum(keepdims=True),
         }
 
-    def _forward(self, texts: Sequence[bytes]) -> _Pass:
+    def _forward(self, texts: Sequence[bytes], product: Callable = np.matmul) -> _Pass:
         weights, stride = self.weights, self.design.chunk_bytes
         sizes = np.array([max(len(text), 1) for text in texts])
         counts = -(-sizes // stride)
@@ -126,8 +126,8 @@ class ByteCnn:
                 np.log10(sizes / 1000).astype(pooled.dtype),
             ]
         )
-        hidden = np.maximum(features @ weights["hidden"] + weights["hidden_bias"], 0)
-        logits = (hidden @ weights["output"] + weights["output_bias"]).astype(np.float64)
+        hidden = np.maximum(product(features, weights["hidden"]) + weights["hidden_bias"], 0)
+        logits = (product(hidden, weights["output"]) + weights["output_bias"]).astype(np.float64)
         probabilities = (1 + np.tanh(logits / 2)) / 2
         return _Pass(chunks, owners, shares, peaks, pooled, features, hidden, probabilities)
 
@@ -154,6 +154,11 @@ class ByteCnn:
             yield peaks.reshape(len(filters), -1).T, heights.reshape(len(filters), -1).T
 
 
+def _row_by_row(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights`` without BLAS, whose rounding depends on a row's place in the batch."""
+    return np.einsum("ij,j...->i...", rows, weights)
+
+
 def _initial_weights(design: Design) -> Weights:
     random = np.random.default_rng(design.seed)
     window, features = design.filter_width * design.embedding_size, 2 * design.filters + 1
